@@ -1,10 +1,12 @@
 """DuckDB statements of what the jobs return, written independently of the Spark code.
 
 They lie in ``sql`` folders beside the jobs and serve as executable documentation; the tests run
-them over the same tables. A statement can build on others, each of which then precedes it as a
-common table expression:
+them over the same tables. A statement names the ones that it builds on in a comment, and each of
+those then precedes it as a common table expression:
 
-    -- uses: typed_staging, staged_vendors
+    -- uses: record_fields, typed(staged_cells)
+
+The second form fills in the ``$input`` of ``typed.sql`` and is called ``typed_staged_cells``.
 """
 
 from __future__ import annotations
@@ -15,26 +17,28 @@ from pathlib import Path
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
-
-
-def _text(name: str) -> str:
-    return _files()[name].read_text(encoding="utf-8")
+def _texts() -> dict[str, str]:
+    paths = Path(__file__).parent.glob("**/sql/*.sql")
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
-def _dependencies(name: str) -> list[str]:
+def _foundations(name: str) -> dict[str, str]:
     """Everything that a statement builds on, each after what it needs itself."""
-    header = re.search(r"^-- uses: (.*)$", _text(name), re.MULTILINE)
-    direct = header.group(1).split(", ") if header else []
-    return list(dict.fromkeys(each for used in direct for each in (*_dependencies(used), used)))
+    found: dict[str, str] = {}
+    uses = " ".join(re.findall(r"^-- uses: (.*)$", _texts()[name], re.MULTILINE))
+    for used, argument in re.findall(r"(\w+)(?:\((\w+)\))?", uses):
+        if argument in _texts():
+            found |= _foundations(argument) | {argument: _texts()[argument]}
+        alias = f"{used}_{argument}" if argument else used
+        found |= _foundations(used) | {alias: _texts()[used].replace("$input", argument)}
+    return found
 
 
 def has_statement(name: str) -> bool:
-    return name in _files()
+    return name in _texts()
 
 
 def statement(name: str) -> str:
     """One self-contained ``SELECT`` over the input tables."""
-    shared = ",\n".join(f"{used} AS (\n{_text(used)})" for used in _dependencies(name))
-    return f"WITH {shared}\nSELECT * FROM (\n{_text(name)})" if shared else _text(name)
+    shared = ",\n".join(f"{alias} AS (\n{text})" for alias, text in _foundations(name).items())
+    return f"WITH {shared}\nSELECT * FROM (\n{_texts()[name]})" if shared else _texts()[name]
