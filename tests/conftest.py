@@ -20,7 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "tillstar-tests",
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            # Tests run many plans on few rows, so the JIT's slower, optimising tier never pays off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

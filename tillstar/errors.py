@@ -17,5 +17,9 @@ class BadInputError(TillstarError):
     """The input is missing, or malformed in a run that was told not to tolerate that."""
 
 
+class IntegrityError(TillstarError):
+    """A key of the star is stored twice or names no member."""
+
+
 class ReconciliationError(TillstarError):
     """Rows or money went missing or multiplied between two stages."""

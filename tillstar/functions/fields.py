@@ -12,12 +12,6 @@ from pyspark.sql import types as T
 
 from tillstar.model.record import Field
 
-# The code points with the Unicode White_Space property; `(?U)\s` matches the same set.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 _PADDING = r"(?U:\s*+)"
 _PLAIN_ENDS = r"(?s)^[!-~].*[!-~]\z"
 _NUMBER = (
@@ -35,9 +29,10 @@ _OVERFLOW_DIGITS = 20
 def trimmed(text: str) -> str:
     """The text without Unicode white space at either end.
 
-    Trimming by a set of characters is slow, so text with printable ASCII at both ends skips it.
+    Most text has printable ASCII at both ends, and is passed on without being copied.
     """
-    return f"if({text} RLIKE r'{_PLAIN_ENDS}', {text}, btrim({text}, '{WHITE_SPACE}'))"
+    core = rf"regexp_extract({text}, r'(?sU)\S(?:.*\S)?', 0)"
+    return f"if({text} RLIKE r'{_PLAIN_ENDS}', {text}, {core})"
 
 
 def is_filled(text: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.runtime import ScratchTables, checkpoint
+from tillstar.runtime import checkpoint, scratch_folder, stored_in
 
 
 def connected_groups(nodes: DataFrame, keys: DataFrame) -> DataFrame:
@@ -22,13 +22,13 @@ def connected_groups(nodes: DataFrame, keys: DataFrame) -> DataFrame:
     with an equal key are linked.
     """
     id_column = nodes.columns[0]
-    with ScratchTables(nodes.sparkSession, "components") as scratch:
-        edges = scratch.store(_edges(keys.selectExpr(f"{id_column} AS node", "key")))
-        marked = scratch.store(_mark_leaves(edges))
+    with scratch_folder(nodes.sparkSession, "components") as scratch:
+        edges = stored_in(scratch, _edges(keys.selectExpr(f"{id_column} AS node", "key")))
+        marked = stored_in(scratch, _mark_leaves(edges))
         # Most edges hang a single node onto a group. They connect nothing, so they sit out.
         core = marked.where("NOT is_leaf").withColumn("moved", F.lit(True))
         while not core.where("moved").isEmpty():
-            core = scratch.store(_small_star(_large_star(core), keys_from=core))
+            core = stored_in(scratch, _small_star(_large_star(core), keys_from=core))
         leaves = _follow(marked.where("is_leaf"), core.selectExpr("node AS lower", "lower lowest"))
         labels = core.select("node", "lower").union(leaves.select("node", "lower"))
         labelled = nodes.join(labels.toDF(id_column, "group_id"), id_column, "left")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizing import fits_broadcast, shuffle_partitions
+from tillstar.operators.sizing import enough_to_plan_by, fits_broadcast, shuffle_partitions
 
 _MIN_SALTS = 64
 _MAX_SALTS = 2048
@@ -41,8 +41,7 @@ def lookup(
 
     salts = min(max(shuffle_partitions(rows), _MIN_SALTS), _MAX_SALTS)
     key_hash = f"xxhash64({', '.join(on)})"
-    # One pass and at most `salts` values, among them every key with over 1/salts of the rows.
-    hot = keys.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / salts).first()[0]
+    hot = _hot_hashes(keys.selectExpr(f"{key_hash} AS key_hash"), one_in=salts)
     if not hot:
         return rows.join(members, on, how)
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
@@ -55,6 +54,14 @@ def lookup(
     )
 
 
+def _hot_hashes(hashes: DataFrame, one_in: int) -> list[int]:
+    """The hashes that more than one row in ``one_in`` has; there are fewer than ``one_in``."""
+    counts = enough_to_plan_by(hashes).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(one_in))
+    total = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count * one_in > total]
+
+
 def lookup_all(
     rows: DataFrame, dimensions: Sequence[DataFrame], spread_by: str, how: str = "left"
 ) -> DataFrame:

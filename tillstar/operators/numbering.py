@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizing import enough_to_plan_by
 from tillstar.runtime import checkpoint
 
 Order = Sequence[Column | str]
@@ -71,5 +72,5 @@ def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:
     if parts < 2:
         return []
     shares = [number / parts for number in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(column, shares, 100 * parts)).first()[0]
+    cuts = enough_to_plan_by(rows).agg(F.percentile_approx(column, shares, 100 * parts)).first()[0]
     return sorted(set(cuts or []))

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_MEGABYTE = 1024 * 1024
+_ROW_GROUP_BYTES = 32 * _MEGABYTE
+_PLANNING_BYTES = 512 * _MEGABYTE
+
 
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
@@ -29,12 +33,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit or _size(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str, piece_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
     """Share out an input that is too small to be read by every core, ahead of heavy row work.
 
-    A large input already has enough splits and is not shuffled.
+    ``piece_bytes`` is the size of a stored piece that one task has to read alone. An input of more
+    pieces than cores is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * _settings(rows).filesOpenCostInBytes():
-        return rows
-    return rows.repartition(cores, by)
+    return rows if input_bytes(rows) >= cores * piece_bytes else rows.repartition(cores, *by)
+
+
+def enough_to_plan_by(rows: DataFrame) -> DataFrame:
+    """A bounded share of the rows, from which to decide how work is split. No result uses it."""
+    size = input_bytes(rows)
+    return rows if size <= _PLANNING_BYTES else rows.sample(_PLANNING_BYTES / size, seed=1)

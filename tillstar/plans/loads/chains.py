@@ -6,6 +6,8 @@ doubling anything, so the cure for a failed chain is to run it again.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,8 +66,8 @@ def csv_to_stream_star_run(
         work_folder = star.folder if is_folder else scratch_path(spark, "stream-chain")
     ledger = ParquetWarehouse(spark, work_folder)
     stream = Stream(FolderLog.inside(ledger), star, files.join(work_folder, "checkpoint"))
-    publish_exports(folder, stream.log, ledger)
-    stream.run(keep_star)
+    with stream.running(keep_star) as catch_up:
+        publish_exports(folder, replace(stream.log, after_segment=catch_up), ledger)
     _check_all_arrived(ledger, stream)
     return monthly_sales_count(spark, star)
 

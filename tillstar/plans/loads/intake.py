@@ -20,6 +20,11 @@ PUBLISHED_FILES = Table("published_files", _LEDGER_COLUMNS)
 RECORD_POSITION = "last_position - record_count + record_no"
 
 
+def record_counts(records: DataFrame) -> DataFrame:
+    """Per ``file_name``, its ``record_count``. A header is record 0 and does not count."""
+    return records.groupBy("file_name").agg(F.max("record_no").alias("record_count"))
+
+
 @dataclass(frozen=True)
 class Reservation:
     """Files with their positions. If ``resumed``, an earlier run may have written some records."""

@@ -11,7 +11,7 @@ from tillstar.functions import csv_text, json_text
 from tillstar.model.record import BIGINT, TEXT
 from tillstar.model.table import Table
 from tillstar.operators.joins import lookup
-from tillstar.plans.loads.intake import PUBLISHED_FILES, RECORD_POSITION, FileIntake
+from tillstar.plans.loads.intake import PUBLISHED_FILES, RECORD_POSITION, FileIntake, record_counts
 from tillstar.runtime import cached, checkpoint, scratch_path
 from tillstar.sources.csv_exports import read_records
 from tillstar.sources.messages import MESSAGES, FolderLog, MessageLog
@@ -70,8 +70,7 @@ def publish_exports(folder: str, message_log: MessageLog, ledger: Warehouse) ->
     """
     intake = FileIntake(ledger, PUBLISHED_FILES)
     with cached(read_records(ledger.spark, folder, intake.finished_files())) as records:
-        counts = records.groupBy("file_name").agg(F.max("record_no").alias("record_count"))
-        files = checkpoint(counts)
+        files = checkpoint(record_counts(records))
         reservation = intake.reserve(files)
         messages = _as_messages(records, reservation.files)
         message_log.publish(message_log.unpublished(messages) if reservation.resumed else messages)

@@ -1,4 +1,4 @@
-"""CSV exports into the all-text staging table."""
+"""CSV exports, or another tool's flat table, into the all-text staging table."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.errors import BadInputError
+from tillstar.errors import BadInputError, SchemaError
 from tillstar.functions import csv_text
 from tillstar.model.record import BIGINT, FIELD_NAMES, TEXT
 from tillstar.model.star import STAGING
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from, lookup
-from tillstar.operators.numbering import highest
-from tillstar.plans.loads.intake import RECORD_POSITION, STAGED_FILES, FileIntake
+from tillstar.operators.numbering import highest, number_rows
+from tillstar.plans.loads.intake import RECORD_POSITION, STAGED_FILES, FileIntake, record_counts
 from tillstar.runtime import cached, checkpoint, run_together
 from tillstar.sources.csv_exports import read_records
 from tillstar.sources.warehouse import Location, Warehouse, open_target
@@ -52,8 +52,8 @@ def stage_exports(folder: str, warehouse: Warehouse, abort: bool = False) -> Non
     record of other than 50 fields is listed in ``rejected_files`` and is tried again next time.
     With ``abort``, only the files before the first such file load, and the run fails.
     """
-    intake = FileIntake(warehouse, STAGED_FILES)
-    with cached(read_records(warehouse.spark, folder, intake.finished_files())) as records:
+    finished = FileIntake(warehouse, STAGED_FILES).finished_files()
+    with cached(read_records(warehouse.spark, folder, finished)) as records:
         files, _ = run_together(
             warehouse.spark,
             [
@@ -65,10 +65,11 @@ def stage_exports(folder: str, warehouse: Warehouse, abort: bool = False) -> Non
         flawed = rejected.orderBy("file_name").first()
         if flawed and abort:
             accepted = accepted.where(F.col("file_name") < flawed.file_name)
+        fields = csv_text.split_fields("record")
         run_together(
             warehouse.spark,
             [
-                lambda: _append_files(records, accepted, intake, warehouse),
+                lambda: _append_files(records, fields, accepted, warehouse),
                 lambda: _report_rejected(rejected, warehouse),
             ],
         )
@@ -79,10 +80,28 @@ def stage_exports(folder: str, warehouse: Warehouse, abort: bool = False) -> Non
         log.warning("files were rejected, see %s; the first is %s", REJECTED_FILES.name, flaw)
 
 
-def _append_files(
-    records: DataFrame, files: DataFrame, intake: FileIntake, warehouse: Warehouse
-) -> None:
-    staged = warehouse.read(STAGING)
+def stage_table(rows: DataFrame, name: str, warehouse: Warehouse) -> None:
+    """Append a table of the 50 fields to staging once, as if it were a file called ``name``.
+
+    Columns are matched by position, whatever they are called. A table has no order, so its rows
+    are numbered by their content, which gives a resumed run the same numbers.
+    """
+    if len(rows.columns) != len(FIELD_NAMES):
+        raise SchemaError(f"{name} has {len(rows.columns)} columns instead of {len(FIELD_NAMES)}")
+    finished = FileIntake(warehouse, STAGED_FILES).finished_files()
+    if finished is not None and not finished.where(F.col("file_name") == name).isEmpty():
+        return
+    record = f"array({', '.join(f'string({field})' for field in FIELD_NAMES)}) AS record"
+    copied = rows.toDF(*FIELD_NAMES).selectExpr(record, "monotonically_increasing_id() AS copy")
+    records = number_rows(checkpoint(copied), [F.xxhash64("record"), "copy"], "record_no")
+    records = records.withColumn("file_name", F.lit(name))
+    warehouse.create(STAGING)
+    _append_files(records, "record", checkpoint(record_counts(records)), warehouse)
+
+
+def _append_files(records: DataFrame, fields: str, files: DataFrame, warehouse: Warehouse) -> None:
+    """Stage the records of these files. ``fields`` turns a ``record`` into an array of values."""
+    intake, staged = FileIntake(warehouse, STAGED_FILES), warehouse.read(STAGING)
     reservation = intake.reserve(files, after=highest(staged, "load_seq"))
     data = records.where("record_no > 0")
     placed = lookup(data, reservation.files, ["file_name"], "record_no", "inner").selectExpr(
@@ -90,7 +109,7 @@ def _append_files(
     )
     if reservation.resumed:
         placed = absent_from(placed, staged, ["load_seq"])
-    rows = placed.withColumn("fields", F.expr(csv_text.split_fields("record"))).selectExpr(
+    rows = placed.withColumn("fields", F.expr(fields)).selectExpr(
         "*", *(f"fields[{index}] AS {name}" for index, name in enumerate(FIELD_NAMES))
     )
     warehouse.append(STAGING, rows)

@@ -19,7 +19,7 @@ from tillstar.operators.members import insert_members
 from tillstar.operators.sizing import spread
 from tillstar.operators.star_loader import StarLoader, facts_with
 from tillstar.plans.quality.star_audits import count_rows
-from tillstar.runtime import ScratchTables, run_together
+from tillstar.runtime import run_together, scratch_folder, stored_in
 from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
 
 STAGING_FEED = "staging"
@@ -71,10 +71,10 @@ def load_star_strictly(
     The others go to ``staging_quarantine``, unchanged and with their problems. With ``abort``,
     any such row fails the load before anything is written.
     """
-    with ScratchTables(star.spark, "strict-load") as scratch:
+    with scratch_folder(star.spark, "strict-load") as scratch:
         # Checking reads all 50 fields. Stored once, each table then reads just the ones it needs.
-        checked = scratch.store(
-            spread(staging, "load_seq").withColumn("problems", F.expr(strict_problems()))
+        checked = stored_in(
+            scratch, spread(staging, "load_seq").withColumn("problems", F.expr(strict_problems()))
         )
         refused = checked.where("problems != ''")
         if abort and (first := refused.select("load_seq", "problems").orderBy("load_seq").first()):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.errors import ReconciliationError
+from tillstar.errors import ConfigurationError, ReconciliationError
 from tillstar.model.record import BIGINT
 from tillstar.model.star import FACTS, OUTLET
 from tillstar.model.table import Table
@@ -24,6 +24,8 @@ def merge_duplicate_outlets(star: Warehouse, repaired: Warehouse) -> None:
     Such twins arise where a unique key lets unknown cities differ from each other.
     ``outlet_merges`` records which id went into which.
     """
+    if repaired.address == star.address:
+        raise ConfigurationError("a repair writes copies, so its target must not be its source")
     outlets, facts = star.read(OUTLET.table), star.read(FACTS)
     survivors = ids_by_natural_key(outlets, OUTLET).withColumnRenamed("outlet_id", "survivor_id")
     twins = lookup(naming_a_member(outlets, OUTLET), survivors, OUTLET.natural_key, "outlet_id")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.errors import IntegrityError
 from tillstar.model.star import DIMENSIONS, FACTS, FOREIGN_KEYS, STAR_TABLES, Dimension
 from tillstar.model.table import Table
 from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
@@ -86,3 +87,24 @@ def star_unique_key_audit(spark: SparkSession, source: Location) -> DataFrame:
     ]
     keys += [(FACTS, "natural", [name for name in FACTS.required if name != FACTS.primary_key])]
     return _union(_audit_unique_key(star, *key) for key in keys)
+
+
+def assert_keys_hold(star: Warehouse) -> None:
+    """Raise ``IntegrityError`` naming every key that a database's constraints would have refused.
+
+    Facts that merely look replayed pass, since a buyer can well buy the same thing twice in a day.
+    """
+    star.require(*STAR_TABLES)
+    orphans = star_foreign_key_audit(star.spark, star).where("orphan_rows > 0")
+    repeats = star_unique_key_audit(star.spark, star).where(
+        f"repeated_keys > 0 AND (key_kind = 'primary' OR table_name != '{FACTS.name}')"
+    )
+    problems = [
+        f"{row.child_table}.{row.key_column} names no member in {row.orphan_rows} rows"
+        for row in orphans.collect()
+    ] + [
+        f"{row.table_name} repeats {row.repeated_keys} {row.key_kind} keys"
+        for row in repeats.collect()
+    ]
+    if problems:
+        raise IntegrityError("; ".join(problems))

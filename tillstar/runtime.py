@@ -43,26 +43,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class ScratchTables:
-    """Intermediate Parquet tables that live until the ``with`` block ends.
-
-    Unlike a checkpoint, such a table is read column by column and has a known size.
-    """
-
-    def __init__(self, spark: SparkSession, label: str) -> None:
-        self._spark = spark
-        self._folder = scratch_path(spark, label)
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder for intermediate files, removed when the block ends."""
+    folder = scratch_path(spark, label)
+    files.make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        files.remove(spark, folder)
 
-    def __enter__(self) -> ScratchTables:
-        return self
 
-    def __exit__(self, *failure: object) -> None:
-        files.remove(self._spark, self._folder)
+def stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    """Write the rows to a new Parquet table in a scratch folder and read them back.
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        path = files.join(self._folder, uuid.uuid4().hex)
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(files.literal(path))
+    Unlike a checkpoint, such a table is read column by column and has a known size.
+    """
+    path = files.join(folder, uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
 @contextmanager

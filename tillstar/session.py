@@ -19,6 +19,9 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A stream checkpoints a few small frames per batch; let Spark drop them once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch of the star load generates some 200 classes; let the next one reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

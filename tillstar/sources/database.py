@@ -42,7 +42,7 @@ class DatabaseWarehouse(Warehouse):
         options: Mapping[str, str] | None = None,
         connections: int = 8,
     ) -> None:
-        super().__init__(spark)
+        super().__init__(spark, url)
         self.connections = connections
         self._url = url
         self._options = {**_DEFAULT_OPTIONS, **(options or {})}

@@ -22,6 +22,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, so that two spellings of one folder compare equal."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def names_in(spark: SparkSession, path: str) -> Iterator[str]:
     """Lazily list a folder. A file lists itself and a missing path lists nothing."""
     file_system, hadoop_path = _locate(spark, path)

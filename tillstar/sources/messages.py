@@ -6,17 +6,20 @@ earliest message on.
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.model.record import BIGINT, TEXT
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
+from tillstar.operators.numbering import quantile_cuts
 from tillstar.sources import files
 from tillstar.sources.warehouse import ParquetWarehouse
 
@@ -24,11 +27,20 @@ MESSAGES = Table(
     "sale_messages", {"msg_offset": BIGINT, "sent_at": T.TimestampNTZType(), "payload": TEXT}
 )
 
+# A segment gives each core one file of messages, within these bounds.
+_MIN_MESSAGES_PER_FILE = 2_000
+_MAX_MESSAGES_PER_FILE = 250_000
+# Segments are cut at estimated quantiles; the slack keeps a large one from needing an extra file.
+_FILE_SLACK = 1.05
+
 
 class MessageLog(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a streaming frame."""
 
+    def read(self) -> DataFrame:
+        """The messages so far."""
+
     def publish(self, messages: DataFrame) -> None:
         """Add messages after those already in the log."""
 
@@ -36,19 +48,28 @@ class MessageLog(Protocol):
         """The messages that are not known to be in the log, for a run that resumes another."""
 
 
+@dataclass(frozen=True)
 class FolderLog:
-    """A log kept as one folder of Parquet files per call to ``publish``.
+    """A log kept as segments: folders of Parquet files that hold consecutive offsets.
+
+    Segments are written under a hidden name and then renamed, and a micro-batch takes all those
+    that are new, so consumers get whole segments in the order of publication. Where renames are
+    not atomic, as on most object stores, run consumers between publications.
 
-    A segment is written under a hidden name and then renamed, and a micro-batch takes all the
-    segments that are new, so consumers get whole segments in the order of publication. Where
-    renames are not atomic, as on most object stores, run consumers between publications.
+    A publication is cut into at least ``min_segments``, and ``after_segment`` is called as each
+    appears. By waiting there for a consumer, a publisher bounds the size of its micro-batches.
+    A consumer with a long backlog can set ``files_per_batch`` instead; files then come in the
+    order in which they were written, which is only roughly that of their offsets.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, messages_per_file: int = 500_000) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._messages_per_file = messages_per_file
-        files.make_folder(spark, folder)
+    spark: SparkSession
+    folder: str
+    min_segments: int = 1
+    after_segment: Callable[[], None] | None = None
+    files_per_batch: int | None = None
+
+    def __post_init__(self) -> None:
+        files.make_folder(self.spark, self.folder)
 
     @classmethod
     def inside(cls, warehouse: ParquetWarehouse) -> FolderLog:
@@ -56,41 +77,46 @@ class FolderLog:
         return cls(warehouse.spark, files.join(warehouse.folder, MESSAGES.name))
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(MESSAGES.schema)
-        return reader.parquet(files.literal(self._folder), recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(MESSAGES.schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(files.literal(self.folder), recursiveFileLookup=True)
 
     def read(self, table: Table = MESSAGES) -> DataFrame:
         """The messages so far. ``table`` may declare further columns that the publisher wrote."""
-        reader = self._spark.read.schema(table.schema)
-        return reader.parquet(files.literal(self._folder), recursiveFileLookup=True)
+        reader = self.spark.read.schema(table.schema)
+        return reader.parquet(files.literal(self.folder), recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame) -> None:
-        self._reveal(self._write_hidden(messages.write))
+        for _ in self.publish_gradually(messages):
+            if self.after_segment:
+                self.after_segment()
 
-    def publish_gradually(self, messages: DataFrame, cuts: Sequence[int]) -> Iterator[None]:
-        """Write the messages in one pass, then reveal one segment each time the caller asks.
+    def publish_gradually(self, messages: DataFrame) -> Iterator[None]:
+        """Write the messages without a shuffle, then reveal a segment each time the caller asks."""
+        per_core = math.ceil(messages.count() / self.spark.sparkContext.defaultParallelism)
+        segments = max(math.ceil(per_core / _MAX_MESSAGES_PER_FILE), self.min_segments)
+        per_file = max(math.ceil(per_core / segments * _FILE_SLACK), _MIN_MESSAGES_PER_FILE)
+        cuts = quantile_cuts(messages, "msg_offset", segments)
 
-        A segment ends at each offset in ``cuts``, and the last one holds the rest.
-        """
         ends = f"CAST(array({', '.join(map(str, cuts))}) AS ARRAY<BIGINT>)"
-        part = F.expr(f"size(filter({ends}, cut -> cut < msg_offset))")
-        hidden = self._write_hidden(messages.withColumn("part", part).write.partitionBy("part"))
-        written = set(files.names_in(self._spark, hidden))
+        part = f"size(filter({ends}, cut -> cut < msg_offset)) AS part"
+        hidden = self._new_path("_incoming")
+        writer = messages.selectExpr("*", part).write.option("maxRecordsPerFile", per_file)
+        writer.partitionBy("part").parquet(hidden)
+
+        written = set(files.names_in(self.spark, hidden))
         for name in (f"part={number}" for number in range(len(cuts) + 1)):
             if name in written:
-                self._reveal(files.join(hidden, name))
+                files.rename(self.spark, files.join(hidden, name), self._new_path("segment"))
                 yield
+        files.remove(self.spark, hidden)
 
     def unpublished(self, messages: DataFrame) -> DataFrame:
         return absent_from(messages, self.read(), ["msg_offset"])
 
-    def _write_hidden(self, writer: DataFrameWriter) -> str:
-        path = files.join(self._folder, f"_incoming-{uuid.uuid4().hex}")
-        writer.option("maxRecordsPerFile", self._messages_per_file).parquet(path)
-        return path
-
-    def _reveal(self, path: str) -> None:
-        files.rename(self._spark, path, files.join(self._folder, f"segment-{uuid.uuid4().hex}"))
+    def _new_path(self, prefix: str) -> str:
+        return files.join(self.folder, f"{prefix}-{uuid.uuid4().hex}")
 
 
 class KafkaLog:
@@ -137,6 +163,10 @@ class KafkaLog:
         reader = self._spark.readStream.format("kafka").options(**self.reader_options())
         return self.as_messages(reader.load())
 
+    def read(self) -> DataFrame:
+        reader = self._spark.read.format("kafka").options(**self.reader_options())
+        return self.as_messages(reader.load())
+
     def publish(self, messages: DataFrame) -> None:
         values = messages.sortWithinPartitions("msg_offset").selectExpr("payload AS value")
         values.write.format("kafka").options(topic=self._topic, **self._options).save()

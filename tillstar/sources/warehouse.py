@@ -5,6 +5,7 @@ Each table takes one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 from abc import ABC, abstractmethod
 from functools import partial
 
@@ -14,13 +15,17 @@ from pyspark.sql import types as T
 from tillstar.errors import SchemaError
 from tillstar.model.record import BIGINT, INT
 from tillstar.model.table import Table
+from tillstar.operators.joins import absent_from
 from tillstar.runtime import run_together, scratch_path
 from tillstar.sources import files
 
 
 class Warehouse(ABC):
-    def __init__(self, spark: SparkSession) -> None:
+    """Two warehouses with the same ``address`` hold the same tables."""
+
+    def __init__(self, spark: SparkSession, address: str) -> None:
         self.spark = spark
+        self.address = address
 
     @abstractmethod
     def exists(self, table: Table) -> bool:
@@ -73,9 +78,19 @@ class Warehouse(ABC):
             raise SchemaError("; ".join(problems))
 
     def copy_from(self, source: Warehouse, *tables: Table) -> None:
-        """Replace the tables with copies of another warehouse's."""
-        steps = (partial(self.overwrite, table, source.read(table)) for table in tables)
-        run_together(self.spark, steps)
+        """Add the rows of another warehouse's tables whose primary keys are not here yet.
+
+        Nothing is replaced, so this completes a copy that broke off and keeps later additions.
+        """
+
+        def copy_one(table: Table) -> None:
+            rows = source.read(table)
+            if self.exists(table):
+                rows = absent_from(rows, self.read(table), [table.primary_key])
+            self.append(table, rows)
+
+        if source.address != self.address:
+            run_together(self.spark, (partial(copy_one, table) for table in tables))
 
     def register_views(self, *tables: Table) -> None:
         """Make the tables that exist available to ``spark.sql`` under their names."""
@@ -102,7 +117,7 @@ class ParquetWarehouse(Warehouse):
     """A folder with one ``<table>.parquet`` file or folder per table."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark)
+        super().__init__(spark, files.qualified(spark, folder))
         self.folder = folder
 
     def path(self, table: Table) -> str:
@@ -132,6 +147,9 @@ class ParquetWarehouse(Warehouse):
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = table.conform(rows).write.format("parquet").option("path", self.path(table))
+        # Hadoop commits all task output that it finds under its attempt number. With the default
+        # number, that would include the rows of an earlier write that was killed before its commit.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
 

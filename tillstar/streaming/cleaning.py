@@ -5,38 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillstar.functions import json_text
-from tillstar.functions.fields import is_too_long, looks_numeric, trimmed, typed
-from tillstar.model.record import FIELD_NAMES, FIELDS, Field
+from tillstar.functions.fields import looks_numeric, trimmed, typed
+from tillstar.model.record import FIELDS, Field
 
 MAX_TEXT_LENGTH = 500
 IS_ACCEPTED = "outcome = 'ok'"
 
 # Senders use 0 for an id that they don't know.
 _ID_FIELDS = ("buyer_id", "agent_id", "item_id")
+_TEXT_FIELDS = tuple(field for field in FIELDS if field.is_text)
 
+_OUTCOME = """CASE
+    WHEN shape IS NOT NULL THEN shape
+    WHEN over_limit != '' THEN 'over_limit'
+    WHEN item_id != 0 AND sale_date IS NOT NULL THEN 'ok'
+    ELSE 'missing_key'
+END"""
+_REASON = """CASE outcome
+    WHEN 'malformed' THEN 'Not well-formed JSON'
+    WHEN 'empty' THEN 'Empty record'
+    WHEN 'not_object' THEN 'Not a JSON object'
+    WHEN 'over_limit' THEN concat('Over the limit: ', over_limit)
+    WHEN 'missing_key' THEN 'Missing product or date'
+END"""
 
-def _raw(field: Field) -> str:
-    return f"raw_{field.name}"
 
+def _sent(field: Field) -> str:
+    return f"sent.{field.message_name}"
 
-def _cleaned(field: Field) -> str:
-    if field.is_text:
-        return f"nullif(left({trimmed(_raw(field))}, {MAX_TEXT_LENGTH}), '')"
-    return typed(_raw(field), field)
+
+def _clean_texts() -> str:
+    """An array of the text fields, trimmed and cut, with null for blank ones.
+
+    An expression for each field would make the generated method too long for the JIT to compile.
+    """
+    texts = f"transform(array({', '.join(map(_sent, _TEXT_FIELDS))}), text -> {trimmed('text')})"
+    return f"transform({texts}, text -> if(text = '', NULL, left(text, {MAX_TEXT_LENGTH})))"
 
 
 def _fields_over_limit() -> str:
     """The names of the cleaned fields that don't fit their columns, joined by commas."""
-    names = []
-    for field in FIELDS:
-        if field.is_number:
-            is_over = f"{field.name} IS NULL AND {looks_numeric(_raw(field))}"
-        elif field.max_length:
-            is_over = is_too_long(field.name, field)
-        else:
-            continue
-        names.append(f"if({is_over}, '{field.name}', NULL)")
-    return f"concat_ws(', ', {', '.join(names)})"
+    limits = ", ".join(
+        f"struct('{field.name}' AS name, {field.max_length or MAX_TEXT_LENGTH} AS max_length)"
+        for field in _TEXT_FIELDS
+    )
+    name_if_too_long = "(text, field) -> if(length(text) > field.max_length, field.name, NULL)"
+    numbers = ", ".join(
+        f"if({field.name} IS NULL AND {looks_numeric(_sent(field))}, '{field.name}', NULL)"
+        for field in FIELDS
+        if field.is_number
+    )
+    return f"concat_ws(', ', zip_with(texts, array({limits}), {name_if_too_long}), {numbers})"
+
+
+def _clean_value(field: Field) -> str:
+    if field.is_text:
+        return f"get(texts, {_TEXT_FIELDS.index(field)})"
+    return f"nullif({field.name}, 0)" if field.name in _ID_FIELDS else field.name
 
 
 def judge(messages: DataFrame) -> DataFrame:
@@ -52,33 +77,21 @@ def judge(messages: DataFrame) -> DataFrame:
     # copy the parse into every later filter, once per field.
     parsed = messages.selectExpr(
         "msg_offset", "payload", f"{json_text.shape_problem('payload')} AS shape"
-    ).selectExpr("*", f"inline(array({values})) AS ({', '.join(map(_raw, FIELDS))})")
-    cleaned = parsed.selectExpr("*", *(f"{_cleaned(field)} AS {field.name}" for field in FIELDS))
-    outcome = """CASE
-        WHEN shape IS NOT NULL THEN shape
-        WHEN over_limit != '' THEN 'over_limit'
-        WHEN item_id != 0 AND sale_date IS NOT NULL THEN 'ok'
-        ELSE 'missing_key'
-    END"""
-    reason = """CASE outcome
-        WHEN 'malformed' THEN 'Not well-formed JSON'
-        WHEN 'empty' THEN 'Empty record'
-        WHEN 'not_object' THEN 'Not a JSON object'
-        WHEN 'over_limit' THEN concat('Over the limit: ', over_limit)
-        WHEN 'missing_key' THEN 'Missing product or date'
-    END"""
+    ).selectExpr("*", f"explode(array({values})) AS sent")
+    cleaned = parsed.selectExpr(
+        "*",
+        f"{_clean_texts()} AS texts",
+        *(f"{typed(_sent(field), field)} AS {field.name}" for field in FIELDS if not field.is_text),
+    )
     return (
         cleaned.selectExpr("*", f"{_fields_over_limit()} AS over_limit")
-        .selectExpr("*", f"{outcome} AS outcome")
+        .selectExpr("*", f"{_OUTCOME} AS outcome")
         .selectExpr(
             "msg_offset",
             "outcome",
-            f"{reason} AS reason",
+            f"{_REASON} AS reason",
             f"if({IS_ACCEPTED}, NULL, payload) AS payload",
-            "raw_record_id AS sent_id",
-            *(
-                f"nullif({name}, 0) AS {name}" if name in _ID_FIELDS else name
-                for name in FIELD_NAMES
-            ),
+            "sent.id AS sent_id",
+            *(f"{_clean_value(field)} AS {field.name}" for field in FIELDS),
         )
     )

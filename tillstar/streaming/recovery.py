@@ -13,12 +13,13 @@ from tillstar.model.star import DIMENSIONS, FACTS
 from tillstar.operators.measures import sales_per
 from tillstar.sources.messages import MESSAGES
 from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
-from tillstar.streaming.replay import arrivals
+from tillstar.streaming.replay import scratch_stream
 from tillstar.streaming.runner import Batch, Stream
 from tillstar.streaming.sinks import QUARANTINE, star_sink
 from tillstar.streaming.star import keep_star
 
 _PLANNED_STOP = "planned stop of the recovery drill"
+_REPLAYED_FILES_PER_CORE = 4
 
 
 def _stop_halfway(stream: Stream) -> DataStreamWriter:
@@ -39,17 +40,22 @@ def run_recovery_drill(messages: DataFrame, star: Warehouse) -> None:
     The load breaks off inside its first batch, with input still to come. It is resumed from its
     checkpoint, and at the end the whole log is replayed as if that checkpoint had been lost.
     """
-    stream, segments = arrivals(messages, star)
-    next(segments, None)
-    try:
-        stream.run(_stop_halfway)
-    except StreamingQueryException as failure:
-        if _PLANNED_STOP not in str(failure):
-            raise
-    stream.run(keep_star)
-    for _ in segments:
-        stream.run(keep_star)
-    replace(stream, checkpoint=f"{stream.checkpoint}-replay").run(keep_star)
+    with scratch_stream(star) as stream:
+        segments = stream.log.publish_gradually(messages)
+        next(segments, None)
+        try:
+            stream.run(_stop_halfway)
+        except StreamingQueryException as failure:
+            if _PLANNED_STOP not in str(failure):
+                raise
+
+        with stream.running(keep_star) as catch_up:
+            for _ in segments:
+                catch_up()
+
+        cores = star.spark.sparkContext.defaultParallelism
+        backlog = replace(stream.log, files_per_batch=cores * _REPLAYED_FILES_PER_CORE)
+        Stream(backlog, star, f"{stream.checkpoint}-replay").run(keep_star)
 
 
 def stream_star_restart(

@@ -1,54 +1,41 @@
 """Backfills: playing a stored table of messages through a streaming job, in offset order.
 
-A table has no order and may be far too large for one micro-batch. So it is laid out, in one pass
-and without a shuffle, as log segments of consecutive offsets. The job is started from its
-checkpoint for each segment in turn, as a scheduler would start it for each new arrival.
+A table has no order and may be far too large for one micro-batch. So it is published to a scratch
+log in segments of consecutive offsets, each as soon as the job has finished the one before.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.numbering import quantile_cuts
-from tillstar.runtime import scratch_path
+from tillstar.runtime import scratch_folder
 from tillstar.sources import files
 from tillstar.sources.messages import MESSAGES, FolderLog
 from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
 from tillstar.streaming.runner import Job, Stream
 
+# Even a small trial carries state from one batch to the next, as a full backfill will.
 MIN_SEGMENTS = 2
-# A segment gives each core one file of messages, within these bounds.
-_MIN_MESSAGES_PER_FILE = 1_000
-_MAX_MESSAGES_PER_FILE = 250_000
 
 
-def arrivals(
-    messages: DataFrame, target: Warehouse, min_segments: int = MIN_SEGMENTS
-) -> tuple[Stream, Iterator[None]]:
-    """A stream over a log that is still empty, and an iterator that adds a segment at each step."""
-    spark = messages.sparkSession
-    per_core = math.ceil(messages.count() / spark.sparkContext.defaultParallelism)
-    segments = max(math.ceil(per_core / _MAX_MESSAGES_PER_FILE), min_segments)
-    per_file = max(math.ceil(per_core / segments * 1.05), _MIN_MESSAGES_PER_FILE)
-
-    folder = scratch_path(spark, "replay")
-    log = FolderLog(spark, files.join(folder, "log"), per_file)
-    stream = Stream(log, target, files.join(folder, "checkpoint"))
-    return stream, log.publish_gradually(messages, quantile_cuts(messages, "msg_offset", segments))
+@contextmanager
+def scratch_stream(target: Warehouse, min_segments: int = MIN_SEGMENTS) -> Iterator[Stream]:
+    """A stream into the target whose log, still empty, and checkpoint last for the block."""
+    with scratch_folder(target.spark, "replay") as folder:
+        log = FolderLog(target.spark, files.join(folder, "log"), min_segments)
+        yield Stream(log, target, files.join(folder, "checkpoint"))
 
 
 def replay_messages(
     messages: DataFrame, job: Job, target: Warehouse, min_segments: int = MIN_SEGMENTS
 ) -> None:
-    """Run the job over the messages. Without any, it still runs once and creates its tables."""
-    stream, segments = arrivals(messages, target, min_segments)
-    next(segments, None)
-    stream.run(job)
-    for _ in segments:
-        stream.run(job)
+    """Run the job over the messages. Without any, it still creates its tables."""
+    with scratch_stream(target, min_segments) as stream, stream.running(job) as catch_up:
+        replace(stream.log, after_segment=catch_up).publish(messages)
 
 
 def replay(spark: SparkSession, source: Location, job: Job, target: Location | None) -> Warehouse:

@@ -7,7 +7,8 @@ every sink tolerates that, so each message takes effect exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -24,6 +25,7 @@ from tillstar.streaming.cleaning import IS_ACCEPTED, judge
 
 MESSAGE_FEED = "messages"
 
+_POLL_INTERVAL = "50 milliseconds"
 _COUNTS = (f"count_if({IS_ACCEPTED}) AS processed", f"count_if(NOT {IS_ACCEPTED}) AS errors")
 
 
@@ -93,5 +95,24 @@ class Stream:
         finally:
             query.stop()
 
+    @contextmanager
+    def running(self, job: Job) -> Iterator[Callable[[], None]]:
+        """Keep the job running during the block, and after it until the job has caught up.
+
+        The block gets a function that waits until all messages so far are processed.
+        """
+        query = self.start(job, _POLL_INTERVAL)
+
+        def catch_up() -> None:
+            # The first wait can be ended by a poll that began before the latest messages came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+        try:
+            yield catch_up
+            catch_up()
+        finally:
+            query.stop()
+
 
 Job = Callable[[Stream], DataStreamWriter]
