@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support.odd_tables import write_empty_tables, write_odd_tables
 from tests.support.spark import NO_BROADCASTS, settings
 from tillstar.session import build_session
 from tillstar.sources.warehouse import ParquetWarehouse
@@ -26,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -44,6 +46,25 @@ def sample(data_folder: Path) -> str:
     return str(data_folder / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    warehouse = ParquetWarehouse(spark, str(tmp_path_factory.mktemp("odd")))
+    write_odd_tables(warehouse)
+    return warehouse.folder
+
+
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    warehouse = ParquetWarehouse(spark, str(tmp_path_factory.mktemp("empty")))
+    write_empty_tables(warehouse)
+    return warehouse.folder
+
+
+@pytest.fixture(params=["sample", "odd"])
+def tables(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def source(spark: SparkSession, tmp_path: Path) -> ParquetWarehouse:
     return ParquetWarehouse(spark, str(tmp_path / "source"))

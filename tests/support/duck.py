@@ -1,13 +1,13 @@
-"""Comparing a frame with what DuckDB computes from the same Parquet tables."""
+"""Comparing a result with what DuckDB computes from the same Parquet tables."""
 
 from __future__ import annotations
 
+from itertools import compress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 
 def query(folder: str, sql: str) -> pa.Table:
@@ -19,15 +19,21 @@ def query(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows(folder: str, sql: str) -> list[tuple]:
+    return _tuples(query(folder, sql))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
     exact = [not pa.types.is_floating(field.type) for field in table.schema]
-    return sorted(rows, key=lambda row: [repr(value) for value, keep in zip(row, exact) if keep])
+    return sorted(_tuples(table), key=lambda row: repr(list(compress(row, exact))))
 
 
-def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order of rows; doubles may differ by rounding."""
-    actual = frame.toArrow()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

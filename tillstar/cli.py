@@ -187,8 +187,8 @@ def _jobs(places: Places, args: Namespace) -> None:
     """List the jobs that `run` knows."""
     for topic, jobs in JOBS_BY_TOPIC.items():
         print(topic)
-        for name, job in jobs.items():
-            print(f"  {name:30}{summary(job)}")
+        for job in jobs:
+            print(f"  {job.__name__:30}{summary(job)}")
 
 
 def _parser() -> ArgumentParser:

@@ -7,8 +7,18 @@ from collections.abc import Sequence
 _EMPTY_VALUE = r'^\s*+(?:\{\s*+\}|\[\s*+\]|""|null|false|-?0(?:\.0++)?(?:[eE][-+0-9]++)?)\s*+\z'
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _HAS_BARE_FRACTION = r":\s*+-?[0-9]++[.eE]"
-# Steps over keys and plain values to the next bare number, and stops at the first nested value.
-_NEXT_BARE_NUMBER = rf'\G((?:^\s*+\{{)?+(?:[^-0-9"\[{{]+|{_STRING})*+)(-?[0-9][-+.eE0-9]*+)'
+_MAX_SKIPPED_DEPTH = 8
+
+
+def _nested_value(depth: int) -> str:
+    """A pattern for an array or object of up to this many levels."""
+    deeper = f"|{_nested_value(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING}{deeper})*+[\]}}]'
+
+
+# Steps over an object's keys, strings and nested values to its next bare number.
+_NOT_A_NUMBER = rf'[^-0-9"\[{{]+|{_STRING}|{_nested_value(_MAX_SKIPPED_DEPTH)}'
+_NEXT_BARE_NUMBER = rf"\G((?:^\s*+\{{)?+(?:{_NOT_A_NUMBER})*+)(-?[0-9][-+.eE0-9]*+)"
 
 
 def is_well_formed(payload: str) -> str:

@@ -1,7 +1,8 @@
 """Revenue per item category, three months ahead.
 
 The forecast is top-down. Trend and season are learned from the revenue of the whole chain, where
-they stand out from the noise, and each category gets its recent share of that forecast.
+they stand out from the noise, and each category gets its recent share of that forecast. A category
+whose share has swung alike in successive years, such as winter coats, is expected to do so again.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from statistics import median, median_high, median_low
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.model.star import ITEM
@@ -23,6 +24,7 @@ from tillstar.sources.warehouse import Location, open_warehouse
 HORIZON = 3
 YEAR = 12
 SHARE_HALF_LIFE = 12
+SWING_MONTHS = 24
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,40 @@ class SeasonalTrend:
         return math.exp(self.level + self.growth * ahead + self.season.get(month % YEAR, 0.0))
 
 
+def _usual_share(history: Mapping[int, float]) -> Column:
+    """An aggregate: a category's share of the chain's revenue, recent months weighing more."""
+    latest = max(history, default=0)
+    overall = sum(
+        total * 0.5 ** ((latest - month) / SHARE_HALF_LIFE) for month, total in history.items()
+    )
+    weighted = F.col("total_revenue") * F.pow(0.5, (latest - F.col("month")) / SHARE_HALF_LIFE)
+    own = F.sum(F.when(F.col("month").isin(list(history)), weighted))
+    return F.zeroifnull(F.try_divide(own, F.lit(overall)))
+
+
+def _swing(month: int, history: Mapping[int, float]) -> str:
+    """How far a category's share in a month lay above its usual one."""
+    if month not in history:
+        return "0D"
+    return f"coalesce(double(revenue[{month}]), 0) / {history[month]}D - usual_share"
+
+
+def _repetition(history: Mapping[int, float]) -> Column:
+    """1 for a category whose swings equal those of a year before, and near 0 for mere noise."""
+    months = [month for month in sorted(history) if month - YEAR in history][-SWING_MONTHS:]
+    if not months:
+        return F.lit(0.0)
+    swings = ", ".join(
+        f"struct({_swing(month, history)} AS now, {_swing(month - YEAR, history)} AS before)"
+        for month in months
+    )
+    alike, overall = (
+        f"aggregate(array({swings}), 0D, (total, swing) -> total + {term})"
+        for term in ("2 * swing.now * swing.before", "pow(swing.now, 2) + pow(swing.before, 2)")
+    )
+    return F.expr(f"pow(greatest(try_divide({alike}, {overall}), 0), 2)")
+
+
 def backtest(monthly: DataFrame) -> DataFrame:
     """Forecast the latest three months from those before, beside the actual and year-ago figures.
 
@@ -71,34 +107,27 @@ def backtest(monthly: DataFrame) -> DataFrame:
     """
     monthly = checkpoint(monthly.withColumn("month", F.expr("year(month) * 12 + month(month) - 1")))
     totals = dict(monthly.groupBy("month").agg(or_zero(revenue("total_revenue"))).collect())
-    first_test = max(totals, default=0) - HORIZON + 1
-    history = {month: float(total) for month, total in totals.items() if month < first_test}
+    start = max(totals, default=0) - HORIZON + 1
+    history = {month: float(total) for month, total in totals.items() if month < start and total > 0}
     model = SeasonalTrend.fit(history)
 
-    latest = max(history, default=0)
-    weight = F.pow(0.5, (latest - F.col("month")) / SHARE_HALF_LIFE)
-    weighted = F.sum(F.when(F.col("month") < first_test, F.col("total_revenue") * weight))
-    overall = sum(
-        total * 0.5 ** ((latest - month) / SHARE_HALF_LIFE) for month, total in history.items()
-    )
-
-    def revenue_in(month: int):
-        return or_zero(F.max(F.when(F.col("month") == month, F.col("total_revenue"))))
-
-    def test_month(month: int):
-        scale = model.predict(month) / overall if model and overall > 0 else 0.0
+    def tested(month: int) -> Column:
+        share = F.expr(f"usual_share + repetition * ({_swing(month - YEAR, history)})")
         return F.struct(
             F.lit(month).alias("month"),
-            revenue_in(month).alias("actual_revenue"),
-            revenue_in(month - YEAR).alias("year_ago_revenue"),
-            F.round(F.zeroifnull(weighted) * scale, 2).alias("forecast_revenue"),
+            or_zero(F.col("revenue")[month]).alias("actual_revenue"),
+            or_zero(F.col("revenue")[month - YEAR]).alias("year_ago_revenue"),
+            F.round(share * (model.predict(month) if model else 0.0), 2).alias("forecast_revenue"),
         )
 
-    tests = F.array(*map(test_month, range(first_test, first_test + HORIZON)))
     return (
         monthly.groupBy("item_category")
-        .agg(tests.alias("tests"))
-        .selectExpr("item_category", "inline(tests)")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(month, total_revenue))) AS revenue"),
+            _usual_share(history).alias("usual_share"),
+        )
+        .withColumn("repetition", _repetition(history))
+        .select("item_category", F.inline(F.array(*map(tested, range(start, start + HORIZON)))))
         .withColumn("month", F.expr("make_date(month DIV 12, month % 12 + 1, 1)"))
         .withColumnRenamed("month", "month_start")
     )

@@ -5,23 +5,10 @@ In each of them, a member's row with the lowest ``load_seq`` gives all its attri
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.records import typed_records
-from tillstar.model.star import (
-    AGENT,
-    BUYER,
-    CALENDAR,
-    FEED,
-    ITEM,
-    OUTLET,
-    POSITION,
-    VENDOR,
-    Dimension,
-)
+from tillstar.model.star import AGENT, BUYER, CALENDAR, ITEM, OUTLET, POSITION, VENDOR, Dimension
 from tillstar.operators.joins import lookup
 from tillstar.operators.members import insert_members, with_surrogate_ids
 from tillstar.plans.loads.star import STAGING_FEED, read_staging
@@ -42,13 +29,14 @@ def _build(
 def _merge(
     spark: SparkSession, source: Location, target: Location | None, *dimensions: Dimension
 ) -> DataFrame:
-    """Extend copies of the stored dimensions and return the last, marking what this run added."""
-    star = open_target(spark, target, "merge")
-    star.copy_from(open_warehouse(spark, source), *(dimension.table for dimension in dimensions))
-    feed = f"merge-{uuid.uuid4().hex}"
-    insert_members(typed_records(read_staging(spark, source)), star, dimensions, feed)
+    """Extend copies of the stored dimensions and return the last, marking what merges added."""
+    stored, star = open_warehouse(spark, source), open_target(spark, target, "merge")
+    star.copy_from(stored, *(dimension.table for dimension in dimensions))
+    insert_members(typed_records(read_staging(spark, source)), star, dimensions, STAGING_FEED)
     table = dimensions[-1].table
-    return star.read(table).select(*table.required, F.col(FEED).eqNullSafe(feed).alias("is_new"))
+    before = stored.read(table).selectExpr(table.primary_key, "true AS was_stored")
+    merged = star.read(table).join(before, table.primary_key, "left")
+    return merged.selectExpr(*table.required, "was_stored IS NULL AS is_new")
 
 
 def dim_vendor_build(
