@@ -4,6 +4,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from tests.support.faults import lose_executor_data
 from tests.support.rows import frame
 from tests.support.spark import NO_COALESCING, largest_task_share, rows_of, settings
 from tillstar.operators.numbering import number_rows, quantile_cuts, running_totals
@@ -19,6 +20,15 @@ def test_rows_are_numbered_densely_in_order_by_many_tasks(spark):
     assert rows_of(numbered, "number", "name") == list(enumerate(in_order, 2**40 + 1))
 
 
+def test_numbers_stay_the_same_after_shuffle_files_and_cached_blocks_are_lost(spark):
+    rows = spark.range(5000).selectExpr("id % 50 AS tied", "id")
+    with settings(spark, NO_COALESCING):
+        numbered = number_rows(rows, ["tied"], "number")
+        before = rows_of(numbered)
+        lose_executor_data(spark)
+        assert rows_of(numbered) == before
+
+
 def test_no_rows_get_no_numbers(spark):
     assert number_rows(spark.range(0), ["id"], "number").collect() == []
 

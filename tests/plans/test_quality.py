@@ -1,13 +1,15 @@
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.odd_tables import write_empty_tables
 from tests.support.rows import add_rows
 from tests.support.spark import rows_of, values_of
-from tillstar.errors import ConfigurationError, IntegrityError, SchemaError
+from tillstar.errors import ConfigurationError, IntegrityError, ReconciliationError, SchemaError
 from tillstar.model.star import BUYER, FACTS, OUTLET
-from tillstar.plans.quality.repairs import outlet_duplicate_repair
+from tillstar.plans.quality.repairs import outlet_duplicate_repair, star_compaction
 from tillstar.plans.quality.star_audits import assert_keys_hold, star_row_counts
 
 OUTLETS = [(1, "Twin", ""), (2, "Twin", None), (3, "Twin", "Ash"), (4, "", None), (5, "", None)]
@@ -56,3 +58,18 @@ def test_a_repair_refuses_to_overwrite_its_own_source(spark, star):
     with pytest.raises(ConfigurationError):
         outlet_duplicate_repair(spark, star, f"file://{star.folder}/")
     assert star.read(FACTS).count() == 6
+
+
+def test_compaction_leaves_one_file_in_key_order(spark, star, target):
+    for buyer_id in (3, 1, 4, 2):
+        add_rows(star, BUYER.table, [{"buyer_id": buyer_id}])
+    star_compaction(spark, star, target)
+    (only_file,) = Path(target.path(BUYER.table)).glob("*.parquet")
+    assert pq.read_table(only_file)["buyer_id"].to_pylist() == [1, 2, 3, 4]
+
+
+def test_a_copy_that_differs_from_its_source_is_noticed(spark, star, target, monkeypatch):
+    write = target.overwrite
+    monkeypatch.setattr(target, "overwrite", lambda table, rows: write(table, rows.replace(99, 98)))
+    with pytest.raises(ReconciliationError, match="fact_transactions"):
+        star_compaction(spark, star, target)

@@ -13,6 +13,7 @@ from tillstar.operators.star_loader import facts_with
 from tillstar.plans.loads.dimensions import dim_vendor_merge
 from tillstar.plans.loads.star import (
     STAGING_QUARANTINE,
+    load_new_rows,
     load_star,
     snowflake_strict_load,
     star_batch_load,
@@ -59,6 +60,21 @@ def test_a_load_that_breaks_off_twice_ends_like_an_unbroken_one(source, target):
     assert rows_of(count_rows(target)) == counts
 
 
+def test_finished_rows_are_not_offered_again_unless_one_turns_up_among_them(
+    source, target, monkeypatch
+):
+    offered = []
+    monkeypatch.setattr(
+        "tillstar.plans.loads.star.load_star",
+        lambda staging, *_: offered.append(values_of(staging, "load_seq")),
+    )
+    for load_seq in (5, 7, 6, 8):
+        stage(source, sale(), start=load_seq)
+        load_new_rows(source.read(STAGING), target)
+    load_new_rows(source.read(STAGING), target)
+    assert offered == [[5], [7], [5, 6, 7], [8]]
+
+
 def test_a_star_in_a_database_gets_the_same_facts(spark, source):
     stage(source, *SALES)
     database = DatabaseWarehouse.in_process(spark)

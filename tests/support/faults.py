@@ -1,8 +1,8 @@
-"""Making a job break off at a chosen write."""
+"""Failures that jobs must survive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.model.table import Table
 from tillstar.sources.warehouse import ParquetWarehouse
@@ -24,3 +24,12 @@ class FailingWarehouse(ParquetWarehouse):
             super().append(table, rows.limit(1))
             raise PowerCut(table.name)
         super().append(table, rows)
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does for a lost executor."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -27,7 +27,7 @@ from tillstar.plans.loads.staging import REJECTED_FILES, stage_exports, stage_ta
 from tillstar.plans.loads.star import (
     STAGING_FEED,
     STAGING_QUARANTINE,
-    load_star,
+    load_new_rows,
     load_star_strictly,
     read_staging,
 )
@@ -116,7 +116,7 @@ def _load(places: Places, args: Namespace) -> None:
     if args.strict:
         load_star_strictly(staging, star, args.feed, args.abort)
     else:
-        load_star(staging, star, args.feed)
+        load_new_rows(staging, star, args.feed)
     _show(count_rows(star))
 
 

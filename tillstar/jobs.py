@@ -25,6 +25,7 @@ from tillstar.streaming import star as stream_star
 
 JOBS_BY_TOPIC = {
     "Loads": (
+        staging.csv_file_report,
         staging.csv_staging_load,
         star.star_batch_load,
         star.snowflake_strict_load,
@@ -86,6 +87,9 @@ JOBS_BY_TOPIC = {
         reconciliation.mart_revenue_reconciliation,
         reconciliation.batch_stream_parity,
         repairs.outlet_duplicate_repair,
+        repairs.vendor_duplicate_repair,
+        repairs.fact_replay_repair,
+        repairs.star_compaction,
     ),
     "Streams": (
         stream_star.stream_star_load,

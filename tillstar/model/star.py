@@ -23,6 +23,7 @@ STAGING = Table(
     primary_key="load_seq",
     optional=("record_no",),
 )
+FINISHED_LOADS = Table("finished_loads", {FEED: TEXT, "last_position": BIGINT, "row_count": BIGINT})
 
 
 def typed_columns(*names: str) -> dict[str, T.DataType]:
@@ -163,6 +164,8 @@ FACTS = Table(
     primary_key="trans_id",
     optional=(*LINEAGE, "source_file"),
 )
+# What a fact says about its sale, as opposed to its id and lineage.
+SALE_COLUMNS = tuple(name for name in FACTS.required if name != FACTS.primary_key)
 
 DIMENSIONS = (VENDOR, ITEM, BUYER, AGENT, OUTLET, CALENDAR)
 STAR_TABLES = (FACTS, *(dimension.table for dimension in DIMENSIONS))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -38,6 +39,11 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         return self._cast(spark.range(0), absent=set(self.columns))
 
+    def row(self, spark: SparkSession, *values: object) -> DataFrame:
+        """A frame of one row, from a value for each column."""
+        literals = spark.range(1, numPartitions=1).select(*map(F.lit, values))
+        return self.conform(literals.toDF(*self.columns))
+
     def _cast(self, rows: DataFrame, absent: set[str]) -> DataFrame:
         return rows.selectExpr(
             *(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +36,9 @@ class FeedAppender:
     """Writes each position of one feed to a table once.
 
     The table itself is the record of what was written, so a write that broke off halfway is
-    completed by offering the batch again. The table is scanned once for the feed's highest
-    position. Batches above it, the usual case, are appended without looking at the table again;
-    a redone or replayed batch is compared with the stored rows of its own span only.
+    completed by offering the batch again. Batches above the feed's highest position, the usual
+    case, are appended without looking at the table; a redone or replayed batch is compared with
+    the stored rows of its own span only.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, feed: str, position: str) -> None:
@@ -47,26 +46,28 @@ class FeedAppender:
         self._table = table
         self._feed = feed
         self._position = position
+        # No stored position of the feed is higher. Unknown until the first batch is offered.
+        self._high_water: int | None = None
 
-    def _stored(self) -> DataFrame:
-        return self._warehouse.read(self._table).where(F.col(FEED) == self._feed)
-
-    @cached_property
-    def _high_water(self) -> int | None:
-        return highest(self._stored(), self._position, default=None)
+    def _stored_from(self, first: int) -> DataFrame:
+        """Parquet's statistics rule out the files of earlier positions without reading rows."""
+        stored = self._warehouse.read(self._table)
+        return stored.where((F.col(FEED) == self._feed) & (F.col(self._position) >= first))
 
     def unwritten(self, rows: DataFrame, span: Span) -> DataFrame:
         """The rows that the table lacks."""
-        if self._high_water is None or self._high_water < span.first:
+        if self._high_water is None:
+            stored = self._stored_from(span.first)
+            self._high_water = highest(stored, self._position, default=span.first - 1)
+        if self._high_water < span.first:
             return rows
-        overlap = self._stored().where(F.col(self._position).between(span.first, span.last))
+        overlap = self._stored_from(span.first).where(F.col(self._position) <= span.last)
         return absent_from(rows, overlap, [self._position])
 
     def write(self, unwritten: DataFrame, span: Span) -> None:
         """Append rows that came from ``unwritten``."""
         # Raised first: should the write fail halfway, a retry must look for its rows.
-        if self._high_water is None or self._high_water < span.last:
-            self._high_water = span.last
+        self._high_water = max(self._high_water, span.last)
         self._warehouse.append(self._table, unwritten.withColumn(FEED, F.lit(self._feed)))
 
     def append(self, rows: DataFrame, span: Span | None) -> None:

@@ -61,7 +61,7 @@ def running_totals(rows: DataFrame, order: Order, **sums: str) -> DataFrame:
     return slices.withColumns(columns).drop("_slice", "_index")
 
 
-def highest(rows: DataFrame, column: str, default: int | None = 0) -> int | None:
+def highest(rows: DataFrame, column: str, default: int = 0) -> int:
     """The greatest value of a column, or ``default`` if it has none."""
     value = rows.agg(F.max(column)).first()[0]
     return default if value is None else value

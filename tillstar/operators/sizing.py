@@ -33,7 +33,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit or _size(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def spread(rows: DataFrame, *by: str, piece_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
+def spread(rows: DataFrame, *by: str, piece_bytes: int) -> DataFrame:
     """Share out an input that is too small to be read by every core, ahead of heavy row work.
 
     ``piece_bytes`` is the size of a stored piece that one task has to read alone. An input of more
@@ -43,6 +43,13 @@ def spread(rows: DataFrame, *by: str, piece_bytes: int = _ROW_GROUP_BYTES) -> Da
     return rows if input_bytes(rows) >= cores * piece_bytes else rows.repartition(cores, *by)
 
 
+def spread_table(rows: DataFrame, by: str) -> DataFrame:
+    """``spread`` for a Parquet table, unless it has enough files to keep most cores busy."""
+    if 2 * len(rows._jdf.inputFiles()) > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return spread(rows, by, piece_bytes=_ROW_GROUP_BYTES)
+
+
 def enough_to_plan_by(rows: DataFrame) -> DataFrame:
     """A bounded share of the rows, from which to decide how work is split. No result uses it."""
     size = input_bytes(rows)

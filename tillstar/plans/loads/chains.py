@@ -16,7 +16,7 @@ from tillstar.model.star import FACTS, FEED, STAGING
 from tillstar.plans.loads.intake import PUBLISHED_FILES
 from tillstar.plans.loads.publishing import publish_exports
 from tillstar.plans.loads.staging import stage_exports
-from tillstar.plans.loads.star import load_star
+from tillstar.plans.loads.star import load_new_rows
 from tillstar.plans.reports.items import REVENUE_BY_ITEM_GROUP
 from tillstar.plans.reports.periods import monthly_sales_count
 from tillstar.plans.reports.refresh import refresh_marts
@@ -43,7 +43,7 @@ def csv_to_marts_run(
     warehouse = open_target(spark, target, "batch-chain")
     mart_warehouse = open_target(spark, marts or warehouse, "marts")
     stage_exports(folder, warehouse, abort)
-    load_star(warehouse.read(STAGING), warehouse)
+    load_new_rows(warehouse.read(STAGING), warehouse)
     refresh_marts(warehouse, mart_warehouse)
     return mart_warehouse.read(REVENUE_BY_ITEM_GROUP.table)
 

@@ -128,3 +128,11 @@ def csv_staging_load(
     warehouse = open_target(spark, target, "staging")
     stage_exports(folder, warehouse, abort)
     return warehouse.read(STAGING).selectExpr("source_file AS file_name", "record_no", *FIELD_NAMES)
+
+
+def csv_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Check exports without loading them: each one's records, and the first that would reject it.
+
+    Files with nothing in them are not listed.
+    """
+    return inspect_files(read_records(spark, folder))

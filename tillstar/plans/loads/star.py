@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 from tillstar.errors import BadInputError
 from tillstar.functions.records import strict_problems, typed_records
 from tillstar.model.record import BIGINT, TEXT
-from tillstar.model.star import DIMENSIONS, FACTS, FEED, POSITION, RAW_FIELDS, STAGING, STAR_TABLES
+from tillstar.model.star import (
+    DIMENSIONS,
+    FACTS,
+    FEED,
+    FINISHED_LOADS,
+    POSITION,
+    RAW_FIELDS,
+    STAGING,
+    STAR_TABLES,
+)
 from tillstar.model.table import Table
 from tillstar.operators.appending import FeedAppender, Span
 from tillstar.operators.members import insert_members
-from tillstar.operators.sizing import spread
+from tillstar.operators.sizing import spread_table
 from tillstar.operators.star_loader import StarLoader, facts_with
 from tillstar.plans.quality.star_audits import count_rows
 from tillstar.runtime import run_together, scratch_folder, stored_in
@@ -63,6 +72,27 @@ def load_star(staging: DataFrame, star: Warehouse, feed: str = STAGING_FEED) ->
     StarLoader(star, feed).load(records, records.where("buyer_id IS NOT NULL"), span)
 
 
+def load_new_rows(staging: DataFrame, star: Warehouse, feed: str = STAGING_FEED) -> None:
+    """``load_star`` for a staging table that keeps growing, at the cost of its new rows only.
+
+    ``finished_loads`` says up to which ``load_seq`` the feed is loaded, and how many rows that
+    were. Should staging now have more or fewer up to there, all of it is offered again.
+    """
+    finished = None
+    if star.exists(FINISHED_LOADS):
+        loads = star.read(FINISHED_LOADS).where(F.col(FEED) == feed)
+        finished = loads.orderBy(F.desc("last_position"), F.desc("row_count")).first()
+    is_old = F.col("load_seq") <= finished.last_position if finished else F.lit(False)
+    last, rows, old_rows = staging.agg(F.max("load_seq"), F.count("*"), F.count_if(is_old)).first()
+    if finished and old_rows == finished.row_count:
+        if rows == old_rows:
+            return
+        staging = staging.where(~is_old)
+    load_star(staging, star, feed)
+    if rows:
+        star.append(FINISHED_LOADS, FINISHED_LOADS.row(star.spark, feed, last, rows))
+
+
 def load_star_strictly(
     staging: DataFrame, star: Warehouse, feed: str = STAGING_FEED, abort: bool = False
 ) -> None:
@@ -73,9 +103,8 @@ def load_star_strictly(
     """
     with scratch_folder(star.spark, "strict-load") as scratch:
         # Checking reads all 50 fields. Stored once, each table then reads just the ones it needs.
-        checked = stored_in(
-            scratch, spread(staging, "load_seq").withColumn("problems", F.expr(strict_problems()))
-        )
+        rows = spread_table(staging, "load_seq")
+        checked = stored_in(scratch, rows.withColumn("problems", F.expr(strict_problems())))
         refused = checked.where("problems != ''")
         if abort and (first := refused.select("load_seq", "problems").orderBy("load_seq").first()):
             raise BadInputError(f"staging row {first.load_seq} has bad values: {first.problems}")

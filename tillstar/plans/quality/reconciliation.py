@@ -13,7 +13,7 @@ from tillstar.model.record import FIELDS
 from tillstar.model.star import BUYER, CALENDAR, FACTS, FEED, ITEM, OUTLET, POSITION, VENDOR
 from tillstar.operators.joins import lookup
 from tillstar.operators.measures import or_zero, revenue, sales_per
-from tillstar.operators.sizing import spread
+from tillstar.operators.sizing import spread_table
 from tillstar.plans.loads.star import STAGING_FEED, load_star, read_staging
 from tillstar.runtime import checkpoint, run_together
 from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
@@ -107,7 +107,7 @@ def mart_revenue_reconciliation(spark: SparkSession, source: Location) -> DataFr
 
 def _as_messages(staging: DataFrame) -> DataFrame:
     record = ", ".join(f"{field.name} AS {field.message_name}" for field in FIELDS)
-    return spread(staging, "load_seq").selectExpr(
+    return spread_table(staging, "load_seq").selectExpr(
         "load_seq AS msg_offset",
         "localtimestamp() AS sent_at",
         f"to_json(struct({record})) AS payload",

@@ -2,70 +2,131 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import ConfigurationError, ReconciliationError
 from tillstar.model.record import BIGINT
-from tillstar.model.star import FACTS, OUTLET
+from tillstar.model.star import FACTS, ITEM, OUTLET, SALE_COLUMNS, STAR_TABLES, VENDOR, Dimension
 from tillstar.model.table import Table
 from tillstar.operators.joins import lookup
 from tillstar.operators.measures import sales_per
 from tillstar.operators.members import ids_by_natural_key, naming_a_member
+from tillstar.operators.survivors import first_per_key
+from tillstar.plans.quality.star_audits import count_rows
 from tillstar.runtime import run_together
 from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
 
-OUTLET_MERGES = Table("outlet_merges", {"outlet_id": BIGINT, "survivor_id": BIGINT}, "outlet_id")
 
+def _open_both(
+    spark: SparkSession, source: Location, target: Location | None
+) -> tuple[Warehouse, Warehouse]:
+    star, repaired = open_warehouse(spark, source), open_target(spark, target, "repair")
+    if repaired.address == star.address:
+        raise ConfigurationError("a repair writes copies, so its target must not be its source")
+    return star, repaired
+
+
+def _rewrite(
+    table: Table, rows: DataFrame, star: Warehouse, repaired: Warehouse, changed: str | None = None
+) -> None:
+    """Write a new version of a table, and fail if it differs in more than the changed column."""
+    kept = ", ".join(name for name in table.required if name != changed)
 
-def merge_duplicate_outlets(star: Warehouse, repaired: Warehouse) -> None:
-    """Keep the lowest id of outlets with one name and city, and point the others' facts at it.
+    def fingerprint(warehouse: Warehouse) -> Row:
+        checksum = f"sum(CAST(xxhash64({kept}) AS DECIMAL(28, 0))) AS checksum"
+        return warehouse.read(table).selectExpr("count(*) AS row_count", checksum).first()
+
+    steps = [partial(fingerprint, star), partial(repaired.overwrite, table, rows)]
+    before, _ = run_together(star.spark, steps)
+    if (after := fingerprint(repaired)) != before:
+        raise ReconciliationError(f"rewriting {table.name} changed it from {before} to {after}")
+
+
+def _merge_twins(
+    star: Warehouse, repaired: Warehouse, dimension: Dimension, child: Table
+) -> DataFrame:
+    """Keep the lowest id of members with one name and city, and point the child's rows at it.
 
-    Such twins arise where a unique key lets unknown cities differ from each other.
-    ``outlet_merges`` records which id went into which.
+    Such twins arise where a unique key lets unknown cities differ from each other. A table such as
+    ``outlet_merges`` records which id went into which. Returns the survivors.
     """
-    if repaired.address == star.address:
-        raise ConfigurationError("a repair writes copies, so its target must not be its source")
-    outlets, facts = star.read(OUTLET.table), star.read(FACTS)
-    survivors = ids_by_natural_key(outlets, OUTLET).withColumnRenamed("outlet_id", "survivor_id")
-    twins = lookup(naming_a_member(outlets, OUTLET), survivors, OUTLET.natural_key, "outlet_id")
-    repaired.overwrite(OUTLET_MERGES, twins.where("outlet_id != survivor_id"))
-
-    merges = repaired.read(OUTLET_MERGES)
-    kept = outlets.join(merges, "outlet_id", "left_anti")
-    moved = lookup(facts, merges, ["outlet_id"], spread_by="trans_id").withColumn(
-        "outlet_id", F.coalesce("survivor_id", "outlet_id")
+    key, members = dimension.id_column, star.read(dimension.table)
+    record = Table(f"{dimension.entity}_merges", {key: BIGINT, "survivor_id": BIGINT}, key)
+    survivors = ids_by_natural_key(members, dimension).withColumnRenamed(key, "survivor_id")
+    twins = lookup(naming_a_member(members, dimension), survivors, dimension.natural_key, key)
+    repaired.overwrite(record, twins.where(f"{key} != survivor_id"))
+
+    merges = repaired.read(record)
+    moved = lookup(star.read(child), merges, [key], spread_by=child.primary_key).withColumn(
+        key, F.coalesce("survivor_id", key)
     )
-    before, *_ = run_together(
+    run_together(
         star.spark,
         [
-            sales_per(facts).first,
-            lambda: repaired.overwrite(OUTLET.table, kept),
-            lambda: repaired.overwrite(FACTS, moved),
+            lambda: repaired.overwrite(dimension.table, members.join(merges, key, "left_anti")),
+            lambda: _rewrite(child, moved, star, repaired, changed=key),
         ],
     )
-    after = sales_per(repaired.read(FACTS)).first()
-    if after != before:
-        raise ReconciliationError(f"the repair changed the facts' totals from {before} to {after}")
+    return (
+        repaired.read(dimension.table)
+        .join(merges.groupBy(F.col("survivor_id").alias(key)).count(), key, "left")
+        .select(key, *dimension.natural_key, F.zeroifnull("count").alias("merged_count"))
+    )
 
 
 def outlet_duplicate_repair(
     spark: SparkSession, source: Location, target: Location | None = None
 ) -> DataFrame:
     """Merge outlets that were stored twice, and return each survivor with its sales."""
-    repaired = open_target(spark, target, "outlet-repair")
-    merge_duplicate_outlets(open_warehouse(spark, source), repaired)
-    merged = repaired.read(OUTLET_MERGES).groupBy(F.col("survivor_id").alias("outlet_id")).count()
-    return (
-        repaired.read(OUTLET.table)
-        .join(merged, "outlet_id", "left")
-        .join(sales_per(repaired.read(FACTS), "outlet_id"), "outlet_id", "left")
-        .select(
-            "outlet_id",
-            "outlet_name",
-            "outlet_city",
-            F.zeroifnull("count").alias("merged_count"),
-            F.zeroifnull("order_count").alias("fact_count"),
-            "total_revenue",
-        )
+    star, repaired = _open_both(spark, source, target)
+    outlets = _merge_twins(star, repaired, OUTLET, FACTS)
+    return outlets.join(sales_per(repaired.read(FACTS), "outlet_id"), "outlet_id", "left").select(
+        *outlets.columns, F.zeroifnull("order_count").alias("fact_count"), "total_revenue"
+    )
+
+
+def vendor_duplicate_repair(
+    spark: SparkSession, source: Location, target: Location | None = None
+) -> DataFrame:
+    """Merge vendors that were stored twice, and return each survivor with its number of items."""
+    star, repaired = _open_both(spark, source, target)
+    vendors = _merge_twins(star, repaired, VENDOR, ITEM.table)
+    items = repaired.read(ITEM.table).groupBy("vendor_id").count()
+    return vendors.join(items, "vendor_id", "left").select(
+        *vendors.columns, F.zeroifnull("count").alias("item_count")
     )
+
+
+def fact_replay_repair(
+    spark: SparkSession, source: Location, target: Location | None = None
+) -> DataFrame:
+    """Of facts that differ only in their id, keep the lowest; return those that were dropped.
+
+    This undoes a load that another tool ran twice. It also drops a real second purchase of the
+    same thing on the same visit, so look at the result before putting the copy to use.
+    """
+    star, repaired = _open_both(spark, source, target)
+    facts = star.read(FACTS)
+    repaired.overwrite(FACTS, first_per_key(facts, SALE_COLUMNS, "trans_id"))
+    return facts.join(repaired.read(FACTS), "trans_id", "left_anti").select(*FACTS.required)
+
+
+def star_compaction(
+    spark: SparkSession, source: Location, target: Location | None = None
+) -> DataFrame:
+    """Copy the star into few, large files in key order, and return the verified row counts.
+
+    Every micro-batch adds small files, which each later batch has to open. Key order also lets a
+    reader skip to an id, as an index would.
+    """
+    star, compacted = _open_both(spark, source, target)
+    star.require(*STAR_TABLES)
+
+    def compact(table: Table) -> None:
+        _rewrite(table, star.read(table).orderBy(table.primary_key), star, compacted)
+
+    run_together(spark, (partial(compact, table) for table in STAR_TABLES))
+    return count_rows(compacted)

@@ -13,7 +13,7 @@ from tillstar.model.record import FIELD_BY_NAME, FIELD_NAMES
 from tillstar.model.star import AGENT, BUYER, ITEM, OUTLET, STAGING, VENDOR, Dimension
 from tillstar.operators.joins import lookup
 from tillstar.operators.members import described_by, naming_a_member
-from tillstar.operators.sizing import spread
+from tillstar.operators.sizing import spread_table
 from tillstar.operators.survivors import last_per_key
 from tillstar.sources.warehouse import Location, open_warehouse
 
@@ -35,7 +35,7 @@ def staging_field_violations(spark: SparkSession, source: Location) -> DataFrame
     """Every staged value that a strict load would refuse, with the reason."""
     by_name = " ".join(f"WHEN '{field.name}' THEN {field.name}" for field in CHECKED_FIELDS)
     return (
-        spread(_staging(spark, source), "load_seq")
+        spread_table(_staging(spark, source), "load_seq")
         .selectExpr("*", f"explode(str_to_map({strict_problems()})) AS (field_name, problem)")
         .where("problem IS NOT NULL")
         .selectExpr(
@@ -50,7 +50,8 @@ def staging_column_profile(spark: SparkSession, source: Location) -> DataFrame:
     One scan counts each value of each field, and all the figures derive from those counts. A
     weightless row of nulls keeps the fields listed when staging is empty.
     """
-    records = spread(_staging(spark, source), "load_seq").selectExpr("1L AS weight", *FIELD_NAMES)
+    staging = spread_table(_staging(spark, source), "load_seq")
+    records = staging.selectExpr("1L AS weight", *FIELD_NAMES)
     weightless = spark.range(1).selectExpr("0L AS weight")
     values = (
         records.unionByName(weightless, allowMissingColumns=True)

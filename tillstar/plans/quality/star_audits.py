@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import IntegrityError
-from tillstar.model.star import DIMENSIONS, FACTS, FOREIGN_KEYS, STAR_TABLES, Dimension
+from tillstar.model.star import (
+    DIMENSIONS,
+    FACTS,
+    FOREIGN_KEYS,
+    SALE_COLUMNS,
+    STAR_TABLES,
+    Dimension,
+)
 from tillstar.model.table import Table
 from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
 
@@ -85,7 +92,7 @@ def star_unique_key_audit(spark: SparkSession, source: Location) -> DataFrame:
         for dimension in DIMENSIONS
         if dimension.has_surrogate_id
     ]
-    keys += [(FACTS, "natural", [name for name in FACTS.required if name != FACTS.primary_key])]
+    keys += [(FACTS, "natural", SALE_COLUMNS)]
     return _union(_audit_unique_key(star, *key) for key in keys)
 
 

@@ -10,6 +10,7 @@ from tillstar.model.star import (
     CALENDAR,
     DIMENSIONS,
     FEED,
+    FINISHED_LOADS,
     OUTLET,
     POSITION,
     STAR_TABLES,
@@ -53,8 +54,8 @@ _MEMBER_LABELS = (
 
 
 def clean_install(star: Warehouse) -> None:
-    """Empty the star and the stream's own tables, and confirm that the star is in place."""
-    star.recreate(*STAR_TABLES, QUARANTINE, OUTCOMES, TOTALS)
+    """Empty the star and the records of its loads, and confirm that the star is in place."""
+    star.recreate(*STAR_TABLES, FINISHED_LOADS, QUARANTINE, OUTCOMES, TOTALS)
     star.require(*STAR_TABLES)
 
 
