@@ -65,7 +65,8 @@ def test_random_spellings_agree_with_exact_arithmetic(spark, data_type, places,
         fraction = random.choice(["", f".{digits(25)}"])
         return random.choice(["", "-", "+", " "]) + digits(21) + fraction + exponent
 
-    expected = {text: read_number(text, places, bound) for text in (spelling() for _ in range(3000))}
+    spellings = (spelling() for _ in range(3000))
+    expected = {text: read_number(text, places, bound) for text in spellings}
     assert evaluate(spark, fields.as_number("text", data_type), expected) == expected
 
 

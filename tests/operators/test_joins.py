@@ -3,6 +3,7 @@ import pytest
 from tests.support.spark import NO_COALESCING, largest_task_share, plan_of, rows_of, settings
 from tillstar.operators import sizing
 from tillstar.operators.joins import absent_from, lookup
+from tillstar.runtime import checkpoint
 
 
 @pytest.fixture
@@ -41,6 +42,15 @@ def test_hot_keys_of_a_large_input_are_found_in_a_share_of_it(
         assert joined.count() == 6000
 
 
+def test_hot_keys_are_found_in_a_checkpoint_whose_size_spark_overestimates(
+    sales, members, no_broadcasts
+):
+    joined = sales
+    for _ in range(3):
+        joined = joined.join(sales.select("id"), "id")
+    assert "_salt" in plan_of(lookup(checkpoint(joined), members, ["key"], "id"))
+
+
 def test_small_members_are_broadcast_and_large_ones_are_not(spark, sales, members):
     assert "BroadcastHashJoin" in plan_of(lookup(sales, members, ["key"], "id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):

@@ -33,7 +33,8 @@ def test_segments_are_tight_and_buyers_lie_nearest_their_own(spark, tables):
 def test_fewer_kinds_of_buyer_than_segments(spark):
     schema = "buyer_id int, recency_days int, order_count int, total_spent int"
     habits = frame(spark, schema, [(1, 0, 1, -5), (2, 0, 1, 0), (3, 0, 1, 90)])
-    assert rows_of(segments.assign_segments(habits), "buyer_id", "segment") == [(1, 2), (2, 2), (3, 1)]
+    segmented = segments.assign_segments(habits)
+    assert rows_of(segmented, "buyer_id", "segment") == [(1, 2), (2, 2), (3, 1)]
 
 
 def test_the_regression_equals_numpys(spark, tables):

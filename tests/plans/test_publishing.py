@@ -11,7 +11,11 @@ from tillstar.sources.messages import FolderLog
 
 
 def test_records_become_objects_under_their_own_files_header(tmp_path, target):
-    contents = {"b.csv": 'x,y\n"",\nshort\n1,2,surplus\n', "Z.csv": "x,y,x\n1,Ёж,3\n4,5", "c.csv": "x"}
+    contents = {
+        "b.csv": 'x,y\n"",\nshort\n1,2,surplus\n',
+        "Z.csv": "x,y,x\n1,Ёж,3\n4,5",
+        "c.csv": "x",
+    }
     log = FolderLog.inside(target)
     assert publish_exports(write_files(tmp_path / "in", contents), log, target) == 5
 

@@ -27,7 +27,7 @@ def test_a_refresh_replaces_stale_rows_with_each_marts_stated_ones(spark, sample
 
 
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.table.name)
-def test_a_mart_reads_three_fact_columns_at_most_and_totals_them_before_joining(spark, sample, mart):
+def test_a_mart_totals_three_fact_columns_at_most_before_it_joins(spark, sample, mart):
     rows = mart.table.conform(mart.shape(mart.totals(ParquetWarehouse(spark, sample))))
     plan = plan_of(rows)
     (columns,) = re.findall(rf"{FACTS.name}.*?ReadSchema: struct<(.*?)>", plan, re.DOTALL)

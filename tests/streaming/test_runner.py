@@ -6,12 +6,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.rows import message, messages
 from tests.support.spark import rows_of, values_of
+from tillstar.errors import ConfigurationError
 from tillstar.model.star import VENDOR
 from tillstar.sources.catalog import CatalogWarehouse
 from tillstar.sources.database import DatabaseWarehouse
 from tillstar.streaming.counters import TOTALS, totals_sink
 from tillstar.streaming.replay import replay_messages
 from tillstar.streaming.sinks import member_sink
+from tillstar.streaming.star import stream_star_load
 
 
 def offsets_into(batches):
@@ -27,9 +29,21 @@ def test_a_replay_feeds_an_unordered_table_in_offset_order(spark, target):
     assert batches == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
 
 
-def test_a_failing_sink_fails_the_replay(spark, target):
+def test_a_replay_with_a_checkpoint_goes_on_where_it_failed(spark, target, tmp_path):
+    def fail_in_second_batch(stream):
+        return stream.into(lambda batch: 1 / (1 - batch.number))
+
+    checkpoint, batches = str(tmp_path / "backfill"), []
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        replay_messages(messages(spark, ["{}"]), lambda stream: stream.into(lambda _: 1 / 0), target)
+        replay_messages(messages(spark, ["{}"] * 9), fail_in_second_batch, target, checkpoint, 3)
+    replay_messages(messages(spark, ["{}"] * 10), offsets_into(batches), target, checkpoint, 1)
+    assert batches == [[3, 4, 5], [6, 7, 8, 9]]
+
+
+def test_a_clean_install_is_refused_with_a_used_checkpoint(spark, source, target, tmp_path):
+    (tmp_path / "used" / "position").mkdir(parents=True)
+    with pytest.raises(ConfigurationError, match="new checkpoint"):
+        stream_star_load(spark, source, target, str(tmp_path / "used"), clean=True)
 
 
 def test_a_backlog_is_worked_off_in_parts_whose_counts_show_in_the_progress(spark, stream):

@@ -29,7 +29,8 @@ DAYS = [
     date(2024, 3, 5),
 ]
 
-_TEXTS = [None, "", " ", "\xa0", "Ash", "ash", " Ash\t", "Asha", "Bash", "Ёж", "\U0001f43e", "\uffed"]
+_BLANKS = [None, "", " ", "\xa0"]
+_TEXTS = [*_BLANKS, "Ash", "ash", " Ash\t", "Asha", "Bash", "Ёж", "\U0001f43e", "\uffed"]
 _RARE_TEXTS = ['say "hi",\nthen \\', "it's", "x" * 21, "é" * 101, " " * 30 + "y", "z " * 300]
 _IDS = ["2", "3", "007", "7.9", "+7", " 7\n", "0", "-5", "40", "41", "4.2e1", str(2**53 + 1)]
 _NUMBERS = [None, "", "\u2003", "2.675", "-3.7", ".5", "5.", "1E-2", "1e3", "abc", "1,5", "5d"]
@@ -124,7 +125,8 @@ def write_odd_tables(warehouse: ParquetWarehouse, seed: int = 1) -> None:
     add_rows(warehouse, STAGING, _numbered(random, "load_seq", staged))
 
     payloads = _with_repeats(random, lambda: message(**_record(random)), 250)
-    payloads += [*_PAYLOADS, None, message()[:-9], message() + "}", message(item_id=3, buyer_age=4.5)]
+    payloads += [*_PAYLOADS, None, message()[:-9], message() + "}"]
+    payloads += [message(item_id=3, buyer_age=4.5)]
     sent = [{"sent_at": datetime(2024, 3, 31, 2, 30), "payload": payload} for payload in payloads]
     add_rows(warehouse, MESSAGES, _numbered(random, "msg_offset", sent))
 

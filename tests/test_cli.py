@@ -26,7 +26,8 @@ def tillstar(spark, capsys):
 
 @pytest.fixture
 def exports(tmp_path):
-    return write_files(tmp_path / "in", {"a.csv": csv_export(sale(), sale(item_id="", record_id=2))})
+    content = csv_export(sale(), sale(record_id="2", item_id=""))
+    return write_files(tmp_path / "in", {"a.csv": content})
 
 
 def test_from_exports_to_marts_in_the_catalog(tillstar, spark, exports, target):
@@ -67,7 +68,7 @@ def test_a_listed_job_saves_its_result(tillstar, spark, sample, tmp_path):
         (["marts", "{folder}", "{folder}"], "table fact_transactions does not exist"),
         (["load", "{folder}", "{folder}", "--abort"], "--strict"),
         (["run", "top_nine", "{folder}"], "there is no job top_nine"),
-        (["run", "star_row_counts", "{folder}", "--target", "{folder}"], "keeps no tables"),
+        (["run", "star_row_counts", "{folder}", "--target", "{folder}"], "takes no --target"),
         (["peek", "kafka://broker.example:9092"], "names no topic"),
     ],
 )

@@ -171,10 +171,11 @@ def _run(places: Places, args: Namespace) -> None:
     if args.job not in JOBS:
         raise ConfigurationError(f"there is no job {args.job}; `tillstar jobs` lists them")
     job = JOBS[args.job]
-    if args.target and "target" not in inspect.signature(job).parameters:
-        raise ConfigurationError(f"{args.job} keeps no tables; save its result with --output")
-    target = {"target": places.location(args.target)} if args.target else {}
-    _show_or_save(job(places.spark, places.location(args.source), **target), args)
+    given = {"target": args.target and places.location(args.target), "checkpoint": args.checkpoint}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := sorted(options.keys() - inspect.signature(job).parameters.keys()):
+        raise ConfigurationError(f"{args.job} takes no --{unknown[0]}")
+    _show_or_save(job(places.spark, places.location(args.source), **options), args)
 
 
 def _sql(places: Places, args: Namespace) -> None:
@@ -229,6 +230,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="work off a folder's backlog in parts")
     run = add("run", _run, "job", "source")
     run.add_argument("--target", help="where the job keeps its tables; scratch space by default")
+    run.add_argument("--checkpoint", help="a folder from which a stream job can be resumed")
     for own in (run, add("sql", _sql, "warehouse", "query")):
         own.add_argument("--rows", type=int, default=50, help="how many rows to show")
         own.add_argument("--output", help="save the whole result in this new Parquet folder")

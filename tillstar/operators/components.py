@@ -23,7 +23,8 @@ def connected_groups(nodes: DataFrame, keys: DataFrame) -> DataFrame:
     """
     id_column = nodes.columns[0]
     with scratch_folder(nodes.sparkSession, "components") as scratch:
-        edges = stored_in(scratch, _edges(keys.selectExpr(f"{id_column} AS node", "key")))
+        keys = stored_in(scratch, keys.selectExpr(f"{id_column} AS node", "key"))
+        edges = stored_in(scratch, _edges(keys))
         marked = stored_in(scratch, _mark_leaves(edges))
         # Most edges hang a single node onto a group. They connect nothing, so they sit out.
         core = marked.where("NOT is_leaf").withColumn("moved", F.lit(True))

@@ -1,7 +1,7 @@
 """Joins between sales and members that hold up when both sides are large or one key dominates.
 
-Nothing here forces a broadcast. A side within the session's broadcast limit is left for Spark to
-broadcast; beyond that limit the join is shuffled, with its hot keys spread over many tasks.
+A side is broadcast only once it is found to be within the session's broadcast limit. Beyond that
+limit the join is shuffled, with its hot keys spread over many tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def lookup(
     """
     on = list(on)
     if fits_broadcast(members):
-        return rows.join(members, on, how)
+        return rows.join(F.broadcast(members), on, how)
     keys = (rows if keys_from is None else keys_from).select(*on)
     if fits_broadcast(keys):
         return rows.join(members.join(keys, on, "left_semi"), on, how)

@@ -17,7 +17,10 @@ def top_rows(rows: DataFrame, count: int, by: str, tie_break: str) -> DataFrame:
 
 
 def ranked_list(rows: DataFrame, count: int, order: Order) -> DataFrame:
-    """The first rows in the given order, with their ``rank_no`` in front."""
+    """The first rows in the given order, with their ``rank_no`` in front.
+
+    The limit comes first, so the unpartitioned window only ever sees ``count`` rows.
+    """
     rank = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(rank.alias("rank_no"), "*")
 

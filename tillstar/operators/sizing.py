@@ -1,19 +1,22 @@
-"""Size checks from Spark's own statistics. None of them runs a job."""
+"""Size checks from Spark's statistics and the file system. None of them runs a job."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from tillstar.sources import files
+
 _MEGABYTE = 1024 * 1024
 _ROW_GROUP_BYTES = 32 * _MEGABYTE
 _PLANNING_BYTES = 512 * _MEGABYTE
 
 
-def _size(plan) -> int:
+def _estimated_bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _settings(rows: DataFrame):
+def _settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
@@ -22,15 +25,29 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that the rows are computed from."""
+    """The stored size of everything that the rows are computed from.
+
+    A checkpoint is measured, since Spark keeps the guess that it made before computing the rows.
+    """
+
+    def stored_bytes(leaf: JavaObject) -> int:
+        if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+            return files.size(rows.sparkSession, leaf.rdd().getCheckpointFile().get())
+        return _estimated_bytes(leaf)
+
     leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(_size(leaves.apply(index)) for index in range(leaves.size()))
+    return sum(stored_bytes(leaves.apply(index)) for index in range(leaves.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, or else all their inputs, are within the session's broadcast limit."""
+    """Whether the rows, or else all their inputs, are within the session's broadcast limit.
+
+    For rows that are picked or totalled from their inputs, not multiplied.
+    """
     limit = _settings(rows).autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit or _size(rows._jdf.queryExecution().optimizedPlan()) <= limit
+    if input_bytes(rows) <= limit:
+        return True
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def spread(rows: DataFrame, *by: str, piece_bytes: int) -> DataFrame:
@@ -51,6 +68,11 @@ def spread_table(rows: DataFrame, by: str) -> DataFrame:
 
 
 def enough_to_plan_by(rows: DataFrame) -> DataFrame:
-    """A bounded share of the rows, from which to decide how work is split. No result uses it."""
+    """A bounded share of the rows, from which to decide how work is split. No result uses it.
+
+    Rows of unknown size, such as those of a database table, are all taken.
+    """
     size = input_bytes(rows)
-    return rows if size <= _PLANNING_BYTES else rows.sample(_PLANNING_BYTES / size, seed=1)
+    if size <= _PLANNING_BYTES or size >= _settings(rows).defaultSizeInBytes():
+        return rows
+    return rows.sample(_PLANNING_BYTES / size, seed=1)

@@ -108,7 +108,8 @@ def backtest(monthly: DataFrame) -> DataFrame:
     monthly = checkpoint(monthly.withColumn("month", F.expr("year(month) * 12 + month(month) - 1")))
     totals = dict(monthly.groupBy("month").agg(or_zero(revenue("total_revenue"))).collect())
     start = max(totals, default=0) - HORIZON + 1
-    history = {month: float(total) for month, total in totals.items() if month < start and total > 0}
+    earlier = {month: float(total) for month, total in totals.items() if month < start}
+    history = {month: total for month, total in earlier.items() if total > 0}
     model = SeasonalTrend.fit(history)
 
     def tested(month: int) -> Column:

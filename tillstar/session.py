@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Hadoop commits all task output that it finds under this number. Left at its default, that would
+# include the rows of an earlier write that was killed before its own commit.
+WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 _SETTINGS = {
+    f"spark.hadoop.{WRITE_ATTEMPT}": str(secrets.randbits(31)),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +18,7 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -37,6 +38,12 @@ def names_in(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all the files under a path."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _locate(spark, path)
     file_system.mkdirs(hadoop_path)

@@ -17,6 +17,7 @@ from tillstar.model.record import BIGINT, INT
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
 from tillstar.runtime import run_together, scratch_path
+from tillstar.session import WRITE_ATTEMPT
 from tillstar.sources import files
 
 
@@ -147,9 +148,7 @@ class ParquetWarehouse(Warehouse):
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = table.conform(rows).write.format("parquet").option("path", self.path(table))
-        # Hadoop commits all task output that it finds under its attempt number. With the default
-        # number, that would include the rows of an earlier write that was killed before its commit.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = writer.option(WRITE_ATTEMPT, secrets.randbits(31))
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
 
 

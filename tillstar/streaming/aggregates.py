@@ -119,22 +119,34 @@ def frequent_items(summary: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
 
 
 def stream_monthly_sales(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the messages and return the sales and revenue per month."""
-    return replay(spark, source, keep_monthly_sales, target).read(LIVE_MONTHLY_SALES).drop(FEED)
+    warehouse = replay(spark, source, keep_monthly_sales, target, checkpoint)
+    return warehouse.read(LIVE_MONTHLY_SALES).drop(FEED)
 
 
 def stream_top_five_item_names(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the messages and return the five item names with the highest revenue."""
-    return replay(spark, source, keep_top_item_names, target).read(LIVE_TOP_ITEM_NAMES).drop(FEED)
+    warehouse = replay(spark, source, keep_top_item_names, target, checkpoint)
+    return warehouse.read(LIVE_TOP_ITEM_NAMES).drop(FEED)
 
 
 def stream_frequent_items(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the messages and return all items with 1% of the sales, and none under 0.9%."""
-    summary = replay(spark, source, keep_item_summary, target).read(LIVE_ITEM_SUMMARY)
+    warehouse = replay(spark, source, keep_item_summary, target, checkpoint)
+    summary = warehouse.read(LIVE_ITEM_SUMMARY)
     return frequent_items(summary).drop(FEED)

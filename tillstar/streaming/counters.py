@@ -61,9 +61,12 @@ def keep_progress(stream: Stream) -> DataStreamWriter:
 
 
 def stream_progress_counters(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the messages and return the counts at every hundredth success and at the end."""
-    warehouse = replay(spark, source, keep_progress, target)
+    warehouse = replay(spark, source, keep_progress, target, checkpoint)
     progress = warehouse.read(PROGRESS).selectExpr("'progress' AS report_kind", *_COUNTERS.columns)
     return progress.union(warehouse.read(TOTALS).selectExpr("'final'", *_COUNTERS.columns))

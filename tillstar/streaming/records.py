@@ -56,22 +56,34 @@ def keep_unique_messages(stream: Stream) -> DataStreamWriter:
 
 
 def stream_clean_records(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the messages and return the accepted ones as cleaned, typed records."""
-    return replay(spark, source, keep_clean_records, target).read(CLEAN_RECORDS).drop(FEED)
+    warehouse = replay(spark, source, keep_clean_records, target, checkpoint)
+    return warehouse.read(CLEAN_RECORDS).drop(FEED)
 
 
 def stream_message_outcomes(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the messages and return the outcome and status line of each."""
-    return replay(spark, source, keep_outcomes, target).read(OUTCOMES).drop(FEED)
+    warehouse = replay(spark, source, keep_outcomes, target, checkpoint)
+    return warehouse.read(OUTCOMES).drop(FEED)
 
 
 def stream_resend_dedup(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the messages and return those that are not resends of an earlier one."""
-    kept = replay(spark, source, keep_unique_messages, target).read(UNIQUE_MESSAGES)
+    warehouse = replay(spark, source, keep_unique_messages, target, checkpoint)
+    kept = warehouse.read(UNIQUE_MESSAGES)
     return kept.selectExpr("msg_offset", "sent_at", "length(payload) AS payload_length")

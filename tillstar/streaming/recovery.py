@@ -13,7 +13,7 @@ from tillstar.model.star import DIMENSIONS, FACTS
 from tillstar.operators.measures import sales_per
 from tillstar.sources.messages import MESSAGES
 from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
-from tillstar.streaming.replay import scratch_stream
+from tillstar.streaming.replay import backfill_stream
 from tillstar.streaming.runner import Batch, Stream
 from tillstar.streaming.sinks import QUARANTINE, star_sink
 from tillstar.streaming.star import keep_star
@@ -40,7 +40,7 @@ def run_recovery_drill(messages: DataFrame, star: Warehouse) -> None:
     The load breaks off inside its first batch, with input still to come. It is resumed from its
     checkpoint, and at the end the whole log is replayed as if that checkpoint had been lost.
     """
-    with scratch_stream(star) as stream:
+    with backfill_stream(star) as stream:
         segments = stream.log.publish_gradually(messages)
         next(segments, None)
         try:

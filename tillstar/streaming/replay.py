@@ -1,17 +1,21 @@
 """Backfills: playing a stored table of messages through a streaming job, in offset order.
 
-A table has no order and may be far too large for one micro-batch. So it is published to a scratch
-log in segments of consecutive offsets, each as soon as the job has finished the one before.
+A table has no order and may be far too large for one micro-batch. So it is published to a log in
+segments of consecutive offsets, each as soon as the job has finished the one before.
+
+Given a ``checkpoint`` folder, a backfill keeps that log and the job's position there, and the next
+run goes on with the messages that it has not had. Without one it starts from the first message.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.errors import ConfigurationError
 from tillstar.runtime import scratch_folder
 from tillstar.sources import files
 from tillstar.sources.messages import MESSAGES, FolderLog
@@ -23,23 +27,42 @@ MIN_SEGMENTS = 2
 
 
 @contextmanager
-def scratch_stream(target: Warehouse, min_segments: int = MIN_SEGMENTS) -> Iterator[Stream]:
-    """A stream into the target whose log, still empty, and checkpoint last for the block."""
-    with scratch_folder(target.spark, "replay") as folder:
+def backfill_stream(
+    target: Warehouse, checkpoint: str | None = None, min_segments: int = MIN_SEGMENTS
+) -> Iterator[Stream]:
+    """A stream into the target over a log of its own. By default both last only for the block."""
+    home = nullcontext(checkpoint) if checkpoint else scratch_folder(target.spark, "replay")
+    with home as folder:
         log = FolderLog(target.spark, files.join(folder, "log"), min_segments)
-        yield Stream(log, target, files.join(folder, "checkpoint"))
+        yield Stream(log, target, files.join(folder, "position"))
 
 
 def replay_messages(
-    messages: DataFrame, job: Job, target: Warehouse, min_segments: int = MIN_SEGMENTS
+    messages: DataFrame,
+    job: Job,
+    target: Warehouse,
+    checkpoint: str | None = None,
+    min_segments: int = MIN_SEGMENTS,
 ) -> None:
     """Run the job over the messages. Without any, it still creates its tables."""
-    with scratch_stream(target, min_segments) as stream, stream.running(job) as catch_up:
-        replace(stream.log, after_segment=catch_up).publish(messages)
+    with backfill_stream(target, checkpoint, min_segments) as stream:
+        pending = stream.log.unpublished(messages) if checkpoint else messages
+        with stream.running(job) as catch_up:
+            replace(stream.log, after_segment=catch_up).publish(pending)
+
+
+def open_backfill_target(
+    spark: SparkSession, target: Location | None, checkpoint: str | None
+) -> Warehouse:
+    if checkpoint and target is None:
+        raise ConfigurationError("a checkpoint needs a target that the next run can go on filling")
+    return open_target(spark, target, "stream")
 
 
-def replay(spark: SparkSession, source: Location, job: Job, target: Location | None) -> Warehouse:
+def replay(
+    spark: SparkSession, source: Location, job: Job, target: Location | None, checkpoint: str | None
+) -> Warehouse:
     """Run the job over the source's ``sale_messages`` and return the warehouse that it filled."""
-    warehouse = open_target(spark, target, "stream")
-    replay_messages(open_warehouse(spark, source).read(MESSAGES), job, warehouse)
+    warehouse = open_backfill_target(spark, target, checkpoint)
+    replay_messages(open_warehouse(spark, source).read(MESSAGES), job, warehouse, checkpoint)
     return warehouse

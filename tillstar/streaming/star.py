@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstar.errors import ConfigurationError
 from tillstar.model.star import (
     CALENDAR,
     DIMENSIONS,
@@ -20,9 +21,10 @@ from tillstar.model.star import (
 from tillstar.model.table import Table
 from tillstar.operators.members import with_surrogate_ids
 from tillstar.operators.star_loader import facts_with
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources import files
+from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
 from tillstar.streaming.counters import TOTALS, totals_sink
-from tillstar.streaming.replay import replay
+from tillstar.streaming.replay import open_backfill_target, replay
 from tillstar.streaming.runner import MESSAGE_FEED, Sink, Stream
 from tillstar.streaming.sinks import (
     MESSAGE_KEY,
@@ -70,16 +72,23 @@ def keep_star(stream: Stream, *more_sinks: Sink) -> DataStreamWriter:
 
 
 def stream_star_load(
-    spark: SparkSession, source: Location, target: Location | None = None, clean: bool = False
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
+    clean: bool = False,
 ) -> DataFrame:
     """Stream the messages into a star and return their facts, read through the written keys.
 
-    With ``clean``, whatever the target's star held is dropped first.
+    A star in scratch space starts from a clean install. So does a named ``target`` with ``clean``,
+    which drops whatever it held.
     """
-    star = open_target(spark, target, "stream-star")
-    if clean:
+    star = open_backfill_target(spark, target, checkpoint)
+    if clean or target is None:
+        if checkpoint and any(files.names_in(spark, checkpoint)):
+            raise ConfigurationError("an empty star needs a new checkpoint, or it would miss sales")
         clean_install(star)
-    replay(spark, source, keep_star, star)
+    replay(spark, source, keep_star, star, checkpoint)
     facts = facts_with(star, _MEMBER_LABELS).where(F.col(FEED) == MESSAGE_FEED)
     return facts.selectExpr(f"{POSITION} AS msg_offset", *_SALE, *_MEMBER_LABELS)
 
@@ -89,15 +98,18 @@ def _keep_star_and_names(stream: Stream) -> DataStreamWriter:
 
 
 def stream_stored_star_append(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Stream the messages into a copy of the stored star; say which members each one created.
 
     Also given are the ids under which a message's outlet and vendor were stored beforehand.
     """
-    stored, star = open_warehouse(spark, source), open_target(spark, target, "stream-append")
+    stored, star = open_warehouse(spark, source), open_backfill_target(spark, target, checkpoint)
     star.copy_from(stored, *STAR_TABLES)
-    replay(spark, source, _keep_star_and_names, star)
+    replay(spark, source, _keep_star_and_names, star, checkpoint)
 
     of_feed = F.col(FEED) == MESSAGE_FEED
     messages = star.read(NAMED_MEMBERS).where(of_feed).withColumnRenamed("msg_offset", POSITION)
