@@ -1,4 +1,5 @@
 import re
+import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -43,25 +44,39 @@ def test_the_correlation_of_equal_ratings_is_null(spark, source):
     assert rows_of(items.rating_sales_correlation(spark, source)) == [(7, None, None)]
 
 
-def test_an_upsert_rewrites_only_its_months_and_counts_once(spark, source, target):
+UPSERTED_MONTHS = [
+    (2024, 2, 1.0, None, 1.0, "unchanged"),
+    (2024, 3, 10.0, 2, 5.0, "updated"),
+    (2024, 4, 9.0, 2, 9.0, "inserted"),
+]
+
+
+@pytest.fixture
+def delivery(source):
+    """Stored sales of February and March, and staged ones of March and April."""
     days = [{"calendar_id": month, "full_date": date(2024, month, 1)} for month in (2, 3)]
     add_rows(source, CALENDAR.table, days)
     facts = ({"trans_id": n, "calendar_id": n, "total_amount": Decimal(1)} for n in (2, 3))
     add_rows(source, FACTS, facts)
     stage(source, sale(), sale(sale_date="4/1/2024"), sale(buyer_id=None))
-    february = Path(target.path(MONTHLY_MART), "year_num=2024", "month_num=2")
+    return source
+
 
-    first = rows_of(monthly_mart_upsert(spark, source, target.folder))
+def test_an_upsert_rewrites_only_its_months_and_counts_once(spark, delivery, target):
+    february = Path(target.path(MONTHLY_MART), "year_num=2024", "month_num=2")
+    assert rows_of(monthly_mart_upsert(spark, delivery, target)) == UPSERTED_MONTHS
     february_files = set(february.iterdir())
-    assert first == [
-        (2024, 2, 1.0, None, 1.0, "unchanged"),
-        (2024, 3, 10.0, 2, 5.0, "updated"),
-        (2024, 4, 9.0, 2, 9.0, "inserted"),
-    ]
-    assert rows_of(monthly_mart_upsert(spark, source, target.folder)) == first
+    assert rows_of(monthly_mart_upsert(spark, delivery, target)) == UPSERTED_MONTHS
     assert set(february.iterdir()) == february_files
 
 
+def test_an_upsert_restores_a_month_that_the_mart_lacks(spark, delivery):
+    namespace = f"marts_{uuid.uuid4().hex}"
+    monthly_mart_upsert(spark, delivery, f"catalog:{namespace}")
+    spark.sql(f"ALTER TABLE {namespace}.monthly_sales DROP PARTITION (year_num=2024, month_num=2)")
+    assert rows_of(monthly_mart_upsert(spark, delivery, f"catalog:{namespace}")) == UPSERTED_MONTHS
+
+
 def test_the_wide_export_has_a_folder_per_year_and_replaces_the_last_one(spark, sample, target):
     export = Path(target.path(WIDE_SALES))
     (export / "sale_year=1999").mkdir(parents=True)

@@ -1,8 +1,10 @@
 import time
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from tillstar.errors import ConfigurationError
 from tillstar.runtime import checkpoint, run_together, scratch_folder, scratch_path, stored_in
 from tillstar.sources import files
 
@@ -16,6 +18,12 @@ def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
     assert files.qualified(spark, scratch_path(spark, "trial")).startswith(shared)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "trial")
+
+
 def test_a_scratch_folder_is_removed_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), scratch_folder(spark, "trial") as folder:
         assert stored_in(folder, spark.range(3)).count() == 3

@@ -34,8 +34,7 @@ from tillstar.plans.loads.star import (
 from tillstar.plans.quality.star_audits import assert_keys_hold, count_rows
 from tillstar.plans.reports.refresh import MARTS, control_totals, refresh_marts
 from tillstar.session import build_session
-from tillstar.sources.catalog import CatalogWarehouse
-from tillstar.sources.database import DatabaseWarehouse
+from tillstar.sources.locations import Location, open_warehouse
 from tillstar.sources.messages import FolderLog, KafkaLog, MessageLog
 from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
 from tillstar.streaming.counters import TOTALS
@@ -63,14 +62,9 @@ class Places:
         return build_session(master=self._master)
 
     def warehouse(self, name: str) -> Warehouse:
-        options = self._options.get(name, {})
-        if name.startswith("jdbc:"):
-            return DatabaseWarehouse(self.spark, name, options)
-        if name.startswith("catalog:"):
-            return CatalogWarehouse(self.spark, name.removeprefix("catalog:"), **options)
-        return ParquetWarehouse(self.spark, name)
-
-    def location(self, name: str) -> str | Warehouse:
+        return open_warehouse(self.spark, name, self._options.get(name))
+
+    def location(self, name: str) -> Location:
         """Folders stay text, since some jobs read or write more than tables in them."""
         warehouse = self.warehouse(name)
         return name if isinstance(warehouse, ParquetWarehouse) else warehouse
@@ -180,7 +174,8 @@ def _run(places: Places, args: Namespace) -> None:
 
 def _sql(places: Places, args: Namespace) -> None:
     """Run a query in which the warehouse's tables go by their names."""
-    places.warehouse(args.warehouse).register_views(*_SQL_TABLES)
+    named = (table for table in _SQL_TABLES if table.name in args.query.lower())
+    places.warehouse(args.warehouse).register_views(*named)
     _show_or_save(places.spark.sql(args.query), args)
 
 

@@ -112,6 +112,9 @@ def insert_members(
     def insert_in_turn(*chain: Dimension) -> None:
         for dimension in chain:
             members = new_members(records, star, dimension)
+            # Numbered members are already computed, so an empty file is cheap to avoid.
+            if dimension.has_surrogate_id and members.isEmpty():
+                continue
             star.append(dimension.table, members.withColumn(FEED, F.lit(feed)))
 
     snowflake_arm = [dimension for dimension in (VENDOR, ITEM) if dimension in dimensions]

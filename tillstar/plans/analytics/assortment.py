@@ -12,7 +12,8 @@ from tillstar.operators.numbering import running_totals
 from tillstar.operators.pairs import repeated_pairs
 from tillstar.operators.ranking import top_per_group
 from tillstar.runtime import checkpoint
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 MARKET = ("outlet_country", "sale_year")
 VISIT = ("buyer_id", "outlet_id", "calendar_id")

@@ -11,7 +11,8 @@ from tillstar.model.star import BUYER
 from tillstar.model.table import Table
 from tillstar.plans.analytics.assortment import MARKET, market_sales
 from tillstar.plans.analytics.trends import dated_sales
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources.locations import Location, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 # 2**14 HyperLogLog buckets: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -11,7 +11,7 @@ from tillstar.operators.components import connected_groups
 from tillstar.operators.joins import lookup
 from tillstar.operators.measures import or_zero, revenue, rolled_up
 from tillstar.plans.reports.items import item_sales
-from tillstar.sources.warehouse import Location, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
 
 
 def _identity_keys(buyers: DataFrame) -> DataFrame:

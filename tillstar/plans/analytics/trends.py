@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillstar.model.star import BUYER, CALENDAR, FACTS, OUTLET
 from tillstar.operators.joins import lookup_all
 from tillstar.operators.measures import or_zero, ratio, revenue, sales_per
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 
 def dated_sales(star: Warehouse, *dimensions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.model.star import FACTS, ITEM
 from tillstar.operators.measures import sales_per
-from tillstar.sources.warehouse import Location, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
 
 _TERMS = {
     "rating": "double(item_rating)",

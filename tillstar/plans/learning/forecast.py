@@ -19,7 +19,7 @@ from tillstar.model.star import ITEM
 from tillstar.operators.measures import or_zero, revenue, sales_per
 from tillstar.plans.analytics.trends import dated_sales
 from tillstar.runtime import checkpoint
-from tillstar.sources.warehouse import Location, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
 
 HORIZON = 3
 YEAR = 12

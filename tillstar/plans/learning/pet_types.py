@@ -17,7 +17,8 @@ from tillstar.model.star import BUYER, FACTS, ITEM
 from tillstar.operators.joins import lookup
 from tillstar.operators.ranking import top_per_group
 from tillstar.runtime import checkpoint
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 MIN_LEAF_BUYERS = 10
 

@@ -22,7 +22,7 @@ from tillstar.operators.joins import lookup, lookup_all
 from tillstar.operators.numbering import number_rows
 from tillstar.operators.ranking import top_per_group
 from tillstar.runtime import checkpoint
-from tillstar.sources.warehouse import Location, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
 
 OFFER_COUNT = 5
 # The whole range weighs as much as this many of a buyer's own items.

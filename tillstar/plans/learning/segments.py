@@ -11,7 +11,8 @@ from tillstar.model.star import BUYER
 from tillstar.operators.measures import or_zero, revenue
 from tillstar.plans.analytics.trends import dated_sales
 from tillstar.runtime import checkpoint
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 SEGMENT_COUNT = 5
 

@@ -22,8 +22,9 @@ from tillstar.plans.reports.periods import monthly_sales_count
 from tillstar.plans.reports.refresh import refresh_marts
 from tillstar.runtime import run_together, scratch_path
 from tillstar.sources import files
+from tillstar.sources.locations import Location, open_target
 from tillstar.sources.messages import FolderLog
-from tillstar.sources.warehouse import Location, ParquetWarehouse, Warehouse, open_target
+from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
 from tillstar.streaming.runner import Stream
 from tillstar.streaming.sinks import QUARANTINE
 from tillstar.streaming.star import keep_star

@@ -12,7 +12,7 @@ from tillstar.model.star import AGENT, BUYER, CALENDAR, ITEM, OUTLET, POSITION,
 from tillstar.operators.joins import lookup
 from tillstar.operators.members import insert_members, with_surrogate_ids
 from tillstar.plans.loads.star import STAGING_FEED, read_staging
-from tillstar.sources.warehouse import Location, open_target, open_warehouse
+from tillstar.sources.locations import Location, open_target, open_warehouse
 
 
 def _build(

@@ -17,7 +17,8 @@ from tillstar.operators.numbering import highest, number_rows
 from tillstar.plans.loads.intake import RECORD_POSITION, STAGED_FILES, FileIntake, record_counts
 from tillstar.runtime import cached, checkpoint, run_together
 from tillstar.sources.csv_exports import read_records
-from tillstar.sources.warehouse import Location, Warehouse, open_target
+from tillstar.sources.locations import Location, open_target
+from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -29,7 +29,8 @@ from tillstar.operators.sizing import spread_table
 from tillstar.operators.star_loader import StarLoader, facts_with
 from tillstar.plans.quality.star_audits import count_rows
 from tillstar.runtime import run_together, scratch_folder, stored_in
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources.locations import Location, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 STAGING_FEED = "staging"
 

@@ -16,7 +16,8 @@ from tillstar.operators.measures import or_zero, revenue, sales_per
 from tillstar.operators.sizing import spread_table
 from tillstar.plans.loads.star import STAGING_FEED, load_star, read_staging
 from tillstar.runtime import checkpoint, run_together
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources.locations import Location, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.replay import replay_messages
 from tillstar.streaming.star import keep_star
 

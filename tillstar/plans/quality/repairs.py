@@ -17,7 +17,8 @@ from tillstar.operators.members import ids_by_natural_key, naming_a_member
 from tillstar.operators.survivors import first_per_key
 from tillstar.plans.quality.star_audits import count_rows
 from tillstar.runtime import run_together
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources.locations import Location, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 
 def _open_both(

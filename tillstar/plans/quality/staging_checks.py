@@ -15,7 +15,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.members import described_by, naming_a_member
 from tillstar.operators.sizing import spread_table
 from tillstar.operators.survivors import last_per_key
-from tillstar.sources.warehouse import Location, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
 
 _DRIFTING_FIELDS = (
     "item_name",

@@ -18,7 +18,8 @@ from tillstar.model.star import (
     Dimension,
 )
 from tillstar.model.table import Table
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.model.star import AGENT, FACTS
 from tillstar.operators.measures import or_zero, revenue
 from tillstar.operators.ranking import rank_in_group
-from tillstar.sources.warehouse import Location, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
 
 
 def agent_sales_report(spark: SparkSession, source: Location) -> DataFrame:

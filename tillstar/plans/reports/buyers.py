@@ -11,7 +11,8 @@ from tillstar.model.table import Table
 from tillstar.operators.measures import average_check, member_sales
 from tillstar.operators.ranking import top_rows
 from tillstar.plans.reports.mart import Mart
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 
 def buyer_sales(star: Warehouse) -> DataFrame:

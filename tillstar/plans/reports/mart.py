@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.model.table import Table
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources.locations import Location, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,8 @@ from tillstar.model.table import Table
 from tillstar.operators.measures import average_check, rolled_up, sales_per
 from tillstar.plans.loads.star import STAGING_FEED, read_staging
 from tillstar.plans.reports.periods import MONTHLY_SALES, daily_sales
-from tillstar.runtime import scratch_path
-from tillstar.sources.warehouse import Location, ParquetWarehouse, open_warehouse
+from tillstar.sources.locations import Location, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 _MONTH = ["year_num", "month_num"]
 _OPENING_BALANCE = "stored facts"
@@ -41,29 +41,35 @@ def _month_of(date: str) -> list:
     return [F.year(date).alias("year_num"), F.month(date).alias("month_num")]
 
 
-def upsert_months(marts: ParquetWarehouse, delivery: str, months: DataFrame) -> None:
-    """Add a delivery's monthly totals to the mart, rewriting only the months that it touches."""
+def upsert_months(marts: Warehouse, delivery: str, months: DataFrame) -> None:
+    """Add a delivery's monthly totals to the mart, rewriting only the months that it touches.
+
+    A month that an interrupted upsert left out of the mart is written too.
+    """
     marts.create(CONTRIBUTIONS)
     is_delivery = F.col("delivery") == delivery
     unrecorded = months.join(marts.read(CONTRIBUTIONS).where(is_delivery), _MONTH, "left_anti")
     marts.append(CONTRIBUTIONS, unrecorded.withColumn("delivery", F.lit(delivery)))
 
     totals = rolled_up(marts.read(CONTRIBUTIONS), *_MONTH, touched=F.bool_or(is_delivery))
-    touched = totals.where("touched").withColumn("avg_transaction_value", average_check())
-    marts.replace_partitions(MONTHLY_MART, touched)
+    if marts.exists(MONTHLY_MART):
+        present = marts.read(MONTHLY_MART).selectExpr(*_MONTH, "true AS present")
+        totals = totals.join(present, _MONTH, "left").where("touched OR present IS NULL")
+    rows = totals.withColumn("avg_transaction_value", average_check())
+    marts.replace_partitions(MONTHLY_MART, rows)
 
 
 def monthly_mart_upsert(
     spark: SparkSession,
     source: Location,
-    target: str | None = None,
+    target: Location | None = None,
     delivery: str = STAGING_FEED,
 ) -> DataFrame:
     """Bring the monthly mart up to date with staging and say what happened to each month.
 
     An absent mart is first built from the stored facts. Each delivery needs a name of its own.
     """
-    marts = ParquetWarehouse(spark, target or scratch_path(spark, "monthly-mart"))
+    marts = open_target(spark, target, "monthly-mart")
     if not marts.exists(MONTHLY_MART):
         days = daily_sales(open_warehouse(spark, source))
         upsert_months(marts, _OPENING_BALANCE, rolled_up(days, *_month_of("full_date")))

@@ -13,7 +13,8 @@ from tillstar.operators.measures import average_check, member_sales, ratio, reve
 from tillstar.operators.ranking import top_rows
 from tillstar.plans.reports.mart import Mart
 from tillstar.runtime import checkpoint
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 
 def outlet_sales(star: Warehouse) -> DataFrame:

@@ -10,7 +10,8 @@ from tillstar.model.star import CALENDAR
 from tillstar.model.table import Table
 from tillstar.operators.measures import average_check, member_sales, ratio, revenue, rolled_up
 from tillstar.plans.reports.mart import Mart
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 

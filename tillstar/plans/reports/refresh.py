@@ -10,7 +10,8 @@ from tillstar.model.star import BUYER, CALENDAR, FACTS, ITEM, OUTLET, VENDOR
 from tillstar.plans.reports import buyers, items, outlets, periods, vendors
 from tillstar.plans.reports.mart import Mart
 from tillstar.runtime import checkpoint, run_together
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources.locations import Location, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 MARTS = (
     items.TOP_TEN_ITEMS,

@@ -12,7 +12,8 @@ from tillstar.operators.measures import ratio, rolled_up
 from tillstar.operators.ranking import top_rows
 from tillstar.plans.reports.items import item_sales
 from tillstar.plans.reports.mart import Mart
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 
 _VENDOR = {"vendor_id": BIGINT, "vendor_name": TEXT, "vendor_country": TEXT}
 

@@ -1,7 +1,4 @@
-"""A warehouse is a place that holds declared tables. Jobs name one by its folder or pass one in.
-
-Each table takes one writer at a time.
-"""
+"""A warehouse is a place that holds declared tables. Each table takes one writer at a time."""
 
 from __future__ import annotations
 
@@ -16,7 +13,7 @@ from tillstar.errors import SchemaError
 from tillstar.model.record import BIGINT, INT
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
-from tillstar.runtime import run_together, scratch_path
+from tillstar.runtime import run_together
 from tillstar.session import WRITE_ATTEMPT
 from tillstar.sources import files
 
@@ -150,15 +147,3 @@ class ParquetWarehouse(Warehouse):
         writer = table.conform(rows).write.format("parquet").option("path", self.path(table))
         writer = writer.option(WRITE_ATTEMPT, secrets.randbits(31))
         return writer.partitionBy(*table.partition_by) if table.partition_by else writer
-
-
-Location = str | Warehouse
-
-
-def open_warehouse(spark: SparkSession, location: Location) -> Warehouse:
-    return location if isinstance(location, Warehouse) else ParquetWarehouse(spark, str(location))
-
-
-def open_target(spark: SparkSession, location: Location | None, label: str) -> Warehouse:
-    """The warehouse that a job writes to: a fresh one in the shared folder if none is named."""
-    return open_warehouse(spark, location or scratch_path(spark, label))

@@ -17,7 +17,7 @@ from tillstar.model.table import Table
 from tillstar.operators.measures import revenue
 from tillstar.operators.ranking import top_rows
 from tillstar.plans.reports.items import best_five_names
-from tillstar.sources.warehouse import Location
+from tillstar.sources.locations import Location
 from tillstar.streaming.cleaning import IS_ACCEPTED
 from tillstar.streaming.replay import replay
 from tillstar.streaming.runner import Batch, Stream

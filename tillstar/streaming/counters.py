@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstar.model.record import BIGINT
 from tillstar.model.table import Table
 from tillstar.operators.numbering import running_totals
-from tillstar.sources.warehouse import Location
+from tillstar.sources.locations import Location
 from tillstar.streaming.cleaning import IS_ACCEPTED
 from tillstar.streaming.replay import replay
 from tillstar.streaming.runner import Batch, Sink, Stream

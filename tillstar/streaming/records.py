@@ -11,8 +11,8 @@ from tillstar.model.star import FEED, typed_columns
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
 from tillstar.operators.survivors import first_per_key
+from tillstar.sources.locations import Location
 from tillstar.sources.messages import MESSAGES
-from tillstar.sources.warehouse import Location
 from tillstar.streaming.replay import replay
 from tillstar.streaming.runner import Stream
 from tillstar.streaming.sinks import (

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.model.star import DIMENSIONS, FACTS
 from tillstar.operators.measures import sales_per
+from tillstar.sources.locations import Location, open_target, open_warehouse
 from tillstar.sources.messages import MESSAGES
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.replay import backfill_stream
 from tillstar.streaming.runner import Batch, Stream
 from tillstar.streaming.sinks import QUARANTINE, star_sink

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.errors import ConfigurationError
 from tillstar.runtime import scratch_folder
 from tillstar.sources import files
+from tillstar.sources.locations import Location, open_target, open_warehouse
 from tillstar.sources.messages import MESSAGES, FolderLog
-from tillstar.sources.warehouse import Location, Warehouse, open_target, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import Job, Stream
 
 # Even a small trial carries state from one batch to the next, as a full backfill will.

@@ -22,7 +22,8 @@ from tillstar.model.table import Table
 from tillstar.operators.members import with_surrogate_ids
 from tillstar.operators.star_loader import facts_with
 from tillstar.sources import files
-from tillstar.sources.warehouse import Location, Warehouse, open_warehouse
+from tillstar.sources.locations import Location, open_warehouse
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.counters import TOTALS, totals_sink
 from tillstar.streaming.replay import open_backfill_target, replay
 from tillstar.streaming.runner import MESSAGE_FEED, Sink, Stream
