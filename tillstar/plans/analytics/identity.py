@@ -10,6 +10,7 @@ from tillstar.model.star import BUYER, VENDOR
 from tillstar.operators.components import connected_groups
 from tillstar.operators.joins import lookup
 from tillstar.operators.measures import or_zero, revenue, rolled_up
+from tillstar.operators.spelling import one_edit_keys
 from tillstar.plans.reports.items import item_sales
 from tillstar.sources.locations import Location, open_warehouse
 
@@ -36,21 +37,11 @@ def buyer_identity_groups(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def _spelling_keys(vendors: DataFrame) -> DataFrame:
-    """Keys that two vendors of one city share exactly when their names are within one edit.
-
-    A key is a name with a hole, either in place of one character or between two. Equal keys mean
-    that the names agree on both sides of the hole, so no pair ever has to be compared. Keys are
-    SHA-256 digests, which keeps their total size linear in the length of the name.
-    """
-    around = "left(name, hole DIV 2), substring(name, (hole + 1) DIV 2 + 1)"
-    return (
-        vendors.selectExpr(
-            "vendor_id", f"{folded('vendor_name')} AS name", f"{folded('vendor_city')} AS city"
-        )
-        .where("name != ''")
-        .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS hole")
-        .selectExpr("vendor_id", f"unhex(sha2(to_json(array(city, {around})), 256)) AS key")
+    """Keys that two vendors of one city share exactly when their names are within one edit."""
+    spellings = vendors.selectExpr(
+        "vendor_id", f"{folded('vendor_name')} AS name", f"{folded('vendor_city')} AS city"
     )
+    return one_edit_keys(spellings.where("name != ''"), "vendor_id", "name", within="city")
 
 
 def vendor_name_groups(spark: SparkSession, source: Location) -> DataFrame:
