@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support.rows import add_rows, frame
 from tests.support.spark import plan_of, rows_of, values_of
@@ -105,6 +106,23 @@ def test_a_bucketed_dimension_is_joined_without_being_shuffled(spark, no_broadca
     assert rows_of(absent) == [(50,)]
 
 
+def test_a_catalog_table_without_lineage_can_be_read_but_not_loaded(spark):
+    star = CatalogWarehouse(spark, f"shop_{uuid.uuid4().hex}")
+    columns = {name: BUYER.table.columns[name] for name in BUYER.table.required}
+    star.create(Table(BUYER.table.name, columns))
+    assert star.read(BUYER.table).columns == list(BUYER.table.columns)
+    with pytest.raises(SchemaError, match="needs the columns feed, feed_position"):
+        star.append(BUYER.table, BUYER.table.empty(spark))
+
+
+def test_a_database_table_keeps_its_rows_if_their_replacement_fails(spark, database):
+    database.append(PAYMENTS, payments(spark, ROWS))
+    failing = spark.range(1).selectExpr("id", "raise_error('no') note", "0 amount", "NULL paid")
+    with pytest.raises(SparkRuntimeException):
+        database.overwrite(PAYMENTS, failing)
+    assert rows_of(database.read(PAYMENTS)) == ROWS
+
+
 def test_a_database_append_carries_on_past_rows_that_were_already_committed(spark, database):
     database.append(PAYMENTS, payments(spark, ROWS[:1]))
     database.append(PAYMENTS, payments(spark, ROWS))

@@ -69,6 +69,9 @@ def test_a_listed_job_saves_its_result(tillstar, spark, sample, tmp_path):
         (["load", "{folder}", "{folder}", "--abort"], "--strict"),
         (["run", "top_nine", "{folder}"], "there is no job top_nine"),
         (["run", "star_row_counts", "{folder}", "--target", "{folder}"], "takes no --target"),
+        (["run", "csv_to_stream_star_run", "{folder}", "--target", "catalog:x"], "needs a folder"),
+        (["run", "stream_dim_item", "{folder}", "--checkpoint", "{folder}"], "needs a target"),
+        (["run", "database_fact_transfer", "{folder}", "--target", "{folder}"], "not a database"),
         (["peek", "kafka://broker.example:9092"], "names no topic"),
     ],
 )

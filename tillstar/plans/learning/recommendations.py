@@ -55,11 +55,12 @@ def _interests(buyers: DataFrame, owned: DataFrame) -> DataFrame:
 
 
 def _places_to_score(interests: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """Places are listed in short runs, so that a buyer who owns millions needs no huge array."""
+    """Places are listed in short runs, so that many tasks share a buyer who owns millions."""
     end = f"least(first_place + own_here + {count - 1}, last_place)"
     return (
         lookup(interests, shelves, ["shelf"], spread_by="buyer_id", how="inner")
         .withColumn("run", F.expr(f"explode(sequence(first_place, {end}, {_PLACES_PER_RUN}))"))
+        .repartition("buyer_id", "run")
         .withColumn("run_end", F.expr(f"least(run + {_PLACES_PER_RUN - 1}, {end})"))
         .withColumn("place", F.expr("explode(sequence(run, run_end))"))
     )

@@ -20,11 +20,12 @@ from tillstar.plans.loads.star import load_new_rows
 from tillstar.plans.reports.items import REVENUE_BY_ITEM_GROUP
 from tillstar.plans.reports.periods import monthly_sales_count
 from tillstar.plans.reports.refresh import refresh_marts
-from tillstar.runtime import run_together, scratch_path
+from tillstar.runtime import run_together
 from tillstar.sources import files
-from tillstar.sources.locations import Location, open_target
+from tillstar.sources.locations import Location, open_target, open_warehouse
 from tillstar.sources.messages import FolderLog
-from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
+from tillstar.sources.warehouse import Warehouse
+from tillstar.streaming.replay import open_stream_target
 from tillstar.streaming.runner import Stream
 from tillstar.streaming.sinks import QUARANTINE
 from tillstar.streaming.star import keep_star
@@ -53,20 +54,17 @@ def csv_to_stream_star_run(
     spark: SparkSession,
     folder: str,
     target: Location | None = None,
-    work_folder: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Run CSV files to messages, and the messages as a stream to the star; return monthly sales.
 
-    The log, the list of published files and the stream's checkpoint are kept in ``work_folder``,
-    by default the star's own folder. The run fails unless every message ever sent has become a
+    The log, the list of published files and the stream's position are kept in the ``checkpoint``
+    folder, by default the star's own. The run fails unless every message ever sent has become a
     fact or a rejection.
     """
-    star = open_target(spark, target, "stream-chain")
-    if work_folder is None:
-        is_folder = isinstance(star, ParquetWarehouse)
-        work_folder = star.folder if is_folder else scratch_path(spark, "stream-chain")
-    ledger = ParquetWarehouse(spark, work_folder)
-    stream = Stream(FolderLog.inside(ledger), star, files.join(work_folder, "checkpoint"))
+    star = open_stream_target(spark, target, checkpoint)
+    ledger = open_warehouse(spark, checkpoint or star)
+    stream = Stream(FolderLog.inside(ledger), star, files.join(ledger.address, "stream_position"))
     with stream.running(keep_star) as catch_up:
         publish_exports(folder, replace(stream.log, after_segment=catch_up), ledger)
     _check_all_arrived(ledger, stream)

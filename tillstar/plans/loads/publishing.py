@@ -12,10 +12,11 @@ from tillstar.model.record import BIGINT, TEXT
 from tillstar.model.table import Table
 from tillstar.operators.joins import lookup
 from tillstar.plans.loads.intake import PUBLISHED_FILES, RECORD_POSITION, FileIntake, record_counts
-from tillstar.runtime import cached, checkpoint, scratch_path
+from tillstar.runtime import cached, checkpoint
 from tillstar.sources.csv_exports import read_records
+from tillstar.sources.locations import open_target
 from tillstar.sources.messages import MESSAGES, FolderLog, MessageLog
-from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
+from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,8 @@ def publish_exports(folder: str, message_log: MessageLog, ledger: Warehouse) ->
 
     Keys are the file's own header names and values are unchanged strings. Fields that a short
     record lacks are null and surplus ones are dropped, so no file is rejected. Offsets follow the
-    file name, then the place in the file. ``published_files`` keeps the count for each file.
+    file name, then the place in the file. The ``ledger`` hands them out and keeps each file's
+    count in ``published_files``, so a log must always be used with the same one.
     """
     intake = FileIntake(ledger, PUBLISHED_FILES)
     with cached(read_records(ledger.spark, folder, intake.finished_files())) as records:
@@ -85,7 +87,7 @@ def csv_message_publish(spark: SparkSession, folder: str, target: str | None = N
 
     The log is the ``sale_messages`` folder inside ``target``.
     """
-    ledger = ParquetWarehouse(spark, target or scratch_path(spark, "publish"))
+    ledger = open_target(spark, target, "publish")
     message_log = FolderLog.inside(ledger)
     publish_exports(folder, message_log, ledger)
     return message_log.read(PUBLISHED_MESSAGES).selectExpr(

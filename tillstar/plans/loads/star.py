@@ -28,7 +28,7 @@ from tillstar.operators.members import insert_members
 from tillstar.operators.sizing import spread_table
 from tillstar.operators.star_loader import StarLoader, facts_with
 from tillstar.plans.quality.star_audits import count_rows
-from tillstar.runtime import run_together, scratch_folder, stored_in
+from tillstar.runtime import checkpoint, run_together, scratch_folder, stored_in
 from tillstar.sources.locations import Location, open_target, open_warehouse
 from tillstar.sources.warehouse import Warehouse
 
@@ -158,16 +158,18 @@ def star_incremental_load(
     """
     before = open_warehouse(spark, stored or delivery)
     star = open_target(spark, target, "incremental")
-    star.copy_from(before, *STAR_TABLES)
-    staging = read_staging(spark, delivery)
+    staging, rows_before, _ = run_together(
+        spark,
+        [
+            lambda: read_staging(spark, delivery),
+            lambda: checkpoint(count_rows(before, "rows_before")),
+            lambda: star.copy_from(before, *STAR_TABLES),
+        ],
+    )
 
     insert_members(typed_records(staging), star, DIMENSIONS, feed)
     load_star(staging, star, feed)
 
-    return (
-        count_rows(before, "rows_before")
-        .join(count_rows(star, "rows_after"), "table_name")
-        .selectExpr(
-            "table_name", "rows_before", "rows_after - rows_before AS rows_added", "rows_after"
-        )
+    return rows_before.join(count_rows(star, "rows_after"), "table_name").selectExpr(
+        "table_name", "rows_before", "rows_after - rows_before AS rows_added", "rows_after"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import ReconciliationError
@@ -79,7 +79,7 @@ def _coverage(path: str, totals: DataFrame, reached: DataFrame) -> DataFrame:
     """Split totals per key by whether the key is among those ``reached``."""
     covered = totals.join(reached.withColumn("covered", F.lit(True)), reached.columns, "left")
 
-    def total(measure: str, state: str):
+    def total(measure: str, state: str) -> Column:
         return F.expr(f"sum({measure}) FILTER (WHERE covered IS {state})")
 
     return covered.agg(

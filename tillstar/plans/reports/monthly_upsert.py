@@ -7,7 +7,7 @@ repeated, or that broke off at any point, comes out right.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.records import typed_records
@@ -37,7 +37,7 @@ CONTRIBUTIONS = Table(
 )
 
 
-def _month_of(date: str) -> list:
+def _month_of(date: str) -> list[Column]:
     return [F.year(date).alias("year_num"), F.month(date).alias("month_num")]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillstar.errors import SchemaError
 from tillstar.model.star import DIMENSIONS
 from tillstar.model.table import Table
 from tillstar.sources.warehouse import Warehouse
@@ -48,8 +49,11 @@ class CatalogWarehouse(Warehouse):
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         self._create_if_absent(table)
+        stored = self.stored_schema(table).names
+        if missing := [name for name in table.columns if name not in stored]:
+            raise SchemaError(f"{self._name(table)} needs the columns {', '.join(missing)}")
         # Inserts go by position, and the catalog moves partition columns to the end.
-        rows = table.conform(rows).select(*self.stored_schema(table).names)
+        rows = table.conform(rows).select(*stored)
         if self._is_bucketed(table):
             rows = rows.repartition(self._buckets, table.primary_key)
         rows.write.insertInto(self._name(table), overwrite)

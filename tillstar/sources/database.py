@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
 
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_APPEND_ATTEMPTS = 4
+_INSERT_ATTEMPTS = 4
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 _JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"
 
@@ -85,37 +86,42 @@ class DatabaseWarehouse(Warehouse):
         )
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows; into a table with a primary key, exactly once.
-
-        Each task commits for itself, so the rows are checkpointed first: they may derive from
-        this very table. A task that is retried after its commit runs into the primary key instead
-        of doubling rows, and the append then carries on with the rows that are still missing.
-        """
-        self._create_if_absent(table)
-        rows = missing = checkpoint(table.conform(rows))
-        for attempt in range(1, _APPEND_ATTEMPTS + 1):
-            try:
-                self._writer(table, missing).mode("append").save()
-                return
-            except Py4JJavaError:
-                if table.primary_key is None or attempt == _APPEND_ATTEMPTS:
-                    raise
-                log.warning("append to %s broke off; writing the missing rows", table.name)
-                missing = checkpoint(absent_from(rows, self.read(table), [table.primary_key]))
+        self._insert(table, self._prepare(table, rows))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Truncate rather than drop, so that the table keeps its types, keys and grants."""
-        if self.exists(table):
-            self._execute(table, f"TRUNCATE TABLE {table.name}")
-        self.append(table, rows)
+        rows = self._prepare(table, rows)
+        self._execute(table, f"TRUNCATE TABLE {table.name}")
+        self._insert(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        self._create_if_absent(table)
-        rows = checkpoint(table.conform(rows))
+        rows = self._prepare(table, rows)
         matches = " AND ".join(f"{self._quoted(name)} = ?" for name in table.partition_by)
         for partition in rows.select(*table.partition_by).distinct().collect():
             self._execute(table, f"DELETE FROM {table.name} WHERE {matches}", partition)
-        self.append(table, rows)
+        self._insert(table, rows)
+
+    def _prepare(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Compute the rows before the table changes, since they may derive from it, or fail."""
+        self._create_if_absent(table)
+        return checkpoint(table.conform(rows))
+
+    def _insert(self, table: Table, rows: DataFrame) -> None:
+        """Insert the rows; into a table with a primary key, exactly once.
+
+        Each task commits for itself. One that is retried after its commit runs into the primary
+        key instead of doubling rows, and the insert then carries on with those still missing.
+        """
+        missing = rows
+        for attempt in range(1, _INSERT_ATTEMPTS + 1):
+            try:
+                self._writer(table, missing).mode("append").save()
+                return
+            except Py4JJavaError:
+                if table.primary_key is None or attempt == _INSERT_ATTEMPTS:
+                    raise
+                log.warning("insert into %s broke off; writing the missing rows", table.name)
+                missing = checkpoint(absent_from(rows, self.read(table), [table.primary_key]))
 
     def _create_if_absent(self, table: Table) -> None:
         if self.exists(table):
@@ -154,7 +160,7 @@ class DatabaseWarehouse(Warehouse):
             statement.executeUpdate()
 
     @contextmanager
-    def _connect(self, table: Table) -> Iterator[tuple]:
+    def _connect(self, table: Table) -> Iterator[tuple[JavaObject, JavaObject]]:
         """A connection made as Spark makes its own, for the DDL that its writer cannot issue."""
         settings = self.spark._jvm.PythonUtils.toScalaMap(self._table_options(table))
         options = self._jvm_class("JdbcOptionsInWrite")(settings)
@@ -167,8 +173,8 @@ class DatabaseWarehouse(Warehouse):
     def _quoted(self, column: str) -> str:
         return self._dialect().quoteIdentifier(column)
 
-    def _dialect(self):
+    def _dialect(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
 
-    def _jvm_class(self, name: str):
+    def _jvm_class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"{_JDBC_PACKAGE}.{name}")

@@ -15,12 +15,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillstar.errors import ConfigurationError
 from tillstar.model.record import BIGINT, TEXT
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
 from tillstar.operators.numbering import quantile_cuts
 from tillstar.sources import files
-from tillstar.sources.warehouse import ParquetWarehouse
+from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
 
 MESSAGES = Table(
     "sale_messages", {"msg_offset": BIGINT, "sent_at": T.TimestampNTZType(), "payload": TEXT}
@@ -71,8 +72,10 @@ class FolderLog:
         files.make_folder(self.spark, self.folder)
 
     @classmethod
-    def inside(cls, warehouse: ParquetWarehouse) -> FolderLog:
+    def inside(cls, warehouse: Warehouse) -> FolderLog:
         """The log that lies beside a warehouse's tables."""
+        if not isinstance(warehouse, ParquetWarehouse):
+            raise ConfigurationError("a message log needs a folder, not a catalog or database")
         return cls(warehouse.spark, files.join(warehouse.folder, MESSAGES.name))
 
     def stream(self) -> DataFrame:

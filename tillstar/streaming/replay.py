@@ -52,9 +52,10 @@ def replay_messages(
             replace(stream.log, after_segment=catch_up).publish(pending)
 
 
-def open_backfill_target(
+def open_stream_target(
     spark: SparkSession, target: Location | None, checkpoint: str | None
 ) -> Warehouse:
+    """``open_target``, except that a job which resumes must not get a fresh target each time."""
     if checkpoint and target is None:
         raise ConfigurationError("a checkpoint needs a target that the next run can go on filling")
     return open_target(spark, target, "stream")
@@ -64,6 +65,6 @@ def replay(
     spark: SparkSession, source: Location, job: Job, target: Location | None, checkpoint: str | None
 ) -> Warehouse:
     """Run the job over the source's ``sale_messages`` and return the warehouse that it filled."""
-    warehouse = open_backfill_target(spark, target, checkpoint)
+    warehouse = open_stream_target(spark, target, checkpoint)
     replay_messages(open_warehouse(spark, source).read(MESSAGES), job, warehouse, checkpoint)
     return warehouse

@@ -25,7 +25,7 @@ from tillstar.sources import files
 from tillstar.sources.locations import Location, open_warehouse
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.counters import TOTALS, totals_sink
-from tillstar.streaming.replay import open_backfill_target, replay
+from tillstar.streaming.replay import open_stream_target, replay
 from tillstar.streaming.runner import MESSAGE_FEED, Sink, Stream
 from tillstar.streaming.sinks import (
     MESSAGE_KEY,
@@ -84,7 +84,7 @@ def stream_star_load(
     A star in scratch space starts from a clean install. So does a named ``target`` with ``clean``,
     which drops whatever it held.
     """
-    star = open_backfill_target(spark, target, checkpoint)
+    star = open_stream_target(spark, target, checkpoint)
     if clean or target is None:
         if checkpoint and any(files.names_in(spark, checkpoint)):
             raise ConfigurationError("an empty star needs a new checkpoint, or it would miss sales")
@@ -108,7 +108,7 @@ def stream_stored_star_append(
 
     Also given are the ids under which a message's outlet and vendor were stored beforehand.
     """
-    stored, star = open_warehouse(spark, source), open_backfill_target(spark, target, checkpoint)
+    stored, star = open_warehouse(spark, source), open_stream_target(spark, target, checkpoint)
     star.copy_from(stored, *STAR_TABLES)
     replay(spark, source, _keep_star_and_names, star, checkpoint)
 
