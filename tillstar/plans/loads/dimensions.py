@@ -1,19 +1,33 @@
 """One dimension at a time: built from staging alone, or merged into a copy of the stored one.
 
-In each of them, a member's row with the lowest ``load_seq`` gives all its attributes.
+In each of them, a member's row with the lowest ``load_seq`` gives all its attributes. A merge
+calls the members of its ``feed`` new, so give successive deliveries their own to tell them apart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.records import typed_records
-from tillstar.model.star import AGENT, BUYER, CALENDAR, ITEM, OUTLET, POSITION, VENDOR, Dimension
+from tillstar.model.star import (
+    AGENT,
+    BUYER,
+    CALENDAR,
+    FEED,
+    ITEM,
+    OUTLET,
+    POSITION,
+    VENDOR,
+    Dimension,
+)
 from tillstar.operators.joins import lookup
 from tillstar.operators.members import insert_members, with_surrogate_ids
 from tillstar.plans.loads.star import STAGING_FEED, read_staging
 from tillstar.sources.locations import Location, open_target, open_warehouse
 
+MERGE_FEED = "merge"
+
 
 def _build(
     spark: SparkSession, source: Location, target: Location | None, *dimensions: Dimension
@@ -27,16 +41,18 @@ def _build(
 
 
 def _merge(
-    spark: SparkSession, source: Location, target: Location | None, *dimensions: Dimension
+    spark: SparkSession,
+    source: Location,
+    target: Location | None,
+    feed: str,
+    *dimensions: Dimension,
 ) -> DataFrame:
-    """Extend copies of the stored dimensions and return the last, marking what merges added."""
-    stored, star = open_warehouse(spark, source), open_target(spark, target, "merge")
-    star.copy_from(stored, *(dimension.table for dimension in dimensions))
-    insert_members(typed_records(read_staging(spark, source)), star, dimensions, STAGING_FEED)
+    """Extend copies of the stored dimensions and return the last, marking the feed's members."""
+    star = open_target(spark, target, "merge")
+    star.copy_from(open_warehouse(spark, source), *(dimension.table for dimension in dimensions))
+    insert_members(typed_records(read_staging(spark, source)), star, dimensions, feed)
     table = dimensions[-1].table
-    before = stored.read(table).selectExpr(table.primary_key, "true AS was_stored")
-    merged = star.read(table).join(before, table.primary_key, "left")
-    return merged.selectExpr(*table.required, "was_stored IS NULL AS is_new")
+    return star.read(table).select(*table.required, F.col(FEED).eqNullSafe(feed).alias("is_new"))
 
 
 def dim_vendor_build(
@@ -82,24 +98,24 @@ def dim_calendar_build(
 
 
 def dim_vendor_merge(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession, source: Location, target: Location | None = None, feed: str = MERGE_FEED
 ) -> DataFrame:
     """The stored vendors plus staging's absent ones, numbered on from the highest stored id."""
-    return _merge(spark, source, target, VENDOR)
+    return _merge(spark, source, target, feed, VENDOR)
 
 
 def dim_item_merge(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession, source: Location, target: Location | None = None, feed: str = MERGE_FEED
 ) -> DataFrame:
     """The stored items plus staging's absent ones, each linked to a stored or new vendor."""
-    return _merge(spark, source, target, VENDOR, ITEM)
+    return _merge(spark, source, target, feed, VENDOR, ITEM)
 
 
 def dim_buyer_merge(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession, source: Location, target: Location | None = None, feed: str = MERGE_FEED
 ) -> DataFrame:
     """The stored buyers, unchanged, plus staging's absent ones."""
-    return _merge(spark, source, target, BUYER)
+    return _merge(spark, source, target, feed, BUYER)
 
 
 def fact_key_lookup(spark: SparkSession, source: Location) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.members import described_by, naming_a_member
 from tillstar.operators.sizing import spread_table
 from tillstar.operators.survivors import last_per_key
+from tillstar.runtime import checkpoint, run_together
 from tillstar.sources.locations import Location, open_warehouse
 
 _DRIFTING_FIELDS = (
@@ -97,19 +98,29 @@ def staging_repeated_records(spark: SparkSession, source: Location) -> DataFrame
     )
 
 
-def _attribute_conflicts(staging: DataFrame, dimension: Dimension) -> DataFrame:
+def _versions(staging: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each distinct description of a member, with its ``copies`` and the first ``load_seq``."""
     key, fields = dimension.natural_key, described_by(dimension)
     keyed = staging.selectExpr(
-        *(f"{typed(name, FIELD_BY_NAME[name])} AS {name}" for name in key),
-        "load_seq",
-        f"struct({', '.join(fields)}) AS own",
+        *(f"{typed(name, FIELD_BY_NAME[name])} AS {name}" for name in key), "load_seq", *fields
+    )
+    return (
+        naming_a_member(keyed, dimension)
+        .groupBy(*key, *fields)
+        .agg(F.count("*").alias("copies"), F.min("load_seq").alias("load_seq"))
+        .select(*key, "copies", "load_seq", F.struct(*fields).alias("own"))
     )
-    rows = naming_a_member(keyed, dimension)
-    firsts = rows.groupBy(*key).agg(F.expr("min_by(own, load_seq) AS kept"))
+
+
+def _attribute_conflicts(staging: DataFrame, dimension: Dimension) -> DataFrame:
+    key, fields = dimension.natural_key, described_by(dimension)
+    versions = checkpoint(_versions(staging, dimension))
+    firsts = versions.groupBy(*key).agg(F.expr("min_by(own, load_seq) AS kept"))
+    differing = (f"sum(if(own.{name} <=> kept.{name}, 0, copies)) AS {name}" for name in fields)
     overruled = (
-        lookup(rows, firsts, key, spread_by="load_seq", how="inner")
+        lookup(versions, firsts, key, spread_by="load_seq", how="inner")
         .groupBy(*key)
-        .agg(*(F.expr(f"count_if(NOT own.{name} <=> kept.{name}) AS {name}") for name in fields))
+        .agg(*map(F.expr, differing))
     )
     per_field = ", ".join(
         f"struct('{name}' AS field_name, count(*) AS member_count,"
@@ -128,7 +139,8 @@ def staging_attribute_conflicts(spark: SparkSession, source: Location) -> DataFr
     """
     staging = _staging(spark, source)
     dimensions = (BUYER, AGENT, ITEM, VENDOR, OUTLET)
-    return reduce(DataFrame.union, (_attribute_conflicts(staging, each) for each in dimensions))
+    steps = (partial(_attribute_conflicts, staging, dimension) for dimension in dimensions)
+    return reduce(DataFrame.union, run_together(spark, steps))
 
 
 def stored_item_drift(spark: SparkSession, source: Location) -> DataFrame:

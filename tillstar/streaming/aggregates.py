@@ -109,7 +109,7 @@ def keep_item_summary(stream: Stream, size: int = SUMMARY_SIZE) -> DataStreamWri
         state.save(batch.number, summary.withColumn("accepted_count", accepted.scalar()))
         result.show(state.after(batch.number))
 
-    return stream.into(merge)
+    return stream.into(merge, fields=["item_id"])
 
 
 def frequent_items(summary: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:

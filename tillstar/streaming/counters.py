@@ -57,7 +57,7 @@ def keep_progress(stream: Stream) -> DataStreamWriter:
             .where(f"ok AND processed % {REPORT_EVERY} = 0")
         )
 
-    return stream.into(totals_sink(stream), table_sink(stream, PROGRESS, milestones))
+    return stream.into(totals_sink(stream), table_sink(stream, PROGRESS, milestones), fields=())
 
 
 def stream_progress_counters(

@@ -35,7 +35,7 @@ def keep_clean_records(stream: Stream) -> DataStreamWriter:
 
 def keep_outcomes(stream: Stream) -> DataStreamWriter:
     """Give each message its outcome and status line, and quarantine the rejected ones."""
-    return stream.into(outcome_sink(stream), quarantine_sink(stream))
+    return stream.into(outcome_sink(stream), quarantine_sink(stream), fields=())
 
 
 def keep_unique_messages(stream: Stream) -> DataStreamWriter:

@@ -7,7 +7,7 @@ every sink tolerates that, so each message takes effect exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillstar.model.record import FIELD_NAMES
 from tillstar.model.star import POSITION
 from tillstar.operators.appending import Span
 from tillstar.runtime import cached, run_together
@@ -69,8 +70,11 @@ class Stream:
         """The judged messages. Their counts show in the query's progress, under ``messages``."""
         return judge(self.log.stream()).observe("messages", *map(F.expr, _COUNTS))
 
-    def into(self, *sinks: Sink) -> DataStreamWriter:
-        """A writer that parses each micro-batch once and hands it to all the sinks side by side."""
+    def into(self, *sinks: Sink, fields: Collection[str] = FIELD_NAMES) -> DataStreamWriter:
+        """A writer that parses each micro-batch once and hands it to all the sinks side by side.
+
+        Every field counts toward a message's outcome, but only ``fields`` are kept for the sinks.
+        """
 
         def process(messages: DataFrame, number: int) -> None:
             with cached(messages):
@@ -80,7 +84,8 @@ class Stream:
                 batch = Batch(number, messages, span, processed, errors)
                 run_together(messages.sparkSession, (partial(sink, batch) for sink in sinks))
 
-        return self.judged.writeStream.foreachBatch(process)
+        unused = (name for name in FIELD_NAMES if name not in fields)
+        return self.judged.drop(*unused).writeStream.foreachBatch(process)
 
     def start(self, job: Job, interval: str | None = None) -> StreamingQuery:
         """Start the job: every ``interval`` until it is stopped, or else until it has caught up."""
