@@ -38,11 +38,16 @@ def test_abort_stops_at_the_first_malformed_file(tmp_path, target):
     assert staged(target) == [(1, "a.csv", "1"), (2, "a.csv", "2")]
 
 
-def test_an_interrupted_load_is_finished_although_new_files_sort_first(tmp_path, target):
+def test_an_interrupted_file_keeps_its_positions_and_must_not_change(tmp_path, target):
     folder = write_files(tmp_path / "in", {"b.csv": GOOD})
     with pytest.raises(PowerCut):
         stage_exports(folder, FailingWarehouse(target, STAGING))
-    write_files(tmp_path / "in", {"a.csv": csv_export(sale(record_id="9"))})
+
+    write_files(tmp_path / "in", {"b.csv": csv_export(*[sale()] * 3)})
+    with pytest.raises(BadInputError, match="b.csv had 2 records"):
+        stage_exports(folder, target)
+
+    write_files(tmp_path / "in", {"a.csv": csv_export(sale(record_id="9")), "b.csv": GOOD})
     stage_exports(folder, target)
     assert staged(target) == [(1, "b.csv", "1"), (2, "b.csv", "2"), (3, "a.csv", "9")]
 

@@ -6,4 +6,5 @@ from tillstar.streaming.runner import Stream
 
 @pytest.fixture
 def stream(spark, tmp_path, target) -> Stream:
-    return Stream(FolderLog(spark, str(tmp_path / "log")), target, str(tmp_path / "checkpoint"))
+    log = FolderLog(spark, str(tmp_path / "log [1]"))
+    return Stream(log, target, str(tmp_path / "checkpoint"))

@@ -80,9 +80,13 @@ def test_mistakes_end_with_one_line_and_status_1(spark, tmp_path, capsys, argume
     assert complaint in capsys.readouterr().err
 
 
+def test_spark_settings_can_be_given(tillstar, tmp_path):
+    assert "|a=b " in tillstar("--conf", "shop.note=a=b", "sql", tmp_path, "SET shop.note")
+
+
 def test_connection_options_come_from_a_file(spark, tmp_path):
     topic = "kafka://broker.example:9092/sales"
     (tmp_path / "options.json").write_text(json.dumps({topic: {"maxOffsetsPerTrigger": "9"}}))
-    places = Places(None, tmp_path / "options.json")
+    places = Places({}, tmp_path / "options.json")
     assert places.log(topic).reader_options()["maxOffsetsPerTrigger"] == "9"
     assert isinstance(places.warehouse("jdbc:derby:memory:unused"), DatabaseWarehouse)

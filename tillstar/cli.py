@@ -11,7 +11,7 @@ import json
 import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -19,47 +19,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import ConfigurationError, TillstarError
 from tillstar.jobs import JOBS, JOBS_BY_TOPIC, STREAM_JOBS, summary
-from tillstar.model.star import STAGING, STAR_TABLES
+from tillstar.model.star import STAR_TABLES
 from tillstar.model.table import Table
-from tillstar.plans.loads.intake import PUBLISHED_FILES, STAGED_FILES
+from tillstar.plans.ad_hoc import run_sql
+from tillstar.plans.loads.intake import PUBLISHED_FILES
 from tillstar.plans.loads.publishing import publish_exports
-from tillstar.plans.loads.staging import REJECTED_FILES, stage_exports, stage_table
-from tillstar.plans.loads.star import (
-    STAGING_FEED,
-    STAGING_QUARANTINE,
-    load_new_rows,
-    load_star_strictly,
-    read_staging,
-)
+from tillstar.plans.loads.staging import stage_exports, stage_table
+from tillstar.plans.loads.star import STAGING_FEED, load_new_rows, load_star_strictly, read_staging
 from tillstar.plans.quality.star_audits import assert_keys_hold, count_rows
-from tillstar.plans.reports.refresh import MARTS, control_totals, refresh_marts
+from tillstar.plans.reports.refresh import control_totals, refresh_marts
 from tillstar.session import build_session
 from tillstar.sources.locations import Location, open_warehouse
 from tillstar.sources.messages import FolderLog, KafkaLog, MessageLog
 from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
-from tillstar.streaming.counters import TOTALS
 from tillstar.streaming.runner import MESSAGE_FEED, Stream
-from tillstar.streaming.sinks import OUTCOMES, QUARANTINE
 from tillstar.streaming.star import clean_install
 
-_SQL_TABLES = (
-    *(STAGING, STAGED_FILES, REJECTED_FILES, STAGING_QUARANTINE),
-    *(PUBLISHED_FILES, QUARANTINE, OUTCOMES, TOTALS),
-    *STAR_TABLES,
-    *(mart.table for mart in MARTS),
-)
-
 
 class Places:
     """Opens the warehouses and logs that a command names. Spark starts on first use."""
 
-    def __init__(self, master: str | None, connections_file: Path | None) -> None:
-        self._master = master
+    def __init__(self, settings: Mapping[str, str], connections_file: Path | None) -> None:
+        self._settings = settings
         self._options = json.loads(connections_file.read_text()) if connections_file else {}
 
     @cached_property
     def spark(self) -> SparkSession:
-        return build_session(master=self._master)
+        return build_session(settings=self._settings)
 
     def warehouse(self, name: str) -> Warehouse:
         return open_warehouse(self.spark, name, self._options.get(name))
@@ -174,9 +160,7 @@ def _run(places: Places, args: Namespace) -> None:
 
 def _sql(places: Places, args: Namespace) -> None:
     """Run a query in which the warehouse's tables go by their names."""
-    named = (table for table in _SQL_TABLES if table.name in args.query.lower())
-    places.warehouse(args.warehouse).register_views(*named)
-    _show_or_save(places.spark.sql(args.query), args)
+    _show_or_save(run_sql(places.warehouse(args.warehouse), args.query), args)
 
 
 def _jobs(places: Places, args: Namespace) -> None:
@@ -187,11 +171,18 @@ def _jobs(places: Places, args: Namespace) -> None:
             print(f"  {job.__name__:30}{summary(job)}")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         "tillstar", description=__doc__, formatter_class=RawDescriptionHelpFormatter
     )
-    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument(
+        "--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument(
         "--connections", type=Path, help="JSON file with options, such as passwords, per name"
     )
@@ -239,7 +230,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
-        args.command(Places(args.master, args.connections), args)
+        args.command(Places(dict(args.conf or ()), args.connections), args)
     except TillstarError as error:
         print(f"tillstar: {error}", file=sys.stderr)
         return 1

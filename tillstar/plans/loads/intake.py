@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.errors import BadInputError
 from tillstar.model.record import BIGINT, TEXT
 from tillstar.model.table import Table
 from tillstar.operators.numbering import highest, running_totals
@@ -33,6 +34,17 @@ class Reservation:
     resumed: bool
 
 
+def _require_unchanged(files: DataFrame, reserved: DataFrame) -> None:
+    """A file that outgrew its reservation would take the positions of the next one."""
+    sizes = files.selectExpr("file_name", "record_count AS current_count")
+    changed = reserved.join(sizes, "file_name").where("record_count != current_count").first()
+    if changed:
+        raise BadInputError(
+            f"{changed.file_name} had {changed.record_count} records when a run broke off, and now"
+            f" has {changed.current_count}; restore it, and deliver any more under a new name"
+        )
+
+
 class FileIntake:
     """Reserve positions for files, let the job write their records, then mark the files finished.
 
@@ -57,6 +69,8 @@ class FileIntake:
             earlier = self._warehouse.read(self._reserved)
             after = max(after, highest(earlier, "last_position"))
             resumed = not earlier.join(files, "file_name", "left_semi").isEmpty()
+            if resumed:
+                _require_unchanged(new_files, earlier)
             new_files = new_files.join(earlier, "file_name", "left_anti")
         counted = running_totals(new_files, ["file_name"], so_far="record_count")
         self._warehouse.append(

@@ -20,6 +20,7 @@ from tillstar.model.record import BIGINT, TEXT
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
 from tillstar.operators.numbering import quantile_cuts
+from tillstar.operators.sizing import shuffle_partitions
 from tillstar.sources import files
 from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
 
@@ -27,13 +28,24 @@ MESSAGES = Table(
     "sale_messages", {"msg_offset": BIGINT, "sent_at": T.TimestampNTZType(), "payload": TEXT}
 )
 
-# A segment gives each core one file of messages, within these bounds.
 _MIN_MESSAGES_PER_FILE = 2_000
 _MAX_MESSAGES_PER_FILE = 250_000
 # Segments are cut at estimated quantiles; the slack keeps a large one from needing an extra file.
 _FILE_SLACK = 1.05
 
 
+def _layout(messages: DataFrame, min_segments: int) -> tuple[int, int]:
+    """The number of segments and of messages per file, so that a segment has a file for each core.
+
+    A cluster that grows on demand has few cores at first, so its shuffle partitions count too.
+    """
+    count, cores = messages.count(), messages.sparkSession.sparkContext.defaultParallelism
+    largest_segment = max(cores, shuffle_partitions(messages)) * _MAX_MESSAGES_PER_FILE
+    segments = max(math.ceil(count / largest_segment), min_segments)
+    per_core = math.ceil(count / segments / cores * _FILE_SLACK)
+    return segments, min(max(per_core, _MIN_MESSAGES_PER_FILE), _MAX_MESSAGES_PER_FILE)
+
+
 class MessageLog(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a streaming frame."""
@@ -96,9 +108,7 @@ class FolderLog:
 
     def publish_gradually(self, messages: DataFrame) -> Iterator[None]:
         """Write the messages without a shuffle, then reveal a segment each time the caller asks."""
-        per_core = math.ceil(messages.count() / self.spark.sparkContext.defaultParallelism)
-        segments = max(math.ceil(per_core / _MAX_MESSAGES_PER_FILE), self.min_segments)
-        per_file = max(math.ceil(per_core / segments * _FILE_SLACK), _MIN_MESSAGES_PER_FILE)
+        segments, per_file = _layout(messages, self.min_segments)
         cuts = quantile_cuts(messages, "msg_offset", segments)
 
         ends = f"CAST(array({', '.join(map(str, cuts))}) AS ARRAY<BIGINT>)"
@@ -124,8 +134,9 @@ class FolderLog:
 class KafkaLog:
     """A Kafka topic of UTF-8 payloads. Needs the ``spark-sql-kafka-0-10`` package.
 
-    The broker gives the offsets, so publishing is at least once, and Kafka orders messages only
-    within a partition. ``options`` go to Spark's connector, such as ``maxOffsetsPerTrigger``.
+    The broker gives the offsets and many tasks send at once, so publishing is at least once and
+    does not keep the order of records. ``options`` go to Spark's connector; set
+    ``maxOffsetsPerTrigger`` to bound the batches.
     """
 
     MAX_PARTITIONS = 2**14

@@ -90,11 +90,6 @@ class Warehouse(ABC):
         if source.address != self.address:
             run_together(self.spark, (partial(copy_one, table) for table in tables))
 
-    def register_views(self, *tables: Table) -> None:
-        """Make the tables that exist available to ``spark.sql`` under their names."""
-        for table in filter(self.exists, tables):
-            self.read(table).createOrReplaceTempView(table.name)
-
     def _problems(self, table: Table) -> list[str]:
         if not self.exists(table):
             return [f"table {table.name} does not exist"]
