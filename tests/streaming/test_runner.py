@@ -7,13 +7,15 @@ from pyspark.errors import StreamingQueryException
 from tests.support.rows import message, messages
 from tests.support.spark import rows_of, values_of
 from tillstar.errors import ConfigurationError
-from tillstar.model.star import VENDOR
+from tillstar.model.star import FACTS, VENDOR
+from tillstar.plans.quality.repairs import star_compaction
 from tillstar.sources.catalog import CatalogWarehouse
 from tillstar.sources.database import DatabaseWarehouse
+from tillstar.sources.warehouse import ParquetWarehouse
 from tillstar.streaming.counters import TOTALS, totals_sink
 from tillstar.streaming.replay import replay_messages
 from tillstar.streaming.sinks import member_sink
-from tillstar.streaming.star import stream_star_load
+from tillstar.streaming.star import keep_star, stream_star_load
 
 
 def offsets_into(batches):
@@ -70,3 +72,16 @@ def test_a_stream_sees_its_own_writes_in_any_warehouse(spark, kind):
     replay_messages(sent, keep_vendors_and_totals, star)
     assert rows_of(star.read(VENDOR.table), "vendor_id", "vendor_name") == [(1, "B"), (2, "A")]
     assert rows_of(star.read(TOTALS), "processed", "errors") == [(4, 0)]
+
+
+def test_a_stream_goes_on_in_a_compacted_copy_of_its_star(spark, stream, tmp_path):
+    stream.log.publish(messages(spark, [message(vendor_name="B")]))
+    stream.run(keep_star)
+    compacted = ParquetWarehouse(spark, str(tmp_path / "compacted"))
+    star_compaction(spark, stream.target, compacted)
+
+    stream.log.publish(messages(spark, [message(vendor_name=name) for name in "AB"], start=1))
+    replace(stream, target=compacted).run(keep_star)
+    assert values_of(compacted.read(FACTS), "trans_id") == [1, 2, 3]
+    assert rows_of(compacted.read(VENDOR.table), "vendor_id", "vendor_name") == [(1, "B"), (2, "A")]
+    assert rows_of(compacted.read(TOTALS), "processed", "errors") == [(3, 0)]
