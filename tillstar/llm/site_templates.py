@@ -67,9 +67,10 @@ def _blocks_column() -> Column:
 def _with_text(pages: DataFrame) -> DataFrame:
     """Add ``text``: the blocks of the page's best zone, and a headline that stands outside it."""
     is_content = f"block.zone > {FURNITURE} AND (block.zone = best_zone OR block.is_headline)"
-    return pages.withColumn("best_zone", F.array_max("blocks.zone")).withColumn(
-        "text", F.array_join(F.expr(f"filter(blocks, block -> {is_content}).text"), "\n")
-    )
+    # As a column of its own, the best zone would be inlined and worked out again for every block.
+    content = f"""transform(array(array_max(blocks.zone)), best_zone ->
+        filter(blocks, block -> {is_content}))[0]"""
+    return pages.withColumn("text", F.array_join(F.expr(f"{content}.text"), "\n"))
 
 
 def _templates(
