@@ -60,25 +60,22 @@ def score_documents(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
     with scratch_folder(documents.sparkSession, "scoring") as scratch:
         parts = range(model.placement.n_parts)
         terms = [stored(_terms(corpus, model, part), scratch) for part in parts]
-        score = (F.sum("log_factor") / _LOG_UNIT).alias("score")
-        scores = reduce(DataFrame.union, terms).groupBy("doc").agg(score)
+        scores = per_shard(reduce(DataFrame.union, terms), [_TERMS], _add_up, "doc long, score double")
         return stored(documents.join(scores, "doc").drop("doc"))
 
 
 def _terms(corpus: EncodedCorpus, model: KatzModel, part: int) -> DataFrame:
-    """Per document, the sum over the tokens that one partition of the model answers."""
+    """The documents' terms for the tokens that one partition of the model answers."""
     known = {"placement": model.placement, "discounts": model.discounts}
     tables = model.cells.where(F.col("part") == part).drop("part")
     tokens = corpus.blocks.mapInArrow(partial(_send_tokens, part=part, **known), CELL)
     at_ngrams = _meeting(NGRAMS.among(tables).union(CONTEXTS.among(tables)), tokens, model.replicas)
     visits = per_shard(at_ngrams, [NGRAMS, CONTEXTS, _TOKENS, _TERMS], partial(_back_off, **known))
-    terms = per_shard(
+    return per_shard(
         _meeting(SPLIT_CONTEXTS.among(tables), visits, model.replicas),
         [SPLIT_CONTEXTS, _VISITS, _TERMS],
         partial(_settle, discounts=model.discounts),
-        "doc long, log_factor long",
     )
-    return terms.groupBy("doc").agg(F.sum("log_factor").alias("log_factor"))
 
 
 def _meeting(tables: DataFrame, requests: DataFrame, replicas: dict[int, int]) -> DataFrame:
@@ -148,7 +145,7 @@ def _settle(_: int, arrivals: Arrivals, discounts: Discounts) -> Iterator[pa.Rec
             contexts = pa.concat_tables([contexts, records])
         else:
             terms = records if layout == _TERMS else _context_terms(records, contexts, discounts)
-            yield from _TERMS.merged([terms]).to_batches()
+            yield _term_cells([terms])
 
 
 def _context_terms(visits: pa.Table, contexts: pa.Table, discounts: Discounts) -> pa.Table:
@@ -160,6 +157,12 @@ def _context_terms(visits: pa.Table, contexts: pa.Table, discounts: Discounts) -
     return _as_terms(found, factors)
 
 
+def _add_up(_: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
+    sums = _TERMS.merged(records for _, records in arrivals)
+    scores = {"doc": sums["doc"].to_numpy(), "score": sums["log_factor"].to_numpy() / _LOG_UNIT}
+    yield pa.record_batch(scores)
+
+
 def _word_terms(tokens: pa.Table, discounts: Discounts) -> pa.Table:
     return _as_terms(tokens, discounts.word_probability(tokens["w"].to_numpy()))
 
