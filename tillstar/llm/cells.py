@@ -1,7 +1,7 @@
 """Shuffling billions of tiny records, such as n-grams, a few bytes each.
 
 As a Spark row, a trigram takes several times the bytes of its text. A task therefore sends all of
-its records for one shard as one row, a cell, whose columns are strings of variable-length integers.
+its records for one shard as one row, a cell, which holds each column as its byte planes.
 Spark partitions, shuffles and stores the cells; a receiving task sees plain Arrow tables again.
 """
 
@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.batches import binary_array, offsets_of, run_bounds, split_words
 
-CELL = "kind string, shard long, weight long, columns array<binary>"
-_CHUNK_BYTES = 4 << 20
+CELL = "kind string, shard long, weight long, columns array<array<binary>>"
+_CHUNK_BYTES = 8 << 20
+_KEY_BITS = 63
+
+Cell = list[list[bytes]]
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,6 @@ class Layout:
     kind: str
     keys: tuple[str, ...]
     sums: tuple[str, ...] = ()
-    signed: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -46,50 +48,56 @@ class Layout:
         shards = np.broadcast_to(shards, len(records))
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
         bounds = run_bounds(shards[order])
-        columns, weights = [], np.diff(bounds)
-        for name in self.names:
-            values = records[name].take(order)
-            if name == "word":
-                data = b" ".join([*values.to_pylist(), b""])
-                offsets = offsets_of(pc.binary_length(values).to_numpy() + 1)
-            else:
-                values = values.to_numpy()
-                if (name,) == self.sums[:1]:
-                    weights = np.diff(offsets_of(values)[bounds])
-                zigzag = name in self.signed
-                data, offsets = encode_integers((values << 1) ^ (values >> 63) if zigzag else values)
-            columns.append(binary_array(data, offsets[bounds]))
-        by_cell = np.arange(len(columns) * len(weights)).reshape(len(columns), -1).T.ravel()
+        records, n_cells = records.select(self.names).take(order), len(bounds) - 1
+        totals = offsets_of(records[self.sums[0]].to_numpy())[bounds] if self.sums else bounds
         return pa.record_batch(
             {
-                "kind": pa.repeat(self.kind, len(weights)),
+                "kind": pa.repeat(self.kind, n_cells),
                 "shard": pa.array(shards[order[bounds[:-1]]], pa.int64()),
-                "weight": pa.array(weights, pa.int64()),
-                "columns": pa.ListArray.from_arrays(
-                    np.arange(len(bounds)) * len(columns), pa.concat_arrays(columns).take(by_cell)
-                ),
+                "weight": pa.array(np.diff(totals), pa.int64()),
+                "columns": _zipped([_cut(column, bounds) for column in records.columns]),
             }
         )
 
-    def unpack(self, cells: Sequence[Sequence[bytes]]) -> pa.Table:
+    def unpack(self, cells: Sequence[Cell]) -> pa.Table:
         """The records in the ``columns`` of some cells."""
         records = {}
         for place, name in enumerate(self.names):
-            data = b"".join(cell[place] for cell in cells)
-            values = split_words([data])[0] if name == "word" else decode_integers(data)
-            records[name] = (values >> 1) ^ -(values & 1) if name in self.signed else values
+            parts = [cell[place] for cell in cells]
+            is_text = name == "word"
+            records[name] = split_words([p[0] for p in parts])[0] if is_text else from_planes(parts)
         return pa.table(records)
 
     def merged(self, tables: Iterable[pa.Table]) -> pa.Table:
-        """One record per key. Only the merged records and one more table are held at a time."""
+        """One record per key, in the order that ``places`` needs.
+
+        Only the merged records and one more table are held at a time.
+        """
         total = self.unpack([])
         for table in tables:
-            both = pa.concat_tables([total, table.select(self.names)])
-            groups = both.group_by(self.keys, use_threads=False)
-            total = groups.aggregate([(name, "sum") for name in self.sums])
-            total = total.rename_columns(self.names)
+            both = pa.concat_tables([total, table.select(self.names)]) if len(total) else table
+            keys = _row_keys(both, self.keys)
+            # Codes of a single column are dense already; others are numbered by sorting them.
+            if len(self.keys) > 1:
+                order = slice(None) if (keys[1:] >= keys[:-1]).all() else np.argsort(keys)
+                keys[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0) - 1
+            example = np.empty(keys.max(initial=-1) + 1, np.int64)
+            example[keys] = np.arange(len(keys))
+            total = both.select(self.keys).take(example)
+            for name in self.sums:
+                np.add.at(sums := np.zeros_like(example), keys, both[name].to_numpy())
+                total = total.append_column(name, pa.array(sums))
         return total
 
+    def places(self, merged: pa.Table, records: pa.Table) -> np.ndarray:
+        """For each record, the row of a ``merged`` table that has its keys, or -1."""
+        both = pa.concat_tables([merged.select(self.keys), records.select(self.keys)])
+        known, wanted = np.split(_row_keys(both, self.keys), [len(merged)])
+        order, places = np.argsort(wanted), np.empty_like(wanted)
+        found = np.searchsorted(known, wanted := wanted[order])
+        places[order] = np.where(np.append(known, -1)[found] == wanted, found, -1)
+        return places
+
     def among(self, cells: DataFrame) -> DataFrame:
         return cells.where(F.col("kind") == self.kind)
 
@@ -139,39 +147,68 @@ def per_shard(
     )
 
 
-def encode_integers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative integers as LEB128, seven bits to a byte, and the offsets between them."""
-    widths = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        widths += values >= 1 << bits
-    offsets = offsets_of(widths)
-    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        goes_on = values > 127
-        data[places] = values.astype(np.uint8) | (goes_on.view(np.uint8) << 7)
-        longer = np.flatnonzero(goes_on)
-        values, places = values[longer] >> 7, places[longer] + 1
-    return data, offsets
-
-
-def decode_integers(data: bytes) -> np.ndarray:
-    digits = np.frombuffer(data, np.uint8)
-    places = np.flatnonzero(digits < 128)
-    values = digits[places].astype(np.int64)
-    longer = np.flatnonzero(digits[places - 1] > 127)
-    places = places[longer] - 1
-    while len(longer):
-        values[longer] = (values[longer] << 7) | (digits[places] & 127)
-        goes_on = np.flatnonzero(digits[places - 1] > 127)
-        longer, places = longer[goes_on], places[goes_on] - 1
+def to_planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each run between two bounds: the lowest bytes of its integers, then the next, and so on.
+
+    Planes that are zero throughout are left out, and the others compress far better than rows do.
+    """
+    values = np.ascontiguousarray(values, "<i8")
+    n_planes = max((int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = (values.view(np.uint8)[plane::8].copy() for plane in range(n_planes))
+    return _zipped([binary_array(plane, bounds) for plane in planes])
+
+
+def from_planes(runs: Sequence[list[bytes]]) -> np.ndarray:
+    """The integers of several runs, end to end."""
+    values = np.zeros(sum(len(run[0]) for run in runs), "<i8")
+    for plane in range(max(map(len, runs), default=0)):
+        data = b"".join(run[plane] if plane < len(run) else bytes(len(run[0])) for run in runs)
+        values.view(np.uint8)[plane::8] = np.frombuffer(data, np.uint8)
     return values
 
 
-def _chunks(cells: Iterable[list[bytes]]) -> Iterator[list[list[bytes]]]:
+def _cut(column: pa.ChunkedArray, bounds: np.ndarray) -> pa.Array:
+    if column.type != pa.binary():
+        return to_planes(column.to_numpy(), bounds)
+    offsets = offsets_of(pc.binary_length(column).to_numpy() + 1)
+    return _zipped([binary_array(b" ".join([*column.to_numpy(), b""]), offsets[bounds])])
+
+
+def _zipped(arrays: Sequence[pa.Array]) -> pa.Array:
+    """One list per row, of that row's value in each of the arrays."""
+    n_rows, width = len(arrays[0]), len(arrays)
+    by_row = np.arange(n_rows * width).reshape(width, n_rows).T.ravel()
+    values = pa.concat_arrays(arrays).take(by_row)
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1) * width, values)
+
+
+def _row_keys(records: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """One integer per row: rows sort by where their first column first appears, then by value."""
+    first = records[names[0]].combine_chunks()
+    if first.type == pa.binary():
+        keys = _codes(first)
+    else:
+        # Stored tables have long runs of one value, which need to be hashed only once.
+        bounds = run_bounds(first.to_numpy())
+        keys = np.repeat(_codes(first.take(bounds[:-1])), np.diff(bounds))
+    for values in (records[name].to_numpy() for name in names[1:]):
+        bits = int(values.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + bits > _KEY_BITS:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys <<= bits
+        keys |= values
+    return keys
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _chunks(cells: Iterable[Cell]) -> Iterator[list[Cell]]:
     chunk, size = [], 0
     for cell in cells:
         chunk.append(cell)
-        size += sum(map(len, cell)) + 256
+        size += sum(len(plane) + 64 for column in cell for plane in column)
         if size >= _CHUNK_BYTES:
             yield chunk
             chunk, size = [], 0

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.batches import rows_where
 from tillstar.llm.cells import CELL, Arrivals, Layout, per_shard
 from tillstar.llm.frames import stored
 from tillstar.llm.vocabulary import (
@@ -60,6 +61,9 @@ class Placement:
         frequent = self.counts.counts * _PIECES_PER_SHARD > self.shard_tokens
         return v < self.counts.first_ids[1:][frequent].max(initial=0)
 
+    def part_of(self, v: np.ndarray) -> np.ndarray:
+        return v.astype(np.uint16) % np.uint16(self.n_parts)
+
     def shards(self, v: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
         split = np.flatnonzero(self.is_split(v))
         n_pieces = self.counts.of(v[split]) * _PIECES_PER_SHARD // self.shard_tokens + 1
@@ -67,7 +71,7 @@ class Placement:
         slots = (v.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 24).astype(np.int64)
         slots[split] += neighbour[split] % n_pieces
         per_part = self.counts.n_tokens // (self.shard_tokens * self.n_parts) + 1
-        return slots % per_part * self.n_parts + v % self.n_parts
+        return slots % per_part * self.n_parts + self.part_of(v)
 
 
 @dataclass(frozen=True)
@@ -77,8 +81,8 @@ class Discounts:
     taken: np.ndarray
     counts: WordCounts
 
-    def kept(self, n: np.ndarray | int, count: np.ndarray) -> np.ndarray:
-        return count * UNIT - self.taken[n, np.minimum(count, self.taken.shape[1] - 1)]
+    def kept(self, n: int, count: np.ndarray) -> np.ndarray:
+        return count * UNIT - self.taken[n].take(count, mode="clip")
 
     def word_probability(self, ids: np.ndarray) -> np.ndarray:
         if not (total := self.counts.n_tokens * UNIT):
@@ -148,15 +152,21 @@ def good_turing(n_grams: Sequence[int]) -> list[int]:
     return taken
 
 
-def trigrams(ids: np.ndarray) -> dict[str, np.ndarray]:
-    """Each token ``w`` with the two before it; those before a text's start are ``BOUNDARY``."""
-    v = np.roll(ids, 1)
-    return {"v": v, "u": np.where(v == BOUNDARY, BOUNDARY, np.roll(ids, 2)), "w": ids}
+def trigrams(ids: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
+    """The tokens at these places, with the two before each; a text starts after ``BOUNDARY``s."""
+    v, u = ids.take(places - 1, mode="wrap"), ids.take(places - 2, mode="wrap")
+    u[v == BOUNDARY] = BOUNDARY
+    return {"v": v, "u": u, "w": ids[places]}
 
 
 def shortened(records: pa.Table) -> pa.Table:
     """The same records one order lower."""
-    return records.drop_columns("u").append_column("u", pa.repeat(NO_WORD, len(records)))
+    return records.set_column(records.column_names.index("u"), "u", pa.repeat(NO_WORD, len(records)))
+
+
+def by_order(records: pa.Table) -> dict[int, pa.Table]:
+    is_short = records["u"].to_numpy() == NO_WORD
+    return {2: records.filter(is_short), 3: records.filter(~is_short)}
 
 
 def _stored_by_part(cells: DataFrame, n_parts: int) -> DataFrame:
@@ -167,15 +177,18 @@ def _block_counts(
     batches: Iterator[pa.RecordBatch], placement: Placement
 ) -> Iterator[pa.RecordBatch]:
     for documents, ids in decoded_blocks(batches):
-        trains = np.repeat(documents["trains"].to_numpy(), documents["n_tokens"].to_numpy())
-        tokens = pa.table(trigrams(ids) | {"count": np.ones_like(ids)}).filter(trains)
-        counts = NGRAMS.merged([tokens])
+        ids = ids[np.repeat(documents["trains"].to_numpy(), documents["n_tokens"].to_numpy())]
+        tokens = pa.table(trigrams(ids, np.arange(len(ids))) | {"count": np.ones_like(ids)})
+        # Only n-grams of frequent words can be hot, so only those are merged before they travel.
+        may_be_hot = placement.is_split(tokens["v"].to_numpy()) & placement.is_split(ids)
+        hot = NGRAMS.merged([rows_where(tokens, may_be_hot)])
+        counts = pa.concat_tables([hot, rows_where(tokens, ~may_be_hot)])
         yield NGRAMS.pack(counts, placement.shards(counts["v"].to_numpy(), counts["w"].to_numpy()))
 
 
 def _shard_counts(shard: int, arrivals: Arrivals, max_count: int) -> Iterator[pa.RecordBatch]:
     """One cell of all the shard's n-grams, and how many of them have each of the low counts."""
-    longest = NGRAMS.merged(records for _, records in arrivals).sort_by("v")
+    longest = NGRAMS.merged(records for _, records in arrivals)
     orders = {3: longest, 2: NGRAMS.merged([shortened(longest)])}
     yield NGRAMS.pack(pa.concat_tables(orders.values()), shard)
     for n, ngrams in orders.items():
@@ -190,20 +203,18 @@ def _context_sums(
 ) -> Iterator[pa.RecordBatch]:
     """The sums over each shard's contexts. Those of split words are partial, and move on."""
     for shard, columns in (row for batch in batches for row in zip(*batch.columns)):
-        ngrams = NGRAMS.unpack([columns.as_py()])
-        is_bigram = ngrams["u"].to_numpy() == NO_WORD
-        bigrams = ngrams.filter(is_bigram)
-        suffixes = bigrams.drop_columns("u").rename_columns({"count": "suffix_count"})
-        longest = ngrams.filter(~is_bigram).join(suffixes, ["v", "w"], use_threads=False)
-        for n, records, suffix_counts in (
-            (2, bigrams, discounts.counts.of(bigrams["w"].to_numpy())),
-            (3, longest, longest["suffix_count"].to_numpy()),
-        ):
+        ngrams = by_order(NGRAMS.unpack([columns.as_py()]))
+        suffixes = NGRAMS.places(ngrams[2], shortened(ngrams[3]))
+        suffix_counts = {
+            2: discounts.counts.of(ngrams[2]["w"].to_numpy()),
+            3: ngrams[2]["count"].to_numpy()[suffixes],
+        }
+        for n, records in ngrams.items():
             count = records["count"].to_numpy()
             masses = {
                 "total": count,
                 "freed": count * UNIT - discounts.kept(n, count),
-                "lower": discounts.kept(n - 1, suffix_counts),
+                "lower": discounts.kept(n - 1, suffix_counts[n]),
             }
             sums = CONTEXTS.merged([pa.table({"v": records["v"], "u": records["u"], **masses})])
             is_split = placement.is_split(sums["v"].to_numpy())
@@ -215,7 +226,7 @@ def _context_sums(
 
 def _merge_split_contexts(shard: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
     sums = SPLIT_CONTEXTS.merged(records for _, records in arrivals)
-    yield SPLIT_CONTEXTS.pack(sums.sort_by("v"), shard)
+    yield SPLIT_CONTEXTS.pack(sums, shard)
 
 
 def _replicas(cells: DataFrame, shard_tokens: int) -> dict[int, int]:

@@ -1,23 +1,24 @@
 """Scoring documents with a sharded Katz model.
 
-Each token travels once to the shard of its trigram, where the recursion down to its word is worked
-out. What remains is the factor of each context on the way: one over its count if the n-gram was
-seen, and else its backoff weight. Contexts of split words are looked up in a second, smaller step.
+Each token travels once to the shard of its trigram, where its probability is worked out by
+recursion down to its word. Every context on the way adds a factor: one over its count if the n-gram
+was seen, and else its backoff weight. The contexts of split words are visited in a second step.
 Logarithms are added as fixed-point integers, so a score does not depend on the order of tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import offsets_of
+from tillstar.llm.batches import offsets_of, rows_where
 from tillstar.llm.cells import CELL, Arrivals, Layout, per_shard
 from tillstar.llm.frames import stored
 from tillstar.llm.katz import (
@@ -28,17 +29,18 @@ from tillstar.llm.katz import (
     Discounts,
     KatzModel,
     Placement,
+    by_order,
     shortened,
     trigrams,
 )
-from tillstar.llm.vocabulary import NO_WORD, UNKNOWN, EncodedCorpus, WordCounts, decoded_blocks
+from tillstar.llm.vocabulary import UNKNOWN, EncodedCorpus, WordCounts, decoded_blocks
 from tillstar.runtime import scratch_folder
 
 _LOG_UNIT = 1 << 32
 _DOCS_PER_SHARD = 2048
 _TOKENS = Layout("tokens", ("v", "u", "w", "doc"))
 _VISITS = Layout("visits", ("v", "u", "was_seen", "doc"))
-_TERMS = Layout("terms", ("doc",), ("log_factor",), signed=("log_factor",))
+_TERMS = Layout("terms", ("doc",), ("log_factor",))
 
 
 def score_documents(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
@@ -74,7 +76,7 @@ def _terms(corpus: EncodedCorpus, model: KatzModel, part: int) -> DataFrame:
     return per_shard(
         _meeting(SPLIT_CONTEXTS.among(tables), visits, model.replicas),
         [SPLIT_CONTEXTS, _VISITS, _TERMS],
-        partial(_settle, discounts=model.discounts),
+        partial(_visit_split_contexts, discounts=model.discounts),
     )
 
 
@@ -94,67 +96,72 @@ def _send_tokens(
 ) -> Iterator[pa.RecordBatch]:
     for documents, ids in decoded_blocks(batches):
         doc = np.repeat(documents["doc"].to_numpy(), documents["n_tokens"].to_numpy())
-        columns = trigrams(ids) | {"doc": doc}
-        tokens = pa.table(columns).filter(columns["v"] % placement.n_parts == part)
+        own = np.flatnonzero(placement.part_of(np.roll(ids, 1)) == part)
+        tokens = pa.table(trigrams(ids, own) | {"doc": doc[own]})
         # After an unknown word no context is known, so nothing has to be looked up.
-        is_alone = tokens["v"].to_numpy() == UNKNOWN
-        yield _term_cells([_word_terms(tokens.filter(is_alone), discounts)])
-        tokens = tokens.filter(~is_alone)
+        if (is_alone := tokens["v"].to_numpy() == UNKNOWN).any():
+            alone, tokens = tokens.filter(is_alone), tokens.filter(~is_alone)
+            yield _term_cells([_as_terms(alone, discounts.word_probability(alone["w"].to_numpy()))])
         yield _TOKENS.pack(tokens, placement.shards(tokens["v"].to_numpy(), tokens["w"].to_numpy()))
 
 
 def _back_off(
     _: int, arrivals: Arrivals, placement: Placement, discounts: Discounts
 ) -> Iterator[pa.RecordBatch]:
-    tables = {layout: layout.unpack([]) for layout in (NGRAMS, CONTEXTS)}
-    for layout, records in arrivals:
+    tables = {layout: by_order(layout.unpack([])) for layout in (NGRAMS, CONTEXTS)}
+    visits: list[pa.Table] = []
+
+    def probabilities(tokens: pa.Table, n: int) -> np.ndarray:
+        """Each token's probability at this order, but for the factors that ``visits`` will add."""
+        if n == 1:
+            return discounts.word_probability(tokens["w"].to_numpy())
+        ngrams, contexts = tables[NGRAMS][n], tables[CONTEXTS][n]
+        count = np.append(ngrams["count"].to_numpy(), 0)[NGRAMS.places(ngrams, tokens)]
+        result = discounts.kept(n, count) / UNIT
+        result[count == 0] = probabilities(shortened(rows_where(tokens, count == 0)), n - 1)
+
+        visitors = tokens.drop_columns("w").append_column("was_seen", pa.array(np.sign(count)))
+        is_split = placement.is_split(tokens["v"].to_numpy())
+        local = np.flatnonzero(~is_split)
+        result[local] *= _context_factors(visitors.take(local), contexts, discounts)
+        visits.append(rows_where(visitors, is_split))
+        return result
+
+    for layout, of_kind in groupby(arrivals, itemgetter(0)):
+        parts = (records for _, records in of_kind)
         if layout in tables:
-            tables[layout] = pa.concat_tables([tables[layout], records])
+            tables[layout] = by_order(pa.concat_tables(parts))
         elif layout == _TERMS:
-            yield _term_cells([records])
+            yield _term_cells(parts)
         else:
-            terms, visits = _descend(records, tables[NGRAMS], discounts)
-            is_split = placement.is_split(visits["v"].to_numpy())
-            terms.append(_context_terms(visits.filter(~is_split), tables[CONTEXTS], discounts))
-            yield _term_cells(terms)
-            visits = visits.filter(is_split)
-            homes = placement.shards(visits["v"].to_numpy(), visits["u"].to_numpy())
-            yield _VISITS.pack(visits, homes)
-
-
-def _descend(
-    tokens: pa.Table, ngrams: pa.Table, discounts: Discounts, n: int = 3
-) -> tuple[list[pa.Table], pa.Table]:
-    """The discounted count of each token's longest seen n-gram, and the contexts on the way."""
-    if n == 1:
-        return [_word_terms(tokens, discounts)], _VISITS.unpack([])
-    of_order = ngrams.filter((ngrams["u"].to_numpy() == NO_WORD) == (n == 2))
-    found = tokens.join(of_order, list(NGRAMS.keys), use_threads=False)
-    was_seen = found["count"].is_valid().to_numpy()
-    seen, unseen = found.filter(was_seen), found.filter(~was_seen).drop_columns("count")
-    terms, visits = _descend(shortened(unseen), ngrams, discounts, n - 1)
-    terms.append(_as_terms(seen, discounts.kept(n, seen["count"].to_numpy()) / UNIT))
-    here = found.append_column("was_seen", pa.array(was_seen.astype(np.int64)))
-    return terms, pa.concat_tables([visits, here.select(_VISITS.names)])
-
-
-def _settle(_: int, arrivals: Arrivals, discounts: Discounts) -> Iterator[pa.RecordBatch]:
+            for tokens in parts:
+                yield _term_cells([_as_terms(tokens, probabilities(tokens, 3))])
+                leaving = pa.concat_tables(visits)
+                visits.clear()
+                homes = placement.shards(leaving["v"].to_numpy(), leaving["u"].to_numpy())
+                yield _VISITS.pack(leaving, homes)
+
+
+def _visit_split_contexts(
+    _: int, arrivals: Arrivals, discounts: Discounts
+) -> Iterator[pa.RecordBatch]:
     contexts = SPLIT_CONTEXTS.unpack([])
     for layout, records in arrivals:
         if layout == SPLIT_CONTEXTS:
-            contexts = pa.concat_tables([contexts, records])
+            contexts = records
+        elif layout == _VISITS:
+            yield _term_cells([_as_terms(records, _context_factors(records, contexts, discounts))])
         else:
-            terms = records if layout == _TERMS else _context_terms(records, contexts, discounts)
-            yield _term_cells([terms])
+            yield _term_cells([records])
 
 
-def _context_terms(visits: pa.Table, contexts: pa.Table, discounts: Discounts) -> pa.Table:
-    """A context that training never saw has the weight one, and adds no term."""
-    found = visits.join(contexts, list(CONTEXTS.keys), join_type="inner", use_threads=False)
-    factors = 1 / found["total"].to_numpy()
-    backs_off = found["was_seen"].to_numpy() == 0
-    factors[backs_off] = discounts.backoff_weight(found.filter(backs_off))
-    return _as_terms(found, factors)
+def _context_factors(visitors: pa.Table, contexts: pa.Table, discounts: Discounts) -> np.ndarray:
+    """A context that training never saw has the weight one."""
+    places, was_seen = CONTEXTS.places(contexts, visitors), visitors["was_seen"].to_numpy()
+    factors = 1 / np.append(contexts["total"].to_numpy(), 1)[places]
+    backs_off = np.flatnonzero((was_seen == 0) & (places >= 0))
+    factors[backs_off] = discounts.backoff_weight(contexts.take(places[backs_off]))
+    return factors
 
 
 def _add_up(_: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
@@ -163,17 +170,13 @@ def _add_up(_: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(scores)
 
 
-def _word_terms(tokens: pa.Table, discounts: Discounts) -> pa.Table:
-    return _as_terms(tokens, discounts.word_probability(tokens["w"].to_numpy()))
-
-
 def _as_terms(records: pa.Table, factors: np.ndarray) -> pa.Table:
     logarithms = np.rint(np.log10(factors) * _LOG_UNIT).astype(np.int64)
     return pa.table({"doc": records["doc"], "log_factor": logarithms})
 
 
-def _term_cells(terms: list[pa.Table]) -> pa.RecordBatch:
-    sums = _TERMS.merged([pa.concat_tables(terms)])
+def _term_cells(terms: Iterable[pa.Table]) -> pa.RecordBatch:
+    sums = _TERMS.merged(terms)
     return _TERMS.pack(sums, sums["doc"].to_numpy() // _DOCS_PER_SHARD)
 
 

@@ -1,7 +1,7 @@
 """Turning a corpus into word ids, with a vocabulary that no single machine has to hold.
 
 Documents are tokenized in blocks, and only each block's distinct words travel to the shards of the
-vocabulary and back. Ids are given by falling count. Frequent words thus get short codes, and an
+vocabulary and back. Ids are given by falling count. Frequent words thus get small numbers, and an
 id alone tells its word's count: N tokens have fewer than sqrt(2 N) different counts.
 
 Words are runs of bytes other than ASCII white space, with A-Z in lower case.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import count
 from zlib import crc32
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import folding, offsets_of, pieces, split_words
-from tillstar.llm.cells import CELL, Arrivals, Layout, decode_integers, encode_integers, per_shard
+from tillstar.llm.cells import CELL, Arrivals, Layout, from_planes, per_shard, to_planes
 from tillstar.llm.frames import stored, utf8
 from tillstar.operators.numbering import running_totals
 from tillstar.operators.sizing import shuffle_partitions
@@ -34,6 +34,7 @@ NO_WORD, UNKNOWN, BOUNDARY, _FIRST_WORD = range(4)
 
 _WORDS = folding(b" \t\n\v\f\r")
 _BLOCK_BYTES = 4 << 20
+_TABULATED_IDS = 1 << 16
 _USES = Layout("uses", ("word", "block", "code"), ("count",))
 _COUNTS = Layout("counts", ("word",), ("count",))
 _ENTRIES = Layout("entries", ("word", "id"))
@@ -49,6 +50,15 @@ class WordCounts:
     counts: np.ndarray
 
     def of(self, ids: np.ndarray) -> np.ndarray:
+        counts, rare = self._commonest.take(ids, mode="clip"), ids >= len(self._commonest)
+        counts[rare] = self._searched(ids[rare])
+        return counts
+
+    @cached_property
+    def _commonest(self) -> np.ndarray:
+        return self._searched(np.arange(min(self.first_ids[-1], _TABULATED_IDS)))
+
+    def _searched(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
 
     def types_seen(self, times: int) -> int:
@@ -77,7 +87,7 @@ class EncodedCorpus:
     """One row of ``blocks`` holds a few megabytes of documents, numbered from ``first_doc``.
 
     ``doc_ids``, ``trains`` and ``lengths`` have an entry per document. ``ids`` has the tokens of
-    all of them as variable-length integers, each document closed by ``BOUNDARY``.
+    all of them as byte planes, each document closed by ``BOUNDARY``.
     """
 
     blocks: DataFrame
@@ -94,7 +104,7 @@ def encode_corpus(
     trains = F.lit(True) if trains is None else F.coalesce(trains, F.lit(False))
     n_shards = vocabulary.n_shards if vocabulary else shuffle_partitions(docs)
     texts = docs.select(F.col("doc_id").cast("long"), trains, utf8("text"))
-    schema = f"block long, {_DOCUMENTS}, codes binary, uses array<struct<{CELL}>>"
+    schema = f"block long, {_DOCUMENTS}, codes array<binary>, uses array<struct<{CELL}>>"
     with scratch_folder(docs.sparkSession, "vocabulary") as scratch:
         blocks = stored(texts.mapInArrow(partial(_tokenized, n_shards=n_shards), schema), scratch)
         uses = blocks.select(F.inline("uses"))
@@ -110,8 +120,8 @@ def encode_corpus(
             .join(firsts.selectExpr("block", "through - n_docs AS first_doc"), "block")
             .join(by_block.agg(F.collect_list("columns").alias("answers")), "block", "left")
         )
-        encoded = complete.mapInArrow(_with_ids, f"first_doc long, {_DOCUMENTS}, ids binary")
-        return EncodedCorpus(stored(encoded), vocabulary)
+        schema = f"first_doc long, {_DOCUMENTS}, ids array<binary>"
+        return EncodedCorpus(stored(complete.mapInArrow(_with_ids, schema)), vocabulary)
 
 
 def decoded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -124,7 +134,7 @@ def decoded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table
                 "trains": trains.values,
                 "n_tokens": lengths.values,
             }
-            yield pa.table(documents), decode_integers(ids.as_py())
+            yield pa.table(documents), from_planes([ids.as_py()])
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -143,19 +153,24 @@ def _tokenized(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.
                 "code": np.arange(len(distinct)),
                 "count": np.bincount(codes[in_training], minlength=len(distinct)),
             }
-            shards = np.fromiter(map(crc32, distinct.to_pylist()), np.int64) % n_shards
+            hashes = map(crc32, distinct.to_numpy(zero_copy_only=False))
+            shards = np.fromiter(hashes, np.int64) % n_shards
             yield pa.record_batch(
                 {
                     "block": pa.array([block], pa.int64()),
                     "doc_ids": _one_list(doc_ids[piece]),
                     "trains": _one_list(trains[piece]),
                     "lengths": _one_list(pa.array(lengths + 1)),
-                    "codes": pa.array([encode_integers(codes)[0].tobytes()], pa.binary()),
+                    "codes": _as_one_run(codes),
                     "uses": _one_list(_USES.pack(pa.table(uses), shards).to_struct_array()),
                 }
             )
 
 
+def _as_one_run(values: np.ndarray) -> pa.Array:
+    return to_planes(values, np.array([0, len(values)]))
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
@@ -202,8 +217,8 @@ def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             answers = _ANSWERS.unpack(batch["answers"][row].as_py() or [])
             id_of_code = np.empty(len(answers), np.int64)
             id_of_code[answers["code"].to_numpy()] = answers["id"].to_numpy()
-            words = id_of_code[decode_integers(batch["codes"][row].as_py())]
+            words = id_of_code[from_planes([batch["codes"][row].as_py()])]
             ends = np.cumsum(batch["lengths"][row].values.to_numpy() - 1)
-            ids = encode_integers(np.insert(words, ends, BOUNDARY))[0].tobytes()
+            ids = _as_one_run(np.insert(words, ends, BOUNDARY))
             documents = batch.select(["first_doc", "doc_ids", "trains", "lengths"]).take([row])
-            yield documents.append_column("ids", pa.array([ids], pa.binary()))
+            yield documents.append_column("ids", ids)
