@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.runtime import scratch_path
 from tillstar.sources import files
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Rows may hold megabytes each, so row groups are kept small and their size is checked often.
+# Rows may hold megabytes each, so batches and row groups are kept small.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 _PARQUET_OPTIONS = {
     "compression": "zstd",
-    "parquet.block.size": 16 << 20,
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 2,
 }
 
@@ -30,15 +36,24 @@ def stored(
     """
     spark = rows.sparkSession
     path = files.join(folder, uuid.uuid4().hex) if folder else scratch_path(spark, "corpus")
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _settings(spark, _WHILE_STORING):
         rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(files.literal(path)).select(*rows.columns)
 
 
+@contextmanager
+def _settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Only settings that really change are restored, so threads cannot leave each other's behind."""
+    before = {key: old for key, new in changes.items() if (old := spark.conf.get(key)) != new}
+    try:
+        for key in before:
+            spark.conf.set(key, changes[key])
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def row_key() -> Column:
     """What identifies a document even where ids repeat or are null: its id and its text's hash.
 
