@@ -38,7 +38,8 @@ def stored(
     path = files.join(folder, uuid.uuid4().hex) if folder else scratch_path(spark, "corpus")
     with _settings(spark, _WHILE_STORING):
         rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.literal(path)).select(*rows.columns)
+    table = spark.read.schema(rows.schema).parquet(files.literal(path))
+    return table.select(*rows.columns) if partition_by else table
 
 
 @contextmanager
