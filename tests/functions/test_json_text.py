@@ -1,5 +1,8 @@
 """The broken payloads here are made up for the tests."""
 
+import json
+from random import Random
+
 from tests.support.rows import frame
 from tillstar.functions import json_text
 
@@ -27,5 +30,50 @@ def test_values_that_are_not_strings_keep_their_json_text(spark):
         '{"a": true, "b": [1,2]}': ("true", "[1,2]"),
         '{"c": {"d": [1.50, "]"]}, "a": 2.50, "b": [1.5,{"e":2.5}]}': ("2.50", '[1.5,{"e":2.5}]'),
         '{"a": null, "B": "x"}': (None, None),
+        '{"a": -0, "b": "null"}': ("-0", "null"),
+        '{"a": [1.50,\n1e2], "\\u0062": {"x": "\\"}"}}': ("[1.50,\n1e2]", '{"x": "\\"}"}'),
     }
     assert evaluate(spark, json_text.text_values("text", ["a", "b"]), expected) == expected
+
+
+def test_unknown_keys_of_any_depth_or_size_change_nothing(spark):
+    extras = [
+        '"c": ' + "[" * 9 + "]" * 9,
+        '"c": ' + '[{"d":' * 20_000 + "1.5" + "}]" * 20_000,
+        '"c": ' + "9" * 1001,
+        '"' + "k" * 50_001 + '": 1',
+        '"c": "' + "x" * 20_000_001 + '"',
+    ]
+    texts = frame(spark, "text string", ([f'{{{extra}, "a": 9007199254740993.0}}'] for extra in extras))
+    found = texts.selectExpr(json_text.shape_problem("text"), json_text.text_values("text", ["a"]))
+    assert found.collect() == [(None, ("9007199254740993.0",))] * len(extras)
+
+
+def is_standard_json(text):
+    def unique(pairs):
+        return 1 / (len(dict(pairs)) == len(pairs))
+
+    try:
+        json.loads(text, object_pairs_hook=unique)
+    except (ValueError, ZeroDivisionError):
+        return False
+    return True
+
+
+def test_the_grammar_agrees_with_pythons_parser_on_damaged_values(spark):
+    random = Random(0)
+
+    def value(depth):
+        inner = [value(depth - 1) for _ in range(random.randrange(3))] if depth else []
+        members = (f'"{random.choice("ab]")}": {each}' for each in inner)
+        scalar = random.choice(["-0.5e1", "0", "null", '"]"', '"\\"{"', '":"'])
+        return random.choice([scalar, f"[{','.join(inner)}]", f"{{{', '.join(members)}}}"])
+
+    def damaged(text):
+        cut = random.randrange(len(text) + 1)
+        return text[:cut] + random.choice(["", "", *'[]{}",:0 \\']) + text[cut + random.randrange(2) :]
+
+    texts = [damaged(value(4)) for _ in range(3000)] + ["1],[2", '1][[""],"x', "{[1]:2}", "[1[2]]"]
+    expected = {text: is_standard_json(text) for text in texts}
+    assert 0.1 < sum(expected.values()) / len(expected) < 0.9
+    assert evaluate(spark, json_text.follows_grammar("text"), expected) == expected

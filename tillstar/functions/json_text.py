@@ -1,35 +1,87 @@
-"""Reading JSON payloads strictly and without losing digits."""
+"""Reading JSON payloads strictly, without losing digits and without limits on size or depth.
+
+Spark's parsers read bare numbers through doubles, and refuse deep nesting and very long strings,
+keys and numbers. So they are only handed flat objects of strings, and nesting is worked out from
+the positions of brackets. Every loop in the patterns is possessive and takes constant stack.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+_SPACE = r"[ \t\n\r]*+"
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CONTENT}"'
 _EMPTY_VALUE = r'^\s*+(?:\{\s*+\}|\[\s*+\]|""|null|false|-?0(?:\.0++)?(?:[eE][-+0-9]++)?)\s*+\z'
-_STRING = r'"(?:[^"\\]+|\\.)*+"'
-_HAS_BARE_FRACTION = r":\s*+-?[0-9]++[.eE]"
-_MAX_SKIPPED_DEPTH = 8
 
+# The grammar of RFC 8259 for arrays and objects that hold no others.
+_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_SCALAR = f"{_SPACE}(?:{_VALID_STRING}|{_NUMBER}|true|false|null){_SPACE}"
+_MEMBER = f"{_SPACE}{_VALID_STRING}{_SPACE}:{_SCALAR}"
+_FLAT = (
+    rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
+)
+
+# A bracket outside strings, with all the text up to the next one.
+_STRETCH = rf'(?s)[\[\]{{}}](?:[^"\[\]{{}}]++|{_STRING}?+)*+'
+_ANY_LENGTH = f"'maxStringLen', '{2**31 - 1}'"
+_LONGEST_ESCAPE = 6
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once for all its uses in ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _stretches(text: str) -> str:
+    """Each ``_STRETCH`` as its ``place``, ``text``, whether it ``opens`` and the ``depth`` after.
+
+    The n-th opening bracket has ``place - n`` closing ones before it, so no running sum is needed.
+    """
+    found = f"""transform(regexp_extract_all({text}, r'{_STRETCH}', 0), (part, place) ->
+        named_struct('place', place, 'text', part, 'opens', left(part, 1) IN ('[', '{{')))"""
+    with_depth = (
+        f"""transform(filter(found, s -> s.opens = {opens}), (s, n) ->
+            named_struct('place', s.place, 'text', s.text, 'opens', s.opens, 'depth', {depth}))"""
+        for opens, depth in (("true", "2 * n + 1 - s.place"), ("false", "s.place - 2 * n - 1"))
+    )
+    return _let("found", found, " || ".join(with_depth))
 
-def _nested_value(depth: int) -> str:
-    """A pattern for an array or object of up to this many levels."""
-    deeper = f"|{_nested_value(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]+|{_STRING}{deeper})*+[\]}}]'
 
+def follows_grammar(payload: str) -> str:
+    """``is_well_formed``, worked out without a parser's limits.
 
-# Steps over an object's keys, strings and nested values to its next bare number.
-_NOT_A_NUMBER = rf'[^-0-9"\[{{]+|{_STRING}|{_nested_value(_MAX_SKIPPED_DEPTH)}'
-_NEXT_BARE_NUMBER = rf"\G((?:^\s*+\{{)?+(?:{_NOT_A_NUMBER})*+)(-?[0-9][-+.eE0-9]*+)"
+    The payload is put into an array and laid out level by level, each nested value being replaced
+    by a 0 where it stood. What results must be a run of flat arrays and objects.
+    """
+    wrapped = f"concat('[', {payload}, ']')"
+    pieces = f"""flatten(transform({_stretches(wrapped)}, s -> if(s.opens,
+        array(named_struct('depth', s.depth, 'place', s.place, 'text', s.text)),
+        array(named_struct('depth', s.depth + 1, 'place', s.place, 'text', left(s.text, 1)),
+              named_struct('depth', s.depth, 'place', s.place, 'text', '0 ' || substr(s.text, 2)))
+    )))"""
+    raw_keys = rf"regexp_extract_all(flat, r'({_STRING})\s*+:\s*+(?:{_STRING})?+')"
+    key_list = f"'[' || array_join({raw_keys}, ',') || ']'"
+    keys = f"from_json({key_list}, 'array<string>', map({_ANY_LENGTH}))"
+    is_unique = _let("keys", keys, "size(keys) = size(array_distinct(keys))")
+    is_valid = rf"""if(levels RLIKE r'^0 \n\[{_SCALAR}\](?:\n(?:{_FLAT}))*+\z',
+        forall(regexp_extract_all(levels, r'{_FLAT}', 0),
+            flat -> if(startswith(flat, '['), true, {is_unique})),
+        false)"""
+    return _let("levels", rf"array_join(sort_array({pieces}).text, '\n')", is_valid)
 
 
 def is_well_formed(payload: str) -> str:
     """Whether the payload is exactly one standard JSON value with no key twice in an object.
 
-    Spark's parsers stop after the first value and ignore whatever follows. So the payload is
-    parsed as the first element of an array whose second must come back as the payload's hash.
+    What Spark's parser accepts is not checked again. It ignores whatever follows a first value, so
+    it gets an array whose second element must come back as the payload's hash.
     """
     seal = f"xxhash64({payload})"
     sealed = f"try_parse_json(concat('[', {payload}, ',', string({seal}), ']'))"
-    return f"(try_variant_get({sealed}, '$[1]', 'bigint') <=> {seal})"
+    is_parsed = f"try_variant_get({sealed}, '$[1]', 'bigint') <=> {seal}"
+    return f"if({is_parsed}, true, {follows_grammar(payload)})"
 
 
 def shape_problem(payload: str) -> str:
@@ -41,12 +93,28 @@ def shape_problem(payload: str) -> str:
     END"""
 
 
+def _with_nested_values_quoted(payload: str) -> str:
+    escaped = r"""replace(replace(s.text, '\\', '\\\\'), '"', '\\"')"""
+    quoted = f"""CASE
+        WHEN s.depth > 1 THEN if(s.opens AND s.depth = 2, '"', '') || {escaped}
+        WHEN s.depth = 1 AND NOT s.opens THEN left(s.text, 1) || '"' || substr(s.text, 2)
+        ELSE s.text
+    END"""
+    rebuilt = f"array_join(transform(sort_array({_stretches(payload)}), s -> {quoted}), '')"
+    return rf"if({payload} RLIKE r':\s*+[\[{{]', {rebuilt}, {payload})"
+
+
 def text_values(payload: str, keys: Sequence[str]) -> str:
-    """A struct of the object's values for these keys; one that is no string gives its JSON text.
+    """A struct of the object's values for these keys; one that is no string gives its source text.
 
-    Spark reads a bare ``12.50`` through a double, so such numbers are put in quotes first.
+    Every value is put in quotes. Members that are null, or whose key is too long to be a wanted
+    one, lose their key on the way.
     """
-    quoted = f"""regexp_replace({payload}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
-    exact = f"if({payload} RLIKE r'{_HAS_BARE_FRACTION}', {quoted}, {payload})"
-    schema = ", ".join(f"{key} STRING" for key in keys)
-    return f"from_json({exact}, '{schema}')"
+    wanted_key = rf'((?:[^"\\]|\\.){{1,{_LONGEST_ESCAPE * max(map(len, keys))}}}+)"'
+    key = rf'"(?:(?!{_CONTENT}"\s*+:\s*+n){wanted_key}|{_CONTENT}")'
+    member = rf'\G([^"]*+){key}\s*+:\s*+(?:"({_CONTENT})"|([-+.\w]++))'
+    flat = _with_nested_values_quoted(payload)
+    strings = f"""regexp_replace({flat}, r'{member}', '$1"$2":"$3$4"')"""
+    schema = ", ".join(f"{name} STRING" for name in keys)
+    options = f"map({_ANY_LENGTH}, 'allowUnquotedControlChars', 'true')"
+    return f"from_json({strings}, '{schema}', {options})"
