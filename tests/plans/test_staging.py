@@ -7,7 +7,7 @@ from tests.support.rows import HEADER, csv_export, frame, sale, write_files
 from tests.support.spark import rows_of, values_of
 from tillstar.errors import BadInputError, SchemaError
 from tillstar.model.star import STAGING
-from tillstar.plans.loads.staging import REJECTED_FILES, stage_exports, stage_table
+from tillstar.plans.loads.staging import REJECTED_FILES, csv_file_report, stage_exports, stage_table
 
 GOOD = csv_export(sale(record_id="1"), sale(record_id="2"))
 
@@ -63,3 +63,20 @@ def test_another_tools_table_is_staged_by_position_and_only_once(spark, target):
     ]
     with pytest.raises(SchemaError, match="49 columns"):
         stage_table(rows.drop("id"), "narrow", target)
+
+
+def test_groups_of_files_are_committed_in_turn_with_the_same_positions(tmp_path, target):
+    folder = write_files(tmp_path / "in", {"a.csv": GOOD, "b.csv": GOOD, "c.csv": GOOD + "3\n"})
+    with pytest.raises(BadInputError, match="c.csv"):
+        stage_exports(folder, target, abort=True, group_bytes=len(GOOD))
+    assert [row[:2] for row in staged(target)] == list(enumerate([*["a.csv"] * 2, *["b.csv"] * 2], 1))
+
+
+def test_the_file_report_has_a_row_for_every_file(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": GOOD, "b.csv": "", "c.csv": "\n\n", "d.csv": 'id\n"'})
+    assert rows_of(csv_file_report(spark, folder)) == [
+        ("a.csv", 2, None, None),
+        ("b.csv", 0, None, None),
+        ("c.csv", 0, None, None),
+        ("d.csv", 1, 1, "quote left open"),
+    ]

@@ -21,6 +21,10 @@ PUBLISHED_FILES = Table("published_files", _LEDGER_COLUMNS)
 RECORD_POSITION = "last_position - record_count + record_no"
 
 
+def reservations_of(ledger: Table) -> Table:
+    return Table(f"{ledger.name}_reserved", ledger.columns)
+
+
 def record_counts(records: DataFrame) -> DataFrame:
     """Per ``file_name``, its ``record_count``. A header is record 0 and does not count."""
     return records.groupBy("file_name").agg(F.max("record_no").alias("record_count"))
@@ -55,7 +59,7 @@ class FileIntake:
     def __init__(self, warehouse: Warehouse, ledger: Table) -> None:
         self._warehouse = warehouse
         self._finished = ledger
-        self._reserved = Table(f"{ledger.name}_reserved", ledger.columns)
+        self._reserved = reservations_of(ledger)
 
     def finished_files(self) -> DataFrame | None:
         if not self._warehouse.exists(self._finished):

@@ -13,7 +13,7 @@ from tillstar.model.table import Table
 from tillstar.operators.joins import lookup
 from tillstar.plans.loads.intake import PUBLISHED_FILES, RECORD_POSITION, FileIntake, record_counts
 from tillstar.runtime import cached, checkpoint
-from tillstar.sources.csv_exports import read_records
+from tillstar.sources.csv_exports import GROUP_BYTES, Exports
 from tillstar.sources.locations import open_target
 from tillstar.sources.messages import MESSAGES, FolderLog, MessageLog
 from tillstar.sources.warehouse import Warehouse
@@ -62,17 +62,29 @@ def _as_messages(records: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def publish_exports(folder: str, message_log: MessageLog, ledger: Warehouse) -> int:
+def publish_exports(
+    folder: str,
+    message_log: MessageLog,
+    ledger: Warehouse,
+    pattern: str | None = None,
+    group_bytes: int = GROUP_BYTES,
+) -> int:
     """Publish one JSON object per record of the folder's new files, and return how many.
 
     Keys are the file's own header names and values are unchanged strings. Fields that a short
     record lacks are null and surplus ones are dropped, so no file is rejected. Offsets follow the
     file name, then the place in the file. The ``ledger`` hands them out and keeps each file's
-    count in ``published_files``, so a log must always be used with the same one.
+    count in ``published_files``, so a log must always be used with the same one. Files are cached
+    and committed in groups of about ``group_bytes``.
     """
     intake = FileIntake(ledger, PUBLISHED_FILES)
-    with cached(read_records(ledger.spark, folder, intake.finished_files())) as records:
-        files = checkpoint(record_counts(records))
+    exports = Exports.find(ledger.spark, folder, pattern, intake.finished_files())
+    return sum(_publish_group(group, message_log, intake) for group in exports.groups(group_bytes))
+
+
+def _publish_group(exports: Exports, message_log: MessageLog, intake: FileIntake) -> int:
+    with cached(exports.records()) as records:
+        files = checkpoint(exports.completed(record_counts(records)))
         reservation = intake.reserve(files)
         messages = _as_messages(records, reservation.files)
         message_log.publish(message_log.unpublished(messages) if reservation.resumed else messages)
@@ -82,14 +94,16 @@ def publish_exports(folder: str, message_log: MessageLog, ledger: Warehouse) ->
     return sent
 
 
-def csv_message_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def csv_message_publish(
+    spark: SparkSession, folder: str, target: str | None = None, pattern: str | None = None
+) -> DataFrame:
     """Publish a folder of CSV exports as JSON messages and return the log's contents.
 
     The log is the ``sale_messages`` folder inside ``target``.
     """
     ledger = open_target(spark, target, "publish")
     message_log = FolderLog.inside(ledger)
-    publish_exports(folder, message_log, ledger)
+    publish_exports(folder, message_log, ledger, pattern)
     return message_log.read(PUBLISHED_MESSAGES).selectExpr(
         "file_name",
         "record_no",

@@ -1,6 +1,6 @@
 -- uses: csv_records
 SELECT file_name,
-       max(record_no) AS record_count,
+       coalesce(max(record_no), 0) AS record_count,
        min(record_no) FILTER (flaw IS NOT NULL) AS record_no,
        arg_min(flaw, record_no) AS reason
 FROM (
@@ -10,4 +10,5 @@ FROM (
            END AS flaw
     FROM csv_records
 )
+RIGHT JOIN csv_files USING (file_name)
 GROUP BY file_name

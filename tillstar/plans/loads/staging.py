@@ -16,7 +16,7 @@ from tillstar.operators.joins import absent_from, lookup
 from tillstar.operators.numbering import highest, number_rows
 from tillstar.plans.loads.intake import RECORD_POSITION, STAGED_FILES, FileIntake, record_counts
 from tillstar.runtime import cached, checkpoint, run_together
-from tillstar.sources.csv_exports import read_records
+from tillstar.sources.csv_exports import GROUP_BYTES, Exports
 from tillstar.sources.locations import Location, open_target
 from tillstar.sources.warehouse import Warehouse
 
@@ -45,16 +45,29 @@ def inspect_files(records: DataFrame) -> DataFrame:
     )
 
 
-def stage_exports(folder: str, warehouse: Warehouse, abort: bool = False) -> None:
+def stage_exports(
+    folder: str,
+    warehouse: Warehouse,
+    abort: bool = False,
+    pattern: str | None = None,
+    group_bytes: int = GROUP_BYTES,
+) -> None:
     """Append the folder's new CSV files to staging, each file whole or not at all.
 
     Headers are skipped and fields are mapped by position; nothing is trimmed or typed. Records
     get their ``load_seq`` by file name, then place in the file. A file with an open quote or a
     record of other than 50 fields is listed in ``rejected_files`` and is tried again next time.
     With ``abort``, only the files before the first such file load, and the run fails.
+
+    Files are cached and committed in groups of about ``group_bytes``.
     """
     finished = FileIntake(warehouse, STAGED_FILES).finished_files()
-    with cached(read_records(warehouse.spark, folder, finished)) as records:
+    for group in Exports.find(warehouse.spark, folder, pattern, finished).groups(group_bytes):
+        _stage_group(group, warehouse, abort)
+
+
+def _stage_group(exports: Exports, warehouse: Warehouse, abort: bool) -> None:
+    with cached(exports.records(whole_if_open=False)) as records:
         files, _ = run_together(
             warehouse.spark,
             [
@@ -123,17 +136,22 @@ def _report_rejected(rejected: DataFrame, warehouse: Warehouse) -> None:
 
 
 def csv_staging_load(
-    spark: SparkSession, folder: str, target: Location | None = None, abort: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: Location | None = None,
+    abort: bool = False,
+    pattern: str | None = None,
 ) -> DataFrame:
     """Load a folder of CSV exports into staging and return the staged records."""
     warehouse = open_target(spark, target, "staging")
-    stage_exports(folder, warehouse, abort)
+    stage_exports(folder, warehouse, abort, pattern)
     return warehouse.read(STAGING).selectExpr("source_file AS file_name", "record_no", *FIELD_NAMES)
 
 
-def csv_file_report(spark: SparkSession, folder: str) -> DataFrame:
+def csv_file_report(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Check exports without loading them: each one's records, and the first that would reject it.
 
-    Files with nothing in them are not listed.
+    Every file has a row, also one with nothing in it.
     """
-    return inspect_files(read_records(spark, folder))
+    exports = Exports.find(spark, folder, pattern)
+    return exports.completed(inspect_files(exports.records(whole_if_open=False)))

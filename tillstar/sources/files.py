@@ -38,6 +38,12 @@ def names_in(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def hidden_names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark's readers pass over without notice."""
+    file_system, pattern = _locate(spark, join(literal(folder), "[._]*"))
+    return [entry.getPath().getName() for entry in file_system.globStatus(pattern) or ()]
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in all the files under a path."""
     file_system, hadoop_path = _locate(spark, path)
@@ -55,6 +61,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def touch(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set a file's modification time, where the file system allows that."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.setTimes(hadoop_path, milliseconds, -1)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that this run created."""
     file_system, hadoop_path = _locate(spark, path)
