@@ -6,7 +6,8 @@ limit the join is shuffled, with its hot keys spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,15 @@ def lookup(
     spread_by: str,
     how: str = "left",
     keys_from: DataFrame | None = None,
+    hot_hashes: Callable[[], list[int]] | None = None,
 ) -> DataFrame:
     """Join many rows to the one member that each names, as a left, inner, semi or anti join.
 
     ``spread_by`` is a column that varies among the rows of a key, such as their id. Salts derive
     from it, so a retried task sends each row where its first attempt did. ``keys_from`` offers a
     cheaper frame with the same keys in which to find the hot ones, for when ``rows`` is itself
-    the result of a shuffle. The key columns must have the same types on both sides.
+    the result of a shuffle, and ``hot_hashes`` a search that several lookups share. The key
+    columns must have the same types on both sides.
     """
     on = list(on)
     if fits_broadcast(members):
@@ -39,12 +42,11 @@ def lookup(
     if fits_broadcast(keys):
         return rows.join(members.join(keys, on, "left_semi"), on, how)
 
-    salts = min(max(shuffle_partitions(rows), _MIN_SALTS), _MAX_SALTS)
-    key_hash = f"xxhash64({', '.join(on)})"
-    hot = _hot_hashes(keys.selectExpr(f"{key_hash} AS key_hash"), one_in=salts)
+    salts = _salts(rows)
+    hot = hot_hashes() if hot_hashes else _hot_hashes(keys, [on])
     if not hot:
         return rows.join(members, on, how)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})"
     own_salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0)")
     every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return (
@@ -54,8 +56,18 @@ def lookup(
     )
 
 
-def _hot_hashes(hashes: DataFrame, one_in: int) -> list[int]:
-    """The hashes that more than one row in ``one_in`` has; there are fewer than ``one_in``."""
+def _salts(rows: DataFrame) -> int:
+    return min(max(shuffle_partitions(rows), _MIN_SALTS), _MAX_SALTS)
+
+
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64('{key[0]}', {', '.join(key)})"
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[int]:
+    """Of all the keys in one pass, the hashes of the values that are too common for one salt."""
+    one_in = _salts(rows) * len(keys)
+    hashes = rows.selectExpr(f"explode(array({', '.join(map(_key_hash, keys))})) AS key_hash")
     counts = enough_to_plan_by(hashes).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).take(one_in))
     total = largest.pop(None, 0)
@@ -66,9 +78,10 @@ def lookup_all(
     rows: DataFrame, dimensions: Sequence[DataFrame], spread_by: str, how: str = "left"
 ) -> DataFrame:
     """Look the rows up in several dimensions, each keyed by its first column."""
-    joined = rows
-    for members in dimensions:
-        joined = lookup(joined, members, members.columns[:1], spread_by, how, keys_from=rows)
+    keys = [members.columns[:1] for members in dimensions]
+    joined, hot_hashes = rows, cache(partial(_hot_hashes, rows, keys))
+    for members, key in zip(dimensions, keys):
+        joined = lookup(joined, members, key, spread_by, how, rows, hot_hashes)
     return joined
 
 
