@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -27,6 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="tillstar-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
