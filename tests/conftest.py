@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "3g",
             # Tests run many plans on few rows, so the JIT's slower, optimising tier never pays off.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn300m"
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "1000",

@@ -4,17 +4,30 @@ import pytest
 
 from tests.support.faults import FailingWarehouse, PowerCut
 from tests.support.rows import add_rows, sale, stage
-from tests.support.spark import rows_of, values_of
+from tests.support.spark import rows_of, values_of, written_plans
 from tillstar.errors import BadInputError, ReconciliationError, SchemaError
+from tillstar.functions.records import typed_records
 from tillstar.model.record import BIGINT
-from tillstar.model.star import BUYER, FACTS, ITEM, OUTLET, POSITION, STAGING, STAR_TABLES, VENDOR
+from tillstar.model.star import (
+    BUYER,
+    DIMENSIONS,
+    FACTS,
+    ITEM,
+    OUTLET,
+    POSITION,
+    STAGING,
+    STAR_TABLES,
+    VENDOR,
+)
 from tillstar.model.table import Table
+from tillstar.operators.members import insert_members
 from tillstar.operators.star_loader import facts_with
 from tillstar.plans.loads.dimensions import dim_vendor_merge
 from tillstar.plans.loads.star import (
     STAGING_QUARANTINE,
     load_new_rows,
     load_star,
+    load_star_strictly,
     snowflake_strict_load,
     star_batch_load,
 )
@@ -132,3 +145,26 @@ def test_merges_build_on_each_other_and_leave_the_stored_dimension_alone(spark,
         (42, "A", True),
     ]
     assert source.read(VENDOR.table).count() == 1
+
+
+@pytest.mark.parametrize("load", [load_star, load_new_rows, load_star_strictly])
+def test_another_delivery_under_used_positions_is_refused_until_it_has_a_feed(source, target, load):
+    stage(source, sale(), sale())
+    first = source.read(STAGING)
+    second = first.replace("1", "2", "buyer_id")
+    load(first, target)
+    with pytest.raises(BadInputError, match="position 1 of feed staging"):
+        load(second, target)
+    assert values_of(target.read(BUYER.table), "buyer_id") == [1]
+
+    load(second, target, "web shop")
+    load(first, target)
+    assert values_of(target.read(FACTS), "buyer_id") == [1, 1, 2, 2]
+
+
+def test_records_without_a_new_member_cause_no_file_and_no_checkpoint(spark, source, target):
+    stage(source, *SALES)
+    load_star(source.read(STAGING), target)
+    with written_plans(spark, by="test.job") as written:
+        insert_members(typed_records(source.read(STAGING)), target, DIMENSIONS, "again")
+    assert not written

@@ -1,8 +1,16 @@
+import os
 from datetime import datetime
 
+import pytest
+
 from tests.support.rows import frame, messages
 from tests.support.spark import rows_of, values_of
-from tillstar.sources.messages import FolderLog, KafkaLog
+from tillstar.errors import BadInputError, ConfigurationError
+from tillstar.sources.messages import FolderLog
+from tillstar.sources.topics import KafkaLog
+
+KAFKA_ROW = """partition int, offset bigint, timestamp timestamp, value binary,
+    headers array<struct<key string, value binary>>"""
 
 
 def test_segments_appear_whole_and_in_offset_order(spark, tmp_path):
@@ -23,13 +31,38 @@ def test_a_resumed_publisher_skips_what_is_in_the_log(spark, tmp_path):
     log.publish(messages(spark, ["a", None]))
     log.publish(log.unpublished(messages(spark, ["a", None, "a"])))
     assert rows_of(log.read(), "msg_offset", "payload") == [(0, "a"), (1, None), (2, "a")]
+    with pytest.raises(BadInputError, match="position 1 .* another record"):
+        log.unpublished(messages(spark, ["a", "b"]))
+
+
+def test_a_log_whose_files_lost_their_order_is_not_read_in_parts(spark, tmp_path):
+    log = FolderLog(spark, str(tmp_path), min_segments=2, files_per_batch=1)
+    log.publish(messages(spark, "ab"))
+    log.stream()
+    for path in tmp_path.glob("*/*.parquet"):
+        os.utime(path, (0, 0))
+    with pytest.raises(ConfigurationError, match="not dated in offset order"):
+        log.stream()
+
+
+def test_kafka_gets_ordered_ranges_whose_messages_carry_their_position(spark, monkeypatch):
+    log, sent = KafkaLog(spark, "broker.example:9092", "sales"), []
+    monkeypatch.setattr("tillstar.sources.topics._RANGE_BYTES", 100)
+    monkeypatch.setattr(log, "send", lambda records: sent.append(records.collect()))
+    log.publish(messages(spark, "abcdef", start=7).repartition(4))
+    assert ["".join(record.value for record in part) for part in sent] == ["abc", "def"]
+
+    with_resends = enumerate(sent[0] + sent[0] + sent[1])
+    stored = frame(spark, KAFKA_ROW, ((p, n, None, v.encode(), h) for n, (p, v, h) in with_resends))
+    monkeypatch.setattr(log, "arrivals", lambda streaming: KafkaLog.as_messages(stored))
+    assert rows_of(log.read(), "msg_offset", "payload") == list(enumerate("abcdef", 7))
 
 
 def test_kafka_rows_get_unique_offsets_in_the_order_of_their_partition(spark):
     now = datetime(2024, 3, 5)
     rows = frame(
         spark,
-        "partition int, offset bigint, timestamp timestamp, value binary",
+        KAFKA_ROW,
         [(0, 1, now, None), (1, 0, now, "Ёж".encode()), (0, 0, now, b"{}")],
     )
     assert rows_of(KafkaLog.as_messages(rows), "msg_offset", "payload") == [
@@ -45,6 +78,7 @@ def test_a_topic_is_read_from_its_start_with_the_given_options(spark):
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "sales",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "9",
     }

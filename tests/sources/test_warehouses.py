@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support.rows import add_rows, frame
-from tests.support.spark import plan_of, rows_of, values_of
+from tests.support.spark import largest_task_share, plan_of, rows_of, values_of
 from tillstar.errors import SchemaError
 from tillstar.model.record import AMOUNT, BIGINT, DATE, INT, TEXT
 from tillstar.model.star import BUYER, FEED
@@ -18,6 +18,7 @@ from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
 from tillstar.sources.catalog import CatalogWarehouse
 from tillstar.sources.database import DatabaseWarehouse
+from tillstar.sources.locations import open_warehouse
 from tillstar.sources.warehouse import ParquetWarehouse
 
 PAYMENTS = Table("payments", {"id": BIGINT, "note": TEXT, "amount": AMOUNT, "paid": DATE}, "id")
@@ -135,3 +136,12 @@ def test_a_database_table_is_read_in_parallel_ranges_that_cover_every_key(spark,
         rows = database.read(PAYMENTS, cuts)
         assert f"numPartitions={tasks}" in plan_of(rows)
         assert rows_of(rows) == ROWS
+
+
+def test_a_database_table_without_a_key_is_read_over_the_given_connections(spark, database):
+    notes = Table("notes", {"first": TEXT, "second": TEXT})
+    rows = [(None, None), *(("x" * (n % 30), "Ёж ") for n in range(60))]
+    database.append(notes, frame(spark, notes.schema, rows))
+    found = open_warehouse(spark, database.address, {"connections": 3}).read(notes)
+    assert "numPartitions=3" in plan_of(found) and largest_task_share(found) < 0.4
+    assert rows_of(found) == [rows[0], *sorted(rows[1:])]

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.rows import message, messages
 from tests.support.spark import rows_of, values_of
-from tillstar.model.star import BUYER, FACTS, FEED, ITEM, POSITION, VENDOR
+from tillstar.model.star import BUYER, DIGEST, FACTS, FEED, ITEM, POSITION, VENDOR
 from tillstar.plans.quality.star_audits import assert_keys_hold, count_rows
 from tillstar.streaming import aggregates, counters, records
 from tillstar.streaming.dimensions import keep_items
@@ -33,7 +33,7 @@ def deliver(spark, stream):
     def run(job, table, *columns, first=FIRST, second=SECOND):
         stream.log.publish(messages(spark, first))
         stream.run(job)
-        early = rows_of(stream.target.read(table).drop(FEED), *columns)
+        early = rows_of(stream.target.read(table).drop(FEED, DIGEST), *columns)
 
         stream.log.publish(messages(spark, second, start=len(first)))
         stream.run(job)
@@ -41,7 +41,7 @@ def deliver(spark, stream):
         for commit in ("1", ".1.crc"):
             Path(stream.checkpoint, "commits", commit).unlink(missing_ok=True)
         stream.run(job)
-        return early, rows_of(stream.target.read(table).drop(FEED), *columns)
+        return early, rows_of(stream.target.read(table).drop(FEED, DIGEST), *columns)
 
     return run
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,3 +46,33 @@ def largest_task_share(frame: DataFrame) -> float:
     """The share of the rows that the busiest task of the frame's last stage produces."""
     tasks = Counter(frame.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"])
     return max(tasks.values()) / tasks.total()
+
+
+@contextmanager
+def written_plans(spark: SparkSession, by: str) -> Iterator[dict[str | None, list[str]]]:
+    """The plans of all frames that get written or checkpointed, by a thread's local property."""
+    plans, frame_class = defaultdict(list), type(spark.range(0))
+
+    def recording(method):
+        def record_and_call(frame):
+            plan = frame._jdf.queryExecution().sparkPlan().toString()
+            plans[spark.sparkContext.getLocalProperty(by)].append(plan)
+            return method(frame)
+
+        return record_and_call
+
+    with (
+        patch.object(frame_class, "write", property(recording(frame_class.write.fget))),
+        patch.object(frame_class, "checkpoint", recording(frame_class.checkpoint)),
+    ):
+        yield plans
+
+
+def shuffle_files(spark: SparkSession) -> dict[str, int]:
+    """The sizes of the shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(str(folder)).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path.name] = path.stat().st_size
+    return sizes

@@ -23,3 +23,11 @@ class IntegrityError(TillstarError):
 
 class ReconciliationError(TillstarError):
     """Rows or money went missing or multiplied between two stages."""
+
+
+class RefusedRecordsError(TillstarError):
+    """A database would not store some records. ``reasons`` has its complaint by position."""
+
+    def __init__(self, table: str, reasons: dict[int, str]) -> None:
+        super().__init__(f"{table} refuses the records at these positions: {reasons}")
+        self.reasons = reasons

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.fields import strict_problem, typed
 from tillstar.model.record import FIELD_NAMES, FIELDS
-from tillstar.model.star import POSITION
+from tillstar.model.star import DIGEST, POSITION
 
 CHECKED_FIELDS = tuple(field for field in FIELDS if field.max_length or not field.is_text)
 
+# What a fact is made from. Rows that agree in all of this and in their position are one sale.
+SALE_DIGEST = """xxhash64(source_file, record_id, sale_date, buyer_id, agent_id, item_id,
+    quantity_sold, total_amount, outlet_name, outlet_city)"""
+
 
 def typed_records(staging: DataFrame) -> DataFrame:
     """Staging rows with typed numbers and dates, null where they can't be read; text is unchanged.
@@ -18,6 +22,7 @@ def typed_records(staging: DataFrame) -> DataFrame:
     """
     return staging.selectExpr(
         f"load_seq AS {POSITION}",
+        f"{SALE_DIGEST} AS {DIGEST}",
         *(name for name in staging.columns if name not in FIELD_NAMES),
         *(f"{typed(field.name, field)} AS {field.name}" for field in FIELDS),
     )

@@ -14,6 +14,8 @@ from tillstar.model.table import Table
 FEED = "feed"
 POSITION = "feed_position"
 LINEAGE = {FEED: TEXT, POSITION: BIGINT}
+# A hash of the record, which tells a replay from another record under a position used before.
+DIGEST = "record_digest"
 
 RAW_FIELDS = dict.fromkeys(FIELD_NAMES, TEXT)
 
@@ -23,7 +25,12 @@ STAGING = Table(
     primary_key="load_seq",
     optional=("record_no",),
 )
-FINISHED_LOADS = Table("finished_loads", {FEED: TEXT, "last_position": BIGINT, "row_count": BIGINT})
+FINISHED_LOADS = Table(
+    "finished_loads",
+    {FEED: TEXT, "last_position": BIGINT, "row_count": BIGINT, DIGEST: BIGINT},
+    optional=(DIGEST,),
+)
+WITHDRAWALS = Table("withdrawn_files", {FEED: TEXT, "source_file": TEXT, "step": TEXT})
 
 
 def typed_columns(*names: str) -> dict[str, T.DataType]:
@@ -160,9 +167,10 @@ FACTS = Table(
         "total_amount": AMOUNT,
         **LINEAGE,
         "source_file": TEXT,
+        DIGEST: BIGINT,
     },
     primary_key="trans_id",
-    optional=(*LINEAGE, "source_file"),
+    optional=(*LINEAGE, "source_file", DIGEST),
 )
 # What a fact says about its sale, as opposed to its id and lineage.
 SALE_COLUMNS = tuple(name for name in FACTS.required if name != FACTS.primary_key)

@@ -37,7 +37,7 @@ class Table:
         return self._cast(rows, absent)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self._cast(spark.range(0), absent=set(self.columns))
+        return self._cast(spark.range(0).limit(0), absent=set(self.columns))
 
     def row(self, spark: SparkSession, *values: object) -> DataFrame:
         """A frame of one row, from a value for each column."""

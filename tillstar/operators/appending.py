@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.model.star import FEED
+from tillstar.errors import BadInputError
+from tillstar.model.star import DIGEST, FEED
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
 from tillstar.operators.numbering import highest
@@ -27,9 +28,21 @@ class Span:
         first, last = rows.agg(F.min(position), F.max(position)).first()
         return None if first is None else cls(first, last)
 
-    @property
-    def width(self) -> int:
-        return self.last - self.first + 1
+
+def without_stored(rows: DataFrame, stored: DataFrame, position: str, feed: str) -> DataFrame:
+    """The rows whose position is not stored, once all others are known to be mere replays."""
+    _require_same_records(rows, stored, position, feed)
+    return absent_from(rows, stored, [position])
+
+
+def _require_same_records(rows: DataFrame, stored: DataFrame, position: str, feed: str) -> None:
+    known = stored.selectExpr(position, f"{DIGEST} AS stored_digest")
+    others = rows.select(position, DIGEST).join(known, position).where(f"{DIGEST} != stored_digest")
+    if (first := others.agg(F.min(position)).first()[0]) is not None:
+        raise BadInputError(
+            f"position {first} of {feed} already holds another record; a delivery whose positions"
+            " start afresh needs a feed name, and a checkpoint, of its own"
+        )
 
 
 class FeedAppender:
@@ -54,15 +67,24 @@ class FeedAppender:
         stored = self._warehouse.read(self._table)
         return stored.where((F.col(FEED) == self._feed) & (F.col(self._position) >= first))
 
-    def unwritten(self, rows: DataFrame, span: Span) -> DataFrame:
-        """The rows that the table lacks."""
+    def _overlap(self, span: Span) -> DataFrame | None:
+        """The stored rows within the span, or None if it is known to have none."""
         if self._high_water is None:
             stored = self._stored_from(span.first)
             self._high_water = highest(stored, self._position, default=span.first - 1)
         if self._high_water < span.first:
-            return rows
-        overlap = self._stored_from(span.first).where(F.col(self._position) <= span.last)
-        return absent_from(rows, overlap, [self._position])
+            return None
+        return self._stored_from(span.first).where(F.col(self._position) <= span.last)
+
+    def check(self, records: DataFrame, span: Span | None) -> None:
+        """Raise ``BadInputError`` if one of the records' positions is stored with another digest."""
+        if span is not None and (overlap := self._overlap(span)) is not None:
+            _require_same_records(records, overlap, self._position, f"feed {self._feed}")
+
+    def unwritten(self, rows: DataFrame, span: Span) -> DataFrame:
+        """The rows that the table lacks."""
+        overlap = self._overlap(span)
+        return rows if overlap is None else absent_from(rows, overlap, [self._position])
 
     def write(self, unwritten: DataFrame, span: Span) -> None:
         """Append rows that came from ``unwritten``."""

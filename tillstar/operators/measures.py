@@ -33,13 +33,14 @@ def average_check() -> Column:
     return ratio("total_revenue", "amount_count")
 
 
-def sales_per(facts: DataFrame, *keys: str | Column) -> DataFrame:
+def sales_per(facts: DataFrame, *keys: str | Column, **more: Column) -> DataFrame:
     """Facts totalled per key. ``amount_count`` counts the orders that have an amount."""
     return facts.groupBy(*keys).agg(
         F.expr("count(*) AS order_count"),
         F.expr("count(total_amount) AS amount_count"),
         F.expr("sum(quantity_sold) AS total_quantity"),
         revenue().alias("total_revenue"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 

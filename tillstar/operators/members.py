@@ -6,7 +6,7 @@ Records are typed sales records with a ``feed_position``; the lowest position co
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.model.star import CALENDAR, FEED, ITEM, POSITION, VENDOR, Dimension
 from tillstar.operators.joins import absent_from, lookup
 from tillstar.operators.numbering import highest, number_rows
-from tillstar.operators.survivors import first_per_key
-from tillstar.runtime import run_together
+from tillstar.runtime import cached, run_together, scratch_folder
 from tillstar.sources.warehouse import Warehouse
 
 _DATE_PARTS = {"day_num": "day", "month_num": "month", "year_num": "year", "quarter_num": "quarter"}
@@ -77,20 +76,81 @@ def described_by(dimension: Dimension) -> list[str]:
     return dimension.attributes
 
 
-def new_members(records: DataFrame, star: Warehouse, dimension: Dimension) -> DataFrame:
-    """The members that the records name and the star lacks, each as its first record gives it.
+class MemberInserter:
+    """Appends the members that records name and the star lacks. Stored members never change.
 
-    Surrogate ids continue after the highest stored id, without gaps, in natural key order.
+    The absent keys of all dimensions are found first, from the key columns alone, and usually
+    that is all there is to do. Only their first records are then fetched and typed. Surrogate ids
+    continue after the highest stored id, without gaps, in natural key order.
     """
+
+    def __init__(self, star: Warehouse, dimensions: Sequence[Dimension], feed: str) -> None:
+        self._star = star
+        self._dimensions = dimensions
+        self._feed = feed
+        self._highest_ids: dict[str, int] = {}
+
+    def insert(self, records: DataFrame) -> None:
+        """The dimensions load side by side, except that items wait for the vendors they name."""
+        with (
+            cached(self._absent_keys(records)) as absent,
+            scratch_folder(self._star.spark, "members") as scratch,
+        ):
+            counts = dict(absent.groupBy("entity").count().collect())
+            growing = [dimension for dimension in self._dimensions if dimension.entity in counts]
+            keys = self._with_ids(absent, growing, counts, scratch)
+
+            def insert_in_turn(*chain: Dimension) -> None:
+                for dimension in chain:
+                    members = members_from(records, keys[dimension.entity], self._star, dimension)
+                    self._star.append(dimension.table, members.withColumn(FEED, F.lit(self._feed)))
+
+            snowflake_arm = [dimension for dimension in (VENDOR, ITEM) if dimension in growing]
+            chains = [snowflake_arm, *([other] for other in growing if other not in snowflake_arm)]
+            # After a failed write nobody knows which ids are stored, so they are read again.
+            before, self._highest_ids = self._highest_ids, {}
+            run_together(self._star.spark, (partial(insert_in_turn, *chain) for chain in chains))
+            self._highest_ids = {name: last + counts.get(name, 0) for name, last in before.items()}
+
+    def _absent_keys(self, records: DataFrame) -> DataFrame:
+        """Per absent member, its ``entity``, its ``key`` and the position of its first record."""
+        for dimension in self._dimensions:
+            records = with_natural_key(records, dimension)
+        stored = [
+            _keys(with_natural_key(self._star.read(dimension.table), dimension), [dimension])
+            for dimension in self._dimensions
+        ]
+        named = _keys(records, self._dimensions)
+        firsts = named.groupBy("entity", "key").agg(F.min(POSITION).alias(POSITION))
+        return absent_from(firsts, reduce(DataFrame.union, stored), ["entity", "key"])
+
+    def _with_ids(
+        self, absent: DataFrame, growing: Sequence[Dimension], counts: dict[str, int], scratch: str
+    ) -> dict[str, DataFrame]:
+        """Per entity, the first positions. All surrogate ids come from a single numbering."""
+        keys = {name: absent.where(F.col("entity") == name).select(POSITION) for name in counts}
+        surrogates = {each.entity: each for each in growing if each.has_surrogate_id}
+        if not surrogates:
+            return keys
+        wanting = absent.where(F.col("entity").isin(*surrogates))
+        numbered, earlier = number_rows(wanting, ["entity", "key"], "place", scratch=scratch), 0
+        for name, dimension in sorted(surrogates.items()):
+            if name not in self._highest_ids:
+                stored = self._star.read(dimension.table)
+                self._highest_ids[name] = highest(stored, dimension.id_column)
+            new_id = (F.col("place") - earlier + self._highest_ids[name]).alias(dimension.id_column)
+            keys[name] = numbered.where(F.col("entity") == name).select(POSITION, new_id)
+            earlier += counts[name]
+        return keys
+
+
+def members_from(
+    records: DataFrame, firsts: DataFrame, star: Warehouse, dimension: Dimension
+) -> DataFrame:
+    """A member for each position in ``firsts``, as the record at that position describes it."""
     key = dimension.natural_key
-    stored = star.read(dimension.table)
-    named = naming_a_member(records, dimension).selectExpr(*key, *described_by(dimension), POSITION)
-    members = absent_from(
-        first_per_key(named, key, POSITION), with_natural_key(stored, dimension), key, named
-    )
-    if dimension.has_surrogate_id:
-        after = highest(stored, dimension.id_column)
-        members = number_rows(members, key, dimension.id_column, after)
+    named = with_natural_key(records, dimension).select(*key, *described_by(dimension), POSITION)
+    members = named.join(firsts, POSITION)
     if dimension.is_keyed_by_name_and_city:
         return members.withColumn(key[1], F.expr(f"nullif({key[1]}, '')"))
     if dimension is CALENDAR:
@@ -101,22 +161,23 @@ def new_members(records: DataFrame, star: Warehouse, dimension: Dimension) -> Da
     return members
 
 
+def _keys(rows: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The natural keys in the rows, all in one form that sorts as each of them does."""
+
+    def common_form(dimension: Dimension) -> str:
+        first, *city = dimension.natural_key
+        number = f"unix_date({first})" if dimension is CALENDAR else first
+        parts = ("0", first, *city) if city else (number, "''", "''")
+        key = "named_struct('number', bigint({}), 'name', {}, 'city', {})".format(*parts)
+        return f"struct('{dimension.entity}' AS entity, {key} AS key)"
+
+    forms = ", ".join(map(common_form, dimensions))
+    stacked = rows.selectExpr(POSITION, f"inline(array({forms}))")
+    return stacked.where("key.number IS NOT NULL AND key.name IS NOT NULL")
+
+
 def insert_members(
     records: DataFrame, star: Warehouse, dimensions: Sequence[Dimension], feed: str
 ) -> None:
-    """Append the absent members of several dimensions. Stored members never change.
-
-    The dimensions load side by side, except that items wait for the vendors they point to.
-    """
-
-    def insert_in_turn(*chain: Dimension) -> None:
-        for dimension in chain:
-            members = new_members(records, star, dimension)
-            # Numbered members are already computed, so an empty file is cheap to avoid.
-            if dimension.has_surrogate_id and members.isEmpty():
-                continue
-            star.append(dimension.table, members.withColumn(FEED, F.lit(feed)))
-
-    snowflake_arm = [dimension for dimension in (VENDOR, ITEM) if dimension in dimensions]
-    chains = [snowflake_arm, *([other] for other in dimensions if other not in snowflake_arm)]
-    run_together(star.spark, (partial(insert_in_turn, *chain) for chain in chains))
+    """Insert the absent members of a single batch."""
+    MemberInserter(star, dimensions, feed).insert(records)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.sizing import enough_to_plan_by
-from tillstar.runtime import checkpoint
+from tillstar.runtime import checkpoint, stored_in
 
 Order = Sequence[Column | str]
 
@@ -22,10 +22,11 @@ Order = Sequence[Column | str]
 _INDEX_MASK = (1 << 33) - 1
 
 
-def _slices(rows: DataFrame, order: Order) -> DataFrame:
+def _slices(rows: DataFrame, order: Order, scratch: str | None = None) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     index = f"monotonically_increasing_id() & {_INDEX_MASK}"
-    return checkpoint(ordered.selectExpr("*", "spark_partition_id() _slice", f"{index} _index"))
+    slices = ordered.selectExpr("*", "spark_partition_id() _slice", f"{index} _index")
+    return stored_in(scratch, slices) if scratch else checkpoint(slices)
 
 
 def _totals_of_earlier_slices(slices: DataFrame, totals: Sequence[Column]) -> list[Column]:
@@ -40,9 +41,14 @@ def _totals_of_earlier_slices(slices: DataFrame, totals: Sequence[Column]) -> li
     return columns
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
-    """Add the column ``name``, counting from ``after + 1`` without gaps in the given order."""
-    slices = _slices(rows, order)
+def number_rows(
+    rows: DataFrame, order: Order, name: str, after: int = 0, scratch: str | None = None
+) -> DataFrame:
+    """Add the column ``name``, counting from ``after + 1`` without gaps in the given order.
+
+    Given a ``scratch`` folder, the slices are kept there and no checkpoint is left behind.
+    """
+    slices = _slices(rows, order, scratch)
     (earlier,) = _totals_of_earlier_slices(slices, [F.count("*")])
     return slices.withColumn(name, earlier + F.col("_index") + (after + 1)).drop("_slice", "_index")
 
@@ -63,8 +69,8 @@ def running_totals(rows: DataFrame, order: Order, **sums: str) -> DataFrame:
 
 def highest(rows: DataFrame, column: str, default: int = 0) -> int:
     """The greatest value of a column, or ``default`` if it has none."""
-    value = rows.agg(F.max(column)).first()[0]
-    return default if value is None else value
+    top = rows.select(column).dropna().orderBy(F.desc(column)).first()
+    return default if top is None else top[0]
 
 
 def quantile_cuts(rows: DataFrame, column: str, parts: int) -> list[int]:

@@ -27,7 +27,7 @@ from tillstar.sources.messages import FolderLog
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.replay import open_stream_target
 from tillstar.streaming.runner import Stream
-from tillstar.streaming.sinks import QUARANTINE
+from tillstar.streaming.sinks import still_quarantined
 from tillstar.streaming.star import keep_star
 
 
@@ -78,7 +78,7 @@ def _check_all_arrived(ledger: Warehouse, stream: Stream) -> None:
         [
             lambda: ledger.read(PUBLISHED_FILES).agg(F.sum("record_count")).first()[0] or 0,
             stream.target.read(FACTS).where(of_feed).count,
-            stream.target.read(QUARANTINE).where(of_feed).count,
+            still_quarantined(stream.target, stream.feed).count,
         ],
     )
     if sent != facts + rejected:

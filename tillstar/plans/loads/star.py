@@ -1,18 +1,19 @@
 """Staging into the star: leniently, strictly, or on top of what is stored.
 
 A sale is identified by its feed and ``load_seq``. Give each staging table whose ``load_seq``
-starts afresh a feed name of its own, or its sales will be taken for ones already loaded.
+starts afresh a feed name of its own; under a used name it is refused before anything is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import BadInputError
-from tillstar.functions.records import strict_problems, typed_records
+from tillstar.functions.records import SALE_DIGEST, strict_problems, typed_records
 from tillstar.model.record import BIGINT, TEXT
 from tillstar.model.star import (
+    DIGEST,
     DIMENSIONS,
     FACTS,
     FEED,
@@ -21,9 +22,11 @@ from tillstar.model.star import (
     RAW_FIELDS,
     STAGING,
     STAR_TABLES,
+    WITHDRAWALS,
 )
 from tillstar.model.table import Table
 from tillstar.operators.appending import FeedAppender, Span
+from tillstar.operators.joins import lookup
 from tillstar.operators.members import insert_members
 from tillstar.operators.sizing import spread_table
 from tillstar.operators.star_loader import StarLoader, facts_with
@@ -36,7 +39,10 @@ STAGING_FEED = "staging"
 
 STAGING_QUARANTINE = Table(
     "staging_quarantine",
-    {FEED: TEXT, "load_seq": BIGINT, "source_file": TEXT, "problems": TEXT, **RAW_FIELDS},
+    {FEED: TEXT, "load_seq": BIGINT, "source_file": TEXT, "problems": TEXT}
+    | RAW_FIELDS
+    | {DIGEST: BIGINT},
+    optional=(DIGEST,),
 )
 
 _SALE = (f"{POSITION} AS load_seq", "buyer_id", "agent_id", "item_id")
@@ -64,20 +70,29 @@ def load_star(staging: DataFrame, star: Warehouse, feed: str = STAGING_FEED) ->
     """Load staging rows into the star, creating its tables if absent.
 
     Numbers and dates that can't be read become null. Every row supplies members, and every row
-    with a buyer becomes a fact. Running the load again adds nothing.
+    with a buyer becomes a fact. Running the load again adds nothing, nor do withdrawn files.
     """
     span, _ = run_together(
         star.spark, [lambda: Span.of(staging, "load_seq"), lambda: star.create(*STAR_TABLES)]
     )
-    records = typed_records(staging)
-    StarLoader(star, feed).load(records, records.where("buyer_id IS NOT NULL"), span)
+    records, loader = typed_records(not_withdrawn(staging, star, feed)), StarLoader(star, feed)
+    loader.check(records, span)
+    loader.load(records, records.where("buyer_id IS NOT NULL"), span)
+
+
+def not_withdrawn(staging: DataFrame, star: Warehouse, feed: str) -> DataFrame:
+    """The staging rows, less those of the files that were rolled back from this star."""
+    if not star.exists(WITHDRAWALS):
+        return staging
+    files = star.read(WITHDRAWALS).where(F.col(FEED) == feed).select("source_file")
+    return lookup(staging, files, ["source_file"], spread_by="load_seq", how="left_anti")
 
 
 def load_new_rows(staging: DataFrame, star: Warehouse, feed: str = STAGING_FEED) -> None:
     """``load_star`` for a staging table that keeps growing, at the cost of its new rows only.
 
-    ``finished_loads`` says up to which ``load_seq`` the feed is loaded, and how many rows that
-    were. Should staging now have more or fewer up to there, all of it is offered again.
+    ``finished_loads`` says up to which ``load_seq`` the feed is loaded, how many rows that were
+    and which came last. Should staging now differ in any of this, all of it is offered again.
     """
     finished = None
     if star.exists(FINISHED_LOADS):
@@ -85,13 +100,22 @@ def load_new_rows(staging: DataFrame, star: Warehouse, feed: str = STAGING_FEED)
         finished = loads.orderBy(F.desc("last_position"), F.desc("row_count")).first()
     is_old = F.col("load_seq") <= finished.last_position if finished else F.lit(False)
     last, rows, old_rows = staging.agg(F.max("load_seq"), F.count("*"), F.count_if(is_old)).first()
-    if finished and old_rows == finished.row_count:
+    if finished and old_rows == finished.row_count and _ends_alike(staging, finished):
         if rows == old_rows:
             return
         staging = staging.where(~is_old)
     load_star(staging, star, feed)
     if rows:
-        star.append(FINISHED_LOADS, FINISHED_LOADS.row(star.spark, feed, last, rows))
+        record = FINISHED_LOADS.row(star.spark, feed, last, rows, _digest_at(staging, last))
+        star.append(FINISHED_LOADS, record)
+
+
+def _ends_alike(staging: DataFrame, finished: Row) -> bool:
+    return _digest_at(staging, finished.last_position) == finished[DIGEST]
+
+
+def _digest_at(staging: DataFrame, load_seq: int) -> int | None:
+    return staging.where(F.col("load_seq") == load_seq).selectExpr(f"max({SALE_DIGEST})").first()[0]
 
 
 def load_star_strictly(
@@ -103,20 +127,34 @@ def load_star_strictly(
     any such row fails the load before anything is written.
     """
     with scratch_folder(star.spark, "strict-load") as scratch:
-        # Checking reads all 50 fields. Stored once, each table then reads just the ones it needs.
         rows = spread_table(staging, "load_seq")
-        checked = stored_in(scratch, rows.withColumn("problems", F.expr(strict_problems())))
-        refused = checked.where("problems != ''")
-        if abort and (first := refused.select("load_seq", "problems").orderBy("load_seq").first()):
+        # Behind a generator the checks run once, and are not copied into the filter.
+        checked = rows.selectExpr("load_seq", f"explode(array({strict_problems()})) AS problems")
+        problems = stored_in(scratch, checked.where("problems != ''"))
+        if abort and (first := problems.orderBy("load_seq").first()):
             raise BadInputError(f"staging row {first.load_seq} has bad values: {first.problems}")
 
-        def quarantine() -> None:
-            star.create(STAGING_QUARANTINE)
-            appender = FeedAppender(star, STAGING_QUARANTINE, feed, "load_seq")
-            appender.append(refused, Span.of(refused, "load_seq"))
-
-        clean = checked.where("problems = ''")
-        run_together(star.spark, [quarantine, lambda: load_star(clean, star, feed)])
+        digested = staging.selectExpr("*", f"load_seq AS {POSITION}", f"{SALE_DIGEST} AS {DIGEST}")
+        span, _ = run_together(
+            star.spark,
+            [
+                lambda: Span.of(staging, "load_seq"),
+                lambda: star.create(STAGING_QUARANTINE, *STAR_TABLES),
+            ],
+        )
+        quarantine = FeedAppender(star, STAGING_QUARANTINE, feed, "load_seq")
+        loader = StarLoader(star, feed)
+        for table in (quarantine, loader):
+            table.check(digested, span)
+
+        clean = typed_records(not_withdrawn(staging, star, feed).join(problems, "load_seq", "anti"))
+        run_together(
+            star.spark,
+            [
+                lambda: quarantine.append(digested.join(problems, "load_seq"), span),
+                lambda: loader.load(clean, clean.where("buyer_id IS NOT NULL"), span),
+            ],
+        )
 
 
 def star_batch_load(
@@ -167,7 +205,9 @@ def star_incremental_load(
         ],
     )
 
-    insert_members(typed_records(staging), star, DIMENSIONS, feed)
+    records = typed_records(not_withdrawn(staging, star, feed))
+    StarLoader(star, feed).check(records, Span.of(staging, "load_seq"))
+    insert_members(records, star, DIMENSIONS, feed)
     load_star(staging, star, feed)
 
     return rows_before.join(count_rows(star, "rows_after"), "table_name").selectExpr(

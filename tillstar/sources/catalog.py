@@ -16,8 +16,8 @@ _LARGE_DIMENSIONS = {each.table for each in DIMENSIONS if not each.has_surrogate
 class CatalogWarehouse(Warehouse):
     """Parquet tables in a namespace, which is created with the first of them.
 
-    With ``buckets``, new buyer, agent and item tables are bucketed by id. Loads and reports then
-    shuffle only their own side of a join with one of them.
+    With ``buckets``, new buyer, agent and item tables are bucketed by id. Reports and lookups
+    then shuffle only their own side of a join with one of them.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, buckets: int | None = None) -> None:

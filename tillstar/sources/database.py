@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import islice, pairwise
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.errors import ConfigurationError
-from tillstar.model.star import FEED
+from tillstar.errors import ConfigurationError, RefusedRecordsError
+from tillstar.model.record import TEXT
+from tillstar.model.star import FEED, POSITION
 from tillstar.model.table import Table
 from tillstar.operators.joins import absent_from
 from tillstar.runtime import checkpoint
@@ -24,7 +25,12 @@ from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DEFAULT_CONNECTIONS = 8
+
 _INSERT_ATTEMPTS = 4
+_MAX_REFUSALS = 100
+# The SQLSTATE classes for a bad value and for a broken constraint.
+_REFUSAL_STATES = ("22", "23")
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 _JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"
 
@@ -36,17 +42,20 @@ class DatabaseWarehouse(Warehouse):
     on. The database's JDBC jar must be on the class path.
     """
 
+    may_refuse = True
+
     def __init__(
         self,
         spark: SparkSession,
         url: str,
         options: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = DEFAULT_CONNECTIONS,
     ) -> None:
         super().__init__(spark, url)
         self.connections = connections
         self._url = url
         self._options = {**_DEFAULT_OPTIONS, **(options or {})}
+        self._appended: list[tuple[Table, DataFrame]] | None = None
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> DatabaseWarehouse:
@@ -71,22 +80,44 @@ class DatabaseWarehouse(Warehouse):
         """Read in parallel ranges of the primary key, which together cover every possible key.
 
         The ranges meet at ``cuts``. They are equally wide by default; pass quantiles of the key
-        where ids are unevenly spread.
+        where ids are unevenly spread. A table without a key is dealt out by the total length of
+        each row's texts, for which the database scans it once per connection.
         """
         ranges = None
+        texts = [name for name in table.required if table.columns[name] == TEXT]
         if table.primary_key:
             key = self._quoted(table.primary_key)
             cuts = sorted(set(self._even_cuts(table) if cuts is None else cuts))
             if cuts:
                 between = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
                 ranges = [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        elif texts:
+            length = " + ".join(f"COALESCE(LENGTH({self._quoted(name)}), 0)" for name in texts)
+            ranges = [f"MOD({length}, {self.connections}) = {n}" for n in range(self.connections)]
         reader = self.spark.read
         return table.conform(
             reader.jdbc(self._url, table.name, predicates=ranges, properties=self._options)
         )
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._insert(table, self._prepare(table, rows))
+        rows = self._prepare(table, rows)
+        if self._appended is not None:
+            self._appended.append((table, rows))
+        self._insert(table, rows)
+
+    @contextmanager
+    def undoing_refusals(self) -> Iterator[None]:
+        """For appends of rows whose primary keys are new; children are deleted before parents."""
+        self._appended = []
+        try:
+            yield
+        except RefusedRecordsError:
+            for table, rows in reversed(self._appended):
+                sql = f"DELETE FROM {table.name} WHERE {self._quoted(table.primary_key)} = ?"
+                self._execute(table, sql, rows.select(table.primary_key).toLocalIterator())
+            raise
+        finally:
+            self._appended = None
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Truncate rather than drop, so that the table keeps its types, keys and grants."""
@@ -97,8 +128,8 @@ class DatabaseWarehouse(Warehouse):
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         rows = self._prepare(table, rows)
         matches = " AND ".join(f"{self._quoted(name)} = ?" for name in table.partition_by)
-        for partition in rows.select(*table.partition_by).distinct().collect():
-            self._execute(table, f"DELETE FROM {table.name} WHERE {matches}", partition)
+        partitions = rows.select(*table.partition_by).distinct().collect()
+        self._execute(table, f"DELETE FROM {table.name} WHERE {matches}", partitions)
         self._insert(table, rows)
 
     def _prepare(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -110,18 +141,55 @@ class DatabaseWarehouse(Warehouse):
         """Insert the rows; into a table with a primary key, exactly once.
 
         Each task commits for itself. One that is retried after its commit runs into the primary
-        key instead of doubling rows, and the insert then carries on with those still missing.
+        key instead of doubling rows, and the insert then carries on with those still missing. If
+        the database objects to those too, the records at fault are singled out.
         """
         missing = rows
         for attempt in range(1, _INSERT_ATTEMPTS + 1):
             try:
                 self._writer(table, missing).mode("append").save()
                 return
-            except Py4JJavaError:
+            except Py4JJavaError as failure:
                 if table.primary_key is None or attempt == _INSERT_ATTEMPTS:
                     raise
                 log.warning("insert into %s broke off; writing the missing rows", table.name)
-                missing = checkpoint(absent_from(rows, self.read(table), [table.primary_key]))
+                missing = self._missing(table, rows)
+                if attempt > 1 and POSITION in table.columns and self._objection(failure):
+                    reasons = dict(islice(self._refusals(table, missing), _MAX_REFUSALS + 1))
+                    if len(reasons) > _MAX_REFUSALS or None in reasons:
+                        raise
+                    if reasons:
+                        raise RefusedRecordsError(table.name, reasons) from failure
+                    return
+
+    def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        return checkpoint(absent_from(rows, self.read(table), [table.primary_key]))
+
+    def _refusals(self, table: Table, rows: DataFrame) -> Iterator[tuple[int, str]]:
+        """Insert the rows in one transaction, or else each half of them, down to single rows."""
+        try:
+            self._writer(table, rows.coalesce(1)).mode("append").save()
+            return
+        except Py4JJavaError as failure:
+            if not (reason := self._objection(failure)):
+                raise
+        key = F.col(table.primary_key)
+        low, high, position = rows.agg(F.min(key), F.max(key), F.min(POSITION)).first()
+        if low == high:
+            yield position, reason
+            return
+        for half in (key <= (low + high) // 2, key > (low + high) // 2):
+            yield from self._refusals(table, rows.where(half))
+
+    def _objection(self, failure: Py4JJavaError) -> str | None:
+        """What the database has against the rows; None if it failed for another reason."""
+        cause = failure.java_exception
+        while cause is not None:
+            if is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+                if (cause.getSQLState() or "").startswith(_REFUSAL_STATES):
+                    return cause.getMessage()
+            cause = cause.getCause()
+        return None
 
     def _create_if_absent(self, table: Table) -> None:
         if self.exists(table):
@@ -152,12 +220,14 @@ class DatabaseWarehouse(Warehouse):
     def _table_options(self, table: Table) -> dict[str, str]:
         return {**self._options, "url": self._url, "dbtable": table.name}
 
-    def _execute(self, table: Table, sql: str, values: Sequence[object] = ()) -> None:
+    def _execute(self, table: Table, sql: str, rows: Iterable[Sequence] = ((),)) -> None:
+        """Run a statement once for each row of parameter values."""
         with self._connect(table) as (connection, _):
             statement = connection.prepareStatement(sql)
-            for index, value in enumerate(values, start=1):
-                statement.setObject(index, value)
-            statement.executeUpdate()
+            for values in rows:
+                for index, value in enumerate(values, start=1):
+                    statement.setObject(index, value)
+                statement.executeUpdate()
 
     @contextmanager
     def _connect(self, table: Table) -> Iterator[tuple[JavaObject, JavaObject]]:

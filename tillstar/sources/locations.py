@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tillstar.runtime import scratch_path
 from tillstar.sources.catalog import CatalogWarehouse
-from tillstar.sources.database import DatabaseWarehouse
+from tillstar.sources.database import DEFAULT_CONNECTIONS, DatabaseWarehouse
 from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
 
 Location = str | Warehouse
@@ -18,12 +18,14 @@ Location = str | Warehouse
 def open_warehouse(
     spark: SparkSession, location: Location, options: Mapping[str, Any] | None = None
 ) -> Warehouse:
-    """``options`` are a database's connection settings, or a catalog's ``buckets``."""
+    """``options`` are a database's settings and ``connections``, or a catalog's ``buckets``."""
     if isinstance(location, Warehouse):
         return location
     name = str(location)
     if name.startswith("jdbc:"):
-        return DatabaseWarehouse(spark, name, options)
+        settings = dict(options or {})
+        connections = int(settings.pop("connections", DEFAULT_CONNECTIONS))
+        return DatabaseWarehouse(spark, name, settings, connections)
     if name.startswith("catalog:"):
         return CatalogWarehouse(spark, name.removeprefix("catalog:"), **(options or {}))
     return ParquetWarehouse(spark, name)

@@ -1,26 +1,27 @@
-"""Message logs: a folder of Parquet segments, or a Kafka topic.
+"""Message logs, and the one that is kept as a folder of Parquet segments.
 
-Both stream as ``msg_offset`` (unique; lower came first), ``sent_at`` and ``payload``, from the
+A log streams as ``msg_offset`` (unique; lower came first), ``sent_at`` and ``payload``, from the
 earliest message on.
 """
 
 from __future__ import annotations
 
 import math
+import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.errors import ConfigurationError
 from tillstar.model.record import BIGINT, TEXT
+from tillstar.model.star import DIGEST
 from tillstar.model.table import Table
-from tillstar.operators.joins import absent_from
-from tillstar.operators.numbering import quantile_cuts
-from tillstar.operators.sizing import shuffle_partitions
+from tillstar.operators.appending import Span, without_stored
 from tillstar.sources import files
 from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
 
@@ -28,22 +29,16 @@ MESSAGES = Table(
     "sale_messages", {"msg_offset": BIGINT, "sent_at": T.TimestampNTZType(), "payload": TEXT}
 )
 
-_MIN_MESSAGES_PER_FILE = 2_000
-_MAX_MESSAGES_PER_FILE = 250_000
-# Segments are cut at estimated quantiles; the slack keeps a large one from needing an extra file.
-_FILE_SLACK = 1.05
+MESSAGE_DIGEST = f"xxhash64(payload) AS {DIGEST}"
 
+_MIN_FILE_BYTES = 2 * 1024**2
+_MAX_FILE_BYTES = 128 * 1024**2
+_MESSAGE_OVERHEAD_BYTES = 32
 
-def _layout(messages: DataFrame, min_segments: int) -> tuple[int, int]:
-    """The number of segments and of messages per file, so that a segment has a file for each core.
 
-    A cluster that grows on demand has few cores at first, so its shuffle partitions count too.
-    """
-    count, cores = messages.count(), messages.sparkSession.sparkContext.defaultParallelism
-    largest_segment = max(cores, shuffle_partitions(messages)) * _MAX_MESSAGES_PER_FILE
-    segments = max(math.ceil(count / largest_segment), min_segments)
-    per_core = math.ceil(count / segments / cores * _FILE_SLACK)
-    return segments, min(max(per_core, _MIN_MESSAGES_PER_FILE), _MAX_MESSAGES_PER_FILE)
+def payload_bytes(messages: DataFrame) -> int:
+    size = F.coalesce(F.octet_length("payload"), F.lit(0)) + _MESSAGE_OVERHEAD_BYTES
+    return messages.agg(F.sum(size)).first()[0] or 0
 
 
 class MessageLog(Protocol):
@@ -62,16 +57,17 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log kept as segments: folders of Parquet files that hold consecutive offsets.
+    """A log kept as segments: folders of Parquet files, each file with its own range of offsets.
 
     Segments are written under a hidden name and then renamed, and a micro-batch takes all those
     that are new, so consumers get whole segments in the order of publication. Where renames are
     not atomic, as on most object stores, run consumers between publications.
 
-    A publication is cut into at least ``min_segments``, and ``after_segment`` is called as each
-    appears. By waiting there for a consumer, a publisher bounds the size of its micro-batches.
-    A consumer with a long backlog can set ``files_per_batch`` instead; files then come in the
-    order in which they were written, which is only roughly that of their offsets.
+    A publication is cut into at least ``min_segments``, each with at most 128 MB for every core,
+    and ``after_segment`` is called as each appears. By waiting there for a consumer, a publisher
+    bounds the size of its micro-batches. A consumer with a long backlog can set
+    ``files_per_batch`` instead. Spark then takes the files by their modification times, which the
+    publisher sets in offset order; a log that has lost that order is refused.
     """
 
     spark: SparkSession
@@ -90,9 +86,10 @@ class FolderLog:
             raise ConfigurationError("a message log needs a folder, not a catalog or database")
         return cls(warehouse.spark, files.join(warehouse.folder, MESSAGES.name))
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGES.schema)
+    def stream(self, table: Table = MESSAGES) -> DataFrame:
+        reader = self.spark.readStream.schema(table.schema)
         if self.files_per_batch:
+            self._require_files_in_order()
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(files.literal(self.folder), recursiveFileLookup=True)
 
@@ -107,82 +104,52 @@ class FolderLog:
                 self.after_segment()
 
     def publish_gradually(self, messages: DataFrame) -> Iterator[None]:
-        """Write the messages without a shuffle, then reveal a segment each time the caller asks."""
-        segments, per_file = _layout(messages, self.min_segments)
-        cuts = quantile_cuts(messages, "msg_offset", segments)
-
-        ends = f"CAST(array({', '.join(map(str, cuts))}) AS ARRAY<BIGINT>)"
-        part = f"size(filter({ends}, cut -> cut < msg_offset)) AS part"
+        """Write all the messages, then reveal a segment each time the caller asks."""
+        size, cores = payload_bytes(messages), self.spark.sparkContext.defaultParallelism
+        if not size:
+            return
+        segments = max(math.ceil(size / (cores * _MAX_FILE_BYTES)), self.min_segments)
+        per_segment = min(math.ceil(size / (segments * _MIN_FILE_BYTES)), cores)
         hidden = self._new_path("_incoming")
-        writer = messages.selectExpr("*", part).write.option("maxRecordsPerFile", per_file)
-        writer.partitionBy("part").parquet(hidden)
-
-        written = set(files.names_in(self.spark, hidden))
-        for name in (f"part={number}" for number in range(len(cuts) + 1)):
-            if name in written:
-                files.rename(self.spark, files.join(hidden, name), self._new_path("segment"))
-                yield
+        messages.repartitionByRange(segments * per_segment, "msg_offset").write.parquet(hidden)
+
+        names = (name for name in files.names_in(self.spark, hidden) if name.startswith("part-"))
+        in_order = sorted(names, key=lambda name: int(name.split("-")[1]))
+        for first in range(0, len(in_order), per_segment):
+            segment = files.join(hidden, "segment")
+            files.make_folder(self.spark, segment)
+            for name in in_order[first : first + per_segment]:
+                files.rename(self.spark, files.join(hidden, name), files.join(segment, name))
+                files.touch(self.spark, files.join(segment, name), _next_millisecond())
+            files.rename(self.spark, segment, self._new_path("segment"))
+            yield
         files.remove(self.spark, hidden)
 
     def unpublished(self, messages: DataFrame) -> DataFrame:
-        return absent_from(messages, self.read(), ["msg_offset"])
+        if (span := Span.of(messages, "msg_offset")) is None:
+            return messages
+        published = self.read().where(F.col("msg_offset").between(span.first, span.last))
+        offered, published = (rows.selectExpr("*", MESSAGE_DIGEST) for rows in (messages, published))
+        return without_stored(offered, published, "msg_offset", self.folder).drop(DIGEST)
+
+    def _require_files_in_order(self) -> None:
+        per_file = self.read().groupBy(
+            "_metadata.file_path", F.col("_metadata.file_modification_time").alias("modified")
+        )
+        ranges = per_file.agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+        # Of files with equal times Spark may take any first, so the worst order is assumed.
+        as_taken = Window.orderBy("modified", F.desc("first"))
+        is_late = F.lag("last").over(as_taken) >= F.col("first")
+        if late := ranges.withColumn("is_late", is_late).where("is_late").first():
+            raise ConfigurationError(
+                f"{late.file_path} is not dated in offset order; read the log in one batch, or"
+                " backfill from it"
+            )
 
     def _new_path(self, prefix: str) -> str:
         return files.join(self.folder, f"{prefix}-{uuid.uuid4().hex}")
 
 
-class KafkaLog:
-    """A Kafka topic of UTF-8 payloads. Needs the ``spark-sql-kafka-0-10`` package.
-
-    The broker gives the offsets and many tasks send at once, so publishing is at least once and
-    does not keep the order of records. ``options`` go to Spark's connector; set
-    ``maxOffsetsPerTrigger`` to bound the batches.
-    """
-
-    MAX_PARTITIONS = 2**14
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        topic: str,
-        options: Mapping[str, str] | None = None,
-    ) -> None:
-        self._spark = spark
-        self._topic = topic
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
-
-    def reader_options(self) -> dict[str, str]:
-        """Read from the start, with at least a task per core however few partitions there are."""
-        return {
-            "subscribe": self._topic,
-            "startingOffsets": "earliest",
-            "minPartitions": str(self._spark.sparkContext.defaultParallelism),
-            **self._options,
-        }
-
-    @classmethod
-    def as_messages(cls, kafka_rows: DataFrame) -> DataFrame:
-        """Fold partition and offset into one number that is unique within the topic."""
-        return MESSAGES.conform(
-            kafka_rows.selectExpr(
-                f"offset * {cls.MAX_PARTITIONS} + partition AS msg_offset",
-                "timestamp AS sent_at",
-                "value AS payload",
-            )
-        )
-
-    def stream(self) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self.reader_options())
-        return self.as_messages(reader.load())
-
-    def read(self) -> DataFrame:
-        reader = self._spark.read.format("kafka").options(**self.reader_options())
-        return self.as_messages(reader.load())
-
-    def publish(self, messages: DataFrame) -> None:
-        values = messages.sortWithinPartitions("msg_offset").selectExpr("payload AS value")
-        values.write.format("kafka").options(topic=self._topic, **self._options).save()
-
-    def unpublished(self, messages: DataFrame) -> DataFrame:
-        return messages
+def _next_millisecond() -> int:
+    time.sleep(0.001)
+    return time.time_ns() // 1_000_000

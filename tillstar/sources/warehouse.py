@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +22,9 @@ from tillstar.sources import files
 class Warehouse(ABC):
     """Two warehouses with the same ``address`` hold the same tables."""
 
+    # Whether the place has rules of its own, by which it may refuse single rows.
+    may_refuse = False
+
     def __init__(self, spark: SparkSession, address: str) -> None:
         self.spark = spark
         self.address = address
@@ -49,6 +53,10 @@ class Warehouse(ABC):
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in and leave the others untouched."""
 
+    def undoing_refusals(self) -> AbstractContextManager:
+        """A block whose appends are all taken back if it ends in ``RefusedRecordsError``."""
+        return nullcontext()
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent and check the columns of the others.
 
@@ -112,6 +120,8 @@ class ParquetWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, files.qualified(spark, folder))
         self.folder = folder
+        # Looking up a table's columns takes a job, so it is done once.
+        self._schemas: dict[str, T.StructType] = {}
 
     def path(self, table: Table) -> str:
         return files.join(self.folder, f"{table.name}.parquet")
@@ -122,17 +132,27 @@ class ParquetWarehouse(Warehouse):
         return any(not name.startswith(("_temporary", ".")) for name in names)
 
     def stored_schema(self, table: Table) -> T.StructType:
-        return self.spark.read.parquet(files.literal(self.path(table))).schema
+        if table.name not in self._schemas:
+            stored = self.spark.read.parquet(files.literal(self.path(table)))
+            self._schemas[table.name] = stored.schema
+        return self._schemas[table.name]
 
     def read(self, table: Table) -> DataFrame:
+        """Raises ``SchemaError`` for a missing column, which Parquet would fill with nulls."""
+        if not table.partition_by and (problems := self._problems(table)):
+            raise SchemaError("; ".join(problems))
         return self.spark.read.schema(table.schema).parquet(files.literal(self.path(table)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        is_new = not self.exists(table)
         self._writer(table, rows).mode("append").save()
+        if is_new:
+            self._schemas[table.name] = table.schema
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         writer = self._writer(table, rows).mode("overwrite")
         writer.option("partitionOverwriteMode", "static").save()
+        self._schemas[table.name] = table.schema
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         writer = self._writer(table, rows).mode("overwrite")

@@ -5,22 +5,21 @@ There is no watermark: a sale counts however late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.model.record import BIGINT, INT, REVENUE, TEXT
-from tillstar.model.star import FEED
 from tillstar.model.table import Table
+from tillstar.operators.joins import absent_from
 from tillstar.operators.measures import revenue
 from tillstar.operators.ranking import top_rows
-from tillstar.plans.reports.items import best_five_names
+from tillstar.runtime import cached
 from tillstar.sources.locations import Location
 from tillstar.streaming.cleaning import IS_ACCEPTED
 from tillstar.streaming.replay import replay
-from tillstar.streaming.runner import Batch, Stream
+from tillstar.streaming.runner import MESSAGE_FEED, Batch, Stream
+from tillstar.streaming.sinks import of_feed
 from tillstar.streaming.state import CarriedState, LiveResult, live_table
 
 # An item is frequent if it is in at least one accepted message out of this many.
@@ -31,25 +30,14 @@ LIVE_MONTHLY_SALES = live_table(
     "live_monthly_sales",
     {"year_num": INT, "month_num": INT, "sales_count": BIGINT, "total_revenue": REVENUE},
 )
-LIVE_TOP_ITEM_NAMES = live_table(
-    "live_top_item_names", {"item_name": TEXT, "quantity": BIGINT, "revenue": REVENUE}
-)
+_NAME_TOTALS = Table("name_totals", {"item_name": TEXT, "quantity": BIGINT, "revenue": REVENUE})
+LIVE_TOP_ITEM_NAMES = live_table("live_top_item_names", _NAME_TOTALS.columns)
 _ITEM_SUMMARY = Table(
     "item_summary", {"item_id": BIGINT, "sales_estimate": BIGINT, "accepted_count": BIGINT}
 )
 LIVE_ITEM_SUMMARY = live_table("live_item_summary", _ITEM_SUMMARY.columns)
 
 
-def _shown_in(
-    result: LiveResult,
-    totals: DataFrame,
-    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataStreamWriter:
-    """Keep a streaming aggregate in Spark's state store and show it after every batch."""
-    writer = totals.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda rows, _: result.show(shape(rows)))
-
-
 def keep_monthly_sales(stream: Stream) -> DataStreamWriter:
     """Keep the number of sales and the revenue of every month."""
     months = (
@@ -57,24 +45,47 @@ def keep_monthly_sales(stream: Stream) -> DataStreamWriter:
         .groupBy(F.year("sale_date").alias("year_num"), F.month("sale_date").alias("month_num"))
         .agg(F.count("*").alias("sales_count"), revenue().alias("total_revenue"))
     )
-    return _shown_in(LiveResult(stream, LIVE_MONTHLY_SALES), months)
+    result = LiveResult(stream, LIVE_MONTHLY_SALES)
+    return months.writeStream.outputMode("complete").foreachBatch(lambda rows, _: result.show(rows))
 
 
 def keep_top_item_names(stream: Stream) -> DataStreamWriter:
     """Keep the five item names with the highest revenue; an item keeps the name it had first.
 
-    Returns can take any name back to the top, so the state holds one row for every item.
+    Spark's state store holds those first names and hands a batch only the ones of its own items.
+    Returns can take any name back to the top, so the totals of all names are carried along. They
+    are copied past the batch's changes, and only the batch is shuffled.
     """
-    items = (
-        stream.judged.where(IS_ACCEPTED)
-        .groupBy("item_id")
-        .agg(
-            F.min_by("item_name", "msg_offset").alias("item_name"),
-            F.sum("quantity_sold").alias("total_quantity"),
-            revenue().alias("total_revenue"),
-        )
-    )
-    return _shown_in(LiveResult(stream, LIVE_TOP_ITEM_NAMES), items, best_five_names)
+    totals, result = CarriedState(stream, _NAME_TOTALS), LiveResult(stream, LIVE_TOP_ITEM_NAMES)
+
+    def apply(rows: DataFrame, number: int) -> None:
+        sums = (F.sum("quantity").alias("quantity"), revenue("revenue").alias("revenue"))
+        first_name = F.min_by("item_name", "msg_offset").alias("item_name")
+        items = rows.groupBy("item_id").agg(first_name, *sums)
+        with cached(items.groupBy("item_name").agg(*sums)) as changes:
+            # Counting fills the cache, after which the planner knows how small the changes are.
+            changes.count()
+            totals.save(number, _with_changes(totals.after(number - 1), changes))
+        result.show(top_rows(totals.after(number), 5, "revenue", "item_name"))
+
+    measures = ("quantity_sold AS quantity", "total_amount AS revenue")
+    accepted = stream.judged.where(IS_ACCEPTED)
+    sales = accepted.selectExpr("item_id", "item_name", "msg_offset", *measures)
+    # Both branches read this one exchange, so that each message is parsed once.
+    sales = sales.repartition("msg_offset")
+    names = sales.groupBy("item_id").agg(F.min_by(F.struct("*"), "msg_offset").alias("first"))
+    names = names.select("item_id", "first.item_name", "first.msg_offset")
+    both = sales.unionByName(names, allowMissingColumns=True)
+    return both.writeStream.outputMode("update").foreachBatch(apply)
+
+
+def _with_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the changes to the totals per name. Null is a name, and a sum of nothing stays null."""
+    totals, changes = (rows.withColumn("key", F.struct("item_name")) for rows in (totals, changes))
+    added = changes.selectExpr("key", "quantity AS more_quantity", "revenue AS more_revenue")
+    sums = (f"coalesce({n} + more_{n}, {n}, more_{n}) AS {n}" for n in ("quantity", "revenue"))
+    updated = totals.join(added, "key", "left").selectExpr("item_name", *sums)
+    return updated.union(absent_from(changes, totals, ["key"]).drop("key"))
 
 
 def add_to_summary(summary: DataFrame, sales: DataFrame, size: int) -> DataFrame:
@@ -123,10 +134,11 @@ def stream_monthly_sales(
     source: Location,
     target: Location | None = None,
     checkpoint: str | None = None,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages and return the sales and revenue per month."""
-    warehouse = replay(spark, source, keep_monthly_sales, target, checkpoint)
-    return warehouse.read(LIVE_MONTHLY_SALES).drop(FEED)
+    warehouse = replay(spark, source, keep_monthly_sales, target, checkpoint, feed)
+    return of_feed(warehouse, LIVE_MONTHLY_SALES, feed)
 
 
 def stream_top_five_item_names(
@@ -134,10 +146,11 @@ def stream_top_five_item_names(
     source: Location,
     target: Location | None = None,
     checkpoint: str | None = None,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages and return the five item names with the highest revenue."""
-    warehouse = replay(spark, source, keep_top_item_names, target, checkpoint)
-    return warehouse.read(LIVE_TOP_ITEM_NAMES).drop(FEED)
+    warehouse = replay(spark, source, keep_top_item_names, target, checkpoint, feed)
+    return of_feed(warehouse, LIVE_TOP_ITEM_NAMES, feed)
 
 
 def stream_frequent_items(
@@ -145,8 +158,9 @@ def stream_frequent_items(
     source: Location,
     target: Location | None = None,
     checkpoint: str | None = None,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages and return all items with 1% of the sales, and none under 0.9%."""
-    warehouse = replay(spark, source, keep_item_summary, target, checkpoint)
-    summary = warehouse.read(LIVE_ITEM_SUMMARY)
-    return frequent_items(summary).drop(FEED)
+    warehouse = replay(spark, source, keep_item_summary, target, checkpoint, feed)
+    summary = of_feed(warehouse, LIVE_ITEM_SUMMARY, feed)
+    return frequent_items(summary)

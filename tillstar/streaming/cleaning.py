@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from tillstar.functions import json_text
 from tillstar.functions.fields import looks_numeric, trimmed, typed
 from tillstar.model.record import FIELDS, Field
+from tillstar.model.star import DIGEST
+from tillstar.sources.messages import MESSAGE_DIGEST
 
 MAX_TEXT_LENGTH = 500
 IS_ACCEPTED = "outcome = 'ok'"
@@ -58,25 +60,28 @@ def _fields_over_limit() -> str:
     return f"concat_ws(', ', zip_with(texts, array({limits}), {name_if_too_long}), {numbers})"
 
 
-def _clean_value(field: Field) -> str:
+def _clean_value(field: Field, repair: bool) -> str:
     if field.is_text:
-        return f"get(texts, {_TEXT_FIELDS.index(field)})"
+        text = f"get(texts, {_TEXT_FIELDS.index(field)})"
+        return f"left({text}, {field.max_length})" if repair and field.max_length else text
     return f"nullif({field.name}, 0)" if field.name in _ID_FIELDS else field.name
 
 
-def judge(messages: DataFrame) -> DataFrame:
+def judge(messages: DataFrame, repair: bool = False) -> DataFrame:
     """Give each message its ``outcome``, a ``reason`` unless that is ``ok``, and 50 clean fields.
 
     Text is trimmed and cut at 500 characters; anything blank or unreadable becomes null. The
     outcome is the first that applies of ``malformed``, ``empty``, ``not_object``, ``over_limit``,
     ``missing_key`` (no item or no date) and ``ok``. ``sent_id`` is the id as it was sent, and
     only rejected messages keep their ``payload``.
+
+    With ``repair`` nothing is over its limit: text is cut to fit, and such a number becomes null.
     """
     values = json_text.text_values("payload", [field.message_name for field in FIELDS])
     # Behind a generator the payload is parsed once; a plain projection would let the optimizer
     # copy the parse into every later filter, once per field.
     parsed = messages.selectExpr(
-        "msg_offset", "payload", f"{json_text.shape_problem('payload')} AS shape"
+        "msg_offset", "payload", MESSAGE_DIGEST, f"{json_text.shape_problem('payload')} AS shape"
     ).selectExpr("*", f"explode(array({values})) AS sent")
     cleaned = parsed.selectExpr(
         "*",
@@ -84,14 +89,15 @@ def judge(messages: DataFrame) -> DataFrame:
         *(f"{typed(_sent(field), field)} AS {field.name}" for field in FIELDS if not field.is_text),
     )
     return (
-        cleaned.selectExpr("*", f"{_fields_over_limit()} AS over_limit")
+        cleaned.selectExpr("*", f"{'NULL' if repair else _fields_over_limit()} AS over_limit")
         .selectExpr("*", f"{_OUTCOME} AS outcome")
         .selectExpr(
             "msg_offset",
+            DIGEST,
             "outcome",
             f"{_REASON} AS reason",
             f"if({IS_ACCEPTED}, NULL, payload) AS payload",
             "sent.id AS sent_id",
-            *(f"{_clean_value(field)} AS {field.name}" for field in FIELDS),
+            *(f"{_clean_value(field, repair)} AS {field.name}" for field in FIELDS),
         )
     )

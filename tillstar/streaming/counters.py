@@ -13,8 +13,8 @@ from tillstar.operators.numbering import running_totals
 from tillstar.sources.locations import Location
 from tillstar.streaming.cleaning import IS_ACCEPTED
 from tillstar.streaming.replay import replay
-from tillstar.streaming.runner import Batch, Sink, Stream
-from tillstar.streaming.sinks import MESSAGE_KEY, table_sink
+from tillstar.streaming.runner import MESSAGE_FEED, Batch, Sink, Stream
+from tillstar.streaming.sinks import message_table, of_feed, table_sink
 from tillstar.streaming.state import CarriedState, LiveResult, live_table
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ REPORT_EVERY = 100
 
 _COUNTERS = Table("counters", {"msg_offset": BIGINT, "processed": BIGINT, "errors": BIGINT})
 TOTALS = live_table("message_totals", _COUNTERS.columns)
-PROGRESS = Table("message_progress", MESSAGE_KEY | _COUNTERS.columns)
+PROGRESS = message_table("message_progress", _COUNTERS.columns)
 
 
 def totals_sink(stream: Stream) -> Sink:
@@ -65,8 +65,9 @@ def stream_progress_counters(
     source: Location,
     target: Location | None = None,
     checkpoint: str | None = None,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages and return the counts at every hundredth success and at the end."""
-    warehouse = replay(spark, source, keep_progress, target, checkpoint)
-    progress = warehouse.read(PROGRESS).selectExpr("'progress' AS report_kind", *_COUNTERS.columns)
-    return progress.union(warehouse.read(TOTALS).selectExpr("'final'", *_COUNTERS.columns))
+    warehouse = replay(spark, source, keep_progress, target, checkpoint, feed)
+    progress = of_feed(warehouse, PROGRESS, feed).selectExpr("'progress' AS report_kind", *_COUNTERS.columns)
+    return progress.union(of_feed(warehouse, TOTALS, feed).selectExpr("'final'", *_COUNTERS.columns))

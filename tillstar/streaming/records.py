@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.model.record import FIELD_NAMES
-from tillstar.model.star import FEED, typed_columns
-from tillstar.model.table import Table
-from tillstar.operators.joins import absent_from
+from tillstar.model.star import typed_columns
+from tillstar.operators.appending import FeedAppender, Span
 from tillstar.operators.survivors import first_per_key
+from tillstar.runtime import cached
 from tillstar.sources.locations import Location
-from tillstar.sources.messages import MESSAGES
+from tillstar.sources.messages import MESSAGE_DIGEST, MESSAGES
 from tillstar.streaming.replay import replay
-from tillstar.streaming.runner import Stream
+from tillstar.streaming.runner import MESSAGE_FEED, Stream
 from tillstar.streaming.sinks import (
-    MESSAGE_KEY,
     OUTCOMES,
+    message_table,
+    of_feed,
     outcome_sink,
     quarantine_sink,
     table_sink,
 )
 
-CLEAN_RECORDS = Table("clean_records", MESSAGE_KEY | typed_columns(*FIELD_NAMES))
-UNIQUE_MESSAGES = Table("unique_messages", {**MESSAGES.columns, "digest": T.BinaryType()})
+CLEAN_RECORDS = message_table("clean_records", typed_columns(*FIELD_NAMES))
+UNIQUE_MESSAGES = message_table("unique_messages", MESSAGES.columns)
 
 
 def keep_clean_records(stream: Stream) -> DataStreamWriter:
@@ -41,18 +41,26 @@ def keep_outcomes(stream: Stream) -> DataStreamWriter:
 def keep_unique_messages(stream: Stream) -> DataStreamWriter:
     """Pass on the first message with each payload, however much later it is sent again.
 
-    Payloads are compared by SHA-256. The digests are a column of the output, so what was seen and
-    what was written can never disagree, and a batch reads only that column of the history.
+    Payloads are compared by SHA-256. Spark's state store keeps those hashes and nothing else, and
+    tells each batch which of its own are new, so the work of a batch does not grow with history.
     """
     stream.target.create(UNIQUE_MESSAGES)
+    appender = FeedAppender(stream.target, UNIQUE_MESSAGES, stream.feed, "msg_offset")
 
-    def append_unseen(messages: DataFrame, _: int) -> None:
-        firsts = first_per_key(messages, ["digest"], "msg_offset")
-        unseen = absent_from(firsts, stream.target.read(UNIQUE_MESSAGES), ["digest"], messages)
-        stream.target.append(UNIQUE_MESSAGES, unseen)
+    def append_unseen(rows: DataFrame, _: int) -> None:
+        with cached(rows):
+            messages, unseen = rows.where("is_new IS NULL"), rows.where("is_new").select("sha256")
+            span = Span.of(messages, "msg_offset")
+            appender.check(messages, span)
+            firsts = first_per_key(messages, ["sha256"], "msg_offset")
+            appender.append(firsts.join(unseen, "sha256", "left_semi"), span)
 
-    digest = "coalesce(unhex(sha2(payload, 256)), X'') AS digest"
-    return stream.log.stream().selectExpr("*", digest).writeStream.foreachBatch(append_unseen)
+    sha256 = "coalesce(unhex(sha2(payload, 256)), X'') AS sha256"
+    hashed = stream.log.stream().selectExpr("*", MESSAGE_DIGEST, sha256)
+    # The state store would let any copy within a batch through, so it only names the new hashes.
+    new_hashes = hashed.select("sha256").dropDuplicates().selectExpr("sha256", "true AS is_new")
+    both = hashed.unionByName(new_hashes, allowMissingColumns=True)
+    return both.writeStream.foreachBatch(append_unseen)
 
 
 def stream_clean_records(
@@ -60,10 +68,11 @@ def stream_clean_records(
     source: Location,
     target: Location | None = None,
     checkpoint: str | None = None,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages and return the accepted ones as cleaned, typed records."""
-    warehouse = replay(spark, source, keep_clean_records, target, checkpoint)
-    return warehouse.read(CLEAN_RECORDS).drop(FEED)
+    warehouse = replay(spark, source, keep_clean_records, target, checkpoint, feed)
+    return of_feed(warehouse, CLEAN_RECORDS, feed)
 
 
 def stream_message_outcomes(
@@ -71,10 +80,11 @@ def stream_message_outcomes(
     source: Location,
     target: Location | None = None,
     checkpoint: str | None = None,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages and return the outcome and status line of each."""
-    warehouse = replay(spark, source, keep_outcomes, target, checkpoint)
-    return warehouse.read(OUTCOMES).drop(FEED)
+    warehouse = replay(spark, source, keep_outcomes, target, checkpoint, feed)
+    return of_feed(warehouse, OUTCOMES, feed)
 
 
 def stream_resend_dedup(
@@ -82,8 +92,9 @@ def stream_resend_dedup(
     source: Location,
     target: Location | None = None,
     checkpoint: str | None = None,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages and return those that are not resends of an earlier one."""
-    warehouse = replay(spark, source, keep_unique_messages, target, checkpoint)
-    kept = warehouse.read(UNIQUE_MESSAGES)
+    warehouse = replay(spark, source, keep_unique_messages, target, checkpoint, feed)
+    kept = of_feed(warehouse, UNIQUE_MESSAGES, feed)
     return kept.selectExpr("msg_offset", "sent_at", "length(payload) AS payload_length")

@@ -15,7 +15,7 @@ from tillstar.sources.locations import Location, open_target, open_warehouse
 from tillstar.sources.messages import MESSAGES
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.replay import backfill_stream
-from tillstar.streaming.runner import Batch, Stream
+from tillstar.streaming.runner import MESSAGE_FEED, Batch, Stream
 from tillstar.streaming.sinks import QUARANTINE, star_sink
 from tillstar.streaming.star import keep_star
 
@@ -29,21 +29,23 @@ def _stop_halfway(stream: Stream) -> DataStreamWriter:
 
     def load_half(batch: Batch) -> None:
         middle = (batch.span.first + batch.span.last) // 2
-        load(replace(batch, messages=batch.messages.where(f"msg_offset <= {middle}")))
+        load(load.admit(replace(batch, messages=batch.messages.where(f"msg_offset <= {middle}"))))
         raise InterruptedError(_PLANNED_STOP)
 
     return stream.into(load_half)
 
 
-def run_recovery_drill(messages: DataFrame, star: Warehouse) -> None:
+def run_recovery_drill(messages: DataFrame, star: Warehouse, feed: str = MESSAGE_FEED) -> None:
     """Load the messages the hard way; the star must end up as after one unbroken run.
 
-    The load breaks off inside its first batch, with input still to come. It is resumed from its
-    checkpoint, and at the end the whole log is replayed as if that checkpoint had been lost.
+    The load commits one batch and breaks off inside the next, with input still to come. It is
+    resumed from its checkpoint, and at the end the whole log is replayed as if that were lost.
     """
-    with backfill_stream(star) as stream:
+    with backfill_stream(star, min_segments=3, feed=feed) as stream:
         segments = stream.log.publish_gradually(messages)
         next(segments, None)
+        stream.run(keep_star)
+        next(segments, None)
         try:
             stream.run(_stop_halfway)
         except StreamingQueryException as failure:
@@ -56,15 +58,15 @@ def run_recovery_drill(messages: DataFrame, star: Warehouse) -> None:
 
         cores = star.spark.sparkContext.defaultParallelism
         backlog = replace(stream.log, files_per_batch=cores * _REPLAYED_FILES_PER_CORE)
-        Stream(backlog, star, f"{stream.checkpoint}-replay").run(keep_star)
+        Stream(backlog, star, f"{stream.checkpoint}-replay", feed).run(keep_star)
 
 
 def stream_star_restart(
-    spark: SparkSession, source: Location, target: Location | None = None
+    spark: SparkSession, source: Location, target: Location | None = None, feed: str = MESSAGE_FEED
 ) -> DataFrame:
     """Stop, resume and replay the stream load, and return the control totals of its tables."""
     star = open_target(spark, target, "recovery-drill")
-    run_recovery_drill(open_warehouse(spark, source).read(MESSAGES), star)
+    run_recovery_drill(open_warehouse(spark, source).read(MESSAGES), star, feed)
 
     facts = sales_per(star.read(FACTS)).selectExpr(
         "'fact_sales' AS table_name",

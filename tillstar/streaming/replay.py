@@ -21,7 +21,7 @@ from tillstar.sources import files
 from tillstar.sources.locations import Location, open_target, open_warehouse
 from tillstar.sources.messages import MESSAGES, FolderLog
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import Job, Stream
+from tillstar.streaming.runner import MESSAGE_FEED, Job, Stream
 
 # Even a small trial carries state from one batch to the next, as a full backfill will.
 MIN_SEGMENTS = 2
@@ -29,13 +29,16 @@ MIN_SEGMENTS = 2
 
 @contextmanager
 def backfill_stream(
-    target: Warehouse, checkpoint: str | None = None, min_segments: int = MIN_SEGMENTS
+    target: Warehouse,
+    checkpoint: str | None = None,
+    min_segments: int = MIN_SEGMENTS,
+    feed: str = MESSAGE_FEED,
 ) -> Iterator[Stream]:
     """A stream into the target over a log of its own. By default both last only for the block."""
     home = nullcontext(checkpoint) if checkpoint else scratch_folder(target.spark, "replay")
     with home as folder:
         log = FolderLog(target.spark, files.join(folder, "log"), min_segments)
-        yield Stream(log, target, files.join(folder, "position"))
+        yield Stream(log, target, files.join(folder, "position"), feed)
 
 
 def replay_messages(
@@ -44,9 +47,10 @@ def replay_messages(
     target: Warehouse,
     checkpoint: str | None = None,
     min_segments: int = MIN_SEGMENTS,
+    feed: str = MESSAGE_FEED,
 ) -> None:
     """Run the job over the messages. Without any, it still creates its tables."""
-    with backfill_stream(target, checkpoint, min_segments) as stream:
+    with backfill_stream(target, checkpoint, min_segments, feed) as stream:
         pending = stream.log.unpublished(messages) if checkpoint else messages
         with stream.running(job) as catch_up:
             replace(stream.log, after_segment=catch_up).publish(pending)
@@ -62,9 +66,15 @@ def open_stream_target(
 
 
 def replay(
-    spark: SparkSession, source: Location, job: Job, target: Location | None, checkpoint: str | None
+    spark: SparkSession,
+    source: Location,
+    job: Job,
+    target: Location | None,
+    checkpoint: str | None,
+    feed: str,
 ) -> Warehouse:
     """Run the job over the source's ``sale_messages`` and return the warehouse that it filled."""
     warehouse = open_stream_target(spark, target, checkpoint)
-    replay_messages(open_warehouse(spark, source).read(MESSAGES), job, warehouse, checkpoint)
+    messages = open_warehouse(spark, source).read(MESSAGES)
+    replay_messages(messages, job, warehouse, checkpoint, feed=feed)
     return warehouse

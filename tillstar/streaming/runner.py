@@ -7,12 +7,13 @@ every sink tolerates that, so each message takes effect exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,7 +21,7 @@ from tillstar.model.record import FIELD_NAMES
 from tillstar.model.star import POSITION
 from tillstar.operators.appending import Span
 from tillstar.runtime import cached, run_together
-from tillstar.sources.messages import MessageLog
+from tillstar.sources.messages import MESSAGE_DIGEST, MessageLog
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.cleaning import IS_ACCEPTED, judge
 
@@ -30,6 +31,12 @@ _POLL_INTERVAL = "50 milliseconds"
 _COUNTS = (f"count_if({IS_ACCEPTED}) AS processed", f"count_if(NOT {IS_ACCEPTED}) AS errors")
 
 
+def reason_by_offset(reasons: Mapping[int, str]) -> Column:
+    """The reason given for a row's ``msg_offset``, or null."""
+    known = F.create_map(*map(F.lit, chain(*reasons.items()))).cast("map<long, string>")
+    return F.try_element_at(known, "msg_offset")
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch of judged messages. ``span`` is None if it is empty."""
@@ -49,8 +56,34 @@ class Batch:
     def rejected(self) -> DataFrame:
         return self.messages.where(f"NOT {IS_ACCEPTED}")
 
+    def refusing(self, reasons: Mapping[int, str], log: MessageLog) -> Batch:
+        """The batch after its target has refused the accepted messages at these offsets."""
+        if not reasons:
+            return self
+        refused = log.read().where(F.col("msg_offset").isin(*reasons))
+        refused = refused.select("msg_offset", "payload", F.expr(MESSAGE_DIGEST)).withColumns(
+            {"outcome": F.lit("refused"), "reason": reason_by_offset(reasons)}
+        )
+        others = self.messages.where(~F.col("msg_offset").isin(*reasons))
+        messages, moved = others.unionByName(refused, allowMissingColumns=True), len(reasons)
+        return Batch(self.number, messages, self.span, self.processed - moved, self.errors + moved)
+
+
+Sink = Callable[[Batch], object]
+
+
+@dataclass(frozen=True)
+class CheckedSink:
+    """A sink with a first step, which ends before any sink writes.
+
+    That step may raise to stop the batch, and returns it as the other sinks are to see it.
+    """
+
+    admit: Callable[[Batch], Batch]
+    write: Sink = lambda batch: None
 
-Sink = Callable[[Batch], None]
+    def __call__(self, batch: Batch) -> None:
+        self.write(batch)
 
 
 @dataclass(frozen=True)
@@ -82,6 +115,8 @@ class Stream:
                 first, last, processed, errors = summary.first()
                 span = None if first is None else Span(first, last)
                 batch = Batch(number, messages, span, processed, errors)
+                for sink in sinks:
+                    batch = sink.admit(batch) if isinstance(sink, CheckedSink) else batch
                 run_together(messages.sparkSession, (partial(sink, batch) for sink in sinks))
 
         unused = (name for name in FIELD_NAMES if name not in fields)

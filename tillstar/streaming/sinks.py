@@ -2,35 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.model.record import BIGINT, TEXT
-from tillstar.model.star import FEED, STAR_TABLES, Dimension
+from tillstar.model.star import DIGEST, FEED, POSITION, STAR_TABLES, Dimension
 from tillstar.model.table import Table
 from tillstar.operators.appending import FeedAppender
-from tillstar.operators.members import insert_members
+from tillstar.operators.members import MemberInserter
 from tillstar.operators.star_loader import StarLoader
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.cleaning import IS_ACCEPTED
-from tillstar.streaming.runner import Batch, Sink, Stream
+from tillstar.streaming.runner import Batch, CheckedSink, Sink, Stream
 
 MAX_REASON_LENGTH = 100
 
-MESSAGE_KEY = {FEED: TEXT, "msg_offset": BIGINT}
-QUARANTINE = Table(
-    "message_quarantine", MESSAGE_KEY | {"outcome": TEXT, "reason": TEXT, "payload": TEXT}
+
+def message_table(name: str, columns: Mapping[str, T.DataType]) -> Table:
+    """A table with at most one row per message of each feed."""
+    return Table(name, {FEED: TEXT, "msg_offset": BIGINT, **columns, DIGEST: BIGINT}, None, (DIGEST,))
+
+
+QUARANTINE = message_table("message_quarantine", {"outcome": TEXT, "reason": TEXT, "payload": TEXT})
+OUTCOMES = message_table(
+    "message_outcomes", {"outcome": TEXT, "record_id": TEXT, "status_line": TEXT}
 )
-OUTCOMES = Table(
-    "message_outcomes", MESSAGE_KEY | {"outcome": TEXT, "record_id": TEXT, "status_line": TEXT}
+REDRIVES = Table(
+    "message_redrives",
+    {"msg_offset": BIGINT, "recovered": T.BooleanType(), "reason": TEXT, FEED: TEXT},
+    partition_by=(FEED,),
 )
 
 
+def of_feed(warehouse: Warehouse, table: Table, feed: str) -> DataFrame:
+    """One feed's rows of a table, without the columns that only loads need."""
+    return warehouse.read(table).where(F.col(FEED) == feed).drop(FEED, DIGEST)
+
+
+def still_quarantined(warehouse: Warehouse, feed: str) -> DataFrame:
+    """The feed's rejected messages, less those that a redrive has since recovered."""
+    rejected = of_feed(warehouse, QUARANTINE, feed)
+    if not warehouse.exists(REDRIVES):
+        return rejected
+    return rejected.join(of_feed(warehouse, REDRIVES, feed).where("recovered"), "msg_offset", "anti")
+
+
 def table_sink(stream: Stream, table: Table, rows_of: Callable[[Batch], DataFrame]) -> Sink:
     """Append rows derived from each batch, at most one per offset."""
     stream.target.create(table)
     appender = FeedAppender(stream.target, table, stream.feed, "msg_offset")
-    return lambda batch: appender.append(rows_of(batch), batch.span)
+
+    def admit(batch: Batch) -> Batch:
+        appender.check(batch.messages, batch.span)
+        return batch
+
+    return CheckedSink(admit, lambda batch: appender.append(rows_of(batch), batch.span))
 
 
 def quarantine_sink(stream: Stream) -> Sink:
@@ -54,11 +83,27 @@ def outcome_sink(stream: Stream) -> Sink:
 def member_sink(stream: Stream, *dimensions: Dimension) -> Sink:
     """Insert the members that accepted messages name for the first time."""
     stream.target.create(*(dimension.table for dimension in dimensions))
-    return lambda batch: insert_members(batch.accepted, stream.target, dimensions, stream.feed)
+    inserter = MemberInserter(stream.target, dimensions, stream.feed)
+    return lambda batch: inserter.insert(batch.accepted)
 
 
 def star_sink(stream: Stream) -> Sink:
-    """Insert new members into all six dimensions, then one fact per accepted message."""
+    """Insert new members into all six dimensions, then one fact per accepted message.
+
+    A database may refuse a message. It is therefore loaded ahead of the other sinks, which then
+    see such a message as rejected; name this sink last, so that their checks still come first.
+    """
     stream.target.create(*STAR_TABLES)
     loader = StarLoader(stream.target, stream.feed)
-    return lambda batch: loader.load(batch.accepted, batch.accepted, batch.span)
+
+    def check(batch: Batch) -> Batch:
+        loader.check(batch.messages.withColumnRenamed("msg_offset", POSITION), batch.span)
+        return batch
+
+    def load_ahead(batch: Batch) -> Batch:
+        reasons = loader.load_unless_refused(check(batch).accepted, batch.span)
+        return batch.refusing(reasons, stream.log)
+
+    if stream.target.may_refuse:
+        return CheckedSink(load_ahead)
+    return CheckedSink(check, lambda batch: loader.load(batch.accepted, batch.accepted, batch.span))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,11 +18,12 @@ from tillstar.model.star import (
     POSITION,
     STAR_TABLES,
     VENDOR,
+    WITHDRAWALS,
     typed_columns,
 )
-from tillstar.model.table import Table
 from tillstar.operators.members import with_surrogate_ids
 from tillstar.operators.star_loader import facts_with
+from tillstar.runtime import run_together
 from tillstar.sources import files
 from tillstar.sources.locations import Location, open_warehouse
 from tillstar.sources.warehouse import Warehouse
@@ -28,9 +31,10 @@ from tillstar.streaming.counters import TOTALS, totals_sink
 from tillstar.streaming.replay import open_stream_target, replay
 from tillstar.streaming.runner import MESSAGE_FEED, Sink, Stream
 from tillstar.streaming.sinks import (
-    MESSAGE_KEY,
     OUTCOMES,
     QUARANTINE,
+    REDRIVES,
+    message_table,
     outcome_sink,
     quarantine_sink,
     star_sink,
@@ -38,8 +42,8 @@ from tillstar.streaming.sinks import (
 )
 
 # The outlet and vendor that each message names; a fact knows only its item's first vendor.
-NAMED_MEMBERS = Table(
-    "message_members", MESSAGE_KEY | typed_columns(*OUTLET.natural_key, *VENDOR.natural_key)
+NAMED_MEMBERS = message_table(
+    "message_members", typed_columns(*OUTLET.natural_key, *VENDOR.natural_key)
 )
 
 _SALE = ("buyer_id", "agent_id", "item_id", "quantity_sold", "total_amount")
@@ -58,7 +62,8 @@ _MEMBER_LABELS = (
 
 def clean_install(star: Warehouse) -> None:
     """Empty the star and the records of its loads, and confirm that the star is in place."""
-    star.recreate(*STAR_TABLES, FINISHED_LOADS, QUARANTINE, OUTCOMES, TOTALS)
+    records = (FINISHED_LOADS, WITHDRAWALS, QUARANTINE, REDRIVES, OUTCOMES, TOTALS)
+    star.recreate(*STAR_TABLES, *filter(star.exists, records))
     star.require(*STAR_TABLES)
 
 
@@ -68,8 +73,9 @@ def keep_star(stream: Stream, *more_sinks: Sink) -> DataStreamWriter:
     Members are created on first sight and never change. A rejected message creates nothing, and
     never stops the stream.
     """
-    sinks = (star_sink, quarantine_sink, outcome_sink, totals_sink)
-    return stream.into(*(sink(stream) for sink in sinks), *more_sinks)
+    sinks = (quarantine_sink, outcome_sink, totals_sink, star_sink)
+    ready = run_together(stream.target.spark, (partial(sink, stream) for sink in sinks))
+    return stream.into(*more_sinks, *ready)
 
 
 def stream_star_load(
@@ -78,6 +84,7 @@ def stream_star_load(
     target: Location | None = None,
     checkpoint: str | None = None,
     clean: bool = False,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages into a star and return their facts, read through the written keys.
 
@@ -89,8 +96,8 @@ def stream_star_load(
         if checkpoint and any(files.names_in(spark, checkpoint)):
             raise ConfigurationError("an empty star needs a new checkpoint, or it would miss sales")
         clean_install(star)
-    replay(spark, source, keep_star, star, checkpoint)
-    facts = facts_with(star, _MEMBER_LABELS).where(F.col(FEED) == MESSAGE_FEED)
+    replay(spark, source, keep_star, star, checkpoint, feed)
+    facts = facts_with(star, _MEMBER_LABELS).where(F.col(FEED) == feed)
     return facts.selectExpr(f"{POSITION} AS msg_offset", *_SALE, *_MEMBER_LABELS)
 
 
@@ -103,6 +110,7 @@ def stream_stored_star_append(
     source: Location,
     target: Location | None = None,
     checkpoint: str | None = None,
+    feed: str = MESSAGE_FEED,
 ) -> DataFrame:
     """Stream the messages into a copy of the stored star; say which members each one created.
 
@@ -110,9 +118,9 @@ def stream_stored_star_append(
     """
     stored, star = open_warehouse(spark, source), open_stream_target(spark, target, checkpoint)
     star.copy_from(stored, *STAR_TABLES)
-    replay(spark, source, _keep_star_and_names, star, checkpoint)
+    replay(spark, source, _keep_star_and_names, star, checkpoint, feed)
 
-    of_feed = F.col(FEED) == MESSAGE_FEED
+    of_feed = F.col(FEED) == feed
     messages = star.read(NAMED_MEMBERS).where(of_feed).withColumnRenamed("msg_offset", POSITION)
     report = with_surrogate_ids(messages, stored, [OUTLET, VENDOR])
     for dimension in DIMENSIONS:
