@@ -10,7 +10,10 @@ from tests.support import duck
 from tests.support.rows import add_rows, sale, stage
 from tests.support.spark import plan_of, rows_of
 from tillstar import check_sql
-from tillstar.model.star import CALENDAR, FACTS, ITEM
+from tillstar.errors import BadInputError, SchemaError
+from tillstar.jobs import JOBS
+from tillstar.model.star import CALENDAR, FACTS, ITEM, STAGING
+from tillstar.model.table import Table
 from tillstar.plans.loads.exports import WIDE_SALES, sales_wide_export
 from tillstar.plans.reports import items
 from tillstar.plans.reports.monthly_upsert import MONTHLY_MART, monthly_mart_upsert
@@ -70,6 +73,40 @@ def test_an_upsert_rewrites_only_its_months_and_counts_once(spark, delivery, tar
     assert set(february.iterdir()) == february_files
 
 
+def test_three_deliveries_into_staging_each_applied_twice_equal_a_rebuild(spark, delivery, target):
+    for start, sale_date in ((10, "3/9/2024"), (20, "2/1/2024"), (30, "3/9/2024")):
+        stage(delivery, sale(sale_date=sale_date), sale(sale_date="5/1/2024"), start=start)
+        for _ in range(2):
+            upserted = rows_of(monthly_mart_upsert(spark, delivery, target))
+    assert upserted == rows_of(monthly_mart_upsert(spark, delivery))
+    assert [row[1:4] for row in upserted] == [(2, 10, 2), (3, 28, 6), (4, 9, 2), (5, 27, 6)]
+
+
+def test_an_upsert_refuses_other_sales_under_recorded_positions(spark, delivery, target, tmp_path):
+    monthly_mart_upsert(spark, delivery, target)
+    other = ParquetWarehouse(spark, str(tmp_path / "other"))
+    stage(other, sale(total_amount="5"))
+    with pytest.raises(BadInputError, match="sales of 2024-3"):
+        monthly_mart_upsert(spark, other, target)
+    assert rows_of(monthly_mart_upsert(spark, other, target, "web shop"))[1][:3] == (2024, 3, 15)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("yearly_sales_analysis", FACTS),
+        ("period_revenue_comparison", FACTS),
+        ("staging_column_profile", STAGING),
+    ],
+)
+def test_a_missing_column_fails_a_report(spark, source, job, table):
+    add_rows(source, CALENDAR.table, [])
+    columns = {name.replace("total_", ""): table.columns[name] for name in table.required}
+    add_rows(source, Table(table.name, columns), [{}])
+    with pytest.raises(SchemaError, match="no column total_amount"):
+        JOBS[job](spark, source.folder)
+
+
 def test_an_upsert_restores_a_month_that_the_mart_lacks(spark, delivery):
     namespace = f"marts_{uuid.uuid4().hex}"
     monthly_mart_upsert(spark, delivery, f"catalog:{namespace}")

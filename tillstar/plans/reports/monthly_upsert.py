@@ -1,21 +1,26 @@
 """A monthly mart that takes in deliveries without going back to the facts.
 
-What each delivery adds to each month is recorded once, and a month's row is the sum of its
-contributions. Rewriting a month therefore always gives the same row, so an upsert that is
-repeated, or that broke off at any point, comes out right.
+Each contribution to a month is recorded with its feed and its range of ``load_seq``, and a month's
+row is the sum of its contributions. Only staging rows outside the recorded ranges are added, so
+staging may keep growing, and an upsert that is repeated or broke off at any point comes out right.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillstar.errors import BadInputError
 from tillstar.functions.records import typed_records
 from tillstar.model.record import BIGINT, INT, REVENUE, TEXT
+from tillstar.model.star import DIGEST, FEED
 from tillstar.model.table import Table
+from tillstar.operators.joins import lookup
 from tillstar.operators.measures import average_check, rolled_up, sales_per
 from tillstar.plans.loads.star import STAGING_FEED, read_staging
 from tillstar.plans.reports.periods import MONTHLY_SALES, daily_sales
+from tillstar.runtime import checkpoint
 from tillstar.sources.locations import Location, open_target, open_warehouse
 from tillstar.sources.warehouse import Warehouse
 
@@ -26,14 +31,18 @@ MONTHLY_MART = Table("monthly_sales", MONTHLY_SALES.table.columns, partition_by=
 CONTRIBUTIONS = Table(
     "monthly_sales_contributions",
     {
-        "delivery": TEXT,
+        FEED: TEXT,
         "year_num": INT,
         "month_num": INT,
         "order_count": BIGINT,
         "amount_count": BIGINT,
         "total_quantity": BIGINT,
         "total_revenue": REVENUE,
+        "first_seq": BIGINT,
+        "last_seq": BIGINT,
+        "checksum": T.DecimalType(38),
     },
+    optional=("first_seq", "last_seq", "checksum"),
 )
 
 
@@ -41,21 +50,38 @@ def _month_of(date: str) -> list[Column]:
     return [F.year(date).alias("year_num"), F.month(date).alias("month_num")]
 
 
-def upsert_months(marts: Warehouse, delivery: str, months: DataFrame) -> None:
-    """Add a delivery's monthly totals to the mart, rewriting only the months that it touches.
-
-    A month that an interrupted upsert left out of the mart is written too.
-    """
-    marts.create(CONTRIBUTIONS)
-    is_delivery = F.col("delivery") == delivery
-    unrecorded = months.join(marts.read(CONTRIBUTIONS).where(is_delivery), _MONTH, "left_anti")
-    marts.append(CONTRIBUTIONS, unrecorded.withColumn("delivery", F.lit(delivery)))
-
-    totals = rolled_up(marts.read(CONTRIBUTIONS), *_MONTH, touched=F.bool_or(is_delivery))
+def _unrecorded(sales: DataFrame, contributions: DataFrame) -> DataFrame:
+    """Per month, the contribution of the sales outside the range that is recorded for it."""
+    recorded = contributions.groupBy(*_MONTH).agg(
+        F.min("first_seq").alias("low"),
+        F.max("last_seq").alias("high"),
+        F.sum("checksum").alias("recorded_checksum"),
+    )
+    dated = lookup(sales.select("*", *_month_of("sale_date")), recorded, _MONTH, "load_seq")
+    parts = sales_per(
+        dated,
+        *_MONTH,
+        F.expr("if(load_seq BETWEEN low AND high, recorded_checksum, NULL) AS expected"),
+        first_seq=F.min("load_seq"),
+        last_seq=F.max("load_seq"),
+        checksum=F.sum(F.xxhash64("load_seq", DIGEST).cast("decimal(28)")),
+    )
+    parts = checkpoint(parts)
+    if changed := parts.where("checksum != expected").first():
+        raise BadInputError(
+            f"the sales of {changed.year_num}-{changed.month_num} from load_seq {changed.first_seq}"
+            " on are not those that were added; another staging table needs a feed of its own"
+        )
+    return parts.where("expected IS NULL")
+
+
+def upsert_months(marts: Warehouse, feed: str, months: DataFrame) -> None:
+    """Record a feed's new monthly totals, and rewrite the months whose row is missing or stale."""
+    marts.append(CONTRIBUTIONS, months.withColumn(FEED, F.lit(feed)))
+    totals = rolled_up(marts.read(CONTRIBUTIONS), *_MONTH)
+    rows = MONTHLY_MART.conform(totals.withColumn("avg_transaction_value", average_check()))
     if marts.exists(MONTHLY_MART):
-        present = marts.read(MONTHLY_MART).selectExpr(*_MONTH, "true AS present")
-        totals = totals.join(present, _MONTH, "left").where("touched OR present IS NULL")
-    rows = totals.withColumn("avg_transaction_value", average_check())
+        rows = checkpoint(rows.subtract(MONTHLY_MART.conform(marts.read(MONTHLY_MART))))
     marts.replace_partitions(MONTHLY_MART, rows)
 
 
@@ -63,21 +89,24 @@ def monthly_mart_upsert(
     spark: SparkSession,
     source: Location,
     target: Location | None = None,
-    delivery: str = STAGING_FEED,
+    feed: str = STAGING_FEED,
 ) -> DataFrame:
     """Bring the monthly mart up to date with staging and say what happened to each month.
 
-    An absent mart is first built from the stored facts. Each delivery needs a name of its own.
+    An absent mart is first built from the stored facts. ``feed`` names the staging table, and
+    stays the same for all deliveries into it.
     """
     marts = open_target(spark, target, "monthly-mart")
+    marts.create(CONTRIBUTIONS)
     if not marts.exists(MONTHLY_MART):
-        days = daily_sales(open_warehouse(spark, source))
-        upsert_months(marts, _OPENING_BALANCE, rolled_up(days, *_month_of("full_date")))
+        months = rolled_up(daily_sales(open_warehouse(spark, source)), *_month_of("full_date"))
+        opened = marts.read(CONTRIBUTIONS).where(F.col(FEED) == _OPENING_BALANCE)
+        upsert_months(marts, _OPENING_BALANCE, months.join(opened, _MONTH, "left_anti"))
     records = typed_records(read_staging(spark, source))
     sales = records.where("buyer_id IS NOT NULL AND sale_date IS NOT NULL")
-    upsert_months(marts, delivery, sales_per(sales, *_month_of("sale_date")))
+    is_delivery = F.col(FEED) == feed
+    upsert_months(marts, feed, _unrecorded(sales, marts.read(CONTRIBUTIONS).where(is_delivery)))
 
-    is_delivery = F.col("delivery") == delivery
     action = (
         F.when(F.bool_and(is_delivery), "inserted")
         .when(F.bool_or(is_delivery), "updated")
