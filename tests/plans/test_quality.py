@@ -5,11 +5,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.odd_tables import write_empty_tables
-from tests.support.rows import add_rows
+from tests.support.rows import add_rows, sale, stage
 from tests.support.spark import rows_of, values_of
 from tillstar.errors import ConfigurationError, IntegrityError, ReconciliationError, SchemaError
-from tillstar.model.star import BUYER, FACTS, OUTLET
-from tillstar.plans.quality.repairs import outlet_duplicate_repair, star_compaction
+from tillstar.model.star import BUYER, FACTS, OUTLET, STAGING
+from tillstar.plans.loads.star import load_star
+from tillstar.plans.quality.repairs import (
+    fact_replay_repair,
+    outlet_duplicate_repair,
+    star_compaction,
+)
 from tillstar.plans.quality.star_audits import assert_keys_hold, star_row_counts
 
 OUTLETS = [(1, "Twin", ""), (2, "Twin", None), (3, "Twin", "Ash"), (4, "", None), (5, "", None)]
@@ -73,3 +78,9 @@ def test_a_copy_that_differs_from_its_source_is_noticed(spark, star, target, mon
     monkeypatch.setattr(target, "overwrite", lambda table, rows: write(table, rows.replace(99, 98)))
     with pytest.raises(ReconciliationError, match="fact_transactions"):
         star_compaction(spark, star, target)
+
+
+def test_equal_sales_from_different_positions_are_not_taken_for_a_replay(spark, star):
+    stage(star, sale(), sale())
+    load_star(star.read(STAGING), star)
+    assert values_of(fact_replay_repair(spark, star), "trans_id") == [2]

@@ -5,16 +5,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.rows import message, messages
-from tests.support.spark import rows_of, values_of
+from tests.support.spark import rows_of, shuffle_files, values_of
 from tillstar.errors import ConfigurationError
-from tillstar.model.star import FACTS, VENDOR
+from tillstar.model.star import BUYER, FACTS, POSITION, VENDOR
 from tillstar.plans.quality.repairs import star_compaction
 from tillstar.sources.catalog import CatalogWarehouse
 from tillstar.sources.database import DatabaseWarehouse
+from tillstar.sources.messages import MESSAGES
 from tillstar.sources.warehouse import ParquetWarehouse
-from tillstar.streaming.counters import TOTALS, totals_sink
+from tillstar.streaming.aggregates import keep_top_item_names
+from tillstar.streaming.counters import PROGRESS, TOTALS, keep_progress, totals_sink
+from tillstar.streaming.dimensions import keep_buyers
+from tillstar.streaming.records import keep_unique_messages
 from tillstar.streaming.replay import replay_messages
-from tillstar.streaming.sinks import member_sink
+from tillstar.streaming.sinks import OUTCOMES, QUARANTINE, member_sink
 from tillstar.streaming.star import keep_star, stream_star_load
 
 
@@ -75,7 +79,7 @@ def test_a_stream_sees_its_own_writes_in_any_warehouse(spark, kind):
 
 
 def test_a_stream_goes_on_in_a_compacted_copy_of_its_star(spark, stream, tmp_path):
-    stream.log.publish(messages(spark, [message(vendor_name="B")]))
+    stream.log.publish(messages(spark, ["{}", message(vendor_name="B")], start=-1))
     stream.run(keep_star)
     compacted = ParquetWarehouse(spark, str(tmp_path / "compacted"))
     star_compaction(spark, stream.target, compacted)
@@ -84,4 +88,46 @@ def test_a_stream_goes_on_in_a_compacted_copy_of_its_star(spark, stream, tmp_pat
     replace(stream, target=compacted).run(keep_star)
     assert values_of(compacted.read(FACTS), "trans_id") == [1, 2, 3]
     assert rows_of(compacted.read(VENDOR.table), "vendor_id", "vendor_name") == [(1, "B"), (2, "A")]
-    assert rows_of(compacted.read(TOTALS), "processed", "errors") == [(3, 0)]
+    assert rows_of(compacted.read(TOTALS), "processed", "errors") == [(3, 1)]
+    assert values_of(compacted.read(QUARANTINE), "payload") == ["{}"]
+    assert values_of(compacted.read(OUTCOMES), "msg_offset") == [-1, 0, 1, 2]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 4])
+def test_batches_of_any_number_of_files_keep_the_offset_order(
+    spark, stream, monkeypatch, files_per_batch
+):
+    monkeypatch.setattr("tillstar.sources.messages._MIN_FILE_BYTES", 100_000)
+    sent = messages(spark, [message(buyer_id=1 + n // 70) for n in range(300)]).repartition(5)
+    replace(stream.log, min_segments=2).publish(sent)
+    assert len(stream.log.read().inputFiles()) == 6
+    stream = replace(stream, log=replace(stream.log, files_per_batch=files_per_batch))
+    stream.run(keep_buyers)
+    replace(stream, checkpoint=f"{stream.checkpoint}-progress").run(keep_progress)
+    assert values_of(stream.target.read(BUYER.table), POSITION) == [0, 70, 140, 210, 280]
+    assert values_of(stream.target.read(PROGRESS), "msg_offset") == [99, 199, 299]
+
+
+def test_another_log_under_used_offsets_is_refused_until_it_has_a_feed(spark, source, target):
+    source.overwrite(MESSAGES, messages(spark, ["{}"]))
+    stream_star_load(spark, source, target)
+    source.overwrite(MESSAGES, messages(spark, [message()]))
+    with pytest.raises(StreamingQueryException, match="position 0 of feed messages"):
+        stream_star_load(spark, source, target)
+    assert target.read(BUYER.table).isEmpty()
+    assert values_of(stream_star_load(spark, source, target, feed="web shop"), "msg_offset") == [0]
+
+
+@pytest.mark.parametrize("job", [keep_unique_messages, keep_top_item_names])
+def test_a_batch_shuffles_no_more_for_the_history_before_it(spark, stream, job):
+    shuffled = []
+    with stream.running(job) as catch_up:
+        for first in range(1000, 3000, 100):
+            sent = (message(item_id=n, item_name=uuid.uuid4().hex) for n in range(first, first + 100))
+            segment = stream.log.publish_gradually(messages(spark, sent, first).coalesce(1))
+            before = shuffle_files(spark)
+            list(segment)
+            catch_up()
+            new = (size for name, size in shuffle_files(spark).items() if name not in before)
+            shuffled.append(sum(new))
+    assert 0 < max(shuffled[-5:]) < 1.25 * max(shuffled[:5])

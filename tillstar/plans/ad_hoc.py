@@ -11,27 +11,14 @@ import re
 from pyspark.sql import DataFrame
 
 from tillstar.model.record import FIELDS
-from tillstar.model.star import DIMENSIONS, FACTS, STAGING, STAR_TABLES
-from tillstar.plans.loads.intake import PUBLISHED_FILES, STAGED_FILES
-from tillstar.plans.loads.staging import REJECTED_FILES
-from tillstar.plans.loads.star import STAGING_QUARANTINE
-from tillstar.plans.reports.refresh import MARTS
+from tillstar.model.star import DIMENSIONS, FACTS
+from tillstar.plans.tables import TABLES
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.aggregates import LIVE_ITEM_SUMMARY, LIVE_MONTHLY_SALES, LIVE_TOP_ITEM_NAMES
-from tillstar.streaming.counters import PROGRESS, TOTALS
-from tillstar.streaming.sinks import OUTCOMES, QUARANTINE
 
-_TABLES = (
-    *STAR_TABLES,
-    *(mart.table for mart in MARTS),
-    *(STAGING, STAGED_FILES, REJECTED_FILES, STAGING_QUARANTINE),
-    *(PUBLISHED_FILES, QUARANTINE, OUTCOMES, PROGRESS, TOTALS),
-    *(LIVE_MONTHLY_SALES, LIVE_TOP_ITEM_NAMES, LIVE_ITEM_SUMMARY),
-)
 # A top list may also be called by its number, as in top10_items_report.
 _BY_NAME = {
     name: table
-    for table in _TABLES
+    for table in TABLES
     for name in (table.name, table.name.replace("top_ten", "top10").replace("top_five", "top5"))
 }
 

@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import ConfigurationError, ReconciliationError
 from tillstar.model.record import BIGINT
-from tillstar.model.star import FACTS, ITEM, OUTLET, SALE_COLUMNS, STAR_TABLES, VENDOR, Dimension
+from tillstar.model.star import (
+    FACTS,
+    ITEM,
+    LINEAGE,
+    OUTLET,
+    SALE_COLUMNS,
+    STAR_TABLES,
+    VENDOR,
+    Dimension,
+)
 from tillstar.model.table import Table
 from tillstar.operators.joins import lookup
 from tillstar.operators.measures import sales_per
 from tillstar.operators.members import ids_by_natural_key, naming_a_member
 from tillstar.operators.survivors import first_per_key
 from tillstar.plans.quality.star_audits import count_rows
+from tillstar.plans.tables import TABLES
 from tillstar.runtime import run_together
 from tillstar.sources.locations import Location, open_target, open_warehouse
 from tillstar.sources.warehouse import Warehouse
@@ -34,7 +44,7 @@ def _rewrite(
     table: Table, rows: DataFrame, star: Warehouse, repaired: Warehouse, changed: str | None = None
 ) -> None:
     """Write a new version of a table, and fail if it differs in more than the changed column."""
-    kept = ", ".join(name for name in table.required if name != changed)
+    kept = ", ".join(name for name in table.columns if name != changed)
 
     def fingerprint(warehouse: Warehouse) -> Row:
         checksum = f"sum(CAST(xxhash64({kept}) AS DECIMAL(28, 0))) AS checksum"
@@ -106,12 +116,13 @@ def fact_replay_repair(
 ) -> DataFrame:
     """Of facts that differ only in their id, keep the lowest; return those that were dropped.
 
-    This undoes a load that another tool ran twice. It also drops a real second purchase of the
-    same thing on the same visit, so look at the result before putting the copy to use.
+    This undoes a load that another tool ran twice. Facts from different feeds or positions are
+    different sales and all stay. Those without such lineage can only be compared by content, so
+    that a real second purchase on the same visit goes too; look before putting the copy to use.
     """
     star, repaired = _open_both(spark, source, target)
     facts = star.read(FACTS)
-    repaired.overwrite(FACTS, first_per_key(facts, SALE_COLUMNS, "trans_id"))
+    repaired.overwrite(FACTS, first_per_key(facts, [*SALE_COLUMNS, *LINEAGE], "trans_id"))
     return facts.join(repaired.read(FACTS), "trans_id", "left_anti").select(*FACTS.required)
 
 
@@ -121,13 +132,16 @@ def star_compaction(
     """Copy the star into few, large files in key order, and return the verified row counts.
 
     Every micro-batch adds small files, which each later batch has to open. Key order also lets a
-    reader skip to an id, as an index would.
+    reader skip to an id, as an index would. Quarantines, ledgers, marts and the other tables
+    beside the star are copied too, so that loads can go on in the copy.
     """
     star, compacted = _open_both(spark, source, target)
     star.require(*STAR_TABLES)
 
     def compact(table: Table) -> None:
-        _rewrite(table, star.read(table).orderBy(table.primary_key), star, compacted)
+        rows, key = star.read(table), table.primary_key or "msg_offset"
+        rows = rows.orderBy(key) if key in table.columns else rows.hint("rebalance")
+        _rewrite(table, rows, star, compacted)
 
-    run_together(spark, (partial(compact, table) for table in STAR_TABLES))
+    run_together(spark, (partial(compact, table) for table in TABLES if star.exists(table)))
     return count_rows(compacted)
