@@ -8,6 +8,7 @@ from tests.support.spark import rows_of
 from tillstar.plans.loads.intake import PUBLISHED_FILES
 from tillstar.plans.loads.publishing import publish_exports
 from tillstar.sources.messages import FolderLog
+from tillstar.streaming.receiving import topic_publish_resume
 
 
 def test_records_become_objects_under_their_own_files_header(tmp_path, target):
@@ -15,6 +16,7 @@ def test_records_become_objects_under_their_own_files_header(tmp_path, target):
         "b.csv": 'x,y\n"",\nshort\n1,2,surplus\n',
         "Z.csv": "x,y,x\n1,Ёж,3\n4,5",
         "c.csv": "x",
+        "d.csv": "",
     }
     log = FolderLog.inside(target)
     assert publish_exports(write_files(tmp_path / "in", contents), log, target) == 5
@@ -29,7 +31,7 @@ def test_records_become_objects_under_their_own_files_header(tmp_path, target):
     ]
     assert "Ёж" in sent[0][1]
     counts = rows_of(target.read(PUBLISHED_FILES), "file_name", "record_count")
-    assert counts == [("Z.csv", 2), ("b.csv", 3), ("c.csv", 0)]
+    assert counts == [("Z.csv", 2), ("b.csv", 3), ("c.csv", 0), ("d.csv", 0)]
 
 
 def test_a_publisher_that_failed_after_sending_does_not_send_again(tmp_path, target):
@@ -40,3 +42,16 @@ def test_a_publisher_that_failed_after_sending_does_not_send_again(tmp_path, tar
     publish_exports(folder, log, target)
     assert rows_of(log.read(), "msg_offset", "payload") == [(1, '{"x":"1"}'), (2, '{"x":"2"}')]
     assert publish_exports(folder, log, target) == 0
+
+
+def test_resends_through_a_topic_vanish_and_repeated_records_stay(spark, tmp_path, target):
+    contents = {"a.csv": "id\n1\n1\n", "b.csv": "id\n1\n2\n", "c.CSV": "id\n3\n"}
+    folder = write_files(tmp_path / "in", contents)
+    for _ in range(2):
+        kept = topic_publish_resume(spark, folder, target.folder)
+        assert rows_of(kept, "message_no", "file_name", "topic_offset", "id") == [
+            (1, "a.csv", 0, "1"),
+            (2, "a.csv", 1, "1"),
+            (3, "b.csv", 4, "1"),
+            (4, "b.csv", 5, "2"),
+        ]
