@@ -24,15 +24,20 @@ from tillstar.model.table import Table
 from tillstar.plans.ad_hoc import run_sql
 from tillstar.plans.loads.intake import PUBLISHED_FILES
 from tillstar.plans.loads.publishing import publish_exports
+from tillstar.plans.loads.rollback import withdraw_file
 from tillstar.plans.loads.staging import stage_exports, stage_table
 from tillstar.plans.loads.star import STAGING_FEED, load_new_rows, load_star_strictly, read_staging
+from tillstar.plans.loads.syncing import sync_staging
 from tillstar.plans.quality.star_audits import assert_keys_hold, count_rows
 from tillstar.plans.reports.refresh import control_totals, refresh_marts
 from tillstar.session import build_session
 from tillstar.sources.locations import Location, open_warehouse
-from tillstar.sources.messages import FolderLog, KafkaLog, MessageLog
+from tillstar.sources.messages import FolderLog, MessageLog
+from tillstar.sources.topics import KafkaLog
 from tillstar.sources.warehouse import ParquetWarehouse, Warehouse
+from tillstar.streaming.redrive import redrive
 from tillstar.streaming.runner import MESSAGE_FEED, Stream
+from tillstar.streaming.sinks import REDRIVES, of_feed
 from tillstar.streaming.star import clean_install
 
 
@@ -77,7 +82,7 @@ def _show_or_save(rows: DataFrame, args: Namespace) -> None:
 
 def _stage(places: Places, args: Namespace) -> None:
     """Append a folder's new CSV exports to the staging table."""
-    stage_exports(args.folder, places.warehouse(args.target), args.abort)
+    stage_exports(args.folder, places.warehouse(args.target), args.abort, args.pattern)
 
 
 def _stage_table(places: Places, args: Namespace) -> None:
@@ -87,6 +92,26 @@ def _stage_table(places: Places, args: Namespace) -> None:
     stage_table(source.read(Table(args.table, columns)), args.table, places.warehouse(args.target))
 
 
+def _sync(places: Places, args: Namespace) -> None:
+    """Append to staging what is new in another tool's growing table of the 50 fields."""
+    source, target = places.warehouse(args.source), places.warehouse(args.target)
+    pulled = sync_staging(places.spark, source, target, args.table)
+    _show(pulled.groupBy("pull_no").count().orderBy("pull_no", ascending=False))
+
+
+def _withdraw(places: Places, args: Namespace) -> None:
+    """Take a wrongly loaded file out of the star."""
+    staging = read_staging(places.spark, places.warehouse(args.source))
+    withdraw_file(star := places.warehouse(args.star), staging, args.file, args.feed)
+    _show(count_rows(star))
+
+
+def _redrive(places: Places, args: Namespace) -> None:
+    """Load the quarantined messages that are sales once their values are cut to fit."""
+    redrive(star := places.warehouse(args.star), args.feed)
+    _show(of_feed(star, REDRIVES, args.feed).groupBy("recovered").count())
+
+
 def _load(places: Places, args: Namespace) -> None:
     """Add the staged sales and their members to the star."""
     if args.abort and not args.strict:
@@ -129,7 +154,7 @@ def _reset(places: Places, args: Namespace) -> None:
 def _publish(places: Places, args: Namespace) -> None:
     """Publish each record of a folder's new CSV exports as a JSON message."""
     ledger = places.warehouse(args.ledger)
-    sent = publish_exports(args.folder, places.log(args.log), ledger)
+    sent = publish_exports(args.folder, places.log(args.log), ledger, args.pattern)
     _show(ledger.read(PUBLISHED_FILES).orderBy("last_position", ascending=False))
     print(f"{sent} messages sent")
 
@@ -151,7 +176,8 @@ def _run(places: Places, args: Namespace) -> None:
     if args.job not in JOBS:
         raise ConfigurationError(f"there is no job {args.job}; `tillstar jobs` lists them")
     job = JOBS[args.job]
-    given = {"target": args.target and places.location(args.target), "checkpoint": args.checkpoint}
+    given = {name: getattr(args, name) for name in ("checkpoint", "feed", "pattern")}
+    given["target"] = args.target and places.location(args.target)
     options = {name: value for name, value in given.items() if value}
     if unknown := sorted(options.keys() - inspect.signature(job).parameters.keys()):
         raise ConfigurationError(f"{args.job} takes no --{unknown[0]}")
@@ -199,24 +225,30 @@ def _parser() -> ArgumentParser:
     stage = add("stage", _stage, "folder", "target")
     stage.add_argument("--abort", action="store_true", help="stop at the first malformed file")
     add("stage-table", _stage_table, "source", "table", "target")
+    add("sync", _sync, "source", "table", "target")
     load = add("load", _load, "source", "star")
     load.add_argument("--strict", action="store_true", help="quarantine rows with a bad value")
     load.add_argument("--abort", action="store_true", help="fail instead of quarantining")
-    load.add_argument("--feed", default=STAGING_FEED, help=feed_help)
+    for own in (load, add("withdraw", _withdraw, "source", "star", "file")):
+        own.add_argument("--feed", default=STAGING_FEED, help=feed_help)
     add("marts", _marts, "star", "target")
     add("audit", _audit, "star")
     add("copy", _copy, "star", "target")
     add("reset", _reset, "star")
-    add("publish", _publish, "folder", "log", "ledger")
+    publish = add("publish", _publish, "folder", "log", "ledger")
     add("peek", _peek, "log").add_argument("--rows", type=int, default=5, help="how many to show")
     stream = add("stream", _stream, "log", "target", "checkpoint")
     stream.add_argument("--keep", choices=STREAM_JOBS, default="star", help="what to keep current")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '30 seconds'")
-    stream.add_argument("--feed", default=MESSAGE_FEED, help=feed_help)
+    for own in (stream, add("redrive", _redrive, "star")):
+        own.add_argument("--feed", default=MESSAGE_FEED, help=feed_help)
     stream.add_argument("--files-per-batch", type=int, help="work off a folder's backlog in parts")
     run = add("run", _run, "job", "source")
     run.add_argument("--target", help="where the job keeps its tables; scratch space by default")
     run.add_argument("--checkpoint", help="a folder from which a stream job can be resumed")
+    run.add_argument("--feed", help=feed_help)
+    for own in (stage, publish, run):
+        own.add_argument("--pattern", help="a wildcard that chooses among the folder's files")
     for own in (run, add("sql", _sql, "warehouse", "query")):
         own.add_argument("--rows", type=int, default=50, help="how many rows to show")
         own.add_argument("--output", help="save the whole result in this new Parquet folder")

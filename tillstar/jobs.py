@@ -7,7 +7,16 @@ from collections.abc import Callable
 
 from tillstar.plans.analytics import assortment, estimates, identity, trends
 from tillstar.plans.learning import demand, forecast, pet_types, recommendations, segments
-from tillstar.plans.loads import chains, dimensions, exports, publishing, staging, star
+from tillstar.plans.loads import (
+    chains,
+    dimensions,
+    exports,
+    history,
+    publishing,
+    rollback,
+    staging,
+    star,
+)
 from tillstar.plans.quality import reconciliation, repairs, staging_checks, star_audits
 from tillstar.plans.reports import (
     agents,
@@ -19,7 +28,7 @@ from tillstar.plans.reports import (
     refresh,
     vendors,
 )
-from tillstar.streaming import aggregates, counters, records, recovery
+from tillstar.streaming import aggregates, counters, receiving, records, recovery, redrive
 from tillstar.streaming import dimensions as stream_dimensions
 from tillstar.streaming import star as stream_star
 
@@ -30,6 +39,8 @@ JOBS_BY_TOPIC = {
         star.star_batch_load,
         star.snowflake_strict_load,
         star.star_incremental_load,
+        rollback.delivery_rollback,
+        history.item_version_history,
         dimensions.dim_vendor_build,
         dimensions.dim_outlet_build,
         dimensions.dim_buyer_build,
@@ -44,6 +55,7 @@ JOBS_BY_TOPIC = {
         chains.csv_to_marts_run,
         chains.csv_to_stream_star_run,
         exports.sales_wide_export,
+        exports.star_csv_export,
         exports.database_fact_transfer,
     ),
     "Reports": (
@@ -95,6 +107,8 @@ JOBS_BY_TOPIC = {
         stream_star.stream_star_load,
         stream_star.stream_stored_star_append,
         recovery.stream_star_restart,
+        redrive.quarantine_redrive,
+        receiving.topic_publish_resume,
         records.stream_clean_records,
         records.stream_message_outcomes,
         records.stream_resend_dedup,
