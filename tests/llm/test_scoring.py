@@ -45,7 +45,8 @@ def katz_by_hand(texts):
 
     def probability(gram):
         if gram in counts:
-            return (counts[gram] - taken[len(gram)][min(counts[gram], 5)] / UNIT) / totals[gram[:-1]]
+            discount = taken[len(gram)][min(counts[gram], 5)] / UNIT
+            return (counts[gram] - discount) / totals[gram[:-1]]
         return weight(gram[:-1]) * (probability(gram[1:]) if gram[1:] else 1)
 
     return probability
@@ -84,7 +85,7 @@ def fitted(spark):
 
 def test_split_words_busy_shards_and_odd_rows_change_no_score(fitted):
     corpus, model = fitted
-    assert model.replicas and model.placement.is_split(np.arange(3, 30)).sum() > 5
+    assert model.placement.replicas and model.placement.is_split(np.arange(3, 30)).sum() > 5
     by_hand, rows = katz_by_hand([text for _, text in TRAINING]), TRAINING + HELD_OUT
     expected = nulls_first((n, len(tokens_of(text)), score(text, by_hand)) for n, text in rows)
     found = rows_of(score_documents(corpus, model), "doc_id", "n_tokens", "score")
@@ -112,7 +113,8 @@ def test_without_training_text_every_token_is_the_unknown_word(spark):
 
 
 def test_discounts_are_good_turing_where_that_is_a_discount():
-    estimates = [r - taken / UNIT for r, taken in enumerate(good_turing([0, 1000, 250, 100, 90, 63]))]
+    discounts = good_turing([0, 1000, 250, 100, 90, 63])
+    estimates = [r - taken / UNIT for r, taken in enumerate(discounts)]
     assert estimates == pytest.approx([0, 0.5, 1.2, 3 - 0.8, 3.5], abs=1 / UNIT)
 
 

@@ -123,26 +123,26 @@ def per_shard(
 ) -> DataFrame:
     """Shuffle cells to their shards and call ``work(shard, arrivals)`` for each.
 
-    Records arrive in tables of bounded size, kind after kind in the order of ``layouts``. Where
-    the cells have a column ``replica``, each replica of a shard is worked on apart.
+    Records arrive in tables of bounded size, kind after kind in the order of ``layouts``. How they
+    are ordered and cut can differ when a task is retried, so what ``work`` sends to a shard must
+    depend on the records alone.
     """
 
     def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([v.as_py() for v in row] for batch in batches for row in zip(*batch.columns))
-        for (shard, _), of_shard in groupby(rows, itemgetter(0, 1)):
+        for shard, of_shard in groupby(rows, itemgetter(0)):
             arrivals = (
                 (layouts[turn], layouts[turn].unpack(chunk))
-                for turn, of_kind in groupby(of_shard, itemgetter(2))
-                for chunk in _chunks(row[3] for row in of_kind)
+                for turn, of_kind in groupby(of_shard, itemgetter(1))
+                for chunk in _chunks(row[2] for row in of_kind)
             )
             yield from work(shard, arrivals)
 
-    replica = F.col("replica") if "replica" in cells.columns else F.lit(0)
     turn = F.array_position(F.lit([layout.kind for layout in layouts]), F.col("kind")) - 1
     return (
-        cells.select("shard", replica.alias("replica"), turn.alias("turn"), "columns")
-        .repartition("shard", "replica")
-        .sortWithinPartitions("shard", "replica", "turn")
+        cells.select("shard", turn.alias("turn"), "columns")
+        .repartition("shard")
+        .sortWithinPartitions("shard", "turn")
         .mapInArrow(each_shard, schema)
     )
 

@@ -17,7 +17,7 @@ their contexts share the trigrams' tables, with ``NO_WORD`` for ``u``.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -51,11 +51,20 @@ _MAX_BUSY_SHARDS = 1000
 
 @dataclass(frozen=True)
 class Placement:
-    """Which shard holds what. Shard numbers that are equal modulo ``n_parts`` form a partition."""
+    """Which shard holds what. Shard numbers that are equal modulo ``n_parts`` form a partition.
+
+    ``replicas`` says how many tasks share the lookups in a busy shard. Its copies are numbered on
+    in steps of ``n_shards``.
+    """
 
     counts: WordCounts
     shard_tokens: int
     n_parts: int
+    replicas: dict[int, int] = field(default_factory=dict)
+
+    @property
+    def n_shards(self) -> int:
+        return (self.counts.n_tokens // (self.shard_tokens * self.n_parts) + 1) * self.n_parts
 
     def is_split(self, v: np.ndarray) -> np.ndarray:
         frequent = self.counts.counts * _PIECES_PER_SHARD > self.shard_tokens
@@ -70,8 +79,18 @@ class Placement:
         # The multiplier is 2**64 over the golden ratio, which scatters consecutive ids evenly.
         slots = (v.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 24).astype(np.int64)
         slots[split] += neighbour[split] % n_pieces
-        per_part = self.counts.n_tokens // (self.shard_tokens * self.n_parts) + 1
-        return slots % per_part * self.n_parts + self.part_of(v)
+        return slots % (self.n_shards // self.n_parts) * self.n_parts + self.part_of(v)
+
+    def copies_asked(self, requests: pa.Table, neighbour: str) -> np.ndarray:
+        """The shard of each request or, if that is busy, the copy that serves its document."""
+        shards = self.shards(requests["v"].to_numpy(), requests[neighbour].to_numpy())
+        if not self.replicas:
+            return shards
+        busy, replicas = np.array(sorted(self.replicas.items())).T
+        asking = np.flatnonzero(np.isin(shards, busy))
+        n_copies = replicas[np.searchsorted(busy, shards[asking])]
+        shards[asking] += requests["doc"].to_numpy()[asking] % n_copies * self.n_shards
+        return shards
 
 
 @dataclass(frozen=True)
@@ -99,13 +118,12 @@ class Discounts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``cells`` are the model's tables; ``replicas`` says how many tasks share a busy shard."""
+    """``cells`` are the model's tables, stored by ``kind`` and ``part``."""
 
     cells: DataFrame
     vocabulary: Vocabulary
     placement: Placement
     discounts: Discounts
-    replicas: dict[int, int]
 
 
 def fit_katz(
@@ -135,7 +153,8 @@ def fit_katz(
     sums = _stored_by_part(ngrams.select("shard", "columns").mapInArrow(add_up, CELL), n_parts)
     split = per_shard(SPLIT_CONTEXTS.among(sums), [SPLIT_CONTEXTS], _merge_split_contexts)
     cells = ngrams.union(CONTEXTS.among(sums)).union(_stored_by_part(split, n_parts))
-    return KatzModel(cells, corpus.vocabulary, placement, discounts, _replicas(cells, shard_tokens))
+    placement = replace(placement, replicas=_replicas(cells, shard_tokens))
+    return KatzModel(cells, corpus.vocabulary, placement, discounts)
 
 
 def good_turing(n_grams: Sequence[int]) -> list[int]:
@@ -161,7 +180,8 @@ def trigrams(ids: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
 
 def shortened(records: pa.Table) -> pa.Table:
     """The same records one order lower."""
-    return records.set_column(records.column_names.index("u"), "u", pa.repeat(NO_WORD, len(records)))
+    no_words = pa.repeat(NO_WORD, len(records))
+    return records.set_column(records.column_names.index("u"), "u", no_words)
 
 
 def by_order(records: pa.Table) -> dict[int, pa.Table]:
@@ -194,8 +214,8 @@ def _shard_counts(shard: int, arrivals: Arrivals, max_count: int) -> Iterator[pa
     for n, ngrams in orders.items():
         counts = ngrams["count"].to_numpy()
         n_grams = np.bincount(counts[counts <= max_count])
-        tally = {"n": np.full_like(n_grams, n), "count": np.arange(len(n_grams)), "n_grams": n_grams}
-        yield _TALLIES.pack(pa.table(tally), shard)
+        tally = [np.full_like(n_grams, n), np.arange(len(n_grams)), n_grams]
+        yield _TALLIES.pack(pa.table(tally, _TALLIES.names), shard)
 
 
 def _context_sums(

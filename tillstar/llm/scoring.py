@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -61,34 +61,32 @@ def score_documents(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
     )
     with scratch_folder(documents.sparkSession, "scoring") as scratch:
         parts = range(model.placement.n_parts)
-        terms = [stored(_terms(corpus, model, part), scratch) for part in parts]
-        scores = per_shard(reduce(DataFrame.union, terms), [_TERMS], _add_up, "doc long, score double")
+        terms = reduce(DataFrame.union, (stored(_terms(corpus, model, n), scratch) for n in parts))
+        scores = per_shard(terms, [_TERMS], _add_up, "doc long, score double")
         return stored(documents.join(scores, "doc").drop("doc"))
 
 
 def _terms(corpus: EncodedCorpus, model: KatzModel, part: int) -> DataFrame:
     """The documents' terms for the tokens that one partition of the model answers."""
     known = {"placement": model.placement, "discounts": model.discounts}
-    tables = model.cells.where(F.col("part") == part).drop("part")
+    tables = _with_copies(model.cells.where(F.col("part") == part).drop("part"), model.placement)
     tokens = corpus.blocks.mapInArrow(partial(_send_tokens, part=part, **known), CELL)
-    at_ngrams = _meeting(NGRAMS.among(tables).union(CONTEXTS.among(tables)), tokens, model.replicas)
+    at_ngrams = NGRAMS.among(tables).union(CONTEXTS.among(tables)).union(tokens)
     visits = per_shard(at_ngrams, [NGRAMS, CONTEXTS, _TOKENS, _TERMS], partial(_back_off, **known))
     return per_shard(
-        _meeting(SPLIT_CONTEXTS.among(tables), visits, model.replicas),
+        SPLIT_CONTEXTS.among(tables).union(visits),
         [SPLIT_CONTEXTS, _VISITS, _TERMS],
         partial(_visit_split_contexts, discounts=model.discounts),
     )
 
 
-def _meeting(tables: DataFrame, requests: DataFrame, replicas: dict[int, int]) -> DataFrame:
-    """The cells of both. Every replica of a busy shard gets its tables and some of its requests."""
-    if not replicas:
-        return tables.union(requests)
-    by_shard = F.create_map(*(F.lit(number).cast("long") for number in chain(*replicas.items())))
-    n_replicas = F.coalesce(F.try_element_at(by_shard, "shard"), F.lit(1))
-    return tables.withColumn("replica", F.explode(F.sequence(F.lit(0), n_replicas - 1))).union(
-        requests.withColumn("replica", F.pmod(F.xxhash64("columns"), n_replicas))
-    )
+def _with_copies(cells: DataFrame, placement: Placement) -> DataFrame:
+    if not placement.replicas:
+        return cells
+    replicas = ", ".join(f"{shard}L, {count}" for shard, count in placement.replicas.items())
+    last = f"shard + (nvl(try_element_at(map({replicas}), shard), 1) - 1) * {placement.n_shards}L"
+    copies = F.expr(f"explode(sequence(shard, {last}, {placement.n_shards}L))")
+    return cells.withColumn("shard", copies)
 
 
 def _send_tokens(
@@ -102,7 +100,7 @@ def _send_tokens(
         if (is_alone := tokens["v"].to_numpy() == UNKNOWN).any():
             alone, tokens = tokens.filter(is_alone), tokens.filter(~is_alone)
             yield _term_cells([_as_terms(alone, discounts.word_probability(alone["w"].to_numpy()))])
-        yield _TOKENS.pack(tokens, placement.shards(tokens["v"].to_numpy(), tokens["w"].to_numpy()))
+        yield _TOKENS.pack(tokens, placement.copies_asked(tokens, "w"))
 
 
 def _back_off(
@@ -138,8 +136,7 @@ def _back_off(
                 yield _term_cells([_as_terms(tokens, probabilities(tokens, 3))])
                 leaving = pa.concat_tables(visits)
                 visits.clear()
-                homes = placement.shards(leaving["v"].to_numpy(), leaving["u"].to_numpy())
-                yield _VISITS.pack(leaving, homes)
+                yield _VISITS.pack(leaving, placement.copies_asked(leaving, "u"))
 
 
 def _visit_split_contexts(
