@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import folding, offsets_of, pieces, split_words
@@ -108,7 +108,7 @@ def encode_corpus(
     with scratch_folder(docs.sparkSession, "vocabulary") as scratch:
         blocks = stored(texts.mapInArrow(partial(_tokenized, n_shards=n_shards), schema), scratch)
         uses = blocks.select(F.inline("uses"))
-        vocabulary = vocabulary or _learned(blocks, n_shards, scratch)
+        vocabulary = vocabulary or _learned(blocks, n_shards)
 
         entries = vocabulary.words.mapInArrow(_entry_cells, CELL)
         answers = per_shard(entries.union(uses), [_ENTRIES, _USES], _answer)
@@ -175,25 +175,28 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _learned(blocks: DataFrame, n_shards: int, scratch: str) -> Vocabulary:
+def _learned(blocks: DataFrame, n_shards: int) -> Vocabulary:
     uses = blocks.select(F.inline("uses"))
-    counted = per_shard(uses, [_USES], _count_words, "word binary, count long, shard long")
-    counted = stored(counted, scratch)
+    schema = "word binary, count long, shard long, place long"
+    counted = stored(per_shard(uses, [_USES], _count_words, schema))
     classes = counted.groupBy("count", "shard").agg(F.count("*").alias("n_words"))
     classes = running_totals(classes, [F.desc("count"), "shard"], through="n_words")
-    in_class = F.row_number().over(Window.partitionBy("count", "shard").orderBy("word"))
-    words = counted.join(classes, ["count", "shard"]).select(
-        "word", (_FIRST_WORD + F.col("through") - in_class).alias("id"), "shard"
-    )
+    own_id = F.expr(f"{_FIRST_WORD} + through - n_words + place AS id")
+    words = counted.join(stored(classes), ["count", "shard"]).select("word", own_id, "shard")
     by_count = sorted(classes.groupBy("count").sum("n_words").collect(), reverse=True)
     n_texts = blocks.select(F.explode("trains").alias("trains")).where("trains").count()
     counts, n_ids = zip((0, BOUNDARY), (n_texts, 1), *by_count)
-    return Vocabulary(stored(words), WordCounts(offsets_of(n_ids), np.array(counts)), n_shards)
+    return Vocabulary(words, WordCounts(offsets_of(n_ids), np.array(counts)), n_shards)
 
 
 def _count_words(shard: int, arrivals: Arrivals) -> Iterator[pa.RecordBatch]:
-    counts = _COUNTS.merged(uses.filter(pc.greater(uses["count"], 0)) for _, uses in arrivals)
-    yield from counts.append_column("shard", pa.repeat(shard, len(counts))).to_batches(1 << 16)
+    """The shard's training words, each with its ``place`` among those of the same count."""
+    words = _COUNTS.merged(uses.filter(pc.greater(uses["count"], 0)) for _, uses in arrivals)
+    words = words.sort_by([("count", "ascending"), ("word", "ascending")])
+    words = words.append_column("shard", pa.repeat(shard, len(words)))
+    counts = words["count"].to_numpy()
+    places = np.arange(len(words)) - np.searchsorted(counts, counts)
+    yield from words.append_column("place", pa.array(places)).to_batches(1 << 16)
 
 
 def _entry_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
