@@ -20,11 +20,6 @@ def pieces(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(bounds.tolist()))
 
 
-def rows_where(table: pa.Table, chosen: np.ndarray) -> pa.Table:
-    """``Table.filter``, but several times faster where the chosen rows are scattered."""
-    return table.take(np.flatnonzero(chosen))
-
-
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the number of values."""
     changes = np.flatnonzero(values[1:] != values[:-1]) + 1

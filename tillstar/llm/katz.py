@@ -25,7 +25,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import rows_where
 from tillstar.llm.cells import CELL, Arrivals, Layout, per_shard
 from tillstar.llm.frames import stored
 from tillstar.llm.vocabulary import (
@@ -201,8 +200,8 @@ def _block_counts(
         tokens = pa.table(trigrams(ids, np.arange(len(ids))) | {"count": np.ones_like(ids)})
         # Only n-grams of frequent words can be hot, so only those are merged before they travel.
         may_be_hot = placement.is_split(tokens["v"].to_numpy()) & placement.is_split(ids)
-        hot = NGRAMS.merged([rows_where(tokens, may_be_hot)])
-        counts = pa.concat_tables([hot, rows_where(tokens, ~may_be_hot)])
+        hot = NGRAMS.merged([tokens.filter(may_be_hot)])
+        counts = pa.concat_tables([hot, tokens.filter(~may_be_hot)])
         yield NGRAMS.pack(counts, placement.shards(counts["v"].to_numpy(), counts["w"].to_numpy()))
 
 

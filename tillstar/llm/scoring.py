@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.batches import offsets_of, rows_where
+from tillstar.llm.batches import offsets_of
 from tillstar.llm.cells import CELL, Arrivals, Layout, per_shard
 from tillstar.llm.frames import stored
 from tillstar.llm.katz import (
@@ -116,13 +116,13 @@ def _back_off(
         ngrams, contexts = tables[NGRAMS][n], tables[CONTEXTS][n]
         count = np.append(ngrams["count"].to_numpy(), 0)[NGRAMS.places(ngrams, tokens)]
         result = discounts.kept(n, count) / UNIT
-        result[count == 0] = probabilities(shortened(rows_where(tokens, count == 0)), n - 1)
+        result[count == 0] = probabilities(shortened(tokens.filter(count == 0)), n - 1)
 
         visitors = tokens.drop_columns("w").append_column("was_seen", pa.array(np.sign(count)))
         is_split = placement.is_split(tokens["v"].to_numpy())
         local = np.flatnonzero(~is_split)
         result[local] *= _context_factors(visitors.take(local), contexts, discounts)
-        visits.append(rows_where(visitors, is_split))
+        visits.append(visitors.filter(is_split))
         return result
 
     for layout, of_kind in groupby(arrivals, itemgetter(0)):
