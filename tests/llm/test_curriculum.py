@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import documents, keeps_callers_columns, table_rows
 from tests.support.rows import frame
 from tests.support.spark import rows_of, settings
-from tillstar.llm.curriculum import mix, plan_curriculum, rotating_schedules
+from tillstar.llm.curriculum import mix, plan_curriculum, rotating_schedules, training_order
 from tillstar.llm.jobs import source_mix
 
 
@@ -65,7 +65,10 @@ def test_the_training_order_follows_each_schedule_and_reruns_agree(spark):
         "falling": lambda t: 400 * (1 - (1 - t) ** 2),
         "late": lambda t: 200 * (2 * t - 1) ** 2,
     }
-    order = mix(docs, plan_curriculum(docs, weights)).select("source", "position", "doc_id").collect()
+    plan = plan_curriculum(docs, weights)
+    order = mix(docs, plan).select("source", "position", "doc_id").collect()
+    steps = rows_of(training_order(plan), "step", "doc_id")
+    assert steps == [(step, row.doc_id) for step, row in enumerate(order, start=1)]
     assert len(order) == 800 and order == sorted(order, key=lambda row: row[1:])
     for source, documents_by in demand.items():
         positions = np.array([row.position for row in order if row.source == source])

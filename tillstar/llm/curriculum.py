@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.frames import row_key, stored, unwrapped, wrapped
-from tillstar.operators.joins import lookup
 from tillstar.operators.numbering import number_rows
 from tillstar.operators.sizing import shuffle_partitions
 from tillstar.runtime import scratch_folder
 
+# What identifies a row of a plan; neither column is ever null.
+PLAN_KEYS = ["source_key", "row_key"]
+
 _WORD = r"[^\x20\x09-\x0D]+"
-_KEYS = ["source_key", "row_key"]
+_ORDER = ["position", "row_key", "source_key"]
 
 
 def rotating_schedules(docs: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def plan_curriculum(
     other. Null and wordless texts and sources without a schedule are never taken. Reruns agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    keyed = _keyed(docs, size=size).groupBy(*_KEYS, "size").agg(F.count("*").alias("n_rows"))
+    keyed = _keyed(docs, size=size).groupBy(*PLAN_KEYS, "size").agg(F.count("*").alias("n_rows"))
     with scratch_folder(docs.sparkSession, "curriculum") as scratch:
         sized = stored(keyed.withColumn("words", F.expr("size * n_rows")), scratch)
         totals = sized.groupBy("source_key").agg(F.sum("words").alias("source_size"))
@@ -65,19 +67,30 @@ def plan_curriculum(
         sources = _with_targets(stored(sources, scratch), budget, max_epochs)
         placed = _with_positions(_queued(sized, sources, seed, scratch))
         measures = ["n_rows", "size", "source_size", "target", "positions"]
-        return stored(placed.select("row_key.doc_id", "source_key.source", *measures, *_KEYS))
+        return stored(placed.select("row_key.doc_id", "source_key.source", *measures, *PLAN_KEYS))
+
+
+def training_order(plan: DataFrame) -> DataFrame:
+    """One row of the plan for each time that it is taken, range-sorted into training order.
+
+    Adds ``epoch`` (from 0), ``position`` and ``step``, which counts from 1 in that order. Equal
+    positions are ordered by ``doc_id``.
+    """
+    return number_rows(_draws(plan), _ORDER, "step")
 
 
 def mix(docs: DataFrame, plan: DataFrame, with_positions: bool = True) -> DataFrame:
-    """The rows of ``docs`` as often as the plan takes them, range-sorted into training order.
+    """The whole rows of ``docs``, as often as the plan takes them and in its ``training_order``.
 
-    ``with_positions`` adds ``epoch`` (from 0) and ``position``, replacing columns of those names.
-    Equal positions are ordered by ``doc_id``.
+    ``with_positions`` adds ``epoch`` and ``position``, replacing columns of those names.
     """
-    taken = _keyed(docs).join(plan.select(*_KEYS, "positions"), _KEYS)
-    draws = taken.select("row", "row_key", F.posexplode("positions").alias("epoch", "position"))
-    added = ("epoch", "position") if with_positions else ()
-    return unwrapped(draws.orderBy("position", "row_key"), *added)
+    added = ("epoch", "position")
+    taken = _keyed(docs).join(_draws(plan).select(*PLAN_KEYS, *added), PLAN_KEYS)
+    return unwrapped(taken.orderBy(*_ORDER), *(added if with_positions else ()))
+
+
+def _draws(plan: DataFrame) -> DataFrame:
+    return plan.select("*", F.posexplode("positions").alias("epoch", "position")).drop("positions")
 
 
 def _keyed(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import ConfigurationError
-from tillstar.llm.curriculum import mix, plan_curriculum, rotating_schedules
+from tillstar.llm.curriculum import PLAN_KEYS, plan_curriculum, rotating_schedules, training_order
 from tillstar.llm.decontamination import covered_words, find_passages
 from tillstar.llm.katz import fit_katz
 from tillstar.llm.language import fit_language_model, identify_languages
@@ -75,12 +75,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a curriculum over sources weighing 1, 2, 3 takes of each document, and when."""
+    """What a curriculum over sources weighing 1, 2, 3 takes of each document, and when."""
     docs = read_table(spark, folder, "documents")
     plan = plan_curriculum(docs, rotating_schedules(docs))
-    draws = mix(docs, plan).groupBy("doc_id").agg(F.count("*").alias("n_draws"))
-    return plan.join(draws, "doc_id", "left").selectExpr(
-        "doc_id", "size", "source_size", "target", "size * nvl(n_draws, 0) AS taken", "positions"
+    first_step = F.min("step").alias("first_step")
+    draws = training_order(plan).groupBy(*PLAN_KEYS).agg(F.sum("size").alias("taken"), first_step)
+    rows = plan.join(draws, PLAN_KEYS, "left").selectExpr("*", "explode(sequence(1, n_rows))")
+    return rows.fillna(0, "taken").select(
+        "doc_id", "size", "source_size", "target", "taken", "first_step"
     )
 
 
@@ -139,3 +141,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "n_hit > 0 AS contaminated",
         "nvl(array_max(spans.longest), 0) AS longest_match",
     )
+
+
+JOBS = (
+    simhash_groups,
+    embedding_neighbours,
+    page_main_texts,
+    document_languages,
+    source_mix,
+    document_token_counts,
+    document_shards,
+    page_archive,
+    document_scores,
+    benchmark_contamination,
+)
