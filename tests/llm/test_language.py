@@ -26,7 +26,8 @@ def model(spark):
 def test_held_out_accuracy_on_the_sample(spark, sample):
     truth = dict(table_rows(sample, "documents", "doc_id", "lang"))
     found = rows_of(document_languages(spark, sample))
-    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(truth)]
+    folds = [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(truth)]
+    assert [row[:2] for row in found] == folds
     assert np.mean([truth[n] == lang for n, held_out, lang, _ in found if held_out]) > 0.95
     assert all(0 <= score <= 1 for *_, score in found)
 

@@ -44,9 +44,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``.
 
-    Training sees at most ``max_windows`` windows of 64 bytes, shared evenly among the languages
-    and picked by hashes of the texts, so reruns agree. Rows with a null ``lang`` or without a
-    letter teach nothing; if no row is left, the model knows no language. Raise
+    Training sees at most ``max_windows`` distinct windows of 64 bytes, shared evenly among the
+    languages and picked by hashes of the texts, so reruns agree. Rows with a null ``lang`` or
+    without a letter teach nothing; if no row is left, the model knows no language. Raise
     ``filters_per_width`` and ``steps`` for more than about a dozen languages.
     """
     rows = labelled.where(F.col("lang").isNotNull()).selectExpr("string(lang) AS lang", "text")
@@ -56,8 +56,8 @@ def fit_language_model(
         draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
         picked = lookup(rows, sizes, ["lang"], spread_by="text")
         picked = picked.where((draw * F.col("n_docs") < quota) & _has_letter())
-        sample = _spaced_windows(picked).orderBy(F.xxhash64("window"), "lang").limit(max_windows)
-        table = sample.toArrow()
+        sample = _spaced_windows(picked).distinct().orderBy(F.xxhash64("window"), "lang")
+        table = sample.limit(max_windows).toArrow()
     if not table.num_rows:
         return LanguageModel([], None)
     languages, labels = np.unique(table["lang"].to_numpy(), return_inverse=True)
