@@ -64,6 +64,9 @@ CASES = {
     """<div>stray</div><main><h1>Title</h1><article><header>Lead</header><h2 id="comments">Part</h2>
     <aside>More</aside><p><a href="/s">Source</a></article><section class="comment-list">
     <article>First!</article></section></main><footer>(c)</footer>""": "Title\nLead\nPart\nSource",
+    "<div><div><div><h1>Title</h1>By me</div><p>A story</div><div>Well put</div>": (
+        "Title\nBy me\nA story"
+    ),
     "<div>" * 20_000 + "deep": "deep",
     "<p>word " * 30_000: "\n".join(["word"] * 30_000),
 }

@@ -11,10 +11,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import xxhash
 
-FURNITURE, BODY, MAIN, ARTICLE = range(4)
+# Zones by rising confidence that they are content. A story is an unmarked article.
+FURNITURE, BODY, MAIN, STORY, ARTICLE = range(5)
 
 # Tag sets of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -55,6 +57,7 @@ _MAIN_NAME = re.compile(r"(?:main|article|post|entry|story)(?:[-_]?(?:body|conte
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MENU_LINK_SHARE = 0.7
+_STORY_SHARE = 0.5
 
 
 @dataclass
@@ -70,6 +73,7 @@ class _Element:
     tag: str
     zone: int
     is_mute: bool = False
+    first_block: int = 0
     content: list[str] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
@@ -79,13 +83,28 @@ def text_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
+    _mark_story(reader.blocks, reader.around_headlines)
     return reader.blocks
 
 
+def _mark_story(blocks: list[Block], around_headlines: list[slice]) -> None:
+    """Raise the zone of the innermost ``div`` that has a headline and most of the page's prose."""
+    sizes = (len(b.text) * (b.zone > FURNITURE and not b.is_headline) for b in blocks)
+    before = list(accumulate(sizes, initial=0)) if around_headlines else []
+    for run in around_headlines:
+        if before[run.stop] - before[run.start] > _STORY_SHARE * before[-1]:
+            best = max(block.zone for block in blocks[run] if not block.is_headline)
+            for block in blocks[run]:
+                block.zone = max(best, STORY) if block.zone == best else block.zone
+            return
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        self.around_headlines: list[slice] = []
+        self._last_headline = -1
         self._open = [_Element("", BODY)]
         self._open_blocks = self._open.copy()
         self._open_tags = Counter([""])
@@ -107,6 +126,7 @@ class _BlockReader(HTMLParser):
         element = _Element(tag, zone, parent.is_mute or tag in _NOT_PROSE or _hidden(attributes))
         if tag in _BLOCK:
             self._end_block()
+            element.first_block = len(self.blocks)
             self._open_blocks.append(element)
         elif zone == FURNITURE and parent.zone != FURNITURE:
             element.is_mute = True
@@ -146,6 +166,8 @@ class _BlockReader(HTMLParser):
             is_links = self._link_chars >= _MENU_LINK_SHARE * (len(text) - len(words) + 1)
             if is_links and owner.zone < ARTICLE and not (block.is_headline and owner.zone == MAIN):
                 block.zone = FURNITURE
+            if block.is_headline and block.zone > FURNITURE:
+                self._last_headline = len(self.blocks)
             owner.content.append(text)
             owner.blocks.append(block)
             self.blocks.append(block)
@@ -157,6 +179,8 @@ class _BlockReader(HTMLParser):
         subtree = xxhash.xxh64_intdigest("\n".join([element.tag, *element.content]).encode()) >> 1
         for block in element.blocks:
             block.subtree = subtree
+        if element.tag == "div" and self._last_headline >= element.first_block:
+            self.around_headlines.append(slice(element.first_block, len(self.blocks)))
         if self._open_blocks and element.content:
             self._open_blocks[-1].content.append(f" {subtree}")
 
