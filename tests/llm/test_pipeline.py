@@ -10,22 +10,9 @@ import corpus_pipeline
 from tests.llm.support import keeps_callers_columns, table_rows, with_clashes
 from tests.support.faults import lose_executor_data
 from tests.support.spark import values_of
-from tillstar.llm import jobs
+from tillstar.llm.__main__ import main
 from tillstar.llm.frames import stored
-
-JOBS = [
-    jobs.simhash_groups,
-    jobs.embedding_neighbours,
-    jobs.page_main_texts,
-    jobs.document_languages,
-    jobs.source_mix,
-    jobs.document_token_counts,
-    jobs.document_shards,
-    jobs.page_archive,
-    jobs.document_scores,
-    jobs.benchmark_contamination,
-    corpus_pipeline.run,
-]
+from tillstar.llm.jobs import JOBS, read_table
 
 
 def test_each_stage_acts_on_what_was_planted_for_it(spark, data_folder, tmp_path):
@@ -40,7 +27,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, data_folder, tmp_path
     table = pa.concat_tables([table, pa.Table.from_pylist(more, table.schema)])
     pq.write_table(table, tmp_path / "documents.parquet")
 
-    given = docs = with_clashes(jobs.read_table(spark, str(tmp_path), "documents"))
+    given = docs = with_clashes(read_table(spark, str(tmp_path), "documents"))
     ids = [values_of(docs, "doc_id")]
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, str(tmp_path))
@@ -57,9 +44,15 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, data_folder, tmp_path
     assert sharded == mixed and None not in values_of(docs, "shard_id")
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, sample, tmp_path, job):
     for name in ("documents", "embeddings", "pages", "benchmark"):
         schema = pq.read_schema(Path(sample, f"{name}.parquet"))
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path):
+    main(["benchmark_contamination", sample, "--output", str(tmp_path / "hits.parquet")])
+    saved = table_rows(tmp_path, "hits", "doc_id")
+    assert sorted(saved) == sorted(table_rows(sample, "documents", "doc_id"))

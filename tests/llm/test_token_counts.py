@@ -51,8 +51,8 @@ def test_overlaps_widen_only_for_the_documents_that_need_it(spark):
     words = prose(1, 2000)[:6400]
     texts = [words, words[:1000] + "=" * 300 + words[1300:], "a" * 6400]
     found = count_tokens(documents(spark, enumerate(texts)), tokenizer_file(PIECES), 128, 16)
-    counts = map(whole_text_counter(PIECES), texts)
-    assert rows_of(found, "doc_id", "n_tokens", "n_chunks") == list(zip(range(3), counts, [50, 6, 1]))
+    expected = zip(range(3), map(whole_text_counter(PIECES), texts), [50, 6, 1])
+    assert rows_of(found, "doc_id", "n_tokens", "n_chunks") == list(expected)
 
 
 def test_a_very_long_text(spark):

@@ -44,7 +44,7 @@ def stored(
 
 @contextmanager
 def _settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Only settings that really change are restored, so threads cannot leave each other's behind."""
+    """Restores only what it changed, so that threads never leave each other's values behind."""
     before = {key: old for key, new in changes.items() if (old := spark.conf.get(key)) != new}
     try:
         for key in before:

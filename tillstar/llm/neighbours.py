@@ -83,7 +83,7 @@ def measure_recall(
     The sample is drawn apart from the one for calibration, and is compared with every indexed row.
     """
     asking = usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
-    truth = _brute_force(index, _sample(asking, max_queries, seed=1), k).select("query_id", "vec_id")
+    truth = _brute_force(index, _sample(asking, max_queries, seed=1), k).drop("score", "rank")
     hits = truth.join(found, truth.columns, "left").selectExpr("avg(int(score IS NOT NULL))")
     return 1.0 if (recall := hits.first()[0]) is None else recall
 

@@ -151,14 +151,14 @@ def _records(stream: io.BufferedReader, path: str) -> Iterator[dict]:
         if stream.read(len(_END)) != _END:
             raise ValueError(f"{path} holds a record that does not end at its stated length")
         record = {name: headers.get(header.lower()) for name, header in _HEADERS.items()}
-        stated = (record["payload_digest"] or "").removeprefix("sha1:")
+        stated = (record["payload_digest"] or "").upper().removeprefix("SHA1:")
         if record["record_type"] == "revisit":
             yield record | {"payload_digest": stated, "payload": b""}
         elif record["record_type"] == "response":
             is_http = headers.get("content-type", "").startswith("application/http")
             payload = block.partition(_END)[2] if is_http else block
             digest = b32encode(hashlib.sha1(payload).digest()).decode()
-            if len(stated) == len(digest) and stated.upper() != digest:
+            if len(stated) == len(digest) and stated != digest:
                 raise ValueError(f"{path} holds a payload that does not have its stated digest")
             yield record | dict(payload_digest=digest, payload_bytes=len(payload), payload=payload)
 
