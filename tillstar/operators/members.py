@@ -91,26 +91,40 @@ class MemberInserter:
         self._highest_ids: dict[str, int] = {}
 
     def insert(self, records: DataFrame) -> None:
+        with scratch_folder(self._star.spark, "members") as scratch:
+            with cached(self._absent_keys(records)) as absent:
+                if not (counts := dict(absent.groupBy("entity").count().collect())):
+                    return
+                # Numbering also stores the keys; the cache would not outlive a write to the star.
+                numbered = number_rows(absent, ["entity", "key"], "place", scratch=scratch)
+            self._append(records, numbered, counts)
+
+    def _append(self, records: DataFrame, numbered: DataFrame, counts: dict[str, int]) -> None:
         """The dimensions load side by side, except that items wait for the vendors they name."""
-        with (
-            cached(self._absent_keys(records)) as absent,
-            scratch_folder(self._star.spark, "members") as scratch,
-        ):
-            counts = dict(absent.groupBy("entity").count().collect())
-            growing = [dimension for dimension in self._dimensions if dimension.entity in counts]
-            keys = self._with_ids(absent, growing, counts, scratch)
-
-            def insert_in_turn(*chain: Dimension) -> None:
-                for dimension in chain:
-                    members = members_from(records, keys[dimension.entity], self._star, dimension)
-                    self._star.append(dimension.table, members.withColumn(FEED, F.lit(self._feed)))
-
-            snowflake_arm = [dimension for dimension in (VENDOR, ITEM) if dimension in growing]
-            chains = [snowflake_arm, *([other] for other in growing if other not in snowflake_arm)]
-            # After a failed write nobody knows which ids are stored, so they are read again.
-            before, self._highest_ids = self._highest_ids, {}
-            run_together(self._star.spark, (partial(insert_in_turn, *chain) for chain in chains))
-            self._highest_ids = {name: last + counts.get(name, 0) for name, last in before.items()}
+
+        def append_in_turn(*chain: Dimension) -> None:
+            for dimension in chain:
+                entity = dimension.entity
+                firsts = numbered.where(F.col("entity") == entity).select(POSITION, "place")
+                members = members_from(records, firsts, self._star, dimension)
+                if dimension.has_surrogate_id:
+                    after = self._take_highest_id(dimension)
+                    shift = after - sum(count for name, count in counts.items() if name < entity)
+                    members = members.withColumn(dimension.id_column, F.col("place") + shift)
+                self._star.append(dimension.table, members.withColumn(FEED, F.lit(self._feed)))
+                if dimension.has_surrogate_id:
+                    self._highest_ids[entity] = after + counts[entity]
+
+        growing = [dimension for dimension in self._dimensions if dimension.entity in counts]
+        snowflake_arm = [dimension for dimension in (VENDOR, ITEM) if dimension in growing]
+        chains = [snowflake_arm, *([other] for other in growing if other not in snowflake_arm)]
+        run_together(self._star.spark, (partial(append_in_turn, *chain) for chain in chains))
+
+    def _take_highest_id(self, dimension: Dimension) -> int:
+        """It is remembered again only after a write succeeds, so a failure has it read anew."""
+        if dimension.entity in self._highest_ids:
+            return self._highest_ids.pop(dimension.entity)
+        return highest(self._star.read(dimension.table), dimension.id_column)
 
     def _absent_keys(self, records: DataFrame) -> DataFrame:
         """Per absent member, its ``entity``, its ``key`` and the position of its first record."""
@@ -124,25 +138,6 @@ class MemberInserter:
         firsts = named.groupBy("entity", "key").agg(F.min(POSITION).alias(POSITION))
         return absent_from(firsts, reduce(DataFrame.union, stored), ["entity", "key"])
 
-    def _with_ids(
-        self, absent: DataFrame, growing: Sequence[Dimension], counts: dict[str, int], scratch: str
-    ) -> dict[str, DataFrame]:
-        """Per entity, the first positions. All surrogate ids come from a single numbering."""
-        keys = {name: absent.where(F.col("entity") == name).select(POSITION) for name in counts}
-        surrogates = {each.entity: each for each in growing if each.has_surrogate_id}
-        if not surrogates:
-            return keys
-        wanting = absent.where(F.col("entity").isin(*surrogates))
-        numbered, earlier = number_rows(wanting, ["entity", "key"], "place", scratch=scratch), 0
-        for name, dimension in sorted(surrogates.items()):
-            if name not in self._highest_ids:
-                stored = self._star.read(dimension.table)
-                self._highest_ids[name] = highest(stored, dimension.id_column)
-            new_id = (F.col("place") - earlier + self._highest_ids[name]).alias(dimension.id_column)
-            keys[name] = numbered.where(F.col("entity") == name).select(POSITION, new_id)
-            earlier += counts[name]
-        return keys
-
 
 def members_from(
     records: DataFrame, firsts: DataFrame, star: Warehouse, dimension: Dimension
