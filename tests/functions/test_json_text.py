@@ -44,7 +44,8 @@ def test_unknown_keys_of_any_depth_or_size_change_nothing(spark):
         '"' + "k" * 50_001 + '": 1',
         '"c": "' + "x" * 20_000_001 + '"',
     ]
-    texts = frame(spark, "text string", ([f'{{{extra}, "a": 9007199254740993.0}}'] for extra in extras))
+    payloads = (f'{{{extra}, "a": 9007199254740993.0}}' for extra in extras)
+    texts = frame(spark, "text string", zip(payloads))
     found = texts.selectExpr(json_text.shape_problem("text"), json_text.text_values("text", ["a"]))
     assert found.collect() == [(None, ("9007199254740993.0",))] * len(extras)
 
@@ -70,8 +71,8 @@ def test_the_grammar_agrees_with_pythons_parser_on_damaged_values(spark):
         return random.choice([scalar, f"[{','.join(inner)}]", f"{{{', '.join(members)}}}"])
 
     def damaged(text):
-        cut = random.randrange(len(text) + 1)
-        return text[:cut] + random.choice(["", "", *'[]{}",:0 \\']) + text[cut + random.randrange(2) :]
+        cut, stray = random.randrange(len(text) + 1), random.choice(["", "", *'[]{}",:0 \\'])
+        return text[:cut] + stray + text[cut + random.randrange(2) :]
 
     texts = [damaged(value(4)) for _ in range(3000)] + ["1],[2", '1][[""],"x', "{[1]:2}", "[1[2]]"]
     expected = {text: is_standard_json(text) for text in texts}

@@ -69,7 +69,8 @@ def test_groups_of_files_are_committed_in_turn_with_the_same_positions(tmp_path,
     folder = write_files(tmp_path / "in", {"a.csv": GOOD, "b.csv": GOOD, "c.csv": GOOD + "3\n"})
     with pytest.raises(BadInputError, match="c.csv"):
         stage_exports(folder, target, abort=True, group_bytes=len(GOOD))
-    assert [row[:2] for row in staged(target)] == list(enumerate([*["a.csv"] * 2, *["b.csv"] * 2], 1))
+    names = ["a.csv", "a.csv", "b.csv", "b.csv"]
+    assert [row[:2] for row in staged(target)] == list(enumerate(names, start=1))
 
 
 def test_the_file_report_has_a_row_for_every_file(spark, tmp_path):

@@ -123,10 +123,9 @@ def test_a_batch_shuffles_no_more_for_the_history_before_it(spark, stream, job):
     shuffled = []
     with stream.running(job) as catch_up:
         for first in range(1000, 3000, 100):
-            sent = (message(item_id=n, item_name=uuid.uuid4().hex) for n in range(first, first + 100))
-            segment = stream.log.publish_gradually(messages(spark, sent, first).coalesce(1))
+            sent = [message(item_id=first + n, item_name=uuid.uuid4().hex) for n in range(100)]
             before = shuffle_files(spark)
-            list(segment)
+            stream.log.publish(messages(spark, sent, first))
             catch_up()
             new = (size for name, size in shuffle_files(spark).items() if name not in before)
             shuffled.append(sum(new))

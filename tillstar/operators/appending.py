@@ -77,7 +77,7 @@ class FeedAppender:
         return self._stored_from(span.first).where(F.col(self._position) <= span.last)
 
     def check(self, records: DataFrame, span: Span | None) -> None:
-        """Raise ``BadInputError`` if one of the records' positions is stored with another digest."""
+        """Raise ``BadInputError`` if a record's position is stored with another digest."""
         if span is not None and (overlap := self._overlap(span)) is not None:
             _require_same_records(records, overlap, self._position, f"feed {self._feed}")
 

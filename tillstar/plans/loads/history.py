@@ -60,7 +60,7 @@ def item_version_history(
 
 
 def _item_days(records: DataFrame) -> DataFrame:
-    """One row per item and day, so that even a best seller's window is no longer than a calendar."""
+    """One row per item and day, so that no item's window is longer than the calendar."""
     days = records.groupBy("item_id", "sale_date").agg(
         F.max_by(F.struct(*_STATE), "load_seq").alias("state"),
         F.count("buyer_id").alias("sales_count"),

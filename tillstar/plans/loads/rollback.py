@@ -52,7 +52,7 @@ def withdraw_file(
 
     The file's facts go. A member that came from it takes all its attributes from its first
     remaining record, or goes if there is none and no other feed's rows point to it. Withdrawing a
-    file again changes nothing. After a stop, run this again before anything else writes to the star.
+    file again changes nothing. After a stop, run this again before any other job uses the star.
     """
     star.create(WITHDRAWALS)
     is_file = F.col("source_file") == source_file
@@ -71,7 +71,8 @@ def withdraw_file(
         note(_STARTED)
     if _PREPARED not in steps:
         remaining = typed_records(not_withdrawn(staging, star, feed))
-        _prepare(star, staging.where(is_file).selectExpr(f"load_seq AS {POSITION}"), remaining, feed)
+        positions = staging.where(is_file).selectExpr(f"load_seq AS {POSITION}")
+        _prepare(star, positions, remaining, feed)
         note(_PREPARED)
     copies = (partial(star.overwrite, table, star.read(new)) for table, new in _CORRECTED.items())
     run_together(star.spark, copies)
@@ -121,7 +122,7 @@ def _staying(
     dimension: Dimension,
     scratch: str,
 ) -> DataFrame:
-    """Of the members that came from the withdrawn file, those that are made anew or still needed."""
+    """Of the withdrawn file's members, those that are made anew or still needed."""
     key, own_id = dimension.natural_key, dimension.id_column
     ids = with_natural_key(affected, dimension).select(*key, F.col(own_id).alias("kept_id"), FEED)
     named = naming_a_member(remaining, dimension).select(*key, POSITION)

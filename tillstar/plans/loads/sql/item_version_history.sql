@@ -2,7 +2,8 @@
 WITH dated AS (
     SELECT * FROM typed_staging WHERE item_id IS NOT NULL AND sale_date IS NOT NULL
 ), states AS (
-    SELECT DISTINCT ON (item_id, sale_date) item_id, sale_date, item_name, item_category, item_price,
+    SELECT DISTINCT ON (item_id, sale_date)
+           item_id, sale_date, item_name, item_category, item_price,
            to_json([item_name, item_category, item_price::VARCHAR]) AS state
     FROM dated
     ORDER BY load_seq DESC

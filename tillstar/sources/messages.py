@@ -111,8 +111,13 @@ class FolderLog:
         segments = max(math.ceil(size / (cores * _MAX_FILE_BYTES)), self.min_segments)
         per_segment = min(math.ceil(size / (segments * _MIN_FILE_BYTES)), cores)
         hidden = self._new_path("_incoming")
-        messages.repartitionByRange(segments * per_segment, "msg_offset").write.parquet(hidden)
+        try:
+            messages.repartitionByRange(segments * per_segment, "msg_offset").write.parquet(hidden)
+            yield from self._reveal(hidden, per_segment)
+        finally:
+            files.remove(self.spark, hidden)
 
+    def _reveal(self, hidden: str, per_segment: int) -> Iterator[None]:
         names = (name for name in files.names_in(self.spark, hidden) if name.startswith("part-"))
         in_order = sorted(names, key=lambda name: int(name.split("-")[1]))
         for first in range(0, len(in_order), per_segment):
@@ -123,14 +128,13 @@ class FolderLog:
                 files.touch(self.spark, files.join(segment, name), _next_millisecond())
             files.rename(self.spark, segment, self._new_path("segment"))
             yield
-        files.remove(self.spark, hidden)
 
     def unpublished(self, messages: DataFrame) -> DataFrame:
         if (span := Span.of(messages, "msg_offset")) is None:
             return messages
-        published = self.read().where(F.col("msg_offset").between(span.first, span.last))
-        offered, published = (rows.selectExpr("*", MESSAGE_DIGEST) for rows in (messages, published))
-        return without_stored(offered, published, "msg_offset", self.folder).drop(DIGEST)
+        in_span = self.read().where(F.col("msg_offset").between(span.first, span.last))
+        offered, stored = (rows.selectExpr("*", MESSAGE_DIGEST) for rows in (messages, in_span))
+        return without_stored(offered, stored, "msg_offset", self.folder).drop(DIGEST)
 
     def _require_files_in_order(self) -> None:
         per_file = self.read().groupBy(

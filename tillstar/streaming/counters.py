@@ -69,5 +69,8 @@ def stream_progress_counters(
 ) -> DataFrame:
     """Stream the messages and return the counts at every hundredth success and at the end."""
     warehouse = replay(spark, source, keep_progress, target, checkpoint, feed)
-    progress = of_feed(warehouse, PROGRESS, feed).selectExpr("'progress' AS report_kind", *_COUNTERS.columns)
-    return progress.union(of_feed(warehouse, TOTALS, feed).selectExpr("'final'", *_COUNTERS.columns))
+    progress, final = (
+        of_feed(warehouse, table, feed).selectExpr(f"'{kind}' AS report_kind", *_COUNTERS.columns)
+        for kind, table in (("progress", PROGRESS), ("final", TOTALS))
+    )
+    return progress.union(final)

@@ -23,7 +23,8 @@ MAX_REASON_LENGTH = 100
 
 def message_table(name: str, columns: Mapping[str, T.DataType]) -> Table:
     """A table with at most one row per message of each feed."""
-    return Table(name, {FEED: TEXT, "msg_offset": BIGINT, **columns, DIGEST: BIGINT}, None, (DIGEST,))
+    key = {FEED: TEXT, "msg_offset": BIGINT}
+    return Table(name, {**key, **columns, DIGEST: BIGINT}, optional=(DIGEST,))
 
 
 QUARANTINE = message_table("message_quarantine", {"outcome": TEXT, "reason": TEXT, "payload": TEXT})
@@ -47,7 +48,8 @@ def still_quarantined(warehouse: Warehouse, feed: str) -> DataFrame:
     rejected = of_feed(warehouse, QUARANTINE, feed)
     if not warehouse.exists(REDRIVES):
         return rejected
-    return rejected.join(of_feed(warehouse, REDRIVES, feed).where("recovered"), "msg_offset", "anti")
+    recovered = of_feed(warehouse, REDRIVES, feed).where("recovered")
+    return rejected.join(recovered, "msg_offset", "left_anti")
 
 
 def table_sink(stream: Stream, table: Table, rows_of: Callable[[Batch], DataFrame]) -> Sink:
