@@ -37,6 +37,8 @@ def katz_by_hand(texts):
     for gram in counts:
         followers[gram[:-1]].append(gram)
     totals = {context: sum(map(counts.get, grams)) for context, grams in followers.items()}
+    freed = sum(taken[1][min(counts[word], 5)] for word in followers[()])
+    n_unseen = freed // (UNIT - taken[1][1]) + 1
 
     @cache
     def weight(context):
@@ -47,7 +49,7 @@ def katz_by_hand(texts):
         if gram in counts:
             discount = taken[len(gram)][min(counts[gram], 5)] / UNIT
             return (counts[gram] - discount) / totals[gram[:-1]]
-        return weight(gram[:-1]) * (probability(gram[1:]) if gram[1:] else 1)
+        return weight(gram[:-1]) * (probability(gram[1:]) if gram[1:] else 1 / n_unseen)
 
     return probability
 
@@ -98,15 +100,17 @@ def test_new_texts_are_scored_by_distributions_that_sum_to_one(spark, fitted):
     words = [*values_of(model.vocabulary.words, "word"), b"?"]
     contexts = ["", "hot", "hot pair", "pair hot", "a b", "ca once", "? a", "a ?"]
     for u, v, end in (trigrams_of(context)[-1] for context in contexts):
-        assert sum(by_hand((u, v, w)) for w in (*words, end)) == pytest.approx(1, abs=1e-12)
+        outcomes = [*words, *[b"?"] * (model.discounts.n_unseen_words - 1), end]
+        assert sum(by_hand((u, v, w)) for w in outcomes) == pytest.approx(1, abs=1e-12)
 
     texts = contexts + [f"{context} {word.decode()}" for context in contexts for word in words]
     corpus = encode_corpus(documents(spark, enumerate(texts)), vocabulary=model.vocabulary)
     _, scores = zip(*rows_of(score_documents(corpus, model), "doc_id", "score"))
     assert scores == pytest.approx([score(text, by_hand) for text in texts], abs=1e-8)
+    assert scores[texts.index("a ? ?")] < scores[texts.index("a ? once")]
 
 
-def test_without_training_text_every_token_is_the_unknown_word(spark):
+def test_without_training_text_every_token_is_certain(spark):
     corpus = encode_corpus(documents(spark, [(1, "a b"), (2, None)]), trains=F.lit(False))
     found = score_documents(corpus, fit_katz(corpus, n_parts=1))
     assert rows_of(found) == [(1, False, 3, 0, 0.0, 0.0), (2, False, 1, 0, 0.0, 0.0)]

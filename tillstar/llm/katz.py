@@ -3,7 +3,7 @@
     P(w | u v) = discounted(u v w) / count(u v)   if the trigram was seen,
                  weight(u v) * P(w | v)           otherwise,
 
-and likewise from bigrams to words, whose freed mass goes to the unknown word. A context's weight
+and likewise from bigrams to words, whose freed mass goes to the unseen words. A context's weight
 is the mass that discounting freed in it, over the mass that the next lower order gives to the words
 never seen in it. Both masses are stored as integers, so each distribution sums to one exactly.
 Nothing is pruned.
@@ -102,12 +102,24 @@ class Discounts:
     def kept(self, n: int, count: np.ndarray) -> np.ndarray:
         return count * UNIT - self.taken[n].take(count, mode="clip")
 
+    @property
+    def n_unseen_words(self) -> int:
+        """How many words share the freed mass: just enough for each to be rarer than any seen one.
+
+        As a single word, the unknown would be so likely that gibberish scored better than prose.
+        """
+        return self._freed_by_words // int(self.kept(1, 1)) + 1
+
+    @property
+    def _freed_by_words(self) -> int:
+        kept = np.diff(self.counts.first_ids) @ self.kept(1, self.counts.counts)
+        return self.counts.n_tokens * UNIT - int(kept)
+
     def word_probability(self, ids: np.ndarray) -> np.ndarray:
         if not (total := self.counts.n_tokens * UNIT):
             return np.ones(len(ids))
-        freed = total - np.diff(self.counts.first_ids) @ self.kept(1, self.counts.counts)
-        count = self.counts.of(ids)
-        return np.where(count > 0, self.kept(1, count), freed) / total
+        count, unseen = self.counts.of(ids), self._freed_by_words / self.n_unseen_words
+        return np.where(count > 0, self.kept(1, count), unseen) / total
 
     def backoff_weight(self, contexts: pa.Table) -> np.ndarray:
         v, u, total, freed, lower = (contexts[name].to_numpy() for name in CONTEXTS.names)
@@ -132,7 +144,7 @@ def fit_katz(
 
     A task holds the n-grams of about ``shard_tokens`` tokens, and scoring goes through the
     ``n_parts`` partitions in turn, which divides its shuffle space; neither changes a score.
-    Without training documents every token is the unknown word, with probability one.
+    Without training documents every token has the probability one.
     """
     counts = corpus.vocabulary.counts
     placement = Placement(counts, shard_tokens, n_parts)

@@ -46,9 +46,10 @@ _TERMS = Layout("terms", ("doc",), ("log_factor",))
 def score_documents(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
     """One row per document of a corpus that was encoded with the model's vocabulary.
 
-    ``score`` is the model's log10 probability of the words and the end of the text. All words that
-    training did not see are one unknown word. ``base_score`` is that of a unigram model which adds
-    a half to every count. ``doc_id``, ``trains``, ``n_tokens`` and ``n_known`` come with them.
+    ``score`` is the model's log10 probability of the words and the end of the text. A word that
+    training did not see is slightly rarer than one seen once. ``base_score`` is that of a unigram
+    model which adds a half to every count. ``doc_id``, ``trains``, ``n_tokens`` and ``n_known``
+    come with them.
 
     A null or empty text is its end token alone. Null ids and repeated rows are passed on, and
     other columns are ignored.
