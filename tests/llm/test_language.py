@@ -53,10 +53,11 @@ def test_training_ignores_ids_and_row_order(spark, model):
     assert np.array_equal(again.network.filters, model.network.filters)
 
 
-def test_without_labels_nothing_is_identified(spark):
-    docs = documents(spark, [(1, "abc")])
-    found = identify_languages(docs, fit_language_model(docs))
-    assert rows_of(found, "lang_pred", "score") == [("und", 0.0)]
+def test_without_labels_nothing_is_identified_and_no_prose_is_rejected(spark):
+    docs = documents(spark, [(1, "abc"), (2, "42")])
+    model = fit_language_model(docs)
+    assert rows_of(identify_languages(docs, model), "lang_pred", "score") == [("und", 0.0)] * 2
+    assert values_of(keep_identified(docs, model), "doc_id") == [1]
 
 
 def test_gradients_agree_with_finite_differences():

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import byte_cnn
-from tillstar.llm.batches import offsets_of, pieces
+from tillstar.llm.batches import pieces
 from tillstar.llm.byte_cnn import WINDOW_BYTES, ByteNetwork
 from tillstar.llm.frames import stored, unwrapped, utf8, wrapped
 from tillstar.operators.joins import lookup
@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 # Windows overlap by just enough for every filter to see every run of bytes.
 _STRIDE = WINDOW_BYTES - byte_cnn.WIDEST + 1
 _WINDOWS_PER_DOCUMENT = 16
+_WINDOWS_AT_ONCE = 4096
 _PIECE_BYTES = 1 << 20
 # ASCII letters and all bytes of other characters.
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)], np.uint8)
@@ -77,7 +78,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The unchanged rows to which ``identify_languages`` gives a language with ``min_score``."""
+    """The unchanged rows to which ``identify_languages`` gives a language with ``min_score``.
+
+    A model that knows no language has no ground to reject a text, unless it lacks a letter.
+    """
+    if not model.languages:
+        return docs.where(_has_letter())
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return unwrapped(_predicted(docs, model).where(is_identified))
 
@@ -102,7 +108,7 @@ def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for piece in pieces(texts, _PIECE_BYTES) if model.languages else ():
             shares = _mean_probabilities(model.network, texts[piece].to_pylist())
             names[piece] = np.array(model.languages, object)[shares.argmax(axis=1)]
-            scores[piece] = shares.max(axis=1).clip(0, 1)
+            scores[piece] = shares.max(axis=1)
         names[scores == 0] = UNDETERMINED
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
@@ -119,9 +125,13 @@ def _mean_probabilities(network: ByteNetwork, texts: Sequence[bytes]) -> np.ndar
     data = b"".join(
         (b" " + text).ljust((count + 1) * _STRIDE, b"\0") for text, count in zip(texts, counts)
     )
-    strides = np.arange(counts.sum()) + np.repeat(np.arange(len(texts)), counts)
-    windows = sliding_window_view(np.frombuffer(data, np.uint8), WINDOW_BYTES)[strides * _STRIDE]
-    letters = _IS_LETTER[windows].sum(axis=1, dtype=np.uint8).astype(np.float64)[:, None]
-    firsts = offsets_of(counts)[:-1]
-    totals = np.add.reduceat(network.probabilities(windows) * letters, firsts)
-    return totals / np.maximum(np.add.reduceat(letters, firsts), 1)
+    views = sliding_window_view(np.frombuffer(data, np.uint8), WINDOW_BYTES)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    starts = (np.arange(len(owners)) + owners) * _STRIDE
+    totals = np.zeros((len(texts), len(network.output_bias)))
+    for first in range(0, len(owners), _WINDOWS_AT_ONCE):
+        batch = slice(first, first + _WINDOWS_AT_ONCE)
+        windows = views[starts[batch]]
+        letters = _IS_LETTER[windows].sum(axis=1, dtype=np.uint8).astype(np.float64)
+        np.add.at(totals, owners[batch], network.probabilities(windows) * letters[:, None])
+    return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1)
