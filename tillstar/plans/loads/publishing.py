@@ -86,8 +86,9 @@ def _publish_group(exports: Exports, message_log: MessageLog, intake: FileIntake
     with cached(exports.records()) as records:
         files = checkpoint(exports.completed(record_counts(records)))
         reservation = intake.reserve(files)
-        messages = _as_messages(records, reservation.files)
-        message_log.publish(message_log.unpublished(messages) if reservation.resumed else messages)
+        with cached(_as_messages(records, reservation.files)) as messages:
+            unsent = message_log.unpublished(messages) if reservation.resumed else messages
+            message_log.publish(unsent)
         intake.finish(reservation)
     file_count, sent = files.selectExpr("count(*)", "coalesce(sum(record_count), 0)").first()
     log.info("sent %d messages from %d files, see %s", sent, file_count, PUBLISHED_FILES.name)
