@@ -65,7 +65,8 @@ def keep_top_item_names(stream: Stream) -> DataStreamWriter:
         with cached(items.groupBy("item_name").agg(*sums)) as changes:
             # Counting fills the cache, after which the planner knows how small the changes are.
             changes.count()
-            totals.save(number, _with_changes(totals.after(number - 1), changes))
+            after = _with_changes(totals.after(number - 1), changes) if number else changes
+            totals.save(number, after)
         result.show(top_rows(totals.after(number), 5, "revenue", "item_name"))
 
     measures = ("quantity_sold AS quantity", "total_amount AS revenue")
