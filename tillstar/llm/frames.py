@@ -13,9 +13,9 @@ from tillstar.runtime import scratch_path
 from tillstar.sources import files
 
 # Rows may hold megabytes each, so batches and row groups are kept small.
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 _PARQUET_OPTIONS = {
@@ -26,6 +26,16 @@ _PARQUET_OPTIONS = {
 }
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send Python workers 4 MB at a time, unless the session has chosen a size itself.
+
+    The setting stays, since a frame is computed only when its caller asks for it. Workers keep
+    the memory of their largest batch, also while they are idle.
+    """
+    key, value = _ARROW_BATCH_BYTES
+    spark.conf.set(key, spark.conf.get(key, value))
+
+
 def stored(
     rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,6 +46,7 @@ def stored(
     """
     spark = rows.sparkSession
     path = files.join(folder, uuid.uuid4().hex) if folder else scratch_path(spark, "corpus")
+    bound_arrow_batches(spark)
     with _settings(spark, _WHILE_STORING):
         rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     table = spark.read.schema(rows.schema).parquet(files.literal(path))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import byte_cnn
 from tillstar.llm.batches import pieces
 from tillstar.llm.byte_cnn import WINDOW_BYTES, ByteNetwork
-from tillstar.llm.frames import stored, unwrapped, utf8, wrapped
+from tillstar.llm.frames import bound_arrow_batches, stored, unwrapped, utf8, wrapped
 from tillstar.operators.joins import lookup
 from tillstar.runtime import scratch_folder
 
@@ -113,6 +113,7 @@ def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
+    bound_arrow_batches(docs.sparkSession)
     # The mark keeps Spark from copying the call into filters, where it would run a second time.
     guess = predict.asNondeterministic()(F.when(_has_letter(), utf8("text")).otherwise(F.lit(b"")))
     return wrapped(docs, guess=guess).select("row", "guess.*")
