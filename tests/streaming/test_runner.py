@@ -1,5 +1,5 @@
-import uuid
 from dataclasses import replace
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,7 +67,7 @@ def test_a_backlog_is_worked_off_in_parts_whose_counts_show_in_the_progress(spar
 def test_a_stream_sees_its_own_writes_in_any_warehouse(spark, kind):
     star = DatabaseWarehouse.in_process(spark)
     if kind == "catalog":
-        star = CatalogWarehouse(spark, f"shop_{uuid.uuid4().hex}")
+        star = CatalogWarehouse(spark, f"shop_{uuid4().hex}")
 
     def keep_vendors_and_totals(stream):
         return stream.into(member_sink(stream, VENDOR), totals_sink(stream))
@@ -120,13 +120,17 @@ def test_another_log_under_used_offsets_is_refused_until_it_has_a_feed(spark, so
 
 @pytest.mark.parametrize("job", [keep_unique_messages, keep_top_item_names])
 def test_a_batch_shuffles_no_more_for_the_history_before_it(spark, stream, job):
-    shuffled = []
+    sent = messages(spark, (message(item_id=n + 1, item_name=uuid4().hex) for n in range(2000)))
+    shuffled, known = [], set()
+
+    def measure_batch():
+        catch_up()
+        sizes = shuffle_files(spark)
+        shuffled.append(sum(sizes[name] for name in sizes.keys() - known))
+        known.update(sizes)
+
     with stream.running(job) as catch_up:
-        for first in range(1000, 3000, 100):
-            sent = [message(item_id=first + n, item_name=uuid.uuid4().hex) for n in range(100)]
-            before = shuffle_files(spark)
-            stream.log.publish(messages(spark, sent, first))
-            catch_up()
-            new = (size for name, size in shuffle_files(spark).items() if name not in before)
-            shuffled.append(sum(new))
-    assert 0 < max(shuffled[-5:]) < 1.25 * max(shuffled[:5])
+        replace(stream.log, min_segments=20, after_segment=measure_batch).publish(sent)
+    # The first figure includes the publisher's shuffle, and Spark may clear some files unseen.
+    assert len(shuffled) == 20
+    assert 0 < max(shuffled[-5:]) < 1.25 * max(shuffled[1:8])
