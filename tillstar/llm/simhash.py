@@ -81,8 +81,8 @@ def drop_near_duplicates(
     Where several rows have that id, exactly one of them stays.
     """
     keys = _grouped(docs, shingle_words, max_distance, max_list).groupBy("row_key")
-    verdicts = keys.agg(F.expr("bool_or(row_key = keeper) AS stays"), F.expr("count(*) AS n_rows"))
-    surplus = stored(verdicts.where("NOT stays OR n_rows > 1"))
+    fates = keys.agg(F.expr("bool_or(row_key = keeper) AS stays"), F.expr("count(*) AS n_rows"))
+    surplus = stored(fates.where("NOT stays OR n_rows > 1"))
     rows = wrapped(docs, row_key=row_key())
     kept = rows.join(surplus, "row_key", "left_anti")
     repeated = surplus.where("stays")
