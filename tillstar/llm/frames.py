@@ -46,13 +46,18 @@ def stored(
     """
     spark = rows.sparkSession
     path = files.join(folder, uuid.uuid4().hex) if folder else scratch_path(spark, "corpus")
-    bound_arrow_batches(spark)
-    with _settings(spark, _WHILE_STORING):
-        rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+    write_table(rows, path, partition_by)
     table = spark.read.schema(rows.schema).parquet(files.literal(path))
     return table.select(*rows.columns) if partition_by else table
 
 
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows that may hold megabytes each to a new Parquet folder."""
+    bound_arrow_batches(rows.sparkSession)
+    with _settings(rows.sparkSession, _WHILE_STORING):
+        rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+
+
 @contextmanager
 def _settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Restores only what it changed, so that threads never leave each other's values behind."""
