@@ -1,6 +1,8 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
+
 from tests.llm.support import documents, keeps_callers_columns, nulls_first
 from tests.support.spark import plan_of, rows_of
 from tillstar.llm.jobs import document_shards, read_table
@@ -64,3 +66,15 @@ def test_each_shard_is_written_as_one_file(spark, tmp_path):
     found = rows_of(listed, "shard_id", "shard_bytes", "n_docs")
     assert found == sorted((*shard, n_docs) for shard, n_docs in expected.items())
     assert len(list(tmp_path.glob("shards/shard_id=*/*.parquet"))) == len(expected)
+
+
+def test_a_given_order_holds_within_each_shard_and_moves_no_row(spark, tmp_path):
+    docs = documents(spark, [(n, "word " * 10) for n in range(40)]).selectExpr("*", "-doc_id step")
+    shards = assign_shards(docs, 500, order_by="step")
+    assert assigned(shards) == shards_by_hand(docs, 500)
+    places = shards.select("shard_prefix", "step").collect()
+    assert places == sorted(places)
+
+    write_shards(docs, str(tmp_path / "shards"), 500, order_by="step")
+    steps = [pq.read_table(path)["step"].to_pylist() for path in tmp_path.glob("*/*/*.parquet")]
+    assert sum(map(len, steps)) == 40 and all(run == sorted(run) for run in steps)

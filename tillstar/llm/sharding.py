@@ -25,8 +25,10 @@ _SPARE_BITS = 2
 _PAGE_BITS = 8
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
-    """Every row with its shard, sorted by hash so that the rows of a shard lie together.
+def assign_shards(
+    docs: DataFrame, max_bytes: int = 16 << 20, order_by: str | None = None
+) -> DataFrame:
+    """Every row with its shard. A shard's rows lie together, sorted by ``order_by`` or by hash.
 
     Adds ``n_bytes`` (of the text in UTF-8; null has 0), ``shard_prefix`` (the hash bits, empty if
     all fits one shard), ``shard_id`` (a 1 followed by those bits) and ``shard_bytes``, replacing
@@ -49,15 +51,19 @@ def assign_shards(docs: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
         for depth, page in _directory(loads, max_bytes, scratch):
             rows = rows.withColumn("slot", _prefix(depth)).join(page, "slot", "left")
             rows = rows.withColumn("shard", F.coalesce("shard", "entry")).drop("slot", "entry")
-    rows = rows.orderBy("hash").select("row", "n_bytes", "shard.*")
+    rows = rows.select("row", "hash", "n_bytes", "shard.*")
     rows = rows.withColumn("shard_prefix", F.expr("substring(bin(shard_id), 2)"))
-    return unwrapped(rows, "n_bytes", "shard_id", "shard_prefix", "shard_bytes")
+    order = ["shard_prefix", F.col("row")[order_by], "hash"] if order_by else ["hash"]
+    return unwrapped(rows.orderBy(*order), "n_bytes", "shard_id", "shard_prefix", "shard_bytes")
 
 
-def write_shards(docs: DataFrame, folder: str, max_bytes: int = 16 << 20) -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, max_bytes: int = 16 << 20, order_by: str = "doc_id"
+) -> DataFrame:
     """Write each shard to ``shard_id=...`` in a new Parquet folder, and list what was written."""
     rows = assign_shards(docs, max_bytes)
-    rows.repartition("shard_id").write.partitionBy("shard_id").parquet(folder)
+    in_order = rows.repartition("shard_id").sortWithinPartitions("shard_id", order_by)
+    in_order.write.partitionBy("shard_id").parquet(folder)
     written = docs.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
     return written.groupBy("shard_id", "shard_prefix").agg(
         F.count("*").alias("n_docs"), F.sum("n_bytes").alias("shard_bytes")
