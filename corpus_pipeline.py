@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.curriculum import mix, plan_curriculum, rotating_schedules
 from tillstar.llm.decontamination import drop_contaminated
-from tillstar.llm.frames import stored
 from tillstar.llm.jobs import read_table
 from tillstar.llm.language import fit_language_model, keep_identified
 from tillstar.llm.sharding import assign_shards
 from tillstar.llm.simhash import drop_near_duplicates
+from tillstar.llm.stages import numbered_as_stored, resume_stages, run_stages, version_of
 from tillstar.operators.sizing import spread_table
+from tillstar.sources import files
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a shard of bounded size."""
-    return assign_shards(docs)
+    """Give every row a shard of bounded size, and its ``step`` in the stored training order.
+
+    Each shard is sorted by that step, so merging the shards by it replays the curriculum.
+    """
+    return assign_shards(numbered_as_stored(docs, "step"), order_by="step")
 
 
 STAGES = [
@@ -52,13 +56,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
+    Given a ``work_folder``, every stage's table is kept there, and a later run over the same input
+    files goes on after the last stage that was finished.
+
     Texts that are null or have no letter go in the first stage, and repeated rows in the second.
     Other nulls and extra columns pass through, and an empty table stays empty.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    if work_folder is None:
+        return run_stages(STAGES, docs, sf_dir)
+    version = version_of(docs, read_table(spark, sf_dir, "benchmark"))
+    return resume_stages(STAGES, docs, sf_dir, files.join(work_folder, version))
