@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import keeps_callers_columns, table_rows, with_clashes
 from tests.support.faults import lose_executor_data
-from tests.support.spark import values_of
+from tests.support.spark import rows_of, values_of
 from tillstar.llm.__main__ import main
 from tillstar.llm.frames import stored
 from tillstar.llm.jobs import JOBS, read_table
@@ -28,9 +28,9 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, data_folder, tmp_path
     pq.write_table(table, tmp_path / "documents.parquet")
 
     given = docs = with_clashes(read_table(spark, str(tmp_path), "documents"))
-    ids = [values_of(docs, "doc_id")]
+    ids, results = [values_of(docs, "doc_id")], {}
     for name, stage in corpus_pipeline.STAGES:
-        result = stage(spark, docs, str(tmp_path))
+        results[name] = result = stage(spark, docs, str(tmp_path))
         lose_executor_data(spark)
         docs = stored(result)
         ids.append(values_of(docs, "doc_id"))
@@ -42,6 +42,8 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, data_folder, tmp_path
     assert 1004 not in clean and len(clean) > 0.8 * len(everything)
     assert set(mixed) < set(clean) and set(Counter(mixed).values()) == {1, 2, 3}
     assert sharded == mixed and None not in values_of(docs, "shard_id")
+    curriculum = results["source_mixing"].toArrow()["doc_id"].to_pylist()
+    assert rows_of(docs, "step", "doc_id") == list(enumerate(curriculum, start=1))
 
 
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
