@@ -5,7 +5,7 @@ from tests.llm.support import table_rows, with_clashes
 from tests.support.rows import frame
 from tests.support.spark import rows_of, values_of
 from tillstar.llm.jobs import embedding_neighbours
-from tillstar.llm.neighbours import abandon_limits, nearest_neighbours, survivors
+from tillstar.llm.neighbours import abandon_limits, in_batches, nearest_neighbours, survivors
 from tillstar.llm.vector_index import IndexLayout, build_index, directions
 
 
@@ -72,3 +72,13 @@ def test_far_candidates_are_abandoned_early_and_near_ones_rarely():
     after_one_block, _ = survivors(asking[:1], layout.column_blocks(far)[:1], radii, limits)
     assert len(on_the_edge) > 0.985 * len(near)
     assert len(after_one_block) < 0.01 * len(far)
+
+
+def test_a_shard_is_copied_only_as_often_as_its_own_load_asks_for(spark, tmp_path, no_broadcasts):
+    runs = frame(spark, "shard long, vec_ids array<long>", [(shard, [shard]) for shard in range(3)])
+    probes = frame(spark, "shard long, query_id long", [(0, 0), *((1, n) for n in range(400))])
+    runs, probes = in_batches(runs, probes, 100, str(tmp_path))
+    loads = rows_of(probes.groupBy("shard", "batch").count())
+    assert rows_of(runs, "shard", "batch") == [(0, 0), (1, 0), (1, 1), (1, 2), (1, 3)]
+    assert [load[:2] for load in loads] == rows_of(runs, "shard", "batch")
+    assert sum(n for *_, n in loads) == 401 and max(n for *_, n in loads) < 130

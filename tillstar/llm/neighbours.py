@@ -10,10 +10,8 @@ The nearest lists are scanned first, and the k-th score found there arms the tes
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillstar.llm.batches import offsets_of, run_bounds
 from tillstar.llm.frames import stored
 from tillstar.llm.vector_index import (
     IndexLayout,
@@ -31,6 +30,7 @@ from tillstar.llm.vector_index import (
     row_chunks,
     usable_vectors,
 )
+from tillstar.operators.joins import lookup
 from tillstar.runtime import scratch_folder
 
 # More than single precision can add to a squared distance between directions.
@@ -65,7 +65,7 @@ def nearest_neighbours(
         asking = stored(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"), scratch)
         sample = _sample(asking, calibration_queries)
         n_probes = _probes_needed(index, sample, k, target_recall)
-        scan = partial(_scan, index, k, significance, asking.count() // batch_queries + 1)
+        scan = partial(_scan, index, k, significance, batch_queries, scratch)
 
         nearby = scan(asking.withColumn("floor", F.lit(-np.inf)), n_probes=None)
         nearby = stored(_best(nearby, k), scratch)
@@ -131,15 +131,15 @@ def _scan(
     index: VectorIndex,
     k: int,
     significance: float,
-    n_batches: int,
+    batch_queries: int,
+    scratch: str,
     queries: DataFrame,
     n_probes: int | None,
 ) -> DataFrame:
-    """Bring each batch of queries to the shards that it probes, and scan them."""
+    """Bring the queries to the shards that they probe, and scan those."""
     layout = index.layout
     probes = queries.mapInArrow(partial(_probes, layout=layout, k=k, n_probes=n_probes), _PROBE)
-    probes = probes.withColumn("batch", F.pmod(F.hash("query_id"), F.lit(n_batches)))
-    runs = index.runs.withColumn("batch", F.expr(f"explode(sequence(0, {n_batches - 1}))"))
+    runs, probes = in_batches(index.runs, probes, batch_queries, scratch)
     return (
         runs.groupBy("shard", "batch")
         .cogroup(probes.groupBy("shard", "batch"))
@@ -150,37 +150,65 @@ def _scan(
     )
 
 
+def in_batches(
+    runs: DataFrame, probes: DataFrame, batch_queries: int, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each shard's probes into batches, and give every ``batch`` a copy of the shard's runs.
+
+    A shard is thus copied as often as its own load asks for, and one without probes never travels.
+    """
+    n_batches = F.ceil(F.count("*") / batch_queries).cast("int").alias("n_batches")
+    loads = stored(probes.groupBy("shard").agg(n_batches), scratch)
+    runs = lookup(runs, loads, ["shard"], spread_by="vec_ids", how="inner")
+    probes = lookup(probes, loads, ["shard"], spread_by="query_id")
+    return (
+        runs.selectExpr("*", "explode(sequence(0, n_batches - 1)) AS batch").drop("n_batches"),
+        probes.selectExpr("*", "pmod(hash(query_id), n_batches) AS batch").drop("n_batches"),
+    )
+
+
 def _probes(
     batches: Iterator[pa.RecordBatch], layout: IndexLayout, k: int, n_probes: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """One row per query and shard, naming the lists to scan there.
-
-    Without ``n_probes`` these are the nearest lists that hold over ``k`` rows; with it, the others
-    among the ``n_probes`` nearest.
-    """
-    sizes = np.diff(layout.list_starts)
-    shards_of = [
-        range(start // layout.shard_rows, (stop - 1) // layout.shard_rows + 1)
-        for start, stop in pairwise(layout.list_starts)
-    ]
-    numbers_per_query = layout.dimensions * (layout.list_starts[-1] // layout.shard_rows + 1)
+    """One row per query and shard, naming the lists to scan there."""
+    first_shards = layout.list_starts[:-1] // layout.shard_rows
+    shards_spanned = (layout.list_starts[1:] - 1) // layout.shard_rows + 1 - first_shards
+    n_shards = layout.list_starts[-1] // layout.shard_rows + 1
     for batch in batches:
-        for chunk in row_chunks(len(batch), numbers_per_query):
-            probed = defaultdict(list)
-            for row, vector in enumerate(as_matrix(batch["vector"][chunk], layout.dimensions)):
-                order = layout.lists_by_nearness(vector)
-                nearby = np.searchsorted(np.cumsum(sizes[order]), k + 1) + 1
-                for list_id in (order[nearby:n_probes] if n_probes else order[:nearby]).tolist():
-                    for shard in shards_of[list_id]:
-                        probed[row, shard].append(list_id)
+        for chunk in row_chunks(len(batch), layout.dimensions * n_shards + len(first_shards)):
+            vectors = as_matrix(batch["vector"][chunk], layout.dimensions)
+            rows, list_ids = np.nonzero(_probed_lists(vectors, layout, k, n_probes))
+            spans = shards_spanned[list_ids]
+            shards = np.repeat(first_shards[list_ids] - offsets_of(spans)[:-1], spans)
+            shards += np.arange(len(shards))
+            rows, list_ids = np.repeat(rows, spans), np.repeat(list_ids, spans).astype(np.int32)
+            bounds = run_bounds(rows * n_shards + shards)
             yield (
                 batch[chunk]
-                .take(pa.array([row for row, _ in probed], pa.int64()))
-                .append_column("shard", pa.array([shard for _, shard in probed], pa.int64()))
-                .append_column("list_ids", pa.array(probed.values(), pa.list_(pa.int32())))
+                .take(rows[bounds[:-1]])
+                .append_column("shard", pa.array(shards[bounds[:-1]]))
+                .append_column("list_ids", pa.ListArray.from_arrays(bounds, list_ids))
             )
 
 
+def _probed_lists(
+    vectors: np.ndarray, layout: IndexLayout, k: int, n_probes: int | None
+) -> np.ndarray:
+    """For each query and list, whether the one probes the other.
+
+    Without ``n_probes`` it probes the nearest lists that hold over ``k`` rows; with it, the others
+    among the ``n_probes`` nearest.
+    """
+    sizes = np.diff(layout.list_starts)
+    probed = np.zeros((len(vectors), len(sizes)), bool)
+    # Query by query: the rounding of a matrix product, and so the order, depends on its shape.
+    for row, vector in enumerate(vectors):
+        order = layout.lists_by_nearness(vector)
+        nearby = np.searchsorted(np.cumsum(sizes[order]), k + 1) + 1
+        probed[row, order[nearby:n_probes] if n_probes else order[:nearby]] = True
+    return probed
+
+
 def abandon_limits(layout: IndexLayout, significance: float) -> np.ndarray:
     """After each block, the share of a squared distance that is exceeded with that probability.
 
