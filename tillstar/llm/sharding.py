@@ -61,10 +61,14 @@ def write_shards(
     docs: DataFrame, folder: str, max_bytes: int = 16 << 20, order_by: str = "doc_id"
 ) -> DataFrame:
     """Write each shard to ``shard_id=...`` in a new Parquet folder, and list what was written."""
-    rows = assign_shards(docs, max_bytes)
+    return write_assigned(assign_shards(docs, max_bytes), folder, order_by)
+
+
+def write_assigned(rows: DataFrame, folder: str, order_by: str = "doc_id") -> DataFrame:
+    """``write_shards`` for rows that come from ``assign_shards``."""
     in_order = rows.repartition("shard_id").sortWithinPartitions("shard_id", order_by)
     in_order.write.partitionBy("shard_id").parquet(folder)
-    written = docs.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
+    written = rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
     return written.groupBy("shard_id", "shard_prefix").agg(
         F.count("*").alias("n_docs"), F.sum("n_bytes").alias("shard_bytes")
     )
