@@ -6,16 +6,20 @@ tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.curriculum import mix, plan_curriculum, rotating_schedules
 from tillstar.llm.decontamination import drop_contaminated
 from tillstar.llm.jobs import read_table
 from tillstar.llm.language import fit_language_model, keep_identified
-from tillstar.llm.sharding import assign_shards
+from tillstar.llm.sharding import assign_shards, write_assigned
 from tillstar.llm.simhash import drop_near_duplicates
 from tillstar.llm.stages import numbered_as_stored, resume_stages, run_stages, version_of
 from tillstar.operators.sizing import spread_table
+from tillstar.session import build_session
 from tillstar.sources import files
 
 
@@ -70,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
         return run_stages(STAGES, docs, sf_dir)
     version = version_of(docs, read_table(spark, sf_dir, "benchmark"))
     return resume_stages(STAGES, docs, sf_dir, files.join(work_folder, version))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into training shards.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one Parquet folder per shard")
+    parser.add_argument("--work", help="keep each stage here, and go on from the finished ones")
+    args = parser.parse_args(arguments)
+    write_assigned(run(build_session(), args.folder, args.work), args.output, "step").show()
+
+
+if __name__ == "__main__":
+    main()
