@@ -58,3 +58,12 @@ def test_a_job_runs_from_the_command_line(spark, sample, tmp_path):
     main(["benchmark_contamination", sample, "--output", str(tmp_path / "hits.parquet")])
     saved = table_rows(tmp_path, "hits", "doc_id")
     assert sorted(saved) == sorted(table_rows(sample, "documents", "doc_id"))
+
+
+def test_a_second_run_from_the_command_line_redoes_no_stage(spark, data_folder, tmp_path):
+    folder, work = str(data_folder / "sf0.001"), tmp_path / "work"
+    for name in ("first", "second"):
+        corpus_pipeline.main([folder, str(tmp_path / f"{name}.parquet"), "--work", str(work)])
+    first, second = (table_rows(tmp_path, name, "step", "doc_id") for name in ("first", "second"))
+    assert first == second == rows_of(corpus_pipeline.run(spark, folder), "step", "doc_id")
+    assert len(list(work.rglob("_SUCCESS"))) == len(corpus_pipeline.STAGES)
