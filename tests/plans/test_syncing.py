@@ -1,8 +1,10 @@
+from random import Random
+
 import pytest
 
 from tests.support.faults import FailingWarehouse, PowerCut
 from tests.support.rows import add_rows, frame, sale
-from tests.support.spark import rows_of, values_of
+from tests.support.spark import rows_of, shuffle_files, values_of
 from tillstar.errors import SchemaError
 from tillstar.model.record import INT
 from tillstar.model.star import RAW_FIELDS, STAGING
@@ -42,3 +44,23 @@ def test_the_source_must_have_fifty_text_columns(spark, source, target):
     add_rows(source, Table(FOREIGN_STAGING.name, RAW_FIELDS | {"buyer_age": INT}), [])
     with pytest.raises(SchemaError, match="all of them text"):
         sync_staging(spark, source, target)
+
+
+def test_a_pull_shuffles_each_record_once(spark, source, target):
+    random = Random(1)
+    texts = sorted(random.randbytes(2000).hex() for _ in range(500))
+    add_rows(source, FOREIGN_STAGING, (sale(item_description=text) for text in texts))
+    before = shuffle_files(spark)
+    pulled = sync_staging(spark, source, target)
+    shuffled = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert shuffled < 1.5 * sum(map(len, texts))
+    assert values_of(pulled, "item_description") == texts
+    assert values_of(target.read(STAGING), "load_seq") == list(range(1, 501))
+
+
+def test_the_same_text_in_other_fields_is_another_record(spark, source, target):
+    pairs = [(None, "a"), ("", "a"), ("a", None), ("a", ""), ("a", ",b"), ("a,", "b")]
+    for half in (pairs[::2], pairs[1::2]):
+        add_rows(source, FOREIGN_STAGING, ({"item_color": a, "item_size": b} for a, b in half))
+        pulled = sync_staging(spark, source, target)
+    assert rows_of(pulled, "item_color", "item_size") == pairs

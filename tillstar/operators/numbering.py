@@ -23,7 +23,7 @@ _INDEX_MASK = (1 << 33) - 1
 
 
 def _slices(rows: DataFrame, order: Order, scratch: str | None = None) -> DataFrame:
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     index = f"monotonically_increasing_id() & {_INDEX_MASK}"
     slices = ordered.selectExpr("*", "spark_partition_id() _slice", f"{index} _index")
     return stored_in(scratch, slices) if scratch else checkpoint(slices)
@@ -46,7 +46,8 @@ def number_rows(
 ) -> DataFrame:
     """Add the column ``name``, counting from ``after + 1`` without gaps in the given order.
 
-    Given a ``scratch`` folder, the slices are kept there and no checkpoint is left behind.
+    Given a ``scratch`` folder, the slices are kept there and no checkpoint is left behind. With
+    an empty ``order`` the rows are numbered as they come, which takes no shuffle.
     """
     slices = _slices(rows, order, scratch)
     (earlier,) = _totals_of_earlier_slices(slices, [F.count("*")])

@@ -18,17 +18,18 @@ from tillstar.errors import SchemaError
 from tillstar.model.record import FIELD_NAMES
 from tillstar.model.star import RAW_FIELDS, STAGING
 from tillstar.model.table import Table
-from tillstar.operators.numbering import highest, running_totals
+from tillstar.operators.numbering import highest, number_rows
 from tillstar.operators.sizing import shuffle_partitions
-from tillstar.runtime import scratch_folder, stored_in
+from tillstar.runtime import scratch_folder
 from tillstar.sources.database import DEFAULT_CONNECTIONS
 from tillstar.sources.locations import Location, open_warehouse
 from tillstar.sources.warehouse import Warehouse
 
 FOREIGN_STAGING = Table("flat_sales", RAW_FIELDS)
 
-# JSON keeps null apart from empty text, and one field apart from the next.
-_RECORD_HASH = f"unhex(sha2(to_json(array({', '.join(FIELD_NAMES)})), 256)) AS record_hash"
+# The lengths keep null apart from empty text, and one field apart from the next.
+_HASHED_PARTS = (*(f"coalesce(octet_length({name}), -1)" for name in FIELD_NAMES), *FIELD_NAMES)
+_RECORD_HASH = f"unhex(sha2(concat_ws(',', {', '.join(_HASHED_PARTS)}), 256)) AS record_hash"
 _COPIES_PER_RUN = 10_000
 
 
@@ -52,12 +53,14 @@ def sync_staging(
     warehouse = open_warehouse(spark, target)
     warehouse.create(STAGING)
     pulled = _pulled_from(warehouse, table_name)
+    after = highest(warehouse.read(STAGING), "load_seq")
     with scratch_folder(spark, "sync") as scratch:
-        # Stored first, so that the source is read exactly once even while it grows.
-        missing = stored_in(scratch, _missing_copies(foreign, pulled))
-        if not missing.isEmpty():
+        # Numbering stores the rows, so the source is read exactly once even while it grows.
+        missing = number_rows(_missing_copies(foreign, pulled), [], "load_seq", after, scratch)
+        if distinct := missing.count():
             label = F.lit(f"{table_name}, pull {highest(pulled, 'pull_no') + 1}")
-            rows = _expanded(missing, after=highest(warehouse.read(STAGING), "load_seq"))
+            repeats = number_rows(_repeats(missing), [], "load_seq", after + distinct, scratch)
+            rows = missing.drop("copies").unionByName(repeats)
             warehouse.append(STAGING, rows.withColumn("source_file", label))
     return _pulled_from(warehouse, table_name)
 
@@ -78,17 +81,26 @@ def _pulled_from(warehouse: Warehouse, table_name: str) -> DataFrame:
 
 
 def _missing_copies(foreign: DataFrame, pulled: DataFrame) -> DataFrame:
-    """Each distinct record with the number of ``copies`` to add. Of staging, only hashes move."""
-    held = foreign.groupBy(*FIELD_NAMES).count().selectExpr("*", _RECORD_HASH)
-    have = pulled.groupBy(F.expr(_RECORD_HASH)).agg(F.count("*").alias("n_pulled"))
-    copies = (F.col("count") - F.zeroifnull("n_pulled")).alias("copies")
-    return held.join(have, "record_hash", "left").select(*FIELD_NAMES, copies).where("copies > 0")
-
-
-def _expanded(missing: DataFrame, after: int) -> DataFrame:
-    """One row per copy, with its ``load_seq``. Very many copies are made by many tasks."""
-    placed = running_totals(missing, [F.xxhash64(*FIELD_NAMES)], through="copies")
-    starts = f"explode(sequence(through - copies + 1, through, {_COPIES_PER_RUN})) AS start"
-    runs = placed.selectExpr("*", starts).repartition(shuffle_partitions(missing), "start")
-    numbers = f"explode(sequence(start, least(start + {_COPIES_PER_RUN - 1}, through))) AS number"
-    return runs.selectExpr("*", numbers).withColumn("load_seq", F.col("number") + after)
+    """Each distinct record with the number of ``copies`` to add.
+
+    The source's records are shuffled once. Of staging, only hashes move.
+    """
+    record = f"struct({', '.join(FIELD_NAMES)}) AS record"
+    held = foreign.selectExpr(_RECORD_HASH, "1 AS copies", record)
+    have = pulled.selectExpr(_RECORD_HASH, "-1 AS copies", "NULL AS record")
+    return (
+        held.union(have)
+        .groupBy("record_hash")
+        .agg(F.first("record", ignorenulls=True).alias("record"), F.sum("copies").alias("copies"))
+        .where("copies > 0")
+        .select("record.*", "copies")
+    )
+
+
+def _repeats(missing: DataFrame) -> DataFrame:
+    """One row per copy beyond a record's first. Very many copies are made by many tasks."""
+    starts = f"explode(sequence(2, copies, {_COPIES_PER_RUN})) AS start"
+    runs = missing.where("copies > 1").selectExpr("*", starts)
+    runs = runs.repartition(shuffle_partitions(missing), "load_seq", "start")
+    numbers = f"explode(sequence(start, least(start + {_COPIES_PER_RUN - 1}, copies)))"
+    return runs.selectExpr("*", numbers).select(*FIELD_NAMES)
