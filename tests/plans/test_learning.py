@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import duck
 from tests.support.rows import frame
-from tests.support.spark import rows_of
+from tests.support.spark import largest_task_share, rows_of
 from tillstar.check_sql import statement
 from tillstar.model.star import BUYER, FACTS, ITEM
 from tillstar.plans.learning import demand, forecast, pet_types, recommendations, segments
@@ -168,3 +168,19 @@ def test_offers_find_more_held_out_purchases_than_best_sellers_do(spark, sample)
         return len(held_out.intersection(rows_of(offers, "buyer_id", "item_id")))
 
     assert hits(items) > 1.1 * hits(items.selectExpr("item_id", "'any' AS pet_category"))
+
+
+def test_more_purchases_are_ranked_by_more_tasks_with_the_same_offers(spark, monkeypatch):
+    def offers(n_buyers):
+        facts = spark.range(10 * n_buyers).selectExpr(
+            "id AS trans_id", "id DIV 10 AS buyer_id", "bigint(pmod(hash(id), 2000)) AS item_id"
+        )
+        items = spark.range(2000).selectExpr("id AS item_id", "string(id % 3) AS pet_category")
+        return recommendations.recommend(facts, spark.range(n_buyers).toDF("buyer_id"), items)
+
+    expected = rows_of(offers(2000))
+    monkeypatch.setattr(recommendations, "_ROWS_PER_TASK", 2000, raising=False)
+    monkeypatch.setattr(recommendations, "_LANES_PER_BUYER", 2, raising=False)
+    few, many = offers(500), offers(2000)
+    assert largest_task_share(many) < largest_task_share(few) / 2
+    assert rows_of(many) == expected

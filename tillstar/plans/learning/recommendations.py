@@ -14,6 +14,8 @@ its first n + k. Scoring just those gives the exact top k, in work linear in the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tillstar.model.star import BUYER, FACTS, ITEM
 from tillstar.operators.joins import lookup, lookup_all
 from tillstar.operators.numbering import number_rows
 from tillstar.operators.ranking import top_per_group
+from tillstar.operators.sizing import shuffle_partitions
 from tillstar.runtime import checkpoint
 from tillstar.sources.locations import Location, open_warehouse
 
@@ -30,6 +33,8 @@ PRIOR = 1.0
 
 _WHOLE_RANGE = "'range'"
 _PLACES_PER_RUN = 4096
+_ROWS_PER_TASK = 500_000
+_LANES_PER_BUYER = 256
 
 
 def _shelved_items(owned: DataFrame) -> DataFrame:
@@ -66,13 +71,41 @@ def _places_to_score(interests: DataFrame, shelves: DataFrame, count: int) -> Da
     )
 
 
+def _within_reach(shelved: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The places that some buyer gets to. The rest of a shelf is never scored."""
+    return (
+        lookup(shelved, shelves, ["shelf"], spread_by="place", how="inner")
+        .where(f"place < first_place + most_owned + {count}")
+        .select("place", "item_id", "buyers")
+    )
+
+
+def _best_unowned(scored: DataFrame, owned: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Each buyer's best items that they don't own, an item counting with its higher score.
+
+    A buyer's items are dealt into lanes, and only the best of each lane meet in one task.
+    """
+    order = [F.desc("score"), "item_id"]
+    offers = (
+        scored.withColumn("is_owned", F.lit(False))
+        .union(owned.selectExpr("buyer_id", "item_id", "NULL AS score", "true AS is_owned"))
+        .withColumn("lane", F.expr(f"pmod(hash(item_id), {_LANES_PER_BUYER})"))
+        .repartition(tasks, "buyer_id", "lane")
+        .groupBy("buyer_id", "lane", "item_id")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .where("NOT is_owned")
+    )
+    finalists = top_per_group(offers, ["buyer_id", "lane"], count, order).select(*scored.columns)
+    return top_per_group(finalists.repartition(tasks, "buyer_id"), ["buyer_id"], count, order)
+
+
 def recommend(
     facts: DataFrame, buyers: DataFrame, items: DataFrame, count: int = OFFER_COUNT
 ) -> DataFrame:
     """Each buyer's best offers among the items that anyone has bought; ties go to the lower id."""
     buyers = buyers.select("buyer_id")
     items = items.selectExpr("item_id", "concat('for ', coalesce(pet_category, '')) AS shelf")
-    purchases = lookup_all(facts, [items, buyers], spread_by="trans_id", how="inner")
+    purchases = lookup_all(facts, [items, buyers], spread_by="trans_id", how="inner", by_hash=True)
     owned = checkpoint(purchases.select("buyer_id", "item_id", "shelf").distinct())
 
     shelved = _shelved_items(owned)
@@ -81,18 +114,23 @@ def recommend(
         F.max("place").alias("last_place"),
         F.sum("buyers").alias("shelf_buyers"),
     )
-    places = _places_to_score(checkpoint(_interests(buyers, owned)), shelves, count)
+    interests = checkpoint(_interests(buyers, owned))
+    depths = interests.groupBy("shelf").agg(F.max("own_here").alias("most_owned"))
+    shelves = checkpoint(shelves.join(depths, "shelf"))
+    places = _places_to_score(interests, shelves, count)
+    reached = checkpoint(_within_reach(shelved, shelves, count))
 
+    n_owned = owned.count()
     own_weight = f"if(shelf = {_WHOLE_RANGE}, 0, own_here / shelf_buyers)"
-    prior_weight = PRIOR / max(owned.count(), 1)
+    prior_weight = PRIOR / max(n_owned, 1)
     score = F.expr(f"buyers * ({own_weight} + {prior_weight}D) / (own_overall + {PRIOR}D)")
-    offers = (
-        lookup(places, shelved.drop("shelf"), ["place"], spread_by="buyer_id", how="inner")
-        .groupBy("buyer_id", "item_id")
-        .agg(F.max(score).alias("score"))
-        .join(owned, ["buyer_id", "item_id"], "left_anti")
-    )
-    best = top_per_group(offers, ["buyer_id"], count, [F.desc("score"), "item_id"])
+    scored = lookup(places, reached, ["place"], spread_by="buyer_id", how="inner", by_hash=True)
+    scored = scored.select("buyer_id", "item_id", score.alias("score"))
+
+    # An owned item adds a place on each of its two shelves, and a row that rules it out.
+    n_rows = 3 * n_owned + count * interests.count()
+    tasks = max(math.ceil(n_rows / _ROWS_PER_TASK), shuffle_partitions(owned))
+    best = _best_unowned(scored, owned, count, tasks)
     return best.select("buyer_id", "rank_no", "item_id", "score")
 
 
