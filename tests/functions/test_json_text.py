@@ -78,3 +78,24 @@ def test_the_grammar_agrees_with_pythons_parser_on_damaged_values(spark):
     expected = {text: is_standard_json(text) for text in texts}
     assert 0.1 < sum(expected.values()) / len(expected) < 0.9
     assert evaluate(spark, json_text.follows_grammar("text"), expected) == expected
+
+
+def test_plain_payloads_have_no_shape_problem_and_need_no_rewriting(spark):
+    random = Random(3)
+    keys = ['"a"', '"b"'] * 4 + ['"c"', '"\\u0061"', '"long key"']
+    values = ['"x"', '""', '"\\u0416\\n"', '"\\": ["', '"Ж\\\\"'] * 2 + ["null", "1.50", '{"a": 1}']
+
+    def damaged():
+        members = (f"{random.choice(keys)}: {random.choice(values)}" for _ in range(3))
+        text = "{" + ", ".join(list(members)[: random.choice([1, 2, 2, 2, 3])]) + "}"
+        cut, stray = random.randrange(len(text) + 1), random.choice([*[""] * 20, *'{}",: \\\n\f'])
+        return text[:cut] + stray + text[cut:]
+
+    texts = [damaged() for _ in range(3000)] + [None, "", "{}"]
+    plain, shape = json_text.is_plain("text", ["a", "b"]), json_text.shape_problem("text")
+    kinds = evaluate(spark, f"struct({plain}, {shape})", texts)
+    assert {problem for is_plain, problem in kinds.values() if is_plain} == {None}
+    assert kinds['{"a": "x", "a": "x"}'] == (False, "malformed")
+    assert kinds['{"b": "x", "a": "\\u0416\\n"}'] == (True, None)
+    rewritten = evaluate(spark, json_text.text_values("text", ["a", "b"]), texts)
+    assert evaluate(spark, json_text.text_values("text", ["a", "b"], plain), texts) == rewritten

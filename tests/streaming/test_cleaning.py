@@ -48,3 +48,10 @@ def test_fields_are_trimmed_then_cut_and_zero_ids_are_unknown(spark):
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark):
     plan = plan_of(judge(messages(spark, ["{}"])).where(IS_ACCEPTED))
     assert plan.count("from_json") == 1
+
+
+def test_a_message_of_strings_and_nulls_skips_the_general_passes(spark, monkeypatch):
+    for step in ("shape_problem", "_with_nested_values_quoted"):
+        monkeypatch.setattr(f"tillstar.functions.json_text.{step}", "raise_error({})".format)
+    row = judge(messages(spark, [message(item_name='"a": [1', buyer_age=None)])).first()
+    assert (row.outcome, row.item_name, row.buyer_age) == ("ok", '"a": [1', None)

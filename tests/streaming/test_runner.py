@@ -134,3 +134,14 @@ def test_a_batch_shuffles_no_more_for_the_history_before_it(spark, stream, job):
     # The first figure includes the publisher's shuffle, and Spark may clear some files unseen.
     assert len(shuffled) == 20
     assert 0 < max(shuffled[-5:]) < 1.25 * max(shuffled[1:8])
+
+
+def test_batches_are_cached_uncompressed_without_changing_the_callers_session(spark, stream):
+    setting, seen = "spark.sql.inMemoryColumnarStorage.compressed", []
+
+    def note_setting(batch):
+        seen.append((batch.messages.sparkSession.conf.get(setting), spark.conf.get(setting)))
+
+    stream.log.publish(messages(spark, [message()]))
+    stream.run(lambda stream: stream.into(note_setting))
+    assert seen == [("false", "true")]

@@ -15,7 +15,8 @@ _STRING = f'"{_CONTENT}"'
 _EMPTY_VALUE = r'^\s*+(?:\{\s*+\}|\[\s*+\]|""|null|false|-?0(?:\.0++)?(?:[eE][-+0-9]++)?)\s*+\z'
 
 # The grammar of RFC 8259 for arrays and objects that hold no others.
-_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_UNESCAPED = r'[^"\\\x00-\x1F]*+'
+_VALID_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 _SCALAR = f"{_SPACE}(?:{_VALID_STRING}|{_NUMBER}|true|false|null){_SPACE}"
 _MEMBER = f"{_SPACE}{_VALID_STRING}{_SPACE}:{_SCALAR}"
@@ -34,6 +35,10 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _all_distinct(keys: str) -> str:
+    return _let("keys", keys, "size(keys) = size(array_distinct(keys))")
+
+
 def _stretches(text: str) -> str:
     """Each ``_STRETCH`` as its ``place``, ``text``, whether it ``opens`` and the ``depth`` after.
 
@@ -64,7 +69,7 @@ def follows_grammar(payload: str) -> str:
     raw_keys = rf"regexp_extract_all(flat, r'({_STRING})\s*+:\s*+(?:{_STRING})?+')"
     key_list = f"'[' || array_join({raw_keys}, ',') || ']'"
     keys = f"from_json({key_list}, 'array<string>', map({_ANY_LENGTH}))"
-    is_unique = _let("keys", keys, "size(keys) = size(array_distinct(keys))")
+    is_unique = _all_distinct(keys)
     is_valid = rf"""if(levels RLIKE r'^0 \n\[{_SCALAR}\](?:\n(?:{_FLAT}))*+\z',
         forall(regexp_extract_all(levels, r'{_FLAT}', 0),
             flat -> if(startswith(flat, '['), true, {is_unique})),
@@ -104,17 +109,32 @@ def _with_nested_values_quoted(payload: str) -> str:
     return rf"if({payload} RLIKE r':\s*+[\[{{]', {rebuilt}, {payload})"
 
 
-def text_values(payload: str, keys: Sequence[str]) -> str:
+def is_plain(payload: str, keys: Sequence[str]) -> str:
+    """Whether the payload is an object of strings and nulls under short, distinct keys.
+
+    Such a payload has no ``shape_problem``, and its ``text_values`` can be read as it stands.
+    """
+    key = rf'"\w{{1,{max(map(len, keys))}}}+"'
+    member = f"{_SPACE}{key}{_SPACE}:{_SPACE}(?:{_VALID_STRING}|null){_SPACE}"
+    flat = rf"^{_SPACE}\{{{member}(?:,{member})*+\}}{_SPACE}\z"
+    is_unique = _all_distinct(f"json_object_keys({payload})")
+    return f"if({payload} RLIKE r'{flat}', {is_unique}, false)"
+
+
+def text_values(payload: str, keys: Sequence[str], plain: str = "false") -> str:
     """A struct of the object's values for these keys; one that is no string gives its source text.
 
     Every value is put in quotes. Members that are null, or whose key is too long to be a wanted
-    one, lose their key on the way.
+    one, lose their key on the way. A run of members that need neither is passed on in one piece,
+    and so is the whole payload where ``plain`` says that it ``is_plain``.
     """
     wanted_key = rf'((?:[^"\\]|\\.){{1,{_LONGEST_ESCAPE * max(map(len, keys))}}}+)"'
     key = rf'"(?:(?!{_CONTENT}"\s*+:\s*+n){wanted_key}|{_CONTENT}")'
-    member = rf'\G([^"]*+){key}\s*+:\s*+(?:"({_CONTENT})"|([-+.\w]++))'
+    plain_key = rf'"[^"\\]{{1,{max(map(len, keys))}}}+"'
+    unchanged = rf'(?:[^"]*+{plain_key}{_SPACE}:{_SPACE}{_STRING})*+[^"]*+'
+    member = rf'\G({unchanged}){key}\s*+:\s*+(?:"({_CONTENT})"|([-+.\w]++))'
     flat = _with_nested_values_quoted(payload)
     strings = f"""regexp_replace({flat}, r'{member}', '$1"$2":"$3$4"')"""
     schema = ", ".join(f"{name} STRING" for name in keys)
     options = f"map({_ANY_LENGTH}, 'allowUnquotedControlChars', 'true')"
-    return f"from_json({strings}, '{schema}', {options})"
+    return f"from_json(if({plain}, {payload}, {strings}), '{schema}', {options})"

@@ -77,12 +77,16 @@ def judge(messages: DataFrame, repair: bool = False) -> DataFrame:
 
     With ``repair`` nothing is over its limit: text is cut to fit, and such a number becomes null.
     """
-    values = json_text.text_values("payload", [field.message_name for field in FIELDS])
+    keys = [field.message_name for field in FIELDS]
+    is_plain = f"{json_text.is_plain('payload', keys)} AS is_plain"
+    values = json_text.text_values("payload", keys, plain="is_plain")
     # Behind a generator the payload is parsed once; a plain projection would let the optimizer
     # copy the parse into every later filter, once per field.
-    parsed = messages.selectExpr(
-        "msg_offset", "payload", MESSAGE_DIGEST, f"{json_text.shape_problem('payload')} AS shape"
-    ).selectExpr("*", f"explode(array({values})) AS sent")
+    parsed = (
+        messages.selectExpr("msg_offset", "payload", MESSAGE_DIGEST, is_plain)
+        .selectExpr("*", f"if(is_plain, NULL, {json_text.shape_problem('payload')}) AS shape")
+        .selectExpr("*", f"explode(array({values})) AS sent")
+    )
     cleaned = parsed.selectExpr(
         "*",
         f"{_clean_texts()} AS texts",

@@ -110,6 +110,8 @@ class Stream:
         """
 
         def process(messages: DataFrame, number: int) -> None:
+            # A batch is cached too briefly for compression to pay. The session is the query's own.
+            messages.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
             with cached(messages):
                 summary = messages.selectExpr("min(msg_offset)", "max(msg_offset)", *_COUNTS)
                 first, last, processed, errors = summary.first()
