@@ -14,7 +14,7 @@ from tests.llm.support import documents, nulls_first, prose, table_rows
 from tests.support.spark import rows_of, values_of
 from tillstar.llm.cells import Layout
 from tillstar.llm.jobs import document_scores
-from tillstar.llm.katz import NGRAMS, UNIT, fit_katz, good_turing
+from tillstar.llm.katz import NGRAMS, UNIT, by_order, fit_katz, good_turing
 from tillstar.llm.scoring import score_documents
 from tillstar.llm.vocabulary import encode_corpus
 
@@ -156,3 +156,37 @@ def test_records_are_merged_and_found_even_if_their_keys_exceed_64_bits(known, w
     merged = NGRAMS.merged([table(known), table(known)])
     counts = np.append(merged["count"], 0)[NGRAMS.places(merged, table(wanted))]
     assert counts.tolist() == [2 * known.count(keys) for keys in wanted]
+
+
+def random_ngrams(n_rows, n_words):
+    keys = np.random.default_rng(n_words).integers(0, n_words, (3, n_rows))
+    return pa.table([*keys, np.arange(n_rows) - 100], NGRAMS.names)
+
+
+def keys_of(ngrams):
+    return list(zip(*ngrams.select(NGRAMS.keys).to_pydict().values()))
+
+
+@pytest.mark.parametrize("n_words", [4, 60, 2**22, 2**40])
+def test_merged_records_have_their_sums_in_the_order_of_their_keys(n_words):
+    ngrams, sums = random_ngrams(5000, n_words), Counter()
+    for key, count in zip(keys_of(ngrams), ngrams["count"].to_pylist()):
+        sums[key] += 2 * count
+    merged = NGRAMS.merged([ngrams, ngrams[:0], ngrams])
+    assert list(zip(keys_of(merged), merged["count"].to_pylist())) == sorted(sums.items())
+
+
+def test_records_are_found_in_any_order_without_sorting_them(monkeypatch):
+    wanted = random_ngrams(40_000, 60)
+    known = NGRAMS.merged([wanted[:20_000]])
+    known = known.take(np.random.default_rng(0).permutation(len(known)))
+    rows = {key: row for row, key in enumerate(keys_of(known))}
+    monkeypatch.delattr(np, "argsort")
+    assert NGRAMS.places(known, wanted).tolist() == [rows.get(key, -1) for key in keys_of(wanted)]
+
+
+def test_bigrams_and_trigrams_are_told_apart_without_copying_them():
+    ngrams = pa.table([[5, 5, 5], [7, 8, 0], [9, 9, 9], [1, 2, 3]], NGRAMS.names)
+    counts = {n: records["count"].to_numpy() for n, records in by_order(ngrams).items()}
+    assert {n: values.tolist() for n, values in counts.items()} == {2: [3], 3: [1, 2]}
+    assert all(np.shares_memory(values, ngrams["count"].to_numpy()) for values in counts.values())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,9 +22,14 @@ from tillstar.llm.batches import binary_array, offsets_of, run_bounds, split_wor
 
 CELL = "kind string, shard long, weight long, columns array<array<binary>>"
 _CHUNK_BYTES = 8 << 20
+_REUSED_BYTES = 30 << 20
 _KEY_BITS = 63
+# 2**64 over the golden ratio: multiplying by it scatters consecutive ids evenly.
+SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 Cell = list[list[bytes]]
+# Row numbers in their new order, or None if the rows stay as they are.
+Order = np.ndarray | None
 
 
 @dataclass(frozen=True)
@@ -45,17 +50,15 @@ class Layout:
 
     def pack(self, records: pa.Table, shards: np.ndarray | int) -> pa.RecordBatch:
         """One cell for each shard that gets any of the records."""
-        shards = np.broadcast_to(shards, len(records))
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-        bounds = run_bounds(shards[order])
-        records, n_cells = records.select(self.names).take(order), len(bounds) - 1
-        totals = offsets_of(records[self.sums[0]].to_numpy())[bounds] if self.sums else bounds
+        order, shards = _sorted(np.broadcast_to(shards, len(records)), stable=True)
+        bounds = run_bounds(shards)
+        weights = _run_sums(records[self.sums[0]], order, bounds) if self.sums else np.diff(bounds)
         return pa.record_batch(
             {
-                "kind": pa.repeat(self.kind, n_cells),
-                "shard": pa.array(shards[order[bounds[:-1]]], pa.int64()),
-                "weight": pa.array(np.diff(totals), pa.int64()),
-                "columns": _zipped([_cut(column, bounds) for column in records.columns]),
+                "kind": pa.repeat(self.kind, len(bounds) - 1),
+                "shard": pa.array(shards[bounds[:-1]].astype(np.int64)),
+                "weight": pa.array(weights, pa.int64()),
+                "columns": _nested([_cut(records[name], order, bounds) for name in self.names]),
             }
         )
 
@@ -69,33 +72,42 @@ class Layout:
         return pa.table(records)
 
     def merged(self, tables: Iterable[pa.Table]) -> pa.Table:
-        """One record per key, in the order that ``places`` needs.
+        """One record per key; integer keys come in rising order.
 
         Only the merged records and one more table are held at a time.
         """
         total = self.unpack([])
         for table in tables:
             both = pa.concat_tables([total, table.select(self.names)]) if len(total) else table
-            keys = _row_keys(both, self.keys)
-            # Codes of a single column are dense already; others are numbered by sorting them.
-            if len(self.keys) > 1:
-                order = slice(None) if (keys[1:] >= keys[:-1]).all() else np.argsort(keys)
-                keys[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0) - 1
-            example = np.empty(keys.max(initial=-1) + 1, np.int64)
-            example[keys] = np.arange(len(keys))
-            total = both.select(self.keys).take(example)
-            for name in self.sums:
-                np.add.at(sums := np.zeros_like(example), keys, both[name].to_numpy())
-                total = total.append_column(name, pa.array(sums))
+            examples, sums = _sums_by_key(_row_keys(both, self.keys), [both[n] for n in self.sums])
+            keys = rows_at(both.select(self.keys), examples)
+            total = pa.table([*keys.columns, *sums], self.names)
         return total
 
     def places(self, merged: pa.Table, records: pa.Table) -> np.ndarray:
-        """For each record, the row of a ``merged`` table that has its keys, or -1."""
-        both = pa.concat_tables([merged.select(self.keys), records.select(self.keys)])
-        known, wanted = np.split(_row_keys(both, self.keys), [len(merged)])
-        order, places = np.argsort(wanted), np.empty_like(wanted)
-        found = np.searchsorted(known, wanted := wanted[order])
-        places[order] = np.where(np.append(known, -1)[found] == wanted, found, -1)
+        """For each record, the row of ``merged`` that has its integer keys, or -1."""
+        if not len(merged):
+            return np.full(len(records), -1)
+        known, wanted = merged.select(self.keys), records.select(self.keys)
+        # A short hash points most records straight at their row, so few have to be searched for.
+        bits = len(known).bit_length() + 1
+        own, asked = _hashes(known, bits), _hashes(wanted, bits)
+        rows = np.arange(len(known), dtype=np.min_scalar_type(len(known)))
+        row_of_hash = np.zeros(1 << bits, rows.dtype)
+        row_of_hash[own] = rows
+        places, differs = row_of_hash.take(asked).astype(np.int64), np.zeros(len(wanted), bool)
+        for name in self.keys:
+            differs |= known[name].to_numpy().take(places) != wanted[name].to_numpy()
+        missed = np.flatnonzero(differs)
+        places[missed] = -1
+
+        hidden, is_shared = np.flatnonzero(row_of_hash.take(own) != rows), np.zeros(1 << bits, bool)
+        is_shared[own[hidden]] = True
+        unsure = missed[is_shared[asked[missed]]]
+        both = pa.concat_tables([rows_at(known, hidden), rows_at(wanted, unsure)])
+        keys = pa.array(_row_keys(both, self.keys))
+        found = pc.index_in(keys[len(hidden) :], keys[: len(hidden)]).fill_null(-1)
+        places[unsure] = np.append(hidden, -1)[found.to_numpy()]
         return places
 
     def among(self, cells: DataFrame) -> DataFrame:
@@ -129,7 +141,8 @@ def per_shard(
     """
 
     def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ([v.as_py() for v in row] for batch in batches for row in zip(*batch.columns))
+        reuse_freed_memory()
+        rows = (row for batch in batches for row in zip(*map(_as_lists, batch.columns)))
         for shard, of_shard in groupby(rows, itemgetter(0)):
             arrivals = (
                 (layouts[turn], layouts[turn].unpack(chunk))
@@ -147,31 +160,77 @@ def per_shard(
     )
 
 
+def reuse_freed_memory() -> None:
+    """Let a task's temporary arrays follow each other in the same pages, instead of fresh ones.
+
+    glibc keeps up to twice the largest block that was freed (see mallopt(3)), and hands the rest
+    back to the system. This block is never written to, so it takes no memory itself.
+    """
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
+def rows_at(records: pa.Table, rows: np.ndarray) -> pa.Table:
+    """The records with these row numbers, or those where a mask holds."""
+    rows = np.flatnonzero(rows) if rows.dtype == bool else rows
+    return pc.take(records, rows, boundscheck=False)
+
+
 def to_planes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """For each run between two bounds: the lowest bytes of its integers, then the next, and so on.
 
     Planes that are zero throughout are left out, and the others compress far better than rows do.
     """
-    values = np.ascontiguousarray(values, "<i8")
-    n_planes = max((int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = (values.view(np.uint8)[plane::8].copy() for plane in range(n_planes))
-    return _zipped([binary_array(plane, bounds) for plane in planes])
+    return _zipped(_planes(_narrowed(values), bounds))
 
 
 def from_planes(runs: Sequence[list[bytes]]) -> np.ndarray:
     """The integers of several runs, end to end."""
-    values = np.zeros(sum(len(run[0]) for run in runs), "<i8")
-    for plane in range(max(map(len, runs), default=0)):
-        data = b"".join(run[plane] if plane < len(run) else bytes(len(run[0])) for run in runs)
-        values.view(np.uint8)[plane::8] = np.frombuffer(data, np.uint8)
-    return values
+    n_planes = max(map(len, runs), default=0)
+    values = np.zeros(sum(len(run[0]) for run in runs), np.min_scalar_type(256**n_planes - 1))
+    for plane in reversed(range(n_planes)):
+        data = b"".join([run[plane] if plane < len(run) else bytes(len(run[0])) for run in runs])
+        values <<= 8
+        values |= np.frombuffer(data, np.uint8)
+    # Arrow's pool reuses its memory, where an array this long-lived would get fresh pages.
+    return pa.array(values).cast(pa.int64(), safe=False).to_numpy()
 
 
-def _cut(column: pa.ChunkedArray, bounds: np.ndarray) -> pa.Array:
+def _cut(column: pa.ChunkedArray, order: Order, bounds: np.ndarray) -> list[pa.Array]:
     if column.type != pa.binary():
-        return to_planes(column.to_numpy(), bounds)
-    offsets = offsets_of(pc.binary_length(column).to_numpy() + 1)
-    return _zipped([binary_array(b" ".join([*column.to_numpy(), b""]), offsets[bounds])])
+        return _planes(_in_order(_narrowed(column.to_numpy()), order), bounds)
+    words = _in_order(column.combine_chunks(), order)
+    return [pc.binary_join(pa.ListArray.from_arrays(bounds, words), b" ")]
+
+
+def _planes(values: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    shifts = range(0, _bits(values) or 1, 8)
+    return [binary_array((values >> shift).astype(np.uint8), bounds) for shift in shifts]
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The same bits in the smallest unsigned type, which is the quickest to move and to shift."""
+    values = values.astype(np.int64, copy=False).view(np.uint64)
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def _as_lists(array: pa.Array) -> list:
+    """Like ``to_pylist`` for an array without nulls, but makes no Arrow scalar per value."""
+    if not pa.types.is_list(array.type):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    values, offsets = _as_lists(array.flatten()), array.offsets.to_numpy()
+    return [values[start:stop] for start, stop in pairwise((offsets - offsets[0]).tolist())]
+
+
+def _nested(columns: Sequence[list[pa.Array]]) -> pa.Array:
+    """For each cell, the planes of each of its columns; the bytes are copied in one go."""
+    cells = _zipped([plane for planes in columns for plane in planes])
+    widths = np.tile([len(planes) for planes in columns], len(cells))
+    by_column = pa.ListArray.from_arrays(offsets_of(widths), cells.values)
+    return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * len(columns), by_column)
 
 
 def _zipped(arrays: Sequence[pa.Array]) -> pa.Array:
@@ -182,26 +241,84 @@ def _zipped(arrays: Sequence[pa.Array]) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1) * width, values)
 
 
+def _sorted(keys: np.ndarray, stable: bool = False) -> tuple[Order, np.ndarray]:
+    """The order that sorts some keys, none of them negative, and the keys in that order."""
+    if (keys[1:] >= keys[:-1]).all():
+        return None, keys
+    row_bits = len(keys).bit_length()
+    if (bits := _bits(keys) + row_bits) > _KEY_BITS:
+        order = np.argsort(keys, stable=stable)
+        return order, keys.take(order)
+    # Sorting keys that carry their row number in the low bits is much quicker than an argsort.
+    tagged = keys.astype(np.uint32 if bits <= 32 else np.int64)
+    tagged <<= row_bits
+    tagged |= np.arange(len(keys), dtype=tagged.dtype)
+    tagged.sort()
+    return (tagged & (1 << row_bits) - 1).astype(np.int64, copy=False), tagged >> row_bits
+
+
+def _in_order(values: np.ndarray | pa.Array, order: Order) -> np.ndarray | pa.Array:
+    return values if order is None else values.take(order)
+
+
+def _run_sums(column: pa.ChunkedArray, order: Order, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(_in_order(column.to_numpy(), order)).take(bounds))
+
+
+def _sums_by_key(
+    keys: np.ndarray, columns: Sequence[pa.ChunkedArray]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each key in rising order: one of its rows, and what its rows add up to in each column."""
+    span = int(keys.max(initial=-1)) + 1
+    if span > 2 * len(keys):
+        order, keys = _sorted(keys)
+        bounds = run_bounds(keys)
+        examples = bounds[:-1] if order is None else order.take(bounds[:-1])
+        return examples, [_run_sums(column, order, bounds) for column in columns]
+    # Keys that lie close together need no sorting, as each can be its own place in an array.
+    examples, sums = np.full(span, -1), np.zeros((len(columns), span), np.int64)
+    examples[keys] = np.arange(len(keys))
+    for total, column in zip(sums, columns):
+        np.add.at(total, keys, column.to_numpy())
+    used = np.flatnonzero(examples >= 0)
+    return examples.take(used), [total.take(used) for total in sums]
+
+
 def _row_keys(records: pa.Table, names: Sequence[str]) -> np.ndarray:
-    """One integer per row: rows sort by where their first column first appears, then by value."""
-    first = records[names[0]].combine_chunks()
+    """One integer per row that sorts as its columns do; words sort by where they first appear."""
+    first, others = records[names[0]], [records[name].to_numpy() for name in names[1:]]
+    widths = [_bits(values) for values in others]
     if first.type == pa.binary():
-        keys = _codes(first)
+        keys = first.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
     else:
-        # Stored tables have long runs of one value, which need to be hashed only once.
-        bounds = run_bounds(first.to_numpy())
-        keys = np.repeat(_codes(first.take(bounds[:-1])), np.diff(bounds))
-    for values in (records[name].to_numpy() for name in names[1:]):
-        bits = int(values.max(initial=0)).bit_length()
-        if int(keys.max(initial=0)).bit_length() + bits > _KEY_BITS:
+        keys = _renumbered(first.to_numpy(), _KEY_BITS - sum(widths) - len(first).bit_length())
+    for values, bits in zip(others, widths):
+        if _bits(keys) + bits > _KEY_BITS:
             keys = np.unique(keys, return_inverse=True)[1]
         keys <<= bits
         keys |= values
     return keys
 
 
-def _codes(values: pa.Array) -> np.ndarray:
-    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+def _renumbered(values: np.ndarray, bits: int) -> np.ndarray:
+    """The values counted from the least or, if that takes more than ``bits``, their ranks."""
+    least, most = (int(values.min()), int(values.max())) if len(values) else (0, 0)
+    if (most - least).bit_length() <= bits:
+        return values - np.int64(least)
+    # Stored tables have long runs of one value, which need to be hashed only once.
+    bounds = run_bounds(values)
+    encoded = pa.array(values.take(bounds[:-1])).dictionary_encode()
+    ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)[1]
+    return np.repeat(ranks.take(encoded.indices.to_numpy()), np.diff(bounds))
+
+
+def _hashes(records: pa.Table, bits: int) -> np.ndarray:
+    hashes = np.zeros(len(records), np.uint64)
+    for column in records.columns:
+        hashes += column.to_numpy().view(np.uint64)
+        hashes *= SCATTER
+    hashes >>= 64 - bits
+    return hashes.view(np.int64)
 
 
 def _chunks(cells: Iterable[Cell]) -> Iterator[list[Cell]]:

@@ -19,13 +19,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.cells import CELL, Arrivals, Layout, per_shard
+from tillstar.llm.batches import run_bounds
+from tillstar.llm.cells import CELL, SCATTER, Arrivals, Layout, per_shard, rows_at
 from tillstar.llm.frames import stored
 from tillstar.llm.vocabulary import (
     BOUNDARY,
@@ -70,15 +72,14 @@ class Placement:
         return v < self.counts.first_ids[1:][frequent].max(initial=0)
 
     def part_of(self, v: np.ndarray) -> np.ndarray:
-        return v.astype(np.uint16) % np.uint16(self.n_parts)
+        return _modulo(v.astype(np.uint16), self.n_parts)
 
     def shards(self, v: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
         split = np.flatnonzero(self.is_split(v))
         n_pieces = self.counts.of(v[split]) * _PIECES_PER_SHARD // self.shard_tokens + 1
-        # The multiplier is 2**64 over the golden ratio, which scatters consecutive ids evenly.
-        slots = (v.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 24).astype(np.int64)
+        slots = (v.astype(np.uint64) * SCATTER >> 24).view(np.int64)
         slots[split] += neighbour[split] % n_pieces
-        return slots % (self.n_shards // self.n_parts) * self.n_parts + self.part_of(v)
+        return _modulo(slots, self.n_shards // self.n_parts) * self.n_parts + self.part_of(v)
 
     def copies_asked(self, requests: pa.Table, neighbour: str) -> np.ndarray:
         """The shard of each request or, if that is busy, the copy that serves its document."""
@@ -196,8 +197,17 @@ def shortened(records: pa.Table) -> pa.Table:
 
 
 def by_order(records: pa.Table) -> dict[int, pa.Table]:
+    """The records of each order. Cells keep those together, so nothing has to be copied."""
     is_short = records["u"].to_numpy() == NO_WORD
-    return {2: records.filter(is_short), 3: records.filter(~is_short)}
+    runs: dict[int, list[pa.Table]] = {2: [], 3: []}
+    for start, stop in pairwise(run_bounds(is_short).tolist()):
+        runs[2 if is_short[start] else 3].append(records[start:stop])
+    return {n: pa.concat_tables(parts or [records[:0]]) for n, parts in runs.items()}
+
+
+def _modulo(values: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by a constant several times faster than it takes the remainder."""
+    return values - values // divisor * divisor
 
 
 def _stored_by_part(cells: DataFrame, n_parts: int) -> DataFrame:
@@ -212,8 +222,8 @@ def _block_counts(
         tokens = pa.table(trigrams(ids, np.arange(len(ids))) | {"count": np.ones_like(ids)})
         # Only n-grams of frequent words can be hot, so only those are merged before they travel.
         may_be_hot = placement.is_split(tokens["v"].to_numpy()) & placement.is_split(ids)
-        hot = NGRAMS.merged([tokens.filter(may_be_hot)])
-        counts = pa.concat_tables([hot, tokens.filter(~may_be_hot)])
+        hot = NGRAMS.merged([rows_at(tokens, may_be_hot)])
+        counts = pa.concat_tables([hot, rows_at(tokens, ~may_be_hot)])
         yield NGRAMS.pack(counts, placement.shards(counts["v"].to_numpy(), counts["w"].to_numpy()))
 
 
@@ -249,8 +259,8 @@ def _context_sums(
             }
             sums = CONTEXTS.merged([pa.table({"v": records["v"], "u": records["u"], **masses})])
             is_split = placement.is_split(sums["v"].to_numpy())
-            yield CONTEXTS.pack(sums.filter(~is_split), shard.as_py())
-            moving = sums.filter(is_split)
+            yield CONTEXTS.pack(rows_at(sums, ~is_split), shard.as_py())
+            moving = rows_at(sums, is_split)
             homes = placement.shards(moving["v"].to_numpy(), moving["u"].to_numpy())
             yield SPLIT_CONTEXTS.pack(moving, homes)
 

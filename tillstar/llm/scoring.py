@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import offsets_of
-from tillstar.llm.cells import CELL, Arrivals, Layout, per_shard
+from tillstar.llm.cells import CELL, Arrivals, Layout, per_shard, rows_at
 from tillstar.llm.frames import stored
 from tillstar.llm.katz import (
     CONTEXTS,
@@ -99,7 +99,7 @@ def _send_tokens(
         tokens = pa.table(trigrams(ids, own) | {"doc": doc[own]})
         # After an unknown word no context is known, so nothing has to be looked up.
         if (is_alone := tokens["v"].to_numpy() == UNKNOWN).any():
-            alone, tokens = tokens.filter(is_alone), tokens.filter(~is_alone)
+            alone, tokens = rows_at(tokens, is_alone), rows_at(tokens, ~is_alone)
             yield _term_cells([_as_terms(alone, discounts.word_probability(alone["w"].to_numpy()))])
         yield _TOKENS.pack(tokens, placement.copies_asked(tokens, "w"))
 
@@ -117,13 +117,14 @@ def _back_off(
         ngrams, contexts = tables[NGRAMS][n], tables[CONTEXTS][n]
         count = np.append(ngrams["count"].to_numpy(), 0)[NGRAMS.places(ngrams, tokens)]
         result = discounts.kept(n, count) / UNIT
-        result[count == 0] = probabilities(shortened(tokens.filter(count == 0)), n - 1)
+        unseen = np.flatnonzero(count == 0)
+        result[unseen] = probabilities(shortened(rows_at(tokens, unseen)), n - 1)
 
         visitors = tokens.drop_columns("w").append_column("was_seen", pa.array(np.sign(count)))
         is_split = placement.is_split(tokens["v"].to_numpy())
         local = np.flatnonzero(~is_split)
-        result[local] *= _context_factors(visitors.take(local), contexts, discounts)
-        visits.append(visitors.filter(is_split))
+        result[local] *= _context_factors(rows_at(visitors, local), contexts, discounts)
+        visits.append(rows_at(visitors, is_split))
         return result
 
     for layout, of_kind in groupby(arrivals, itemgetter(0)):
@@ -158,7 +159,7 @@ def _context_factors(visitors: pa.Table, contexts: pa.Table, discounts: Discount
     places, was_seen = CONTEXTS.places(contexts, visitors), visitors["was_seen"].to_numpy()
     factors = 1 / np.append(contexts["total"].to_numpy(), 1)[places]
     backs_off = np.flatnonzero((was_seen == 0) & (places >= 0))
-    factors[backs_off] = discounts.backoff_weight(contexts.take(places[backs_off]))
+    factors[backs_off] = discounts.backoff_weight(rows_at(contexts, places[backs_off]))
     return factors
 
 

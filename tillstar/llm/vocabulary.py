@@ -23,7 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import folding, offsets_of, pieces, split_words
-from tillstar.llm.cells import CELL, Arrivals, Layout, from_planes, per_shard, to_planes
+from tillstar.llm.cells import (
+    CELL,
+    Arrivals,
+    Layout,
+    from_planes,
+    per_shard,
+    reuse_freed_memory,
+    to_planes,
+)
 from tillstar.llm.frames import stored, utf8
 from tillstar.operators.numbering import running_totals
 from tillstar.operators.sizing import shuffle_partitions
@@ -126,6 +134,7 @@ def encode_corpus(
 
 def decoded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """For each row of ``EncodedCorpus.blocks``, a table of its documents, and its token ids."""
+    reuse_freed_memory()
     for batch in batches:
         for first_doc, doc_ids, trains, lengths, ids in zip(*batch.columns):
             documents = {
@@ -139,6 +148,7 @@ def decoded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table
 
 def _tokenized(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
     """Blocks whose words have codes of their own, with the cells that ask for those words' ids."""
+    reuse_freed_memory()
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         doc_ids, trains, texts = batch.columns
